@@ -1,4 +1,4 @@
-"""The audits, each run over a folder of exported tables."""
+"""The audits, each run over a data folder."""
 
 from __future__ import annotations
 
@@ -9,14 +9,12 @@ from tillhouse.audits import acceptance, changes, integrity, revenue
 from tillhouse.audits.acceptance import DOCUMENTED_BASELINE, Baseline
 from tillhouse.audits.integrity import per_table
 from tillhouse.audits.realign import realign
+from tillhouse.datasets import TRIAL_RUN, read_staged, read_table, read_tables, text_sheet, trial_warehouse
 from tillhouse.operators.constraints import key_counts
 from tillhouse.plans.load import publish_treatment
-from tillhouse.quality.queries import read_staged
 from tillhouse.quality.rules import judge_records, work_lines
 from tillhouse.quality.staging import stage
 from tillhouse.quality.treatment import treat
-from tillhouse.sources.parquet import read_table, read_tables
-from tillhouse.sources.sheets import sheet_in
 from tillhouse.tables import (
     CALENDAR,
     COUNTRY,
@@ -30,8 +28,7 @@ from tillhouse.tables import (
     WORK,
     Table,
 )
-from tillhouse.warehouse.run_log import TRIAL_RUN, Run
-from tillhouse.warehouse.store import trial_warehouse
+from tillhouse.warehouse.run_log import Run
 
 
 def _key_counts(spark: SparkSession, data_dir: str, *tables: Table) -> DataFrame:
@@ -78,7 +75,7 @@ def constraint_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def reconcile_load(spark: SparkSession, data_dir: str, run: Run = TRIAL_RUN) -> DataFrame:
     """Prove from written tables that every source line reached staging, and then the work table or the quarantine."""
     warehouse = trial_warehouse(spark, data_dir, QUARANTINE)
-    stage(warehouse, sheet_in(data_dir).read(spark), run)
+    stage(warehouse, text_sheet(spark, data_dir).read(spark), run)
     publish_treatment(warehouse, treat(warehouse, warehouse.read(STAGING), run), run)
     return acceptance.reconciliation(warehouse, run.batch_id)
 

@@ -21,8 +21,12 @@ _DATE_AND_TIME = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{
 
 
 def clean(text: Column) -> Column:
-    """``text`` without outer padding; null if nothing is left, so that blank and missing are one value."""
-    return F.nullif(F.btrim(text, F.lit(_PADDING)), F.lit(""))
+    """``text`` without outer padding; null if nothing is left, so that blank and missing are one value.
+
+    Trimming by a set of characters is slow, so it is skipped if the first and the last byte are no padding.
+    """
+    is_clean = (text >= "!") & (F.substring(text.cast("binary"), -1, 1) >= F.lit(b"!"))
+    return F.when(is_clean, text).otherwise(F.nullif(F.btrim(text, F.lit(_PADDING)), F.lit("")))
 
 
 def row_hash() -> Column:

@@ -5,51 +5,63 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# By cell, the least spread assumed, in doublings. Without it a product with one price would flag every discount.
-_LEAST_SPREAD = {"unit_price": 0.25, "quantity": 1.25}
-
-# The quartiles of a normal distribution lie this many standard deviations apart.
-_QUARTILE_RANGE = 1.349
+_CELLS = ("unit_price", "quantity")
 
+# Values from low to high are usual, and those beyond lowest and highest rare. The tails hide earlier mistakes.
+_QUANTILES = {"lowest": 0.01, "low": 0.1, "median": 0.5, "high": 0.9, "highest": 0.99}
 _RANK_ACCURACY = 1000
 
 
-def unusual_lines(fact: DataFrame, lines: DataFrame, threshold: float = 4.0, min_history: int = 5) -> DataFrame:
-    """The work ``lines`` whose price or quantity is far from what the ``fact`` shows to be usual for the product.
+def unusual_lines(
+    fact: DataFrame, lines: DataFrame, price_factor: float = 2.0, quantity_factor: float = 10.0, min_history: int = 5
+) -> DataFrame:
+    """The work ``lines`` whose price or quantity lies far outside the range that is usual for their product.
 
-    A score is the distance from the product's median, on a logarithmic scale, in robust standard deviations; it
-    is negative below the median. Quartiles keep earlier mistakes from counting as usual. A product with fewer
-    than ``min_history`` sales is judged against the whole catalogue. Cancellations are judged by their absolute
-    quantity, and a small quantity is never a mistake. ``unusual_cells`` names what lies beyond ``threshold``.
+    Usual is the middle four fifths of the product's sales in ``fact``, or of all sales if it has fewer than
+    ``min_history``. A price is flagged if it is more than ``price_factor`` times above or below that range, or if
+    it is rare but would be usual with its decimal point moved. An absolute quantity is flagged if it is more than
+    ``quantity_factor`` times above the range. Each line comes with the median values, the factors by which it
+    leaves the two ranges (1 inside them), and the names of its ``unusual_cells``.
     """
     sales = fact.where(~F.col("is_cancellation") & (F.col("quantity") > 0) & (F.col("unit_price") > 0))
-    quartiles = F.struct(
-        *(F.percentile_approx(cell, [0.25, 0.5, 0.75], _RANK_ACCURACY).alias(cell) for cell in _LEAST_SPREAD)
+    shares = list(_QUANTILES.values())
+    quantiles = F.struct(*(F.percentile_approx(cell, shares, _RANK_ACCURACY).alias(cell) for cell in _CELLS))
+    norms = sales.groupBy("stock_code").agg(F.count("*").alias("history_lines"), quantiles.alias("own"))
+    norm = F.when(F.col("history_lines") >= min_history, F.col("own")).otherwise(sales.agg(quantiles).scalar())
+
+    price, low, high = F.col("unit_price"), _norm("unit_price", "low"), _norm("unit_price", "high")
+    factors = {
+        "unit_price_factor": _factor(price / high, F.try_divide(low, price)),
+        "quantity_factor": _factor(F.abs(F.col("quantity") / _norm("quantity", "high"))),
+    }
+    is_rare = ~price.between(_norm("unit_price", "lowest"), _norm("unit_price", "highest"))
+    has_slipped = is_rare & ((price / 10).between(low, high) | (price * 10).between(low, high))
+    unusual = F.concat_ws(
+        ",",
+        F.when((F.col("unit_price_factor") > price_factor) | has_slipped, "unit_price"),
+        F.when(F.col("quantity_factor") > quantity_factor, "quantity"),
     )
-    norms = sales.groupBy("stock_code").agg(F.count("*").alias("history_lines"), quartiles.alias("own"))
-    has_history = F.col("history_lines") >= min_history
-    scored = (
+    return (
         lines.join(norms, "stock_code", "left")
-        .withColumn("usual", F.when(has_history, F.col("own")).otherwise(sales.agg(quartiles).scalar()))
+        .withColumn("norm", norm)
+        .withColumns(factors)
         .select(
             "line_seq",
             "invoice_no",
             "stock_code",
-            *_LEAST_SPREAD,
-            *(F.col(f"usual.{cell}")[1].alias(f"usual_{cell}") for cell in _LEAST_SPREAD),
-            *(_score(cell).alias(f"{cell}_score") for cell in _LEAST_SPREAD),
+            *_CELLS,
+            *(_norm(cell, "median").alias(f"usual_{cell}") for cell in _CELLS),
             F.coalesce("history_lines", F.lit(0)).alias("history_lines"),
+            *factors,
+            unusual.alias("unusual_cells"),
         )
+        .where(F.col("unusual_cells") != "")
     )
-    unusual = F.concat_ws(
-        ",",
-        F.when(F.abs("unit_price_score") > threshold, "unit_price"),
-        F.when(F.col("quantity_score") > threshold, "quantity"),
-    )
-    return scored.withColumn("unusual_cells", unusual).where(F.col("unusual_cells") != "")
 
 
-def _score(cell: str) -> Column:
-    low, median, high = (F.log2(F.col(f"usual.{cell}")[index]) for index in range(3))
-    spread = F.greatest((high - low) / _QUARTILE_RANGE, F.lit(_LEAST_SPREAD[cell]))
-    return F.round((F.log2(F.abs(F.col(cell).cast("double"))) - median) / spread, 2)
+def _norm(cell: str, quantile: str) -> Column:
+    return F.col(f"norm.{cell}")[list(_QUANTILES).index(quantile)]
+
+
+def _factor(*ratios: Column) -> Column:
+    return F.greatest(*(ratio.cast("double") for ratio in ratios), F.lit(1.0))

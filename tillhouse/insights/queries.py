@@ -1,9 +1,10 @@
-"""The analyses, each run over a folder of exported tables."""
+"""The analyses, each run over a data folder."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.datasets import read_table, read_tables
 from tillhouse.insights.aliases import alias_groups
 from tillhouse.insights.baskets import sold_together
 from tillhouse.insights.cancellations import undone_sales
@@ -11,7 +12,6 @@ from tillhouse.insights.demand import backtest_forecast
 from tillhouse.insights.outliers import unusual_lines
 from tillhouse.insights.recommendations import recommend, split_last_days
 from tillhouse.insights.segments import segment_customers
-from tillhouse.sources.parquet import read_table, read_tables
 from tillhouse.tables import FACT, PRODUCT, WORK
 
 

@@ -19,8 +19,8 @@ from tillhouse.operators.frames import stack
 from tillhouse.operators.numbering import first_rows_within, number_rows
 from tillhouse.session import checkpointed
 
-CUSTOMER = "customer_id"
-PRODUCT = "product_sk"
+_CUSTOMER = "customer_id"
+_PRODUCT = "product_sk"
 
 # A customer favours a family after buying this many lines more from it than chance explains.
 _FAVOURED_EXCESS = 1.0
@@ -31,41 +31,41 @@ _PRIOR_LINES = 2.0
 
 def split_last_days(fact: DataFrame, days: int) -> tuple[DataFrame, DataFrame]:
     """The sales to identified customers before, and within, the last ``days`` calendar days of such sales."""
-    sales = fact.where(~F.col("is_cancellation") & F.col(CUSTOMER).isNotNull())
+    sales = fact.where(~F.col("is_cancellation") & F.col(_CUSTOMER).isNotNull())
     cutoff = sales.agg(F.date_sub(F.max(day_of("invoice_date")), days)).scalar()
     return sales.where(day_of("invoice_date") <= cutoff), sales.where(day_of("invoice_date") > cutoff)
 
 
 def recommend(sales: DataFrame, count: int = 10, passes: int = 3) -> DataFrame:
     """For each customer in ``sales``, the ``count`` best products that others bought and they did not."""
-    purchases = checkpointed(sales.groupBy(CUSTOMER, PRODUCT).agg(F.count("*").alias("lines")))
+    purchases = checkpointed(sales.groupBy(_CUSTOMER, _PRODUCT).agg(F.count("*").alias("lines")))
     all_lines = max(purchases.agg(total("lines")).first()[0], 1)
-    products = purchases.groupBy(PRODUCT).agg(F.col(PRODUCT).alias("family"), F.sum("lines").alias("size"))
+    products = purchases.groupBy(_PRODUCT).agg(F.col(_PRODUCT).alias("family"), F.sum("lines").alias("size"))
     for _ in range(passes):
-        customers = _join_best_family(_affinities(purchases, CUSTOMER, products, all_lines), CUSTOMER)
-        products = _join_best_family(_affinities(purchases, PRODUCT, customers, all_lines), PRODUCT)
+        customers = _join_best_family(_affinities(purchases, _CUSTOMER, products, all_lines), _CUSTOMER)
+        products = _join_best_family(_affinities(purchases, _PRODUCT, customers, all_lines), _PRODUCT)
 
     # A null family stands for the whole catalogue, from which everyone gets the best sellers.
-    favoured = _affinities(purchases, CUSTOMER, products, all_lines).where(F.col("excess") >= _FAVOURED_EXCESS)
+    favoured = _affinities(purchases, _CUSTOMER, products, all_lines).where(F.col("excess") >= _FAVOURED_EXCESS)
     tastes = stack(
-        favoured.select(CUSTOMER, "family", "owned", (F.col("excess") / F.col("volume")).alias("lift")),
-        purchases.groupBy(CUSTOMER).agg(F.count("*").alias("owned"), F.lit(0.0).alias("lift")),
+        favoured.select(_CUSTOMER, "family", "owned", (F.col("excess") / F.col("volume")).alias("lift")),
+        purchases.groupBy(_CUSTOMER).agg(F.count("*").alias("owned"), F.lit(0.0).alias("lift")),
     )
     candidates = _best_of_families(tastes, stack(products, products.drop("family")), count)
     score = F.col("size") * (F.col("lift") + _PRIOR_LINES / all_lines)
     unbought = (
-        stack(candidates.select(CUSTOMER, PRODUCT, score.alias("score")), purchases)
-        .groupBy(CUSTOMER, PRODUCT)
+        stack(candidates.select(_CUSTOMER, _PRODUCT, score.alias("score")), purchases)
+        .groupBy(_CUSTOMER, _PRODUCT)
         .agg(F.max("score").alias("score"), F.max("lines").alias("lines"))
         .where(F.col("lines").isNull())
     )
-    best = first_rows_within(unbought, [CUSTOMER], [F.desc("score"), PRODUCT], count, "rank_no")
-    return best.select(CUSTOMER, "rank_no", PRODUCT, "score")
+    best = first_rows_within(unbought, [_CUSTOMER], [F.desc("score"), _PRODUCT], count, "rank_no")
+    return best.select(_CUSTOMER, "rank_no", _PRODUCT, "score")
 
 
 def _affinities(purchases: DataFrame, side: str, others: DataFrame, all_lines: int) -> DataFrame:
     """For each node of ``side`` and each family on the other side: their shared lines in ``excess`` of chance."""
-    other_side = PRODUCT if side == CUSTOMER else CUSTOMER
+    other_side = _PRODUCT if side == _CUSTOMER else _CUSTOMER
     volumes = others.groupBy("family").agg(F.sum("size").alias("volume"))
     sizes = purchases.groupBy(side).agg(F.sum("lines").alias("size"))
     return (
@@ -85,11 +85,11 @@ def _join_best_family(affinities: DataFrame, side: str) -> DataFrame:
 
 def _best_of_families(tastes: DataFrame, products: DataFrame, count: int) -> DataFrame:
     """Each taste with its family's best sellers: ``count`` more than the customer owns, so that enough are new."""
-    shelves = number_rows(products, ["family", F.desc("size"), PRODUCT], "place")
+    shelves = number_rows(products, ["family", F.desc("size"), _PRODUCT], "place")
     spans = shelves.groupBy(F.col("family").alias("shelf")).agg(F.min("place").alias("first"), F.max("place").alias("last"))
     reach = F.least(F.col("first") + F.col("owned") + count - 1, "last")
     return (
         tastes.join(spans, F.col("family").eqNullSafe(F.col("shelf")))
-        .select(CUSTOMER, "lift", F.explode(F.sequence("first", reach)).alias("place"))
+        .select(_CUSTOMER, "lift", F.explode(F.sequence("first", reach)).alias("place"))
         .join(shelves, "place")
     )

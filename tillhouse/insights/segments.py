@@ -27,16 +27,20 @@ def customer_profiles(fact: DataFrame) -> DataFrame:
 def segment_customers(fact: DataFrame, segments: int = 5, restarts: int = 4) -> DataFrame:
     """The ``customer_profiles`` with a k-means ``segment`` from 0, on standardised logarithms of the three values.
 
-    K-means can settle in a poor optimum, so it runs from several seeds and the tightest result is kept.
+    K-means can settle in a poor optimum, so it runs from several seeds and the tightest result is kept. If there
+    are no more distinct profiles than segments, each is a segment of its own.
     """
     profiles = checkpointed(customer_profiles(fact))
     logs = [F.log1p(F.greatest(F.col(name).cast("double"), F.lit(0.0))) for name in _FEATURES]
     moments = profiles.agg(*(F.array(F.avg(value), F.stddev_pop(value)) for value in logs)).first()
-    if moments[0][0] is None:
-        return profiles.withColumn("segment", F.lit(0))
-
-    scaled = [(value - mean) / (spread or 1.0) for value, (mean, spread) in zip(logs, moments, strict=True)]
-    points = profiles.withColumn("features", array_to_vector(F.array(*scaled)))
+    scaled = [(value - (mean or 0.0)) / (spread or 1.0) for value, (mean, spread) in zip(logs, moments, strict=True)]
+    point = F.array(*scaled)
+    some_points = sorted(row[0] for row in profiles.select(point).distinct().take(segments + 1))
+    if len(some_points) <= segments:
+        own_segment = F.array_position(F.lit(some_points).cast("array<array<double>>"), point) - 1
+        return profiles.withColumn("segment", own_segment.cast("int"))
+
+    points = profiles.withColumn("features", array_to_vector(point))
     learners = [
         KMeans(k=segments, seed=seed, initSteps=segments, maxIter=50, tol=0.01, predictionCol="segment")
         for seed in range(restarts)

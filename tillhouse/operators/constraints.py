@@ -37,7 +37,7 @@ def violations(rows: DataFrame, table: Table, parents: Mapping[Table, DataFrame]
     return stack(
         _row_violations(rows, table),
         *(_unique_violations(rows, key) for key in keys),
-        *(_foreign_violations(rows, column, parents[parent]) for column, parent in table.parents.items()),
+        *(foreign_violations(rows, column, parents[parent]) for column, parent in table.parents.items()),
     )
 
 
@@ -59,8 +59,8 @@ def _unique_violations(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     return key_counts(rows.dropna(subset=key), key).select(as_rows(_REPORT_COLUMNS, [("unique", subject, excess)]))
 
 
-def _foreign_violations(rows: DataFrame, column: str, parent: DataFrame) -> DataFrame:
-    """Rows are counted per key before the join, so that a hot key joins as one row."""
+def foreign_violations(rows: DataFrame, column: str, parent: DataFrame) -> DataFrame:
+    """The report row of one foreign key. Rows are counted per key first, so that a hot key joins as one row."""
     unknown = rows.dropna(subset=column).groupBy(column).count().join(parent, column, "left_anti")
     report = as_rows(_REPORT_COLUMNS, [("foreign", column, F.col("orphans"))])
     return unknown.agg(total("count").alias("orphans")).select(report)

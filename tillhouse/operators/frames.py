@@ -31,8 +31,7 @@ def side_by_side(*summaries: DataFrame) -> DataFrame:
     return stacked.agg(*(F.max(name).alias(name) for name in stacked.columns))
 
 
-def spread(frame: DataFrame, *by: Column | str, at_least: int = 1) -> DataFrame:
+def spread(frame: DataFrame, *by: Column | str) -> DataFrame:
     """Deal a scan that has too few splits out to all cores. A large scan is returned as it is, unshuffled."""
-    wanted = max(frame.sparkSession.sparkContext.defaultParallelism, at_least)
-    splits = frame.rdd.getNumPartitions()
-    return frame if splits >= max(wanted / 2, at_least) else frame.repartition(wanted, *by)
+    cores = frame.sparkSession.sparkContext.defaultParallelism
+    return frame if 2 * frame.rdd.getNumPartitions() >= cores else frame.repartition(cores, *by)

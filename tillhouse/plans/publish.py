@@ -9,9 +9,11 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.audits.integrity import constraint_violations
+from tillhouse.audits.integrity import constraint_violations, per_table
+from tillhouse.operators.constraints import foreign_violations
+from tillhouse.operators.frames import stack
 from tillhouse.session import checkpointed, in_parallel
-from tillhouse.tables import Table
+from tillhouse.tables import WAREHOUSE_TABLES, Table
 from tillhouse.warehouse.store import Warehouse
 
 
@@ -25,10 +27,16 @@ class Verdict(NamedTuple):
 def publish_checked(warehouse: Warehouse, proposal: Mapping[Table, DataFrame]) -> Verdict:
     """Replace all proposed tables together, or none of them if one breaks a constraint. Nothing is repaired.
 
-    Foreign keys are checked against the proposed parent if there is one, else against the stored one.
+    Foreign keys are checked as they would stand afterwards, also those of stored tables into proposed ones.
     """
-    parents = {parent: warehouse.read(parent) for table in proposal for parent in table.parents.values()}
-    report = checkpointed(constraint_violations(proposal, parents | dict(proposal)))
+    afterwards = {table: warehouse.read(table) for table in WAREHOUSE_TABLES} | dict(proposal)
+    dependants = [
+        per_table({table: foreign_violations(afterwards[table], column, proposal[parent])})
+        for table in WAREHOUSE_TABLES
+        for column, parent in table.parents.items()
+        if parent in proposal and table not in proposal
+    ]
+    report = checkpointed(stack(constraint_violations(proposal, afterwards), *dependants))
     published = report.where(F.col("violations") > 0).count() == 0
     if published:
         written = in_parallel(warehouse.spark, *(partial(warehouse.write, *entry) for entry in proposal.items()))

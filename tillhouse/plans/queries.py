@@ -1,4 +1,4 @@
-"""Whole jobs run on a trial warehouse, which starts from a folder of exported tables and never changes them.
+"""Whole jobs run on a trial warehouse, which starts from a data folder and never changes it.
 
 They show what a load would do, and rehearse reloads, failures and restarts on real data.
 """
@@ -12,6 +12,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.audits.acceptance import DOCUMENTED_BASELINE, Baseline, acceptance_checks
+from tillhouse.datasets import (
+    SECOND_TRIAL_RUN,
+    TRIAL_RUN,
+    read_table,
+    read_tables,
+    text_sheet,
+    trial_warehouse,
+    typed_sheet,
+)
 from tillhouse.functions.money import total
 from tillhouse.operators.frames import side_by_side, stack
 from tillhouse.plans.dashboard import CARDS, refresh_sales_cards
@@ -22,8 +31,7 @@ from tillhouse.quality.treatment import unstorable_cells
 from tillhouse.reports.measures import REVENUE, totals
 from tillhouse.reports.sales import MONTHLY_MEASURES
 from tillhouse.sources.intake import DELIVERED_SHEET, assemble_sheet
-from tillhouse.sources.parquet import read_table, read_tables
-from tillhouse.sources.sheets import Source, sheet_in, workbook_in
+from tillhouse.sources.sheets import Source
 from tillhouse.tables import (
     BATCH_SUMMARY,
     CALENDAR,
@@ -41,8 +49,8 @@ from tillhouse.tables import (
     WORK,
     Table,
 )
-from tillhouse.warehouse.run_log import SECOND_TRIAL_RUN, TRIAL_RUN, Run
-from tillhouse.warehouse.store import Warehouse, trial_warehouse
+from tillhouse.warehouse.run_log import Run
+from tillhouse.warehouse.store import Warehouse
 
 # The tables that a warehouse carries from one load to the next.
 _HISTORY = (*DIMENSIONS, FACT, QUARANTINE, RUN_LOG)
@@ -77,12 +85,12 @@ def _fact_totals(warehouse: Warehouse, *measures: str) -> DataFrame:
 
 def warehouse_load(spark: SparkSession, data_dir: str, run: Run = TRIAL_RUN) -> DataFrame:
     """Load the sheet on top of the stored warehouse and return the whole fact; as stored if the batch is refused."""
-    return _after_load(trial_warehouse(spark, data_dir, *_HISTORY), sheet_in(data_dir), run).read(FACT)
+    return _after_load(trial_warehouse(spark, data_dir, *_HISTORY), text_sheet(spark, data_dir), run).read(FACT)
 
 
 def warehouse_first_load(spark: SparkSession, data_dir: str, run: Run = TRIAL_RUN) -> DataFrame:
     """Load the sheet into a new, empty warehouse and report its counts, dimension sizes and revenue."""
-    warehouse = _after_load(trial_warehouse(spark, data_dir), sheet_in(data_dir), run)
+    warehouse = _after_load(trial_warehouse(spark, data_dir), text_sheet(spark, data_dir), run)
     return side_by_side(_outcome(warehouse, run), *_sizes(warehouse, *DIMENSIONS), _fact_totals(warehouse, *REVENUE))
 
 
@@ -93,7 +101,7 @@ def warehouse_reload(
     warehouse = trial_warehouse(spark, data_dir, *_HISTORY)
     reports = []
     for run in runs:
-        warehouse = _after_load(warehouse, sheet_in(data_dir), run)
+        warehouse = _after_load(warehouse, text_sheet(spark, data_dir), run)
         sizes = _sizes(warehouse, FACT, QUARANTINE, PRODUCT)
         reports.append(side_by_side(_outcome(warehouse, run), *sizes, _fact_totals(warehouse, "max_sale_sk", "amount_sum")))
     return stack(*reports)
@@ -117,7 +125,7 @@ def warehouse_load_missing_source(spark: SparkSession, data_dir: str, run: Run =
 
 def workbook_load(spark: SparkSession, data_dir: str, run: Run = TRIAL_RUN) -> DataFrame:
     """Load the typed sheet and report the outcome. A valid line that breaks a constraint fails the run."""
-    warehouse = _after_load(trial_warehouse(spark, data_dir, *_HISTORY), workbook_in(data_dir), run)
+    warehouse = _after_load(trial_warehouse(spark, data_dir, *_HISTORY), typed_sheet(data_dir), run)
     bad_lines = unstorable_cells(warehouse.read(STAGING)).agg(F.count_distinct("line_seq").alias("bad_lines"))
     sizes = _sizes(warehouse, FACT, QUARANTINE, PRODUCT)
     return side_by_side(_outcome(warehouse, run, "error_message"), bad_lines, *sizes).select(
@@ -131,14 +139,14 @@ def warehouse_load_restart(
     """Stop a load between dimensions and fact, start it anew, and describe the final fact batch by batch."""
     warehouse = trial_warehouse(spark, data_dir, *_HISTORY)
     with suppress(BatchRefused):
-        begin_load(warehouse, sheet_in(data_dir), stopped)
+        begin_load(warehouse, text_sheet(spark, data_dir), stopped)
     keys = {
         "min_sale_sk": F.min("sale_sk"),
         "max_sale_sk": F.max("sale_sk"),
         "products": F.count_distinct("product_sk"),
         "max_product_sk": F.max("product_sk"),
     }
-    fact = _after_load(warehouse, sheet_in(data_dir), restarted).read(FACT)
+    fact = _after_load(warehouse, text_sheet(spark, data_dir), restarted).read(FACT)
     return totals(fact, "batch_id", **keys).select("batch_id", "fact_rows", *keys, "amount_sum")
 
 
@@ -190,7 +198,7 @@ def load_and_validate(
     spark: SparkSession, data_dir: str, run: Run = TRIAL_RUN, baseline: Baseline = DOCUMENTED_BASELINE
 ) -> DataFrame:
     """Load the sheet, then run the twelve acceptance checks on what was written; no rows if the load failed."""
-    warehouse = _after_load(trial_warehouse(spark, data_dir, *_HISTORY), sheet_in(data_dir), run)
+    warehouse = _after_load(trial_warehouse(spark, data_dir, *_HISTORY), text_sheet(spark, data_dir), run)
     return acceptance_checks(warehouse, run.batch_id, baseline)
 
 

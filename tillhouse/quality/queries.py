@@ -1,4 +1,4 @@
-"""The staging and quality steps, each run on its own over a folder of exported tables."""
+"""The staging and quality steps, each run on its own over a data folder."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ import warnings
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.datasets import TRIAL_RUN, read_staged, text_sheet, trial_warehouse, typed_sheet
 from tillhouse.functions.cells import marks_cancellation
 from tillhouse.operators.frames import stack
 from tillhouse.quality import profile, repeats
@@ -14,16 +15,10 @@ from tillhouse.quality.rules import CONVERSIONS, convert, failed_cells, typed
 from tillhouse.quality.staging import stage, staged_lines
 from tillhouse.quality.treatment import treat, unstorable_cells
 from tillhouse.sources.parquet import read_paths
-from tillhouse.sources.sheets import Source, sheet_in, workbook_in
+from tillhouse.sources.sheets import Source
 from tillhouse.tables import QUARANTINE, STAGING, WORK
 from tillhouse.warehouse.quarantine import write_rejects
-from tillhouse.warehouse.run_log import TRIAL_RUN, Run
-from tillhouse.warehouse.store import trial_warehouse
-
-
-def read_staged(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The staged lines of the folder's text sheet, not written anywhere."""
-    return staged_lines(sheet_in(data_dir).read(spark))
+from tillhouse.warehouse.run_log import Run
 
 
 def _staging_table(spark: SparkSession, data_dir: str, source: Source, run: Run) -> DataFrame:
@@ -34,12 +29,12 @@ def _staging_table(spark: SparkSession, data_dir: str, source: Source, run: Run)
 
 def stage_sheet(spark: SparkSession, data_dir: str, run: Run = TRIAL_RUN) -> DataFrame:
     """Stage the text sheet: trimmed cells, a row checksum and the batch id, with nothing converted."""
-    return _staging_table(spark, data_dir, sheet_in(data_dir), run)
+    return _staging_table(spark, data_dir, text_sheet(spark, data_dir), run)
 
 
 def stage_workbook(spark: SparkSession, data_dir: str, run: Run = TRIAL_RUN) -> DataFrame:
     """Stage the typed sheet as canonical text, so that equal values always give equal checksums."""
-    return _staging_table(spark, data_dir, workbook_in(data_dir), run)
+    return _staging_table(spark, data_dir, typed_sheet(data_dir), run)
 
 
 def parse_cells(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,7 +72,7 @@ def append_quarantine(spark: SparkSession, data_dir: str, run: Run = TRIAL_RUN)
 
 def unstorable_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Explain a failed load of the typed sheet: the lines that pass the rules but do not fit the work table."""
-    return unstorable_cells(staged_lines(workbook_in(data_dir).read(spark)))
+    return unstorable_cells(staged_lines(typed_sheet(data_dir).read(spark)))
 
 
 def source_profile(spark: SparkSession, data_dir: str) -> DataFrame:

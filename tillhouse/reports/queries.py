@@ -1,12 +1,11 @@
-"""The reports, each run over a folder of exported tables."""
+"""The reports, each run over a data folder."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.quality.queries import read_staged
+from tillhouse.datasets import read_staged, read_table, read_tables
 from tillhouse.reports import estimates, rankings, rejections, runs, sales
-from tillhouse.sources.parquet import read_table, read_tables
 from tillhouse.tables import CALENDAR, COUNTRY, FACT, PRODUCT, QUARANTINE, RUN_LOG
 
 

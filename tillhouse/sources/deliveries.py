@@ -6,6 +6,9 @@ A *delivery* is a DataFrame with one row per file: ``file_id``, ``file_name``, `
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -50,11 +53,16 @@ def read_delivery(spark: SparkSession, folder: str, checksum_list: str) -> DataF
         .groupBy("file_name")
         .agg(F.when(F.min("sha256") == F.max("sha256"), F.min("sha256")).otherwise("ambiguous").alias("listed_sha256"))
     )
-    arrived = spark.read.load(folder, "binaryFile", pathGlobFilter="*.csv").select(
-        F.substring_index("path", "/", -1).alias("file_name"), F.col("content").cast("string")
+    stored = spark.read.load(folder, "binaryFile", pathGlobFilter="*.csv")
+    contents = stored.select(F.substring_index("path", "/", -1).alias("file_name"), F.col("content").cast("string"))
+    # An empty file is listed, but gives no row.
+    found = pa.array([unquote(uri.rpartition("/")[2]) for uri in stored.inputFiles()], pa.string())
+    arrived = spark.createDataFrame(pa.table({"file_name": found})).withColumn("if_empty", F.lit(""))
+    return (
+        number_rows(listed.join(arrived, "file_name", "full"), ["file_name"], "file_id")
+        .join(contents, "file_name", "left")
+        .select("file_id", "file_name", "listed_sha256", F.coalesce("content", "if_empty").alias("content"))
     )
-    names = number_rows(listed.join(arrived.select("file_name"), "file_name", "full"), ["file_name"], "file_id")
-    return names.join(arrived, "file_name", "left").select("file_id", "file_name", "listed_sha256", "content")
 
 
 def verify_files(delivery: DataFrame) -> DataFrame:

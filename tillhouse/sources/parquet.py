@@ -12,23 +12,9 @@ from tillhouse.tables import Table
 _GLOB_CHARACTERS = re.compile(r"[\\*?\[\]{}]")
 
 
-def table_path(data_dir: str, table: Table) -> str:
-    """Where a folder of exported tables keeps ``table``, as one file or as a folder of files."""
-    return f"{data_dir}/{table.name}.parquet"
-
-
 def read_paths(spark: SparkSession, paths: Sequence[str], table: Table) -> DataFrame:
     """The rows of ``table`` in exactly these files and folders. No paths give an empty table."""
     if not paths:
         nulls = (f"CAST(NULL AS {sql_type}) AS {name}" for name, sql_type in table.columns.items())
         return spark.range(0).selectExpr(*nulls).where("false")
     return spark.read.schema(table.schema).parquet(*(_GLOB_CHARACTERS.sub(r"\\\g<0>", path) for path in paths))
-
-
-def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
-    """``table`` from a folder of exported tables."""
-    return read_paths(spark, [table_path(data_dir, table)], table)
-
-
-def read_tables(spark: SparkSession, data_dir: str, *tables: Table) -> list[DataFrame]:
-    return [read_table(spark, data_dir, table) for table in tables]

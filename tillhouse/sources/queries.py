@@ -1,15 +1,14 @@
-"""Checking and reading the delivered files in a folder of exported tables."""
+"""Checking and reading the delivered files in a data folder."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.datasets import read_table, trial_warehouse
 from tillhouse.operators.frames import stack
 from tillhouse.sources.deliveries import verify_files
 from tillhouse.sources.intake import FILE_CHECKS, REFUSED_FILE_LINES, STAGED_FILE_LINES, stage_files
-from tillhouse.sources.parquet import read_table
 from tillhouse.tables import SOURCE_FILES
-from tillhouse.warehouse.store import trial_warehouse
 
 
 def verify_source_files(spark: SparkSession, data_dir: str) -> DataFrame:

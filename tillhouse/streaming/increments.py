@@ -3,14 +3,13 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tillhouse.operators.frames import spread
 from tillhouse.session import scratch_folder
 from tillhouse.sources.parquet import read_paths
 from tillhouse.tables import Table
@@ -43,17 +42,18 @@ def read_arrivals(spark: SparkSession, folder: str, table: Table, files_per_incr
     return spark.readStream.schema(table.schema).option("maxFilesPerTrigger", files_per_increment).parquet(folder)
 
 
-def backfill(spark: SparkSession, path: str, table: Table, increments: int = 3) -> DataFrame:
+def backfill(spark: SparkSession, paths: Sequence[str], table: Table, increments: int = 3) -> DataFrame:
     """A stored table as a stream of about that many increments.
 
-    An increment is made of whole files, so a table with too few of them is first copied into more.
+    An increment is made of whole files of one folder. A table that is not laid out like that is copied first.
     """
-    rows = read_paths(spark, [path], table)
-    if len(rows.inputFiles()) < increments:
-        path = f"{scratch_folder(spark, 'backfill')}/{table.name}"
-        spread(rows, *table.key, at_least=increments).write.parquet(path)
-        rows = read_paths(spark, [path], table)
-    return read_arrivals(spark, path, table, math.ceil(len(rows.inputFiles()) / increments))
+    rows = read_paths(spark, paths, table)
+    if len(paths) != 1 or len(rows.inputFiles()) < increments:
+        paths = [f"{scratch_folder(spark, 'backfill')}/{table.name}"]
+        splits = max(rows.rdd.getNumPartitions(), spark.sparkContext.defaultParallelism)
+        rows.repartition(increments * math.ceil(splits / increments), *table.key).write.parquet(paths[0])
+        rows = read_paths(spark, paths, table)
+    return read_arrivals(spark, paths[0], table, max(len(rows.inputFiles()) // increments, 1))
 
 
 def start_stream(

@@ -1,21 +1,20 @@
-"""The streams, each backfilled from a folder of exported tables into a trial warehouse until it has caught up."""
+"""The streams, each backfilled from a data folder into a trial warehouse until it has caught up."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.sources.parquet import table_path
+from tillhouse.datasets import TRIAL_RUN, table_paths, trial_warehouse
 from tillhouse.streaming import totals
 from tillhouse.streaming.file_intake import FILE_LOG, take_in_files
 from tillhouse.streaming.increments import backfill
 from tillhouse.streaming.star import merge_lines
 from tillhouse.tables import CALENDAR, COUNTRY, DIMENSIONS, FACT, NATURAL_KEY, SHEET, SOURCE_FILES, WORK, Table
-from tillhouse.warehouse.run_log import TRIAL_RUN, Run
-from tillhouse.warehouse.store import trial_warehouse
+from tillhouse.warehouse.run_log import Run
 
 
 def _stream(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
-    return backfill(spark, table_path(data_dir, table), table)
+    return backfill(spark, table_paths(spark, data_dir, table)[table], table)
 
 
 def stream_file_intake(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,9 +1,10 @@
-"""The steps that maintain the star schema, each run on its own over a folder of exported tables."""
+"""The steps that maintain the star schema, each run on its own over a data folder."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.datasets import TRIAL_RUN, trial_warehouse
 from tillhouse.tables import (
     BATCH_SUMMARY,
     CALENDAR,
@@ -18,8 +19,7 @@ from tillhouse.tables import (
 )
 from tillhouse.warehouse.dimensions import dimension_members, update_dimensions
 from tillhouse.warehouse.fact import write_merged_fact
-from tillhouse.warehouse.run_log import TRIAL_RUN, Run, write_closed_log
-from tillhouse.warehouse.store import trial_warehouse
+from tillhouse.warehouse.run_log import Run, write_closed_log
 from tillhouse.warehouse.summary import write_summaries
 
 

@@ -52,11 +52,6 @@ class Run:
         return F.col("batch_id") == self.batch_id
 
 
-# The runs that trial loads use unless they are given others.
-TRIAL_RUN = Run("run-1", datetime(2025, 3, 1, 3))
-SECOND_TRIAL_RUN = Run("run-2", datetime(2025, 3, 1, 4))
-
-
 def record(warehouse: Warehouse, run: Run, **values: object) -> None:
     """Set the named columns of the run's log row, creating the row if there is none."""
     row = literal_table(warehouse.spark, ["batch_id", *values], [(run.batch_id, *values.values())])

@@ -12,8 +12,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse import files
-from tillhouse.session import scratch_folder
-from tillhouse.sources.parquet import read_paths, table_path
+from tillhouse.sources.parquet import read_paths
 from tillhouse.tables import WAREHOUSE_TABLES, Table
 
 Paths = Mapping[Table, Sequence[str]]
@@ -45,23 +44,32 @@ class Warehouse:
             raise FileNotFoundError(f"There is no warehouse in {folder}.")
         self._version = json.loads(files.read_text(spark, f"{self.folder}/versions/{versions[-1]}"))
 
+    @staticmethod
+    def exists(spark: SparkSession, folder: str) -> bool:
+        return files.exists(spark, _version_path(folder, 0))
+
     @classmethod
-    def create(cls, spark: SparkSession, folder: str, adopt: Mapping[Table, str] | None = None) -> Warehouse:
+    def create(cls, spark: SparkSession, folder: str, adopt: Paths | None = None) -> Warehouse:
         """Open the warehouse in ``folder``, first creating all its tables if there is none yet.
 
-        New tables are empty, except those in ``adopt``: they start with the Parquet data at the given path,
+        New tables are empty, except those in ``adopt``: they start with the Parquet data at the given paths,
         which is neither copied nor ever changed.
         """
-        if not files.exists(spark, _version_path(folder, 0)):
-            adopted = {table: [files.qualified(spark, path)] for table, path in (adopt or {}).items()}
-            tables = _entries(dict.fromkeys(WAREHOUSE_TABLES, ()) | adopted)
-            _publish(spark, folder, {"number": 0, "tables": tables, "increments": {}})
+        if not cls.exists(spark, folder):
+            tables = {table: [] for table in WAREHOUSE_TABLES}
+            for table, paths in (adopt or {}).items():
+                tables[table] = [files.qualified(spark, path) for path in paths]
+            _publish(spark, folder, {"number": 0, "tables": _entries(tables), "increments": {}})
         return cls(spark, folder)
 
     def reopen(self) -> Warehouse:
         """The warehouse as a new reader finds it, with what other jobs have committed meanwhile."""
         return Warehouse(self.spark, self.folder)
 
+    def tables(self) -> list[Table]:
+        """The names and columns of all tables in this version."""
+        return [Table(name, entry["columns"], key=()) for name, entry in self._version["tables"].items()]
+
     def paths(self, table: Table) -> list[str]:
         """The files and folders that make up ``table``."""
         return list(self._version["tables"].get(table.name, {}).get("paths", ()))
@@ -69,6 +77,11 @@ class Warehouse:
     def read(self, table: Table) -> DataFrame:
         return read_paths(self.spark, self.paths(table), table)
 
+    def register_views(self) -> None:
+        """Make every table of this version, published reports included, available to ``spark.sql`` by name."""
+        for table in self.tables():
+            self.read(table).createOrReplaceTempView(table.name)
+
     def write(self, table: Table, rows: DataFrame) -> str:
         """Write ``rows`` with the columns and types of ``table``, unseen until the returned path is committed."""
         folder = self._new_folder(table)
@@ -113,14 +126,8 @@ class Warehouse:
         return f"{self.folder}/{table.name}/{uuid.uuid4().hex}"
 
 
-def trial_warehouse(spark: SparkSession, data_dir: str, *stored: Table) -> Warehouse:
-    """A scratch warehouse that starts with the ``stored`` tables of ``data_dir``, and leaves those untouched."""
-    adopt = {table: table_path(data_dir, table) for table in stored}
-    return Warehouse.create(spark, scratch_folder(spark, "warehouse"), adopt)
-
-
 def _entries(paths: Paths) -> dict[str, dict]:
-    return {table.name: {"schema": table.schema, "paths": list(found)} for table, found in paths.items()}
+    return {table.name: {"columns": dict(table.columns), "paths": list(found)} for table, found in paths.items()}
 
 
 def _version_path(folder: str, number: int) -> str:
