@@ -4,7 +4,8 @@ import random
 from datetime import date, datetime
 from decimal import Decimal
 
-from tests.builders import CSV_HEADER, ROW_TIMES, delivered_file, sale, sheet_row
+from tests.builders import ROW_TIMES, delivered_file, sale, sheet_row
+from tillhouse.functions.csv_line import HEADER
 from tillhouse.tables import (
     CALENDAR,
     CELLS,
@@ -32,7 +33,7 @@ from tillhouse.tables import (
 # U+FF5E sorts before the emoji in UTF-8, but after it in UTF-16.
 CODES = ["A", "a", "B", "É", "\uff5e", "\U0001f600", "FRT", "x" * 50]
 INVOICES = ["1001", "1002", "999", "C1003", "c1004", "Ç5", "\u00a06", "\U0001f600" * 20]
-DESCRIPTIONS = [None, "", "Mug", "mug", "Mug ", 'Say "hi", twice', "two\nlines", "back\\slash", "a\x1fb", NO_DESCRIPTION]
+DESCRIPTIONS = [None, "", "Mug", "mug", "Mug ", '"Hi", twice', "two\nlines", "back\\slash", "a\x1fb", NO_DESCRIPTION]
 COUNTRIES = ["Veldoria", "veldoria", "Côte, Nord", NO_COUNTRY, "Zed"]
 CUSTOMERS = [None, 7, 7, 8, -1, 2**63 - 1]
 BATCHES = ["b-1", "B-1", "b-2", "é", "unlogged"]
@@ -70,8 +71,10 @@ def awkward_tables(seed, size=300):
     facts = [_line(draw, number) | {"sale_sk": 3 * number} for number in range(2, size)]
     for fact, row in zip(facts[::2], sheet[::2], strict=False):
         fact |= {name: (row[name] or "").strip("\0\t\r\n ") or "none" for name in ("invoice_no", "stock_code")}
-    facts += [fact | {"line_seq": -index, "sale_sk": -index, "batch_id": "b-2"} for index, fact in enumerate(facts[:20])]
-    work = [draw.choice([fact, fact | {"invoice_date": datetime(2019, 5, 1)}, _line(draw, fact["line_seq"])]) for fact in facts[::3]]
+    facts += [fact | {"line_seq": -key, "sale_sk": -key, "batch_id": "b-2"} for key, fact in enumerate(facts[:20])]
+    redated = {"invoice_date": datetime(2019, 5, 1)}
+    work = [draw.choice([fact, fact | redated, _line(draw, fact["line_seq"])]) for fact in facts[::3]]
+    days = [(2, date(2018, 11, 1), "Quinta-feira"), (4, date(2018, 11, 4), "Dom."), (0, date(2000, 11, 4), "?")]
     products = [
         {"product_sk": 2 * index, "stock_code": code, "description": draw.choice(DESCRIPTIONS), **ROW_TIMES}
         for index, code in enumerate([*CODES[:4], "FRT", "unsold"])
@@ -84,7 +87,7 @@ def awkward_tables(seed, size=300):
         FACT: facts,
         PRODUCT: products,
         COUNTRY: [{"country_sk": 2 * index, "country": name, **ROW_TIMES} for index, name in enumerate(COUNTRIES[:3])],
-        CALENDAR: [_day(2, date(2018, 11, 1), "Quinta-feira"), _day(4, date(2018, 11, 4), "Dom."), _day(0, date(2000, 11, 4), "?")],
+        CALENDAR: [_day(*day) for day in days],
         QUARANTINE: _rejects(draw),
         RUN_LOG: _runs(draw),
         FACT_DRAFT: _spoiled(draw, facts, {"invoice_no": "9" * 21, "batch_id": "b" * 65, "unit_price": Decimal(0)}),
@@ -126,7 +129,8 @@ def _line(draw, line_seq):
         updated_at=draw.choice(TIMES),
         **{dimension.surrogate: draw.choice([0, 2, 2, 4, 99]) for dimension in DIMENSIONS},
     )
-    return row | draw.choice([{}, {}, {}, {"amount": round(row["amount"], 2)}, {"is_cancellation": draw.random() < 0.5}])
+    faults = [{"amount": round(row["amount"], 2)}, {"is_cancellation": draw.random() < 0.5}]
+    return row | draw.choice([{}, {}, {}, *faults])
 
 
 def _workbook(draw, size):
@@ -151,15 +155,15 @@ def _files(draw):
         return '"' + text.replace('"', '""') + '"' if {",", '"'} & set(text) or draw.random() < 0.2 else text
 
     lines = [",".join(field(row[name]) for name in CELLS) for row in _sheet(draw, 60)]
-    lines += ["", " \t", ",,,,,,,", '""," ",,,,,,', ",,,,,,", "1,2,3,4,5,6,7,8,9", '1,a"b,3,4,5,6,7,8', '1,"open,3,4,5,6,7,8']
-    lines += ['1, "a",3,4,5,6,7,8', '1,2,3,4,5,6,7,"8"\r', CSV_HEADER, "\u00a0"]
+    lines += ["", " \t", ",,,,,,,", '""," ",,,,,,', ",,,,,,", "1,2,3,4,5,6,7,8,9", HEADER, "\u00a0"]
+    lines += ['1,a"b,3,4,5,6,7,8', '1,"open,3,4,5,6,7,8', '1, "a",3,4,5,6,7,8', '1,2,3,4,5,6,7,"8"\r']
 
     def content(ending, last):
-        return ending.join([CSV_HEADER, *draw.choices(lines, k=70)]) + last
+        return ending.join([HEADER, *draw.choices(lines, k=70)]) + last
 
     contents = [content("\n", "\n"), content("\r\n", "\r\n"), "\ufeff" + content("\n", ""), content("\r\n", "\r")]
     contents += [contents[0], "\ufeff" + contents[2], contents[0].lower(), "\n" + contents[0]]
-    contents += ["", "\ufeff", CSV_HEADER, CSV_HEADER + "\r", CSV_HEADER + "\r\n", None]
+    contents += ["", "\ufeff", HEADER, HEADER + "\r", HEADER + "\r\n", None]
     good = delivered_file(0, contents[1])
     return [
         *(delivered_file(100 - 3 * index, text) for index, text in enumerate(contents)),
@@ -187,7 +191,8 @@ def _rejects(draw):
 def _runs(draw):
     runs = [("b-1", 2, SUCCESS), ("B-1", 2, SUCCESS), ("b-2", 3, FAILED), ("é", 4, RUNNING), ("idle", 0, SUCCESS)]
     return [
-        {"batch_id": batch, "started_at": TIMES[time], "status": status, "error_message": draw.choice([None, "disk full"])}
+        {"batch_id": batch, "started_at": TIMES[time], "status": status}
+        | {"error_message": draw.choice([None, "disk full"])}
         | {counter: draw.choice([0, 3, 700]) for counter in RUN_COUNTERS}
         for batch, time, status in runs
     ]

@@ -10,7 +10,6 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from tillhouse.datasets import exported_path
-from tillhouse.sources.csv_sheet import HEADER
 from tillhouse.tables import (
     DIMENSIONS,
     FACT,
@@ -29,7 +28,6 @@ INPUT_TABLES = (SHEET, WORKBOOK, SOURCE_FILES, WORK, FACT, *DIMENSIONS, QUARANTI
 SOLD_AT = datetime(2024, 1, 5, 10)
 STORED_AT = datetime(2024, 2, 1, 2)
 ROW_TIMES = {"created_at": STORED_AT, "updated_at": STORED_AT}
-CSV_HEADER = ",".join(HEADER)
 
 
 def sheet_row(line_seq, **cells):
@@ -51,7 +49,8 @@ def sale(line_seq, **values):
     good = sheet_row(line_seq, quantity=2, invoice_date=SOLD_AT, unit_price=Decimal("1.5"), customer_id=7)
     keys = {"sale_sk": line_seq, "product_sk": 1, "country_sk": 1, "date_sk": 1, "batch_id": "earlier"}
     row = {**good, **keys, **ROW_TIMES, **values}
-    return {"amount": row["unit_price"] * row["quantity"], "is_cancellation": row["invoice_no"][:1] in ("C", "c"), **row}
+    derived = {"amount": row["unit_price"] * row["quantity"], "is_cancellation": row["invoice_no"][:1] in ("C", "c")}
+    return derived | row
 
 
 def delivered_file(file_id, content, **values):

@@ -24,11 +24,13 @@ from tillhouse.tables import SHEET
 
 def evaluate(spark, function, inputs, sql_type="string"):
     cells = literal_table(spark, ["cell"], [(value,) for value in inputs])
-    return dict(zip(inputs, (row[0] for row in cells.select(function(F.col("cell").cast(sql_type))).collect()), strict=True))
+    results = cells.select(function(F.col("cell").cast(sql_type))).collect()
+    return {value: row[0] for value, row in zip(inputs, results, strict=True)}
 
 
 def test_clean_strips_only_outer_spaces_and_control_characters(spark):
-    cases = {" a ": "a", "\t\0a  b\r\n": "a  b", "\u00a0a": "\u00a0a", "a\x7f": "a\x7f", " \t": None, "": None, None: None}
+    cases = {" a ": "a", "\t\0a  b\r\n": "a  b", "\u00a0a": "\u00a0a", "a\x7f": "a\x7f"}
+    cases |= dict.fromkeys([" \t", "", None])
     assert evaluate(spark, clean, cases) == cases
 
 
@@ -47,9 +49,8 @@ def test_prices_are_strict_and_round_half_away_from_zero(spark):
 def test_times_are_strict_and_know_no_time_zone(spark):
     texts = ["2024-02-29 23:59:59", "2018-11-04 00:30:00", "0001-01-01 00:00:00", "1582-10-10 00:00:00"]
     good = {text: text for text in texts}
-    bad = dict.fromkeys(
-        ["2023-02-29 10:00:00", "0000-01-01 00:00:00", "2024-01-01 24:00:00", "2024-01-01 10:00:60", "2024-01-01T10:00:00"]
-    )
+    bad = dict.fromkeys(["2023-02-29 10:00:00", "0000-01-01 00:00:00", "2024-01-01T10:00:00"])
+    bad |= dict.fromkeys(["2024-01-01 24:00:00", "2024-01-01 10:00:60"])
     assert evaluate(spark, lambda cell: time_text(to_time(cell)), good | bad) == good | bad
 
 
@@ -75,7 +76,8 @@ def test_row_hash_marks_nulls_and_separates_cells(spark):
 
 
 @pytest.mark.parametrize(
-    ("amount", "count", "expected"), [("0.0001", 2, "0.0001"), ("-0.0001", 2, "-0.0001"), ("1", 3, "0.3333"), ("5", 0, "0")]
+    ("amount", "count", "expected"),
+    [("0.0001", 2, "0.0001"), ("-0.0001", 2, "-0.0001"), ("1", 3, "0.3333"), ("5", 0, "0")],
 )
 def test_averages_round_half_away_from_zero(spark, amount, count, expected):
     assert spark.range(1).select(average(F.lit(Decimal(amount)), F.lit(count))).first()[0] == Decimal(expected)

@@ -5,10 +5,11 @@ import json
 
 import pyarrow.parquet as pq
 
-from tests.builders import CSV_HEADER, sale, write_rows
+from tests.builders import sale, write_rows
 from tillhouse.audits.acceptance import DUPLICATE_LINES, FACT_LINES, SOURCE_LINES
 from tillhouse.cli import main
 from tillhouse.datasets import read_table
+from tillhouse.functions.csv_line import HEADER
 from tillhouse.tables import FACT, NO_COUNTRY, WORK
 
 LINES = [
@@ -20,7 +21,7 @@ LINES = [
 
 def deliver(folder):
     folder.mkdir()
-    content = "\n".join([CSV_HEADER, *LINES]).encode()
+    content = "\n".join([HEADER, *LINES]).encode()
     (folder / "sales.csv").write_bytes(content)
     (folder / "checksums").write_text(f"{hashlib.sha256(content).hexdigest()}  sales.csv\n")
     return str(folder), str(folder / "checksums")
@@ -54,14 +55,14 @@ def test_from_delivery_to_dashboard(spark, tmp_path):
 
 
 def test_a_refused_batch_exits_with_an_explanation(spark, tmp_path, capsys):
-    (tmp_path / "sheet.csv").write_text(f"{CSV_HEADER}\n1,,Mug,2,2024-01-05 10:00:00,1.5,7,Veldoria\n")
+    (tmp_path / "sheet.csv").write_text(f"{HEADER}\n1,,Mug,2,2024-01-05 10:00:00,1.5,7,Veldoria\n")
     assert main(["load", str(tmp_path / "warehouse"), str(tmp_path / "sheet.csv"), "--kind", "csv"]) == 1
     assert "1 valid lines" in capsys.readouterr().err
 
 
 def test_a_changed_file_fails_verification(spark, tmp_path):
     delivery = deliver(tmp_path / "inbox")
-    (tmp_path / "inbox" / "sales.csv").write_text(CSV_HEADER)
+    (tmp_path / "inbox" / "sales.csv").write_text(HEADER)
     assert main(["verify", *delivery]) == 1
 
 

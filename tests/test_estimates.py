@@ -62,8 +62,8 @@ def test_ticket_quantiles_are_real_totals_of_the_right_rank(spark, data_dir):
         tickets = exact.pop(row.month_start)
         assert (row.sale_invoices, row.largest_ticket) == (len(tickets), tickets[-1])
         for share, estimate in ((0.5, row.p50), (0.9, row.p90), (0.99, row.p99)):
-            errors = [abs(place - share * len(tickets)) for place, ticket in enumerate(tickets, 1) if ticket == estimate]
-            assert min(errors) <= 0.005 * len(tickets) + 1
+            places = [place for place, ticket in enumerate(tickets, 1) if ticket == estimate]
+            assert min(abs(place - share * len(tickets)) for place in places) <= 0.005 * len(tickets) + 1
     assert not exact
 
 

@@ -144,7 +144,11 @@ def test_customers_who_own_nearly_everything_get_what_is_left(spark, tmp_path):
 
 def test_unusual_lines_are_judged_against_their_own_product(spark):
     prices = {"cheap": Decimal("0.5"), "dear": Decimal(50)}
-    history = [sale(size, stock_code=code, unit_price=price, quantity=size) for code, price in prices.items() for size in range(1, 12)]
+    history = [
+        sale(size, stock_code=code, unit_price=price, quantity=size)
+        for code, price in prices.items()
+        for size in range(1, 12)
+    ]
     history.append(sale(99, stock_code="cheap", unit_price=Decimal(50)))
     lines = [
         sale(2, stock_code="dear", unit_price=Decimal(42), quantity=1),
@@ -155,7 +159,8 @@ def test_unusual_lines_are_judged_against_their_own_product(spark):
         sale(7, stock_code="unknown", unit_price=Decimal(7), quantity=9000),
     ]
     flagged = unusual_lines(frame(spark, FACT, history), frame(spark, WORK, lines))
-    assert values(flagged, "line_seq", "unusual_cells") == [(3, "unit_price"), (4, "unit_price,quantity"), (7, "quantity")]
+    expected = [(3, "unit_price"), (4, "unit_price,quantity"), (7, "quantity")]
+    assert values(flagged, "line_seq", "unusual_cells") == expected
 
 
 def test_planted_mistakes_are_found_and_ordinary_lines_left_alone(spark, large_dir):

@@ -126,10 +126,11 @@ def test_a_corrected_sheet_updates_and_inserts_but_never_deletes(spark, copy, tm
     ]
 
 
-@pytest.mark.parametrize("bad_row", [sheet_row(9, invoice_date=None), sheet_row(8, stock_code="again"), sheet_row(None)])
+@pytest.mark.parametrize("bad_row", [sheet_row(9, invoice_date=None), sheet_row(8, stock_code="B"), sheet_row(None)])
 def test_a_broken_constraint_fails_the_run_before_anything_changes(spark, loaded, copy, tmp_path, bad_row):
+    sheet = source(tmp_path, [sheet_row(8), sheet_row(7, quantity="x"), bad_row])
     with pytest.raises(BatchRefused):
-        run_load(spark, source(tmp_path, [sheet_row(8), sheet_row(7, quantity="x"), bad_row]), copy.folder, SECOND_TRIAL_RUN)
+        run_load(spark, sheet, copy.folder, SECOND_TRIAL_RUN)
     after = copy.reopen()
     logged = after.read(RUN_LOG).where(SECOND_TRIAL_RUN.owns())
     assert values(logged, "status", *RUN_COUNTERS) == [(FAILED, 3, 0, 0, 0, 0, 0)]
@@ -150,7 +151,8 @@ def test_a_missing_source_is_logged_and_raised(spark, loaded, copy, tmp_path):
 
 def test_the_rehearsed_failure_reports_the_stored_totals(spark, awkward_dir):
     expected = """
-        SELECT 'run-1' AS batch_id, 'FAILED' AS status, true AS finished, 0::BIGINT AS rows_source, 0::BIGINT AS rows_fact,
+        SELECT 'run-1' AS batch_id, 'FAILED' AS status, true AS finished,
+               0::BIGINT AS rows_source, 0::BIGINT AS rows_fact,
                (SELECT count(*) + 1 FROM run_log) AS total_runs, count(*) AS total_facts,
                (SELECT count(*) FROM rejected_rows) AS total_quarantine, (SELECT count(*) FROM dim_product) AS products,
                (SELECT count(*) FROM dim_country) AS countries, (SELECT count(*) FROM dim_date) AS dates,

@@ -9,7 +9,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import STORED_AT, frame, sale
+from tests.builders import ROW_TIMES, STORED_AT, frame, sale
 from tests.comparing import values
 from tillhouse.datasets import SECOND_TRIAL_RUN, TRIAL_RUN
 from tillhouse.operators.asof import join_latest
@@ -78,19 +78,20 @@ def test_as_of_join_finds_the_latest_event(spark):
     draw = random.Random(0)
 
     def rows(count):
-        keys = [draw.choice([None, 1, 1, draw.randrange(30)]) for _ in range(count)]
         times = [datetime(2018, 11, 1) + timedelta(hours=6 * draw.randrange(60)) for _ in range(count)]
-        return {"key": keys, "time": times, "id": list(range(count))}
+        return [(draw.choice([None, 1, 1, draw.randrange(30)]), time, number) for number, time in enumerate(times)]
+
+    def latest(key, time):
+        earlier = [event for event in events if key is not None and event[0] == key and event[1] <= time]
+        return max(earlier)[2] if earlier else None
+
+    def as_frame(rows):
+        columns = pa.table(list(zip(*rows, strict=True)), ["key", "time", "id"])
+        return spark.createDataFrame(columns, "key bigint, time timestamp_ntz, id bigint")
 
     probes, events = rows(200), rows(300)
-    expected = [
-        (probe, max(((t, e) for k, t, e in zip(*events.values(), strict=True) if k == key and t <= time), default=(0, None))[1])
-        if key is not None
-        else (probe, None)
-        for key, time, probe in zip(*probes.values(), strict=True)
-    ]
-    frames = [spark.createDataFrame(pa.table(side), "key bigint, time timestamp_ntz, id bigint") for side in (probes, events)]
-    joined = join_latest(*frames, ["key"], "time", "event")
+    expected = [(probe, latest(key, time)) for key, time, probe in probes]
+    joined = join_latest(as_frame(probes), as_frame(events), ["key"], "time", "event")
     assert values(joined, "id", F.col("event.id").alias("match")) == expected
 
 
@@ -113,8 +114,9 @@ def itemsets(spark, baskets, min_baskets):
 
 def test_itemsets_of_every_size_are_counted_exactly(spark):
     draw = random.Random(0)
-    baskets = [{*draw.sample("abcdefghijkÉ", draw.randrange(5)), *draw.choice(["", "F", "F", "uvwxy"])} for _ in range(300)]
-    counts = Counter(items for basket in baskets for size in range(2, 10) for items in combinations(sorted(basket), size))
+    kits = ["", "F", "F", "uvwxy"]
+    baskets = [sorted([*draw.sample("abcdefghijkÉ", draw.randrange(5)), *draw.choice(kits)]) for _ in range(300)]
+    counts = Counter(items for basket in baskets for size in range(2, 10) for items in combinations(basket, size))
     assert itemsets(spark, baskets, 12) == sorted(entry for entry in counts.items() if entry[1] >= 12)
 
 
@@ -129,7 +131,7 @@ def test_upsert_updates_inserts_and_keeps(spark):
     now = TRIAL_RUN.fixed_time
     stored = [(4, "changed", "old"), (9, "same", None), (2, "absent", "kept"), (5, "emptied", "old")]
     given = {"changed": "new", "same": None, "emptied": None, "\U0001f600": "last", "\uff5e": None, "Z": "first"}
-    products = frame(spark, PRODUCT, [dict(zip(PRODUCT.columns, (*row, STORED_AT, STORED_AT), strict=True)) for row in stored])
+    products = frame(spark, PRODUCT, [dict(zip(PRODUCT.columns, row, strict=False)) | ROW_TIMES for row in stored])
     incoming = table(spark, stock_code=list(given), description=list(given.values()))
 
     merged = upsert(products, incoming, PRODUCT, TRIAL_RUN.now())

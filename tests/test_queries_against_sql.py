@@ -21,9 +21,13 @@ def data_dir(request):
 @pytest.fixture(scope="module")
 def results(request, spark, data_dir):
     """The future result of each selected query. Small queries mostly wait for Spark, so several run at once."""
-    selected = (item.callspec.params["name"] for item in request.session.items if item.module is request.module)
+    names = [item.callspec.params["name"] for item in request.session.items if item.module is request.module]
+
+    def run(name):
+        return QUERIES[name](spark, data_dir).toArrow()
+
     pool = ThreadPoolExecutor(4)
-    yield {name: pool.submit(lambda query: query(spark, data_dir).toArrow(), QUERIES[name]) for name in dict.fromkeys(selected)}
+    yield {name: pool.submit(run, name) for name in dict.fromkeys(names)}
     pool.shutdown(cancel_futures=True)
 
 

@@ -46,7 +46,8 @@ def test_equal_lines_are_paired_one_to_one_in_order(spark):
 
 def test_a_randomly_edited_sheet_finds_its_facts_again(spark, sample_dir):
     draw = random.Random(0)
-    stored = run_sql(sample_dir, "SELECT * FROM fact_sales WHERE year(invoice_date) = 2024 ORDER BY line_seq").to_pylist()
+    one_sheet = "SELECT * FROM fact_sales WHERE year(invoice_date) = 2024 ORDER BY line_seq, sale_sk"
+    stored = run_sql(sample_dir, one_sheet).to_pylist()
     resent = []
     for row in stored:
         corrected = row | {"unit_price": row["unit_price"] + 1}

@@ -53,7 +53,15 @@ def test_a_report_reads_only_the_columns_it_needs(spark, sample_dir):
 
 @pytest.mark.parametrize(
     "query",
-    [presentation_metrics, rejection_shares, recurring_rejects, daily_revenue, orphan_check, constraint_report, flag_unusual_lines],
+    [
+        presentation_metrics,
+        rejection_shares,
+        recurring_rejects,
+        daily_revenue,
+        orphan_check,
+        constraint_report,
+        flag_unusual_lines,
+    ],
 )
 def test_no_table_is_broadcast_or_multiplied_against_spark_s_judgement(spark, sample_dir, nothing_is_small, query):
     assert not re.findall("Broadcast|CartesianProduct|EvalPython", plan_of(query(spark, sample_dir)))

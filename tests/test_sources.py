@@ -4,11 +4,12 @@ import csv
 import hashlib
 
 import pytest
-from py4j.protocol import Py4JJavaError
+from pyspark.errors import SparkRuntimeException
 
-from tests.builders import CSV_HEADER, delivered_file, frame
+from tests.builders import delivered_file, frame
 from tests.comparing import values
-from tillhouse.sources.csv_sheet import HEADER, read_csv_sheet
+from tillhouse.functions.csv_line import HEADER
+from tillhouse.sources.csv_sheet import read_csv_sheet
 from tillhouse.sources.deliveries import (
     BAD_HEADER,
     MALFORMED,
@@ -26,7 +27,7 @@ GOOD_LINE = "1,A,Mug,2,2024-01-05 10:00:00,1.5,7,Veldoria"
 
 
 def test_lines_keep_their_physical_numbers(spark):
-    lines = [CSV_HEADER, GOOD_LINE, "", ",,,,,,,", "too,few", r'1," B ","say ""hi"", \",,,,,', '1,a"b,,,,,,']
+    lines = [HEADER, GOOD_LINE, "", ",,,,,,,", "too,few", r'1," B ","say ""hi"", \",,,,,', '1,a"b,,,,,,']
     delivery = frame(spark, SOURCE_FILES, [delivered_file(1, "\ufeff" + "\r\n".join(lines))])
     assert values(file_lines(delivery), "line_seq", "status", "stock_code", "description", "raw_text") == [
         (2, OK, "A", "Mug", None),
@@ -37,21 +38,21 @@ def test_lines_keep_their_physical_numbers(spark):
 
 
 def test_a_file_with_a_wrong_header_gives_one_row(spark):
-    contents = ["", f"{CSV_HEADER} \n{GOOD_LINE}", CSV_HEADER, None]
+    contents = ["", f"{HEADER} \n{GOOD_LINE}", HEADER, None]
     delivery = frame(spark, SOURCE_FILES, [delivered_file(index, text) for index, text in enumerate(contents)])
-    expected = [(0, 1, BAD_HEADER, ""), (1, 1, BAD_HEADER, f"{CSV_HEADER} ")]
+    expected = [(0, 1, BAD_HEADER, ""), (1, 1, BAD_HEADER, f"{HEADER} ")]
     assert values(file_lines(delivery), "file_id", "line_seq", "status", "raw_text") == expected
 
 
 def test_a_very_long_quoted_field_is_read_whole(spark):
     description = 'a",' * 100_000 + "z"
     line = '1,A,"' + description.replace('"', '""') + '",2,,,,'
-    delivery = frame(spark, SOURCE_FILES, [delivered_file(1, f"{CSV_HEADER}\n{line}")])
+    delivery = frame(spark, SOURCE_FILES, [delivered_file(1, f"{HEADER}\n{line}")])
     assert values(file_lines(delivery), "description") == [(description,)]
 
 
 def test_files_on_disk_are_checked_against_the_list(spark, tmp_path):
-    content = f"\ufeff{CSV_HEADER}\r\n".encode() + b"\xff"
+    content = f"\ufeff{HEADER}\r\n".encode() + b"\xff"
     checksum = hashlib.sha256(content).hexdigest()
     for name in ("good one", "twice", "unlisted"):
         (tmp_path / f"{name}.csv").write_bytes(content)
@@ -79,15 +80,17 @@ def test_csv_rows_are_numbered_alike_however_the_files_are_split(spark, settings
     rows[17] = [""] * 8
     for name, part in (("b.csv", rows[40:]), ("a.csv", rows[:40]), ("ab.csv", [])):
         with open(tmp_path / name, "w", encoding="utf-8", newline="") as file:
-            csv.writer(file).writerows([HEADER, *part])
+            csv.writer(file).writerows([HEADER.split(","), *part])
 
     settings({"spark.sql.files.maxPartitionBytes": split_bytes, "spark.sql.files.openCostInBytes": 1})
     expected = [(number, *(cell or None for cell in row)) for number, row in enumerate(rows, start=2)]
     assert values(read_csv_sheet(spark, str(tmp_path))) == expected
 
 
-@pytest.mark.parametrize("text", [f"a,b,c,d,e,f,g,h\n{GOOD_LINE}\n", f"{CSV_HEADER}\n{GOOD_LINE},extra\n"])
+@pytest.mark.parametrize(
+    "text", [f"a,b,c,d,e,f,g,h\n{GOOD_LINE}\n", f"{HEADER}\n{GOOD_LINE},extra\n", f'{HEADER}\n{GOOD_LINE}"\n']
+)
 def test_a_csv_sheet_is_never_read_loosely(spark, tmp_path, text):
     (tmp_path / "sheet.csv").write_text(text)
-    with pytest.raises(Py4JJavaError, match="FAILED_READ_FILE"):
-        read_csv_sheet(spark, str(tmp_path))
+    with pytest.raises(SparkRuntimeException, match="Not the header or eight CSV fields"):
+        read_csv_sheet(spark, str(tmp_path)).count()

@@ -71,7 +71,8 @@ def test_file_intake_survives_crashes(warehouse, awkward_dir, tmp_path, monkeypa
     assert_same_table(log.toArrow(), run_sql(awkward_dir, plain_sql.statement("stream_file_intake")))
     quarantined = F.expr(f"rejected_lines + malformed_lines + int(status = '{BAD_HEADER}')")
     for table, logged in ((VALID_LINES, F.col("valid_lines")), (QUARANTINED_LINES, quarantined)):
-        assert values(after.read(table).groupBy("file_id").count()) == values(log.where(logged > 0), "file_id", logged.alias("n"))
+        expected = values(log.where(logged > 0), "file_id", logged.alias("count"))
+        assert values(after.read(table).groupBy("file_id").count()) == expected
 
 
 def readable_facts(warehouse):

@@ -2,11 +2,24 @@
 
 import pytest
 
-from tests.builders import frame, sale
+from tests.builders import SOLD_AT, STORED_AT, export_tables, frame, sale
 from tests.comparing import values
+from tillhouse.audits.queries import warehouse_constraints
 from tillhouse.datasets import TRIAL_RUN
 from tillhouse.plans.publish import publish_checked
-from tillhouse.tables import FACT, PRODUCT, WAREHOUSE_TABLES, WORK
+from tillhouse.tables import (
+    CALENDAR,
+    COUNTRY,
+    DUPLICATE,
+    FACT,
+    PRODUCT,
+    QUARANTINE,
+    RUN_COUNTERS,
+    RUN_LOG,
+    SUCCESS,
+    WAREHOUSE_TABLES,
+    WORK,
+)
 from tillhouse.warehouse.dimensions import dimension_members, update_dimensions
 from tillhouse.warehouse.fact import write_merged_fact
 from tillhouse.warehouse.store import ConcurrentWrite, Warehouse
@@ -66,9 +79,9 @@ def test_a_merge_rewrites_only_the_files_it_touches(spark, tmp_path):
     expected = [(1, 2, 2), (2, 3, 2), (3, 4, 9), (4, 5, 2), (5, 6, 2)]
     assert values(warehouse.read(FACT), "sale_sk", "line_seq", "quantity") == expected
 
-    superseded = superseded_folders(warehouse)
+    superseded = tuple(superseded_folders(warehouse))
     assert superseded
-    assert not [path for table in WAREHOUSE_TABLES for path in warehouse.paths(table) if path.startswith(tuple(superseded))]
+    assert not [path for table in WAREHOUSE_TABLES for path in warehouse.paths(table) if path.startswith(superseded)]
 
     compact(warehouse, FACT)
     assert len(warehouse.read(FACT).inputFiles()) == 1
@@ -79,7 +92,8 @@ def test_tables_are_published_together_or_not_at_all(spark, warehouse):
     merge(warehouse, [sale(2)])
     assert publish_checked(warehouse, {FACT: frame(spark, FACT, [sale(7)]), PRODUCT: products(spark, "A")}).published
 
-    verdict = publish_checked(warehouse, {FACT: frame(spark, FACT, [sale(8, product_sk=3)]), PRODUCT: products(spark, "B")})
+    orphan = frame(spark, FACT, [sale(8, product_sk=3)])
+    verdict = publish_checked(warehouse, {FACT: orphan, PRODUCT: products(spark, "B")})
     assert not verdict.published
     assert values(verdict.report.where("violations > 0")) == [(FACT.name, "foreign", "product_sk", 1)]
     assert values(warehouse.reopen().read(FACT), "sale_sk") == [(7,)]
@@ -89,3 +103,27 @@ def test_tables_are_published_together_or_not_at_all(spark, warehouse):
 def test_a_dimension_that_would_orphan_stored_facts_is_refused(spark, warehouse):
     merge(warehouse, [sale(2), sale(3)])
     assert not publish_checked(warehouse, {PRODUCT: products(spark, "P2")}).published
+
+
+def test_the_constraints_of_every_stored_table_are_checked(spark, tmp_path):
+    run = {"batch_id": "b", "started_at": STORED_AT, "status": SUCCESS, **dict.fromkeys(RUN_COUNTERS, 0)}
+    reject = {"reject_id": 1, "batch_id": "b", "line_seq": 2, "reason": DUPLICATE, "rejected_at": STORED_AT}
+    day = {"calendar_date": SOLD_AT.date(), "day_no": 5, "month_no": 13, "quarter_no": 1, "year_no": 2024}
+    tables = {
+        RUN_LOG: [run | {"status": "DONE", "finished_at": SOLD_AT}],
+        QUARANTINE: [reject, reject | {"reject_id": 2}],
+        WORK: [sale(2, country="y" * 101)],
+        PRODUCT: [sale(2)],
+        COUNTRY: [],
+        CALENDAR: [sale(2, **day, month_name="Janeiro")],
+        FACT: [sale(2)],
+    }
+    assert values(warehouse_constraints(spark, export_tables(tmp_path, tables)).where("violations > 0")) == [
+        (CALENDAR.name, "check", "month_no", 1),
+        (CALENDAR.name, "not_null", "weekday_name", 1),
+        (FACT.name, "foreign", "country_sk", 1),
+        (QUARANTINE.name, "unique", "natural_key", 1),
+        (RUN_LOG.name, "check", "finished_at", 1),
+        (RUN_LOG.name, "check", "status", 1),
+        (WORK.name, "length", "country", 1),
+    ]

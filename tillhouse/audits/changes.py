@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.duplicates import possible_repeats
+from tillhouse.operators.lookup import lookup
 from tillhouse.quality.rules import CONVERSIONS, judge_lines, typed
 from tillhouse.session import checkpointed
 from tillhouse.tables import MONEY, NATURAL_KEY
@@ -71,7 +72,7 @@ def superseded_facts(fact: DataFrame) -> DataFrame:
     suspects = checkpointed(possible_repeats(fact, _SAME_SALE)).withColumn("sale", F.struct(*_SAME_SALE))
     newest = F.max(F.struct("updated_at", "sale_sk", "line_seq", "batch_id"))
     return (
-        suspects.join(suspects.groupBy("sale").agg(newest.alias("current")), "sale")
+        lookup(suspects, suspects.groupBy("sale").agg(newest.alias("current")), "sale")
         .where(F.col("batch_id") != F.col("current.batch_id"))
         .select(
             "sale_sk",

@@ -4,13 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.calendar import day_of
 from tillhouse.functions.money import total
 from tillhouse.operators.constraints import violations
-from tillhouse.operators.frames import stack
-from tillhouse.tables import Table
+from tillhouse.operators.frames import side_by_side, stack
+from tillhouse.operators.lookup import lookup
+from tillhouse.tables import CALENDAR, PRODUCT, Table
 
 # How a fact can be wrong. The flag is held against an upper-case C only, so that the lower-case cancellations
 # which a load accepts still come to notice here.
@@ -46,7 +48,7 @@ def orphans(fact: DataFrame, products: DataFrame, countries: DataFrame, calendar
 
     def flag(rows: DataFrame, dimension: DataFrame, key: str, name: str) -> DataFrame:
         known = dimension.select(key).distinct().withColumn(name, F.lit(False))
-        return rows.join(known, key, "left").withColumn(name, F.col(name).isNull())
+        return lookup(rows, known, key, how="left").withColumn(name, F.col(name).isNull())
 
     flagged = flag(flag(fact, countries, "country_sk", "without_country"), calendar, "date_sk", "without_date")
     counts = flagged.groupBy("product_sk", "without_country", "without_date").count()
@@ -59,3 +61,39 @@ def orphans(fact: DataFrame, products: DataFrame, countries: DataFrame, calendar
             *(total(F.when(F.col(kind), F.col("count"))).alias(kind) for kind in (*kinds, "without_any")),
         )
     )
+
+
+def miskeyed(fact: DataFrame, products: DataFrame, calendar: DataFrame) -> DataFrame:
+    """One row: the facts whose product key leads to another stock code, or whose date key to another day.
+
+    Such facts keep every constraint, yet are reported under the wrong product or weekday. A key that leads to
+    several rows is right only if they all are.
+    """
+
+    def count_wrong(own_value: Column, dimension: DataFrame, table: Table, name: str) -> DataFrame:
+        (value,) = table.key
+        targets = dimension.groupBy(table.surrogate).agg(F.min(value).alias("least"), F.max(value).alias("greatest"))
+        counts = fact.groupBy(table.surrogate, own_value.alias("own")).count()
+        wrong = lookup(counts, targets, table.surrogate).where("own != least OR own != greatest")
+        return wrong.agg(total("count").alias(name))
+
+    return side_by_side(
+        count_wrong(F.col("stock_code"), products, PRODUCT, "wrong_product"),
+        count_wrong(day_of("invoice_date"), calendar, CALENDAR, "wrong_date"),
+    )
+
+
+def disagreeing_invoices(fact: DataFrame) -> DataFrame:
+    """The invoices whose lines differ in customer, country, day or cancellation flag, with what they ``differ_in``.
+
+    Reports count such an invoice once in each of its customers, countries, months or kinds.
+    """
+    differs = {
+        "customer": "min(customer_id) != max(customer_id) OR count(customer_id) NOT IN (0, count(*))",
+        "country": "min(country_sk) != max(country_sk)",
+        "day": "date(min(invoice_date)) != date(max(invoice_date))",
+        "flag": "min(is_cancellation) != max(is_cancellation)",
+    }
+    names = F.concat_ws(",", *(F.when(F.expr(condition), name) for name, condition in differs.items()))
+    invoices = fact.groupBy("invoice_no").agg(F.count("*").alias("line_count"), names.alias("differ_in"))
+    return invoices.where(F.col("differ_in") != "")

@@ -18,6 +18,7 @@ from tillhouse.quality.treatment import treat
 from tillhouse.tables import (
     CALENDAR,
     COUNTRY,
+    DIMENSIONS,
     FACT,
     FACT_DRAFT,
     PRODUCT,
@@ -28,7 +29,9 @@ from tillhouse.tables import (
     WORK,
     Table,
 )
-from tillhouse.warehouse.run_log import Run
+from tillhouse.warehouse.run_log import Run, record
+
+_PRODUCTS_OF = {FACT: PRODUCT, FACT_DRAFT: PRODUCT_DRAFT}
 
 
 def _key_counts(spark: SparkSession, data_dir: str, *tables: Table) -> DataFrame:
@@ -55,7 +58,7 @@ def orphan_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return per_table(
         {
             fact: integrity.orphans(*read_tables(spark, data_dir, fact, products, COUNTRY, CALENDAR))
-            for fact, products in ((FACT, PRODUCT), (FACT_DRAFT, PRODUCT_DRAFT))
+            for fact, products in _PRODUCTS_OF.items()
         }
     )
 
@@ -72,10 +75,32 @@ def constraint_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return integrity.constraint_violations({FACT_DRAFT: fact, PRODUCT_DRAFT: products}, parents)
 
 
+def warehouse_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the violations of every declared constraint in the stored log, quarantine, work table and star."""
+    tables = (RUN_LOG, QUARANTINE, WORK, *DIMENSIONS, FACT)
+    stored = dict(zip(tables, read_tables(spark, data_dir, *tables), strict=True))
+    return integrity.constraint_violations(stored, stored)
+
+
+def key_agreement_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the rows of the fact and its draft whose product or date key exists, but leads to the wrong row."""
+    return per_table(
+        {
+            fact: integrity.miskeyed(*read_tables(spark, data_dir, fact, products, CALENDAR))
+            for fact, products in _PRODUCTS_OF.items()
+        }
+    )
+
+
+def inconsistent_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List invoices whose lines disagree on customer, country, day or flag, and so are counted more than once."""
+    return integrity.disagreeing_invoices(read_table(spark, data_dir, FACT))
+
+
 def reconcile_load(spark: SparkSession, data_dir: str, run: Run = TRIAL_RUN) -> DataFrame:
     """Prove from written tables that every source line reached staging, and then the work table or the quarantine."""
     warehouse = trial_warehouse(spark, data_dir, QUARANTINE)
-    stage(warehouse, text_sheet(spark, data_dir).read(spark), run)
+    record(warehouse, run, rows_source=stage(warehouse, text_sheet(spark, data_dir).read(spark), run))
     publish_treatment(warehouse, treat(warehouse, warehouse.read(STAGING), run), run)
     return acceptance.reconciliation(warehouse, run.batch_id)
 

@@ -12,18 +12,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.frames import stack
+from tillhouse.operators.lookup import lookup
 from tillhouse.operators.numbering import number_within
 from tillhouse.session import checkpointed
 
 _VALUES = ("stock_code", "quantity", "unit_price", "invoice_date", "customer_id")
 
-# What a line and a fact of the same invoice must share to be paired, from the strongest evidence to the weakest.
-_EVIDENCE = (
-    ("line_seq", *_VALUES),
-    _VALUES,
-    ("stock_code",),
-    ("quantity", "unit_price", "invoice_date", "customer_id"),
-)
+# What a line and a fact of one invoice must share to be paired once the unchanged ones are taken out, from the
+# strongest evidence to the weakest: everything but the line number, the product, everything but the product.
+_EVIDENCE = (_VALUES, ("stock_code",), ("quantity", "unit_price", "invoice_date", "customer_id"))
 
 
 def realign(lines: DataFrame, fact: DataFrame) -> DataFrame:
@@ -32,29 +29,37 @@ def realign(lines: DataFrame, fact: DataFrame) -> DataFrame:
     ``state`` is UNCHANGED, MOVED (to another line number, ``line_shift`` further on), CORRECTED (in the
     ``corrected_cells``, and perhaps moved too), NEW or DROPPED.
     """
-    resent_facts = fact.join(lines.select("invoice_no").distinct(), "invoice_no", "left_semi")
-    unpaired = stack(lines, resent_facts).select("invoice_no", "line_seq", "sale_sk", *_VALUES)
-    is_pair = F.col("line").isNotNull() & F.col("fact").isNotNull()
-    settled = []
+    identity = ["invoice_no", "line_seq", *_VALUES]
+    lines = checkpointed(lines.select(*identity))
+    facts = lookup(fact, lines.select("invoice_no").distinct(), "invoice_no").select(*identity, "sale_sk")
+    rows = checkpointed(_pair(lines, facts, identity))
+
+    # Only an invoice with both lines and facts left over can gain further pairs.
+    open_invoices = checkpointed(
+        rows.groupBy("invoice_no").agg(F.expr("bool_or(line IS NULL) AND bool_or(fact IS NULL) AS open")).where("open")
+    )
+    left_over = rows.where("NOT paired")
+    settled = [rows.where("paired"), left_over.join(open_invoices, "invoice_no", "left_anti")]
+    left_over = checkpointed(left_over.join(open_invoices, "invoice_no", "left_semi"))
     for shared in _EVIDENCE:
-        rows = checkpointed(_pair_in_order(unpaired, ["invoice_no", *shared]))
-        settled.append(rows.where(is_pair))
-        unpaired = rows.where(~is_pair).select(F.coalesce("line", "fact").alias("row")).select("row.*")
-    return _describe(stack(*settled, rows.where(~is_pair)))
+        group = ["invoice_no", *shared]
+        lines, facts = (
+            number_within(left_over.dropna(subset=side).select(f"{side}.*"), group, "line_seq")
+            for side in ("line", "fact")
+        )
+        rows = checkpointed(_pair(lines, facts, [*group, "occurrence"]))
+        settled.append(rows.where("paired"))
+        left_over = rows.where("NOT paired")
+    return _describe(stack(*settled, left_over))
 
 
-def _pair_in_order(rows: DataFrame, shared: Sequence[str]) -> DataFrame:
-    """Among rows that agree in ``shared``, pair the first line with the first fact, the second with the second..."""
-    sided = rows.withColumn("is_fact", F.col("sale_sk").isNotNull())
-    if "line_seq" in shared:
-        numbered = sided.withColumn("occurrence", F.lit(1))
-    else:
-        numbered = number_within(sided, [*shared, "is_fact"], "line_seq")
-    row = F.struct(*rows.columns)
+def _pair(lines: DataFrame, facts: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Each ``line`` beside the ``fact`` with the same ``key``, which is unique on either side. Nulls are equal."""
+    columns = ("invoice_no", "line_seq", *_VALUES)
     return (
-        numbered.groupBy(*shared, "occurrence")
-        .agg(F.max(F.when(~F.col("is_fact"), row)).alias("line"), F.max(F.when(F.col("is_fact"), row)).alias("fact"))
-        .select("line", "fact")
+        lines.select(F.struct(*key).alias("key"), F.struct(*columns).alias("line"))
+        .join(facts.select(F.struct(*key).alias("key"), F.struct(*columns, "sale_sk").alias("fact")), "key", "full")
+        .selectExpr("key.invoice_no", "line", "fact", "line IS NOT NULL AND fact IS NOT NULL AS paired")
     )
 
 

@@ -28,7 +28,7 @@ WEEKDAY_NAMES = ("Segunda-feira", "Terça-feira", "Quarta-feira", "Quinta-feira"
 
 
 def time_literal(time: datetime) -> Column:
-    return F.lit(time.isoformat()).cast(TIME)
+    return F.expr(f"{TIME} '{time.isoformat()}'")
 
 
 def day_of(time: str) -> Column:

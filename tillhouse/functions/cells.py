@@ -29,6 +29,11 @@ def clean(text: Column) -> Column:
     return F.when(is_clean, text).otherwise(F.nullif(F.btrim(text, F.lit(_PADDING)), F.lit("")))
 
 
+def has_content() -> Column:
+    """Whether any of a line's eight cells holds more than padding. The first cell nearly always settles it."""
+    return (F.col(CELLS[0]) >= "!") | (F.btrim(F.concat_ws("", *CELLS), F.lit(_PADDING)) != "")
+
+
 def row_hash() -> Column:
     """Hex SHA-256 of a line's eight cleaned cells."""
     return F.sha2(F.concat_ws(_HASH_SEPARATOR, *(F.coalesce(cell, F.lit(_HASH_NULL)) for cell in CELLS)), 256)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.frames import stack
+from tillhouse.operators.lookup import lookup
 from tillhouse.session import checkpointed
 from tillhouse.tables import NO_DESCRIPTION
 
@@ -21,13 +22,13 @@ def alias_groups(*described_codes: DataFrame) -> DataFrame:
     telling = F.when(~F.col("description").isin("", NO_DESCRIPTION), F.col("description")).alias("description")
     names = checkpointed(stack(*(rows.select("stock_code", telling) for rows in described_codes)).distinct())
     hubs = names.groupBy("description").agg(F.min("stock_code").alias("neighbour"), F.count("*").alias("codes"))
-    links = names.join(hubs.where(F.col("codes") > 1), "description").withColumnRenamed("stock_code", "node")
+    links = lookup(names, hubs.where(F.col("codes") > 1), "description").withColumnRenamed("stock_code", "node")
     members = checkpointed(connected_components(links)).withColumnRenamed("node", "stock_code")
     groups = members.groupBy("component").agg(F.min("stock_code").alias("smallest"), F.count("*").alias("size"))
     return (
         names.groupBy("stock_code")
         .agg(F.count("description").alias("descriptions"))
-        .join(members.join(groups, "component"), "stock_code", "left")
+        .join(lookup(members, groups, "component"), "stock_code", "left")
         .select(
             "stock_code",
             F.coalesce("smallest", "stock_code").alias("group_code"),

@@ -5,8 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.calendar import day_of
+from tillhouse.functions.calendar import day_of, month_of
+from tillhouse.functions.money import total
 from tillhouse.operators.asof import join_latest
+from tillhouse.operators.frames import stack
+from tillhouse.reports.sales import with_month
+from tillhouse.tables import MONEY
 
 
 def undone_sales(fact: DataFrame) -> DataFrame:
@@ -14,10 +18,7 @@ def undone_sales(fact: DataFrame) -> DataFrame:
 
     One sale may be matched by several cancellations. Guests cannot be matched.
     """
-    keys = ("customer_id", "stock_code")
-    lines = fact.select(*keys, "invoice_date", "sale_sk", "quantity", "amount", "is_cancellation")
-    sales = lines.where(~F.col("is_cancellation")).drop("amount", "is_cancellation")
-    return join_latest(lines.where("is_cancellation"), sales, keys, "invoice_date", "sale").select(
+    return _with_undone_sale(fact).select(
         F.col("sale_sk").alias("cancellation_sk"),
         F.abs("amount").alias("cancelled_value"),
         F.col("sale.sale_sk").alias("matched_sale_sk"),
@@ -25,3 +26,28 @@ def undone_sales(fact: DataFrame) -> DataFrame:
         F.datediff(day_of("invoice_date"), day_of("sale.invoice_date")).alias("days_between"),
         (F.abs(F.col("quantity").cast("bigint")) > F.col("sale.quantity")).alias("exceeds_sale"),
     )
+
+
+def revenue_after_returns(fact: DataFrame) -> DataFrame:
+    """Monthly revenue with each cancellation booked to the month of the sale it undoes, as ``returned_value``.
+
+    A cancellation without such a sale stays in its own month, as ``unmatched_value``.
+    """
+    booked = _with_undone_sale(fact).select(
+        F.coalesce(month_of("sale.invoice_date"), month_of("invoice_date")).alias("month_start"),
+        F.when(F.col("sale").isNotNull(), F.abs("amount")).alias("returned_value"),
+        F.when(F.col("sale").isNull(), F.abs("amount")).alias("unmatched_value"),
+    )
+    sales = with_month(fact.where(~F.col("is_cancellation"))).selectExpr("month_start", "amount AS gross_revenue")
+    return (
+        stack(sales, booked)
+        .groupBy("month_start")
+        .agg(*(total(name).cast(MONEY).alias(name) for name in ("gross_revenue", "returned_value", "unmatched_value")))
+        .withColumn("net_revenue", F.expr("gross_revenue - returned_value - unmatched_value").cast(MONEY))
+    )
+
+
+def _with_undone_sale(fact: DataFrame) -> DataFrame:
+    keys = ("customer_id", "stock_code")
+    sales = fact.where(~F.col("is_cancellation")).select(*keys, "invoice_date", "sale_sk", "quantity")
+    return join_latest(fact.where("is_cancellation"), sales, keys, "invoice_date", "sale")

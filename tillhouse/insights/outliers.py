@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.operators.lookup import lookup
+
 _CELLS = ("unit_price", "quantity")
 
 # Values from low to high are usual, and those beyond lowest and highest rare. The tails hide earlier mistakes.
@@ -42,7 +44,7 @@ def unusual_lines(
         F.when(F.col("quantity_factor") > quantity_factor, "quantity"),
     )
     return (
-        lines.join(norms, "stock_code", "left")
+        lookup(lines, norms, "stock_code", how="left")
         .withColumn("norm", norm)
         .withColumns(factors)
         .select(

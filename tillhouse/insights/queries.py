@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.datasets import read_table, read_tables
 from tillhouse.insights.aliases import alias_groups
 from tillhouse.insights.baskets import sold_together
-from tillhouse.insights.cancellations import undone_sales
+from tillhouse.insights.cancellations import revenue_after_returns, undone_sales
 from tillhouse.insights.demand import backtest_forecast
 from tillhouse.insights.outliers import unusual_lines
 from tillhouse.insights.recommendations import recommend, split_last_days
@@ -20,6 +20,11 @@ def match_cancellations(spark: SparkSession, data_dir: str) -> DataFrame:
     return undone_sales(read_table(spark, data_dir, FACT))
 
 
+def returns_by_sale_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Restate monthly revenue with every cancellation booked to the month of the sale that it undoes."""
+    return revenue_after_returns(read_table(spark, data_dir, FACT))
+
+
 def product_alias_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the stock codes that are linked through shared descriptions, however long the chain."""
     return alias_groups(*read_tables(spark, data_dir, WORK, PRODUCT))

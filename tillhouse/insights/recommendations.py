@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.calendar import day_of
 from tillhouse.functions.money import total
 from tillhouse.operators.frames import stack
+from tillhouse.operators.lookup import lookup
 from tillhouse.operators.numbering import first_rows_within, number_rows
 from tillhouse.session import checkpointed
 
@@ -38,7 +39,7 @@ def split_last_days(fact: DataFrame, days: int) -> tuple[DataFrame, DataFrame]:
 
 def recommend(sales: DataFrame, count: int = 10, passes: int = 3) -> DataFrame:
     """For each customer in ``sales``, the ``count`` best products that others bought and they did not."""
-    purchases = checkpointed(sales.groupBy(_CUSTOMER, _PRODUCT).agg(F.count("*").alias("lines")))
+    purchases = checkpointed(_purchases(sales))
     all_lines = max(purchases.agg(total("lines")).first()[0], 1)
     products = purchases.groupBy(_PRODUCT).agg(F.col(_PRODUCT).alias("family"), F.sum("lines").alias("size"))
     for _ in range(passes):
@@ -63,19 +64,25 @@ def recommend(sales: DataFrame, count: int = 10, passes: int = 3) -> DataFrame:
     return best.select(_CUSTOMER, "rank_no", _PRODUCT, "score")
 
 
+def _purchases(sales: DataFrame) -> DataFrame:
+    """The ``lines`` of each customer and product, beside all lines of that customer and of that product."""
+    pairs = purchases = sales.groupBy(_CUSTOMER, _PRODUCT).agg(F.count("*").alias("lines"))
+    for side in (_CUSTOMER, _PRODUCT):
+        purchases = lookup(purchases, pairs.groupBy(side).agg(F.sum("lines").alias(f"{side}_lines")), side)
+    return purchases
+
+
 def _affinities(purchases: DataFrame, side: str, others: DataFrame, all_lines: int) -> DataFrame:
     """For each node of ``side`` and each family on the other side: their shared lines in ``excess`` of chance."""
     other_side = _PRODUCT if side == _CUSTOMER else _CUSTOMER
     volumes = others.groupBy("family").agg(F.sum("size").alias("volume"))
-    sizes = purchases.groupBy(side).agg(F.sum("lines").alias("size"))
-    return (
-        purchases.join(others.select(other_side, "family"), other_side)
-        .groupBy(side, "family")
+    shared = (
+        lookup(purchases, others.select(other_side, "family"), other_side)
+        .groupBy(side, F.col(f"{side}_lines").alias("size"), "family")
         .agg(F.sum("lines").alias("lines"), F.count("*").alias("owned"))
-        .join(volumes, "family")
-        .join(sizes, side)
-        .withColumn("excess", F.col("lines") - F.col("size") * (F.col("volume") / all_lines))
     )
+    by_chance = F.col("size") * (F.col("volume") / all_lines)
+    return lookup(shared, volumes, "family").withColumn("excess", F.col("lines") - by_chance)
 
 
 def _join_best_family(affinities: DataFrame, side: str) -> DataFrame:
@@ -86,10 +93,9 @@ def _join_best_family(affinities: DataFrame, side: str) -> DataFrame:
 def _best_of_families(tastes: DataFrame, products: DataFrame, count: int) -> DataFrame:
     """Each taste with its family's best sellers: ``count`` more than the customer owns, so that enough are new."""
     shelves = number_rows(products, ["family", F.desc("size"), _PRODUCT], "place")
-    spans = shelves.groupBy(F.col("family").alias("shelf")).agg(F.min("place").alias("first"), F.max("place").alias("last"))
-    reach = F.least(F.col("first") + F.col("owned") + count - 1, "last")
-    return (
-        tastes.join(spans, F.col("family").eqNullSafe(F.col("shelf")))
-        .select(_CUSTOMER, "lift", F.explode(F.sequence("first", reach)).alias("place"))
-        .join(shelves, "place")
-    )
+    # Wrapped in a struct, the null family joins like any other.
+    shelf = F.struct("family").alias("shelf")
+    spans = shelves.groupBy(shelf).agg(F.min("place").alias("first"), F.max("place").alias("last"))
+    places = F.sequence("first", F.least(F.col("first") + F.col("owned") + count - 1, "last"))
+    shelved = lookup(tastes.select("*", shelf), spans, "shelf")
+    return lookup(shelved.select(_CUSTOMER, "lift", F.explode(places).alias("place")), shelves, "place")

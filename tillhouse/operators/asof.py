@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.calendar import day_of
 from tillhouse.operators.frames import stack
+from tillhouse.operators.lookup import lookup
 from tillhouse.session import checkpointed
 
 
@@ -21,10 +22,9 @@ def join_latest(probes: DataFrame, events: DataFrame, keys: Sequence[str], time:
     Events and probes are reduced to one row per key and instant. A window inside each day finds matches of
     the same day, and a second one, over one row per day, carries the last event across days.
     """
-    keys = list(keys)
     instants = probes.select(*keys, time).dropna()
     event = F.struct(time, *(column for column in events.columns if column not in (*keys, time)))
-    wanted = events.join(instants.select(*keys).distinct(), keys, "left_semi").select(*keys, time, event.alias(name))
+    wanted = lookup(events, instants.select(*keys).distinct(), *keys).select(*keys, time, event.alias(name))
     timeline = checkpointed(
         stack(wanted, instants.withColumn("probed", F.lit(True)))
         .groupBy(*keys, time)
@@ -44,4 +44,4 @@ def join_latest(probes: DataFrame, events: DataFrame, keys: Sequence[str], time:
         .join(carried, [*keys, "day"])
         .select(*keys, time, F.coalesce("today", "before_today").alias(name))
     )
-    return probes.join(matches, [*keys, time], "left")
+    return lookup(probes, matches, *keys, time, how="left")

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.operators.lookup import lookup
+
 # Share of the rows looked at to spot heavily repeated records, and the most such records that are broadcast.
 # Both only steer how rows are partitioned; neither can change a result.
 _PROBE_FRACTION = 0.002
@@ -46,4 +48,4 @@ def possible_repeats(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     """
     hashed = frame.withColumn("_hash", F.xxhash64(*columns))
     shared = hashed.groupBy("_hash").count().where(F.col("count") > 1)
-    return hashed.join(shared, "_hash", "left_semi").drop("_hash")
+    return lookup(hashed, shared, "_hash", how="left_semi").drop("_hash")

@@ -31,6 +31,15 @@ def side_by_side(*summaries: DataFrame) -> DataFrame:
     return stacked.agg(*(F.max(name).alias(name) for name in stacked.columns))
 
 
+def where_computed(frame: DataFrame, condition: Column) -> DataFrame:
+    """``frame.where(condition)`` for a condition on columns that are costly to compute.
+
+    Spark would push a plain filter below those columns and compute them anew for every mention. A generator
+    that yields one row or none stays where it is put.
+    """
+    return frame.withColumn("_kept", F.explode(F.when(condition, F.array(F.lit(True))))).drop("_kept")
+
+
 def spread(frame: DataFrame, *by: Column | str) -> DataFrame:
     """Deal a scan that has too few splits out to all cores. A large scan is returned as it is, unshuffled."""
     cores = frame.sparkSession.sparkContext.defaultParallelism

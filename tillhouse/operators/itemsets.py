@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.frames import stack
+from tillhouse.operators.lookup import lookup
 from tillhouse.session import checkpointed
 
 
@@ -22,7 +23,7 @@ def frequent_itemsets(contents: DataFrame, min_baskets: int) -> DataFrame:
     frequent = contents.groupBy("item").agg(F.count("*").alias("support")).where(F.col("support") >= min_baskets)
     # Rarest item first: an item that is in every basket comes last, and so never becomes a join key.
     baskets = (
-        contents.join(frequent, "item")
+        lookup(contents, frequent, "item")
         .groupBy("basket")
         .agg(F.sort_array(F.collect_list(F.struct("support", "item")))["item"].alias("rest"))
         .select(F.slice("rest", 1, 0).alias("pattern"), "rest", F.lit(1).alias("baskets"))
@@ -41,7 +42,7 @@ def frequent_itemsets(contents: DataFrame, min_baskets: int) -> DataFrame:
         if extensions.isEmpty():
             return stack(*found)
         allowed = extensions.groupBy("pattern").agg(F.collect_list("item").alias("allowed"))
-        baskets = baskets.join(allowed.where(F.size("allowed") > 1), "pattern").select(
+        baskets = lookup(baskets, allowed.where(F.size("allowed") > 1), "pattern").select(
             "pattern", F.array_intersect("rest", "allowed").alias("rest"), "baskets"
         )
 

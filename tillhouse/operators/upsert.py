@@ -1,7 +1,8 @@
 """Insert-or-update by business key. Nothing is ever deleted, and applying the same rows twice changes nothing.
 
 ``incoming`` holds the table's key, at most once per value, and any of its other columns. Columns it lacks keep
-their stored value, or get the table's default in a new row.
+their stored value, or get the table's default in a new row. ``updated_at`` moves to ``now`` only if a value
+changes. New surrogate keys count on without gaps from the highest stored one, in business key order.
 """
 
 from __future__ import annotations
@@ -13,45 +14,54 @@ from tillhouse.operators.numbering import number_rows
 from tillhouse.tables import Table
 
 
+def upsert(stored: DataFrame, incoming: DataFrame, table: Table, now: Column) -> DataFrame:
+    """The whole table after ``incoming`` is merged into it, in one pass over each."""
+    merged = _merge(stored, incoming, table, now, "full")
+    if not table.surrogate:
+        return merged
+    key = F.col(table.surrogate)
+    new_rows_first = number_rows(merged, [key.isNotNull(), *table.key], "_place")
+    next_key = highest_key(stored, table) + F.col("_place")
+    return new_rows_first.withColumn(table.surrogate, F.coalesce(key, next_key)).drop("_place")
+
+
+def updated_rows(stored: DataFrame, incoming: DataFrame, table: Table, now: Column) -> DataFrame:
+    """The stored half of an upsert. If Spark finds ``incoming`` small, the stored rows are not shuffled."""
+    return _merge(stored, incoming, table, now, "left")
+
+
+def inserted_rows(stored: DataFrame, incoming: DataFrame, table: Table, now: Column, after_key: Column) -> DataFrame:
+    """The new half of an upsert. ``stored`` need only hold the rows that might match, so ``after_key`` is given."""
+    new = number_rows(incoming.join(stored.hint("merge"), list(table.key), "left_anti"), table.key, "_place")
+    defaults = {name: value for name, value in _defaults(table, now).items() if name not in incoming.columns}
+    return new.withColumns({**defaults, table.surrogate: after_key + F.col("_place")}).selectExpr(*table.columns)
+
+
 def highest_key(stored: DataFrame, table: Table) -> Column:
     """The largest surrogate key in use; 0 in an empty table."""
-    return stored.agg(F.coalesce(F.max(table.surrogate), F.lit(0))).scalar()
+    return stored.selectExpr(f"coalesce(max({table.surrogate}), 0)").scalar()
 
 
-def updated_rows(stored: DataFrame, incoming: DataFrame, table: Table, now: Column) -> DataFrame:
-    """Every stored row, with the incoming values where its key matches. ``updated_at`` moves only on a change."""
+def _defaults(table: Table, now: Column) -> dict[str, Column]:
+    return {name: F.lit(value) for name, value in table.defaults.items()} | dict.fromkeys(table.stamped, now)
+
+
+def _merge(stored: DataFrame, incoming: DataFrame, table: Table, now: Column, how: str) -> DataFrame:
     given = [name for name in incoming.columns if name not in table.key]
-    if not given:
-        return stored
-    matched = F.col("_new").isNotNull()
-    values = {name: F.when(matched, F.col(f"_new.{name}")).otherwise(F.col(name)) for name in given}
-    if "updated_at" in table.columns:
-        changed = matched & (F.col("_new") != F.struct(*given))
-        values["updated_at"] = F.when(changed, now).otherwise(F.col("updated_at"))
-    updates = incoming.select(*table.key, F.struct(*given).alias("_new"))
-    return stored.join(updates, list(table.key), "left").withColumns(values).select(*table.columns)
-
-
-def inserted_rows(
-    stored: DataFrame, incoming: DataFrame, table: Table, now: Column, after_key: Column | None = None
-) -> DataFrame:
-    """The incoming rows whose key is not stored, completed to rows of ``table``.
-
-    Surrogate keys count on without gaps, in business key order, from ``after_key``. That defaults to the
-    highest one in ``stored``, and must be given if ``stored`` is only a part of the table.
-    """
-    new = incoming.join(stored, list(table.key), "left_anti")
-    if table.surrogate:
-        after_key = highest_key(stored, table) if after_key is None else after_key
-        new = number_rows(new, table.key, "_place").withColumn(table.surrogate, after_key + F.col("_place"))
-    defaults = {
-        name: now if name in table.stamped else F.lit(table.defaults.get(name)).cast(sql_type)
-        for name, sql_type in table.columns.items()
-        if name not in new.columns
-    }
-    return new.withColumns(defaults).select(*table.columns)
+    defaults = {f"default_{name}": value for name, value in _defaults(table, now).items()}
+    unchanged = " AND ".join(["true", *(f"new_{name} <=> {name}" for name in given)])
 
+    def value(name: str) -> str:
+        if name in given:
+            return f"if(is_given, new_{name}, {name})"
+        if name == "updated_at":
+            return f"if(is_stored AND (is_given IS NULL OR {unchanged}), {name}, default_{name})"
+        return f"if(is_stored, {name}, default_{name})" if f"default_{name}" in defaults else name
 
-def upsert(stored: DataFrame, incoming: DataFrame, table: Table, now: Column) -> DataFrame:
-    """The whole table after ``incoming`` is merged into it."""
-    return updated_rows(stored, incoming, table, now).unionByName(inserted_rows(stored, incoming, table, now))
+    new = incoming.selectExpr(*table.key, "true AS is_given", *(f"{name} AS new_{name}" for name in given))
+    return (
+        stored.selectExpr("*", "true AS is_stored")
+        .join(new, list(table.key), how)
+        .withColumns(defaults)
+        .selectExpr(*(f"{value(name)} AS {name}" for name in table.columns))
+    )

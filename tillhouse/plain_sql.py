@@ -15,7 +15,9 @@ _SUBQUERY = re.compile(r"\{([a-z_]+)\}")
 # DuckDB divides decimals as doubles, so quotient(a, b) is spelled out in integers: a / b rounded half away
 # from zero to four places, and null if b is 0.
 _QUOTIENT = re.compile(r"\bquotient\(([^(),]+), ([^(),]+)\)")
-_EXACT_QUOTIENT = r"((sign(\1) * ((2 * abs((\1) * 10000)::HUGEINT + \2) // nullif(2 * \2, 0)))::DECIMAL(30, 0) * 0.0001)"
+_EXACT_QUOTIENT = (
+    r"((sign(\1) * ((2 * abs((\1) * 10000)::HUGEINT + \2) // nullif(2 * \2, 0)))::DECIMAL(30, 0) * 0.0001)"
+)
 
 
 @cache

@@ -26,7 +26,11 @@ CARDS = Table(
 )
 
 _HEADLINES = (*REVENUE, "units_sold", "average_ticket", "cancellation_rate_pct")
-_MONTHLY_CARDS = {"monthly_gross": "gross_revenue", "monthly_cancelled": "cancelled_value", "monthly_net": "net_revenue"}
+_MONTHLY_CARDS = {
+    "monthly_gross": "gross_revenue",
+    "monthly_cancelled": "cancelled_value",
+    "monthly_net": "net_revenue",
+}
 _RANKED_ITEMS = 10
 
 
@@ -59,13 +63,13 @@ def refresh_sales_cards(warehouse: Warehouse) -> None:
 
 def refresh_load_cards(warehouse: Warehouse, baseline: Baseline) -> None:
     """Publish the three table cards about the latest successful run: metrics, checks and rejected examples."""
-    run_log, quarantine = warehouse.read(RUN_LOG), warehouse.read(QUARANTINE)
+    run_log, quarantine, fact = map(warehouse.read, (RUN_LOG, QUARANTINE, FACT))
     latest = runs.of_latest_run(run_log)
     staged = warehouse.read(STAGING).where(F.col("batch_id") == latest)
     _publish_views(
         warehouse,
         {
-            "vw_presentation_metrics": lambda: runs.presented_metrics(run_log, staged, quarantine, warehouse.read(FACT)),
+            "vw_presentation_metrics": lambda: runs.presented_metrics(run_log, staged, quarantine, fact),
             "vw_acceptance_checks": lambda: acceptance_checks(warehouse, latest, baseline),
             "vw_rejected_examples": lambda: rejections.latest_examples(quarantine, run_log),
         },

@@ -7,7 +7,6 @@ therefore either started again or, if its work table was saved, resumed.
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillhouse.operators.frames import literal_table
 from tillhouse.quality.staging import stage
@@ -19,7 +18,7 @@ from tillhouse.tables import BATCH_SUMMARY, FACT, QUARANTINE, RUN_LOG, STAGING,
 from tillhouse.warehouse.dimensions import dimension_members, update_dimensions
 from tillhouse.warehouse.fact import write_merged_fact
 from tillhouse.warehouse.quarantine import write_rejects
-from tillhouse.warehouse.run_log import Run, failure_logged, open_run, write_closed_log
+from tillhouse.warehouse.run_log import Run, failure_logged, open_run, record, write_closed_log
 from tillhouse.warehouse.store import Warehouse
 from tillhouse.warehouse.summary import write_summaries
 
@@ -45,8 +44,7 @@ def begin_load(warehouse: Warehouse, source: Source, run: Run) -> None:
     """The first half of a load: staging, constraint checks, work table, quarantine and dimensions."""
     with failure_logged(warehouse, run):
         open_run(warehouse, run, source.path)
-        stage(warehouse, source.read(warehouse.spark), run)
-        treatment = _checked_treatment(warehouse, run)
+        treatment = _stage_and_treat(warehouse, source, run)
         members = dimension_members(read_paths(warehouse.spark, treatment.work_paths, WORK))
         in_parallel(
             warehouse.spark,
@@ -79,13 +77,15 @@ def publish_treatment(warehouse: Warehouse, treatment: Treatment, run: Run) -> N
     warehouse.commit(replace={WORK: treatment.work_paths}, append={QUARANTINE: [rejects]})
 
 
-def _checked_treatment(warehouse: Warehouse, run: Run) -> Treatment:
-    """Treat the staged batch, or refuse it. The keys of staging, work, quarantine and fact all rest on line_seq."""
+def _stage_and_treat(warehouse: Warehouse, source: Source, run: Run) -> Treatment:
+    """Stage and judge the sheet, or refuse it. The keys of staging, work, quarantine and fact all rest on line_seq."""
+    received = stage(warehouse, source.read(warehouse.spark), run)
     staged = warehouse.read(STAGING)
-    treatment, misnumbered = in_parallel(
+    treatment, misnumbered, _ = in_parallel(
         warehouse.spark,
         lambda: treat(warehouse, staged, run),
-        lambda: staged.agg(F.count("*") - F.count_distinct("line_seq")).first()[0],
+        lambda: staged.selectExpr("count(*) - count(DISTINCT line_seq)").first()[0],
+        lambda: record(warehouse, run, rows_source=received),
     )
     if misnumbered:
         raise BatchRefused(f"{misnumbered} lines have a missing or repeated line number.")

@@ -103,7 +103,8 @@ def warehouse_reload(
     for run in runs:
         warehouse = _after_load(warehouse, text_sheet(spark, data_dir), run)
         sizes = _sizes(warehouse, FACT, QUARANTINE, PRODUCT)
-        reports.append(side_by_side(_outcome(warehouse, run), *sizes, _fact_totals(warehouse, "max_sale_sk", "amount_sum")))
+        fact_totals = _fact_totals(warehouse, "max_sale_sk", "amount_sum")
+        reports.append(side_by_side(_outcome(warehouse, run), *sizes, fact_totals))
     return stack(*reports)
 
 

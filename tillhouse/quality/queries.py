@@ -9,21 +9,21 @@ from pyspark.sql import functions as F
 
 from tillhouse.datasets import TRIAL_RUN, read_staged, text_sheet, trial_warehouse, typed_sheet
 from tillhouse.functions.cells import marks_cancellation
-from tillhouse.operators.frames import stack
+from tillhouse.operators.frames import stack, where_computed
 from tillhouse.quality import profile, repeats
-from tillhouse.quality.rules import CONVERSIONS, convert, failed_cells, typed
+from tillhouse.quality.rules import CONVERSIONS, convert, failed_cells, judge_lines, typed
 from tillhouse.quality.staging import stage, staged_lines
 from tillhouse.quality.treatment import treat, unstorable_cells
 from tillhouse.sources.parquet import read_paths
 from tillhouse.sources.sheets import Source
 from tillhouse.tables import QUARANTINE, STAGING, WORK
 from tillhouse.warehouse.quarantine import write_rejects
-from tillhouse.warehouse.run_log import Run
+from tillhouse.warehouse.run_log import Run, record
 
 
 def _staging_table(spark: SparkSession, data_dir: str, source: Source, run: Run) -> DataFrame:
     warehouse = trial_warehouse(spark, data_dir)
-    stage(warehouse, source.read(spark), run)
+    record(warehouse, run, rows_source=stage(warehouse, source.read(spark), run))
     return warehouse.read(STAGING).drop("staged_at")
 
 
@@ -65,8 +65,8 @@ def build_work_table(spark: SparkSession, data_dir: str, run: Run = TRIAL_RUN) -
 def append_quarantine(spark: SparkSession, data_dir: str, run: Run = TRIAL_RUN) -> DataFrame:
     """Add the sheet's rejected lines, with their text and reason, to the quarantine of all earlier runs."""
     warehouse = trial_warehouse(spark, data_dir, QUARANTINE)
-    treatment = treat(warehouse, read_staged(spark, data_dir), run)
-    warehouse.commit(append={QUARANTINE: [write_rejects(warehouse, treatment.rejected, run)]})
+    rejected = where_computed(judge_lines(read_staged(spark, data_dir)), F.col("reason").isNotNull())
+    warehouse.commit(append={QUARANTINE: [write_rejects(warehouse, rejected, run)]})
     return warehouse.read(QUARANTINE)
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.cells import row_hash
 from tillhouse.functions.money import total
 from tillhouse.operators.duplicates import possible_repeats
+from tillhouse.operators.frames import where_computed
 from tillhouse.operators.numbering import number_within
 from tillhouse.quality.rules import convert, judge_records
 from tillhouse.session import checkpointed
@@ -17,8 +18,8 @@ from tillhouse.tables import CELLS
 def later_copies(staged: DataFrame) -> DataFrame:
     """Each line rejected as a duplicate, with the ``kept_line`` it repeats and its place among the copies."""
     suspects = checkpointed(possible_repeats(staged.select("line_seq", *CELLS), CELLS))
-    copies = convert(number_within(suspects, CELLS, "line_seq")).where(F.col("converts") & (F.col("occurrence") > 1))
-    return copies.select(
+    copies = convert(number_within(suspects, CELLS, "line_seq").where(F.col("occurrence") > 1))
+    return where_computed(copies, F.col("converts")).select(
         "line_seq", F.col("first_position").alias("kept_line"), "occurrence", "group_size", "invoice_no", "stock_code"
     )
 

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.cells import marks_cancellation, row_hash, to_price, to_time, to_whole_number
 from tillhouse.operators.duplicates import mark_repeats
+from tillhouse.operators.frames import where_computed
 from tillhouse.tables import (
     BAD_PRICE,
     BAD_QUANTITY,
@@ -138,4 +139,5 @@ def is_work_line() -> Column:
 
 def work_lines(judged: DataFrame) -> DataFrame:
     """The valid, storable ones of judged lines or records: ``line_seq`` and the ``work_values``."""
-    return judged.where(is_work_line()).select("line_seq", *(value.alias(name) for name, value in work_values().items()))
+    values = (value.alias(name) for name, value in work_values().items())
+    return where_computed(judged, is_work_line()).select("line_seq", *values)

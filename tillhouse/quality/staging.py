@@ -5,25 +5,28 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from tillhouse.functions.cells import clean, row_hash
+from tillhouse.functions.cells import clean, has_content, row_hash
+from tillhouse.operators.frames import spread
 from tillhouse.tables import CELLS, STAGING
-from tillhouse.warehouse.run_log import Run, record
+from tillhouse.warehouse.run_log import Run
 from tillhouse.warehouse.store import Warehouse
 
+# A small sheet is dealt out to the cores in runs of 2 ** 8 lines, which keeps most invoices in one piece.
+_RUN_BITS = 8
+
 
 def staged_lines(sheet: DataFrame) -> DataFrame:
     """``line_seq`` and the cleaned cells of every row that is not wholly blank."""
-    cleaned = sheet.select("line_seq", *(clean(F.col(cell)).alias(cell) for cell in CELLS))
-    return cleaned.where(F.coalesce(*CELLS).isNotNull())
+    return sheet.where(has_content()).select("line_seq", *(clean(F.col(cell)).alias(cell) for cell in CELLS))
 
 
-def stage(warehouse: Warehouse, sheet: DataFrame, run: Run) -> None:
-    """Replace the staging table by ``sheet``, and log the lines counted on the way as the run's ``rows_source``."""
+def stage(warehouse: Warehouse, sheet: DataFrame, run: Run) -> int:
+    """Replace the staging table by ``sheet``, and return the number of lines counted on the way."""
     received = Observation()
     rows = (
-        staged_lines(sheet)
+        staged_lines(spread(sheet, F.shiftright("line_seq", _RUN_BITS)))
         .withColumns({"batch_id": F.lit(run.batch_id), "row_hash": row_hash(), "staged_at": run.now()})
         .observe(received, F.count("*").alias("lines"))
     )
     warehouse.replace(STAGING, rows)
-    record(warehouse, run, rows_source=received.get["lines"])
+    return received.get["lines"]

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.frames import as_rows
+from tillhouse.operators.frames import as_rows, where_computed
 from tillhouse.quality.rules import is_work_line, judge_lines, judge_records, storage_problems, work_values
 from tillhouse.sources.parquet import read_paths
 from tillhouse.tables import CELLS, WORK, Table
@@ -21,7 +21,6 @@ _UNSTORABLE = "unstorable"
 _SET_ASIDE = Table(
     "set_aside_lines",
     {
-        "batch_id": "string",
         "line_seq": "bigint",
         "reason": "string",
         "staged": f"struct<{', '.join(f'{cell}: string' for cell in CELLS)}>",
@@ -36,7 +35,7 @@ class Treatment:
 
     Attributes:
         work_paths: the valid, storable lines, ready to be committed as the work table.
-        rejected: ``batch_id``, ``line_seq``, ``reason`` and staged cells of the rejected lines.
+        rejected: ``line_seq``, ``reason`` and staged cells of the rejected lines.
         unstorable: the same columns for the valid lines that do not fit the work table.
         unstorable_count: how many of those there are.
     """
@@ -67,12 +66,12 @@ def treat(warehouse: Warehouse, staged: DataFrame, run: Run) -> Treatment:
 
     def set_aside(name: str) -> DataFrame:
         lines = read_paths(warehouse.spark, written[name].paths, _SET_ASIDE)
-        return lines.select("batch_id", "line_seq", "reason", "staged.*")
+        return lines.select("line_seq", "reason", "staged.*")
 
     return Treatment(written[_APPROVED].paths, set_aside(_REJECTED), set_aside(_UNSTORABLE), written[_UNSTORABLE].rows)
 
 
 def unstorable_cells(staged: DataFrame) -> DataFrame:
     """Why a load fails: ``line_seq``, ``column_name`` and ``problem`` of every misfit in a valid line."""
-    valid = judge_records(staged).where(F.col("reason").isNull())
+    valid = where_computed(judge_records(staged), F.col("reason").isNull())
     return valid.select("line_seq", as_rows(["column_name", "problem"], storage_problems().items())).dropna()

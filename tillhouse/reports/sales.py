@@ -47,8 +47,9 @@ def monthly(fact: DataFrame) -> DataFrame:
 
 def per_invoice(fact: DataFrame) -> DataFrame:
     """One row per invoice number, with its earliest time, its lowest customer and its distinct products."""
-    by_product = totals(fact, "invoice_no", "stock_code", customer_id=F.min("customer_id"))
-    return roll_up(by_product, "invoice_no", customer_id=F.min("customer_id"), products=F.count("*")).select(
+    products = fact.groupBy("invoice_no").agg(F.count_distinct("stock_code").alias("products"))
+    invoices = totals(fact, "invoice_no", customer_id=F.min("customer_id"))
+    return invoices.join(products, "invoice_no").select(
         "invoice_no",
         F.col("first_invoice_at").alias("invoice_at"),
         (F.col("cancellation_lines") > 0).alias("is_cancellation"),

@@ -8,44 +8,49 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.functions.csv_line import are_cells, fields_of, is_header
+from tillhouse.operators.frames import where_computed
 from tillhouse.session import checkpointed
 from tillhouse.tables import CELLS
 
-# The header of a delivered CSV file, one name for each of the eight cells.
-HEADER = ("InvoiceNo", "StockCode", "Description", "Quantity", "InvoiceDate", "UnitPrice", "CustomerID", "Country")
-
 # Line 1 of a sheet is its header.
 FIRST_DATA_LINE = 2
 
-_CSV_OPTIONS = {"header": True, "enforceSchema": False, "escape": '"', "mode": "FAILFAST"}
 _SPLIT = ["file_path", "file_block_start"]
 
 
 def read_csv_sheet(spark: SparkSession, path: str) -> DataFrame:
-    """Read the UTF-8 CSV files at ``path``, in the order of their names, as one sheet.
+    """Read the UTF-8 CSV files at ``path``, in the order of their names, as one sheet of eight text cells.
 
-    Every file starts with ``HEADER`` and has one row per line. A wrong header or a row without eight fields
-    is an error. Cells come back untrimmed, and null if empty. ``line_seq`` counts the data rows from 2, on
-    across files, and is the same however Spark splits them.
+    A file without the exact header, or a line without eight fields, is an error; empty lines are skipped. Cells
+    come back untrimmed, and null if empty. ``line_seq`` counts the data rows from 2, on across files, and is
+    the same however Spark splits them.
 
     No row is shuffled: each split counts its own rows and adds the size of the splits before it. The scan is
     checkpointed, because a cluster that has grown or shrunk meanwhile would split the files differently.
     """
-    rows = checkpointed(
-        spark.read.csv(path, schema=", ".join(f"{name} string" for name in HEADER), **_CSV_OPTIONS).select(
-            *(f"_metadata.{name}" for name in _SPLIT),
-            F.monotonically_increasing_id().alias("position"),
-            *(F.nullif(F.col(name), F.lit("")).alias(cell) for name, cell in zip(HEADER, CELLS, strict=True)),
-        )
+    lines = checkpointed(
+        spark.read.text(path)
+        .where(F.col("value") != "")
+        .select("value", *(f"_metadata.{name}" for name in _SPLIT), F.monotonically_increasing_id().alias("position"))
     )
-    return rows.join(F.broadcast(_first_lines(rows)), _SPLIT).select(
-        (F.col("first_line") + F.col("position") - F.col("first_position")).alias("line_seq"), *CELLS
+    line, fields = F.col("value"), F.col("fields")
+    complaint = F.concat_ws(" ", F.lit("Not the header or eight CSV fields, in"), "file_path", F.lit(":"), line)
+    is_data = F.col("position") >= F.col("first_position")
+    is_sound = F.when(is_data, are_cells(fields)).otherwise(is_header(line))
+    placed = lines.join(F.broadcast(_first_lines(lines)), _SPLIT).withColumn("fields", fields_of(line))
+    return where_computed(placed, F.when(is_sound, is_data).otherwise(F.raise_error(complaint))).select(
+        (F.col("first_line") + F.col("position") - F.col("first_position")).alias("line_seq"),
+        *(F.nullif(fields[index], F.lit("")).alias(cell) for index, cell in enumerate(CELLS)),
     )
 
 
-def _first_lines(rows: DataFrame) -> DataFrame:
-    """The line at which each split starts. This has one row per input split, like Spark's own plan of the scan."""
-    sizes = rows.groupBy(*_SPLIT).agg(F.count("*").alias("size"), F.min("position").alias("first_position"))
+def _first_lines(lines: DataFrame) -> DataFrame:
+    """Position and line number of each split's first data row. Spark's own plan of the scan is a longer list."""
+    header = (F.col("file_block_start") == 0).cast("int")
+    sizes = lines.groupBy(*_SPLIT).agg(
+        (F.count("*") - header).alias("size"), (F.min("position") + header).alias("first_position")
+    )
     splits = sizes.toArrow().sort_by([(name, "ascending") for name in _SPLIT])
     first_lines = list(accumulate(splits["size"].to_pylist(), initial=FIRST_DATA_LINE))[:-1]
-    return rows.sparkSession.createDataFrame(splits.append_column("first_line", pa.array(first_lines, pa.int64())))
+    return lines.sparkSession.createDataFrame(splits.append_column("first_line", pa.array(first_lines, pa.int64())))

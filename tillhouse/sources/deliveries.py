@@ -13,8 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.cells import clean
+from tillhouse.functions.csv_line import are_cells, fields_of, is_blank, is_header
 from tillhouse.operators.numbering import number_rows
-from tillhouse.sources.csv_sheet import HEADER
 from tillhouse.tables import CELLS
 
 # Verdicts on a file's checksum, on its header and on a line.
@@ -25,13 +25,6 @@ MISMATCH = "MISMATCH"
 BAD_HEADER = "BAD_HEADER"
 MALFORMED = "MALFORMED"
 
-_HEADER_LINE = ",".join(HEADER)
-_BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
-
-# A field is wholly quoted or holds no quote. Possessive quantifiers keep matching linear on any input.
-_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
-_EIGHT_FIELDS = rf"\A{_FIELD}(?:,{_FIELD}){{{len(CELLS) - 1}}}\z"
-
 # A line of a checksum list as `sha256sum` writes it: the checksum, a mode mark and a path.
 _LISTED_FILE = r"\A(\S+) [ *]?(?:.*/)?(.+)\z"
 
@@ -94,8 +87,8 @@ def file_lines(delivery: DataFrame) -> DataFrame:
     headed = F.col("line_seq") > 1
     judged = (
         _physical_lines(delivery)
-        .withColumn("fields", F.when(headed, _fields(F.col("text"))))
-        .withColumn("status", F.when(~headed, BAD_HEADER).when(F.size("fields") == len(CELLS), OK).otherwise(MALFORMED))
+        .withColumn("fields", F.when(headed, fields_of(F.col("text"))))
+        .withColumn("status", F.when(~headed, BAD_HEADER).when(are_cells(F.col("fields")), OK).otherwise(MALFORMED))
     )
     is_ok = F.col("status") == OK
     return judged.select(
@@ -113,32 +106,16 @@ def _physical_lines(delivery: DataFrame) -> DataFrame:
     Lines are shuffled before they are parsed, so that one long file is not left to one task.
     """
     text = F.col("text")
-    is_header = text.isin(_HEADER_LINE, _BYTE_ORDER_MARK + _HEADER_LINE)
-    blank_field = r'(?:"[\x00-\x20]*+"|[\x00-\x20]*+)'
-    is_blank = text.rlike(rf"\A(?:[\x00-\x20]*+|{blank_field}(?:,{blank_field}){{{len(CELLS) - 1}}})\z")
     return (
         delivery.where(F.col("content").isNotNull())
         .withColumn("content", F.replace("content", F.lit("\r\n"), F.lit("\n")))
         .withColumn("text", F.substring_index("content", "\n", 1))
-        .select("file_id", F.posexplode(F.split(F.when(is_header, F.col("content")).otherwise(text), "\n")))
+        .select("file_id", F.posexplode(F.split(F.when(is_header(text), F.col("content")).otherwise(text), "\n")))
         .select("file_id", (F.col("pos") + 1).cast("bigint").alias("line_seq"), F.col("col").alias("text"))
-        .where(F.when(F.col("line_seq") == 1, ~is_header).otherwise(~is_blank))
+        .where(F.when(F.col("line_seq") == 1, ~is_header(text)).otherwise(~is_blank(text)))
         .repartition("file_id", F.shiftright("line_seq", _RUN_BITS))
     )
 
 
-def _fields(line: Column) -> Column:
-    """The unquoted fields of a line. A line with quotes gives null unless it has eight well-formed fields."""
-
-    def unquote(field: Column) -> Column:
-        inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-        return F.when(field.startswith('"'), inner).otherwise(field)
-
-    quoted_fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"))
-    return F.when(~line.contains('"'), F.split(line, ",")).when(
-        line.rlike(_EIGHT_FIELDS), F.transform(quoted_fields, unquote)
-    )
-
-
 def _lower_hex(checksum: Column) -> Column:
     return F.translate(checksum, "ABCDEF", "abcdef")

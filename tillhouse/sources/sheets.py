@@ -8,27 +8,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.cells import price_text, time_text
-from tillhouse.operators.frames import spread
 from tillhouse.sources.csv_sheet import read_csv_sheet
 from tillhouse.sources.parquet import read_paths
-from tillhouse.tables import SHEET, WORKBOOK, Table
-
-# A small sheet is dealt out to the cores in runs of 2 ** 8 lines, which keeps most invoices in one piece.
-_RUN_BITS = 8
-
-
-def _read_lines(spark: SparkSession, path: str, table: Table) -> DataFrame:
-    return spread(read_paths(spark, [path], table), F.shiftright("line_seq", _RUN_BITS))
+from tillhouse.tables import SHEET, WORKBOOK
 
 
 def read_text_sheet(spark: SparkSession, path: str) -> DataFrame:
     """A Parquet sheet whose cells are text already."""
-    return _read_lines(spark, path, SHEET)
+    return read_paths(spark, [path], SHEET)
 
 
 def read_typed_sheet(spark: SparkSession, path: str) -> DataFrame:
     """A Parquet sheet of typed cells, written as canonical text so that equal values give equal checksums."""
-    return _read_lines(spark, path, WORKBOOK).withColumns(
+    return read_paths(spark, [path], WORKBOOK).withColumns(
         {
             "quantity": F.col("quantity").cast("string"),
             "invoice_date": time_text(F.col("invoice_date")),

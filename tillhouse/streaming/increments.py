@@ -10,6 +10,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tillhouse.operators.frames import spread
 from tillhouse.session import scratch_folder
 from tillhouse.sources.parquet import read_paths
 from tillhouse.tables import Table
@@ -50,10 +51,10 @@ def backfill(spark: SparkSession, paths: Sequence[str], table: Table, increments
     rows = read_paths(spark, paths, table)
     if len(paths) != 1 or len(rows.inputFiles()) < increments:
         paths = [f"{scratch_folder(spark, 'backfill')}/{table.name}"]
-        splits = max(rows.rdd.getNumPartitions(), spark.sparkContext.defaultParallelism)
-        rows.repartition(increments * math.ceil(splits / increments), *table.key).write.parquet(paths[0])
+        files = increments * max(rows.rdd.getNumPartitions(), spark.sparkContext.defaultParallelism)
+        spread(rows, *table.key).write.option("maxRecordsPerFile", math.ceil(rows.count() / files)).parquet(paths[0])
         rows = read_paths(spark, paths, table)
-    return read_arrivals(spark, paths[0], table, max(len(rows.inputFiles()) // increments, 1))
+    return read_arrivals(spark, paths[0], table, math.ceil(len(rows.inputFiles()) / increments))
 
 
 def start_stream(

@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.functions.calendar import month_label, month_of
 from tillhouse.functions.money import total
-from tillhouse.operators.frames import as_rows, stack
+from tillhouse.operators.frames import as_rows, stack, where_computed
 from tillhouse.quality.rules import convert, is_work_line, rejection_reason, work_values
 from tillhouse.quality.staging import staged_lines
 from tillhouse.reports.measures import REVENUE, contributions, net_revenue, with_rates
@@ -59,7 +59,7 @@ def count_line_quality(sheet: DataFrame, warehouse: Warehouse, trigger: Trigger
     )
     unless_first = F.when(F.col("converts"), DUPLICATE).otherwise(F.col("outcome"))
     arrivals = lines.select("year_month", unless_first.alias("outcome"), F.lit(1).alias("line_count"))
-    firsts = _new_rows(lines.where("converts").select("record", "year_month", "outcome"))
+    firsts = _new_rows(where_computed(lines, F.col("converts")).select("record", "year_month", "outcome"))
     moves = firsts.select("year_month", as_rows(["outcome", "line_count"], [(DUPLICATE, -1), (F.col("outcome"), 1)]))
     return _keep_totals(stack(arrivals, moves), warehouse, LINE_QUALITY, _without_zero_counts, trigger)
 
@@ -68,7 +68,7 @@ def sum_daily_revenue(sheet: DataFrame, warehouse: Warehouse, trigger: Trigger =
     """Keep ``DAILY_REVENUE`` current: revenue by day and country of the lines that a load would accept."""
     values = work_values()
     judged = convert(staged_lines(sheet)).withColumn("reason", rejection_reason(is_repeat=False))
-    accepted = judged.where(is_work_line()).select(
+    accepted = where_computed(judged, is_work_line()).select(
         _record_digest().alias("record"),
         values["invoice_date"].cast("date").alias("calendar_date"),
         *(values[name].alias(name) for name in ("country", "is_cancellation", "amount")),
@@ -79,7 +79,9 @@ def sum_daily_revenue(sheet: DataFrame, warehouse: Warehouse, trigger: Trigger =
     return _keep_totals(changes, warehouse, DAILY_REVENUE, _with_net, trigger)
 
 
-def sum_monthly_indicators(facts: DataFrame, warehouse: Warehouse, trigger: Trigger = UNTIL_CAUGHT_UP) -> StreamingQuery:
+def sum_monthly_indicators(
+    facts: DataFrame, warehouse: Warehouse, trigger: Trigger = UNTIL_CAUGHT_UP
+) -> StreamingQuery:
     """Keep ``MONTHLY_INDICATORS`` current from a stream of new facts, counting each invoice once per month."""
     facts = with_month(facts)
     amounts = facts.select("month_start", *contributions("gross_revenue", "cancelled_value", "units_sold"))

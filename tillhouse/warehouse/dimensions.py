@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.calendar import calendar_attributes, day_of
 from tillhouse.operators.upsert import upsert
-from tillhouse.session import checkpointed, in_parallel
+from tillhouse.session import in_parallel
 from tillhouse.tables import CALENDAR, COUNTRY, PRODUCT, Table
 from tillhouse.warehouse.store import Warehouse
 
@@ -35,7 +35,7 @@ def update_dimensions(warehouse: Warehouse, members: dict[Table, DataFrame], now
     """Upsert the given dimensions concurrently and publish them together."""
 
     def write(table: Table) -> list[str]:
-        return [warehouse.write(table, upsert(warehouse.read(table), checkpointed(members[table]), table, now))]
+        return [warehouse.write(table, upsert(warehouse.read(table), members[table], table, now))]
 
     written = in_parallel(warehouse.spark, *(partial(write, table) for table in members))
     warehouse.commit(replace=dict(zip(members, written, strict=True)))

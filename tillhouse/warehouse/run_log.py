@@ -15,19 +15,7 @@ from tillhouse.functions.calendar import time_literal
 from tillhouse.functions.money import total
 from tillhouse.operators.frames import literal_table, stack
 from tillhouse.operators.upsert import upsert
-from tillhouse.tables import (
-    DUPLICATE,
-    FACT,
-    FAILED,
-    QUARANTINE,
-    RUN_COUNTERS,
-    RUN_LOG,
-    RUNNING,
-    STAGING,
-    SUCCESS,
-    WORK,
-    Table,
-)
+from tillhouse.tables import DUPLICATE, FACT, FAILED, QUARANTINE, RUN_LOG, STAGING, SUCCESS, WORK, Table
 from tillhouse.warehouse.store import Warehouse
 
 
@@ -60,8 +48,9 @@ def record(warehouse: Warehouse, run: Run, **values: object) -> None:
 
 def open_run(warehouse: Warehouse, run: Run, source_path: str) -> None:
     """Log the run as RUNNING. A batch id that is tried again starts its row afresh."""
-    blank = {"finished_at": None, "error_message": None, **dict.fromkeys(RUN_COUNTERS, 0)}
-    record(warehouse, run, started_at=run.now(), status=RUNNING, source_path=source_path, **blank)
+    values = {"batch_id": run.batch_id, "started_at": run.now(), "source_path": source_path, **RUN_LOG.defaults}
+    row = literal_table(warehouse.spark, list(values), [values.values()])
+    warehouse.replace(RUN_LOG, stack(warehouse.read(RUN_LOG).where(~run.owns()), row))
 
 
 @contextmanager

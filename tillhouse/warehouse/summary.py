@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from tillhouse.functions.money import average
 from tillhouse.operators.upsert import upsert
 from tillhouse.reports.measures import indicators
-from tillhouse.session import checkpointed
 from tillhouse.tables import BATCH_SUMMARY, FACT
 from tillhouse.warehouse.store import Warehouse
 
@@ -36,4 +35,4 @@ def write_summaries(warehouse: Warehouse, batches: DataFrame, now: Column, among
     ``among`` is a condition that all their facts meet; it lets the scan skip the files of other batches.
     """
     rows = batch_summaries(warehouse.read(FACT).where(among), batches).withColumn("calculated_at", now)
-    return warehouse.write(BATCH_SUMMARY, upsert(warehouse.read(BATCH_SUMMARY), checkpointed(rows), BATCH_SUMMARY, now))
+    return warehouse.write(BATCH_SUMMARY, upsert(warehouse.read(BATCH_SUMMARY), rows, BATCH_SUMMARY, now))
