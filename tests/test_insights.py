@@ -100,6 +100,17 @@ def test_later_sales_do_not_shape_the_forecast(spark, sample_dir):
     assert [row[2] for row in after_boom] == pytest.approx([row[2] for row in forecast])
 
 
+def test_a_product_that_sells_very_often_keeps_close_to_its_recent_level(spark):
+    fact = [
+        sale(0, product_sk=product, invoice_date=SOLD_AT + timedelta(weeks=week), quantity=quantity)
+        for week in range(70)
+        for product, quantity, lines in ((1, 9 if week < 30 else 1, 300), (2, 1 if week < 30 else 9, 300))
+        for _ in range(lines)
+    ]
+    for row in backtest_forecast(frame(spark, FACT, fact)).collect():
+        assert row.forecast_units == pytest.approx(row.actual_units, rel=0.05)
+
+
 def purchases_of(data_dir):
     """The products of each customer before, and within, the last sixty days."""
     sales = sales_of(data_dir).dropna(subset="customer_id")

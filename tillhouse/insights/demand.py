@@ -2,7 +2,8 @@
 
 A product's *recent* level is its mean over half a year. That follows change but is noisy, so it is blended
 with a *steady* level: the product's share of all demand ever, applied to the shop's recent volume. The weight
-of the blend is fitted by least squares on the last weeks of the training period.
+of the blend is fitted by least squares on the last weeks of the training period, and fades for products that sell
+so often that their recent level is precise already.
 """
 
 from __future__ import annotations
@@ -20,6 +21,9 @@ RECENT_WEEKS = 26
 # In the steady level, a product's best week counts for at most this many of its other selling weeks.
 _PEAK_FACTOR = 5
 
+# With this many recent lines, a product's recent level is trusted as much as its steady one.
+_CREDIBLE_LINES = 100
+
 
 def backtest_forecast(fact: DataFrame) -> DataFrame:
     """Forecast and actual units of each product in each of the last ``TEST_WEEKS`` full weeks, Monday to Sunday.
@@ -31,11 +35,12 @@ def backtest_forecast(fact: DataFrame) -> DataFrame:
     # Week 0 is the first test week; training weeks are negative.
     week = (F.datediff("week_start", first_test_week) / 7).cast("int")
     weekly = checkpointed(
-        sales.withColumn("week", week).groupBy("product_sk", "week").agg(F.sum("quantity").alias("units"))
+        sales.withColumn("week", week)
+        .groupBy("product_sk", "week")
+        .agg(F.sum("quantity").alias("units"), F.count("*").alias("lines"))
     )
     training = weekly.where(F.col("week") < 0)
     weight = _fit_weight(_levels(training.withColumn("week", F.col("week") + TEST_WEEKS)))
-    blend = (1 - weight) * F.col("recent") + weight * F.col("steady")
     return (
         _levels(weekly)
         .select("*", F.posexplode("actuals").alias("week", "actual_units"))
@@ -44,13 +49,13 @@ def backtest_forecast(fact: DataFrame) -> DataFrame:
             F.date_add(first_test_week, 7 * F.col("week")).alias("week_start"),
             "actual_units",
             "recent_units",
-            blend.alias("forecast_units"),
+            (F.col("recent") + weight * F.col("pull")).alias("forecast_units"),
         )
     )
 
 
 def _levels(weekly: DataFrame) -> DataFrame:
-    """Per product sold before week 0: its ``recent`` and ``steady`` level, and the ``actuals`` from week 0 on."""
+    """Per product sold before week 0: its ``recent`` level, the ``pull`` of the steady one, and later ``actuals``."""
     week, units = F.col("week"), F.col("units")
     past = F.when(week < 0, units)
     other_weeks = F.sum(past) - F.max(past)
@@ -60,6 +65,7 @@ def _levels(weekly: DataFrame) -> DataFrame:
         .agg(
             F.min(week).alias("first_week"),
             total(F.when(week >= -RECENT_WEEKS, past)).alias("recent_units"),
+            total(F.when(week.between(-RECENT_WEEKS, -1), F.col("lines"))).alias("recent_lines"),
             F.when(F.min(week) < -RECENT_WEEKS, F.greatest(other_weeks + tamed_peak, F.lit(0))).alias("ever"),
             F.array(*(total(F.when(week == index, units)) for index in range(TEST_WEEKS))).alias("actuals"),
         )
@@ -69,12 +75,14 @@ def _levels(weekly: DataFrame) -> DataFrame:
     # A product younger than the recent period has no longer history, and keeps its recent level.
     established = products.where(F.col("ever").isNotNull())
     weekly_per_unit_ever = established.agg(F.try_divide(F.sum("recent"), F.sum("ever"))).scalar()
-    return products.withColumn("steady", F.coalesce(F.col("ever") * weekly_per_unit_ever, "recent"))
+    steady = F.coalesce(F.col("ever") * weekly_per_unit_ever, "recent")
+    doubt = _CREDIBLE_LINES / (_CREDIBLE_LINES + F.col("recent_lines"))
+    return products.withColumn("pull", (steady - F.col("recent")) * doubt)
 
 
 def _fit_weight(levels: DataFrame) -> float:
-    """The share of the steady level, from 0 to 1, that would have given the least squared error."""
-    actual = sum(F.col("actuals")[index] for index in range(TEST_WEEKS)) / TEST_WEEKS
-    gap = F.col("steady") - F.col("recent")
-    slope = levels.agg(F.try_divide(F.sum(gap * (actual - F.col("recent"))), F.sum(gap * gap))).first()[0]
+    """The share of the pull, from 0 to 1, that would have given the least squared error."""
+    missed = sum(F.col("actuals")[index] for index in range(TEST_WEEKS)) / TEST_WEEKS - F.col("recent")
+    pull = F.col("pull")
+    slope = levels.agg(F.try_divide(F.sum(pull * missed), F.sum(pull * pull))).first()[0]
     return min(max(slope or 0.0, 0.0), 1.0)

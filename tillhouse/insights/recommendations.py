@@ -23,11 +23,11 @@ from tillhouse.session import checkpointed
 _CUSTOMER = "customer_id"
 _PRODUCT = "product_sk"
 
-# A customer favours a family after buying this many lines more from it than chance explains.
+# A customer favours a family after this many more purchases from it than chance explains.
 _FAVOURED_EXCESS = 1.0
 
-# Weight, in lines, of the belief that a customer buys like everyone else.
-_PRIOR_LINES = 2.0
+# Weight, in purchases, of the belief that a customer buys like everyone else.
+_PRIOR_WEIGHT = 2.0
 
 
 def split_last_days(fact: DataFrame, days: int) -> tuple[DataFrame, DataFrame]:
@@ -40,49 +40,52 @@ def split_last_days(fact: DataFrame, days: int) -> tuple[DataFrame, DataFrame]:
 def recommend(sales: DataFrame, count: int = 10, passes: int = 3) -> DataFrame:
     """For each customer in ``sales``, the ``count`` best products that others bought and they did not."""
     purchases = checkpointed(_purchases(sales))
-    all_lines = max(purchases.agg(total("lines")).first()[0], 1)
-    products = purchases.groupBy(_PRODUCT).agg(F.col(_PRODUCT).alias("family"), F.sum("lines").alias("size"))
+    all_weight = max(purchases.agg(total("weight")).first()[0], 1)
+    products = purchases.groupBy(_PRODUCT).agg(F.col(_PRODUCT).alias("family"), F.sum("weight").alias("size"))
     for _ in range(passes):
-        customers = _join_best_family(_affinities(purchases, _CUSTOMER, products, all_lines), _CUSTOMER)
-        products = _join_best_family(_affinities(purchases, _PRODUCT, customers, all_lines), _PRODUCT)
+        customers = _join_best_family(_affinities(purchases, _CUSTOMER, products, all_weight), _CUSTOMER)
+        products = _join_best_family(_affinities(purchases, _PRODUCT, customers, all_weight), _PRODUCT)
 
     # A null family stands for the whole catalogue, from which everyone gets the best sellers.
-    favoured = _affinities(purchases, _CUSTOMER, products, all_lines).where(F.col("excess") >= _FAVOURED_EXCESS)
+    favoured = _affinities(purchases, _CUSTOMER, products, all_weight).where(F.col("excess") >= _FAVOURED_EXCESS)
     tastes = stack(
         favoured.select(_CUSTOMER, "family", "owned", (F.col("excess") / F.col("volume")).alias("lift")),
         purchases.groupBy(_CUSTOMER).agg(F.count("*").alias("owned"), F.lit(0.0).alias("lift")),
     )
     candidates = _best_of_families(tastes, stack(products, products.drop("family")), count)
-    score = F.col("size") * (F.col("lift") + _PRIOR_LINES / all_lines)
+    score = F.col("size") * (F.col("lift") + _PRIOR_WEIGHT / all_weight)
     unbought = (
         stack(candidates.select(_CUSTOMER, _PRODUCT, score.alias("score")), purchases)
         .groupBy(_CUSTOMER, _PRODUCT)
-        .agg(F.max("score").alias("score"), F.max("lines").alias("lines"))
-        .where(F.col("lines").isNull())
+        .agg(F.max("score").alias("score"), F.count("weight").alias("bought"))
+        .where(F.col("bought") == 0)
     )
     best = first_rows_within(unbought, [_CUSTOMER], [F.desc("score"), _PRODUCT], count, "rank_no")
     return best.select(_CUSTOMER, "rank_no", _PRODUCT, "score")
 
 
 def _purchases(sales: DataFrame) -> DataFrame:
-    """The ``lines`` of each customer and product, beside all lines of that customer and of that product."""
-    pairs = purchases = sales.groupBy(_CUSTOMER, _PRODUCT).agg(F.count("*").alias("lines"))
+    """Each customer and product with a ``weight``, and the summed weights of that customer and of that product.
+
+    The weight grows by one each time the lines double, so that a product on every invoice does not drown the rest.
+    """
+    pairs = purchases = sales.groupBy(_CUSTOMER, _PRODUCT).agg(F.length(F.bin(F.count("*"))).alias("weight"))
     for side in (_CUSTOMER, _PRODUCT):
-        purchases = lookup(purchases, pairs.groupBy(side).agg(F.sum("lines").alias(f"{side}_lines")), side)
+        purchases = lookup(purchases, pairs.groupBy(side).agg(F.sum("weight").alias(f"{side}_size")), side)
     return purchases
 
 
-def _affinities(purchases: DataFrame, side: str, others: DataFrame, all_lines: int) -> DataFrame:
-    """For each node of ``side`` and each family on the other side: their shared lines in ``excess`` of chance."""
+def _affinities(purchases: DataFrame, side: str, others: DataFrame, all_weight: int) -> DataFrame:
+    """For each node of ``side`` and each family on the other side: their shared weight in ``excess`` of chance."""
     other_side = _PRODUCT if side == _CUSTOMER else _CUSTOMER
     volumes = others.groupBy("family").agg(F.sum("size").alias("volume"))
     shared = (
         lookup(purchases, others.select(other_side, "family"), other_side)
-        .groupBy(side, F.col(f"{side}_lines").alias("size"), "family")
-        .agg(F.sum("lines").alias("lines"), F.count("*").alias("owned"))
+        .groupBy(side, F.col(f"{side}_size").alias("size"), "family")
+        .agg(F.sum("weight").alias("weight"), F.count("*").alias("owned"))
     )
-    by_chance = F.col("size") * (F.col("volume") / all_lines)
-    return lookup(shared, volumes, "family").withColumn("excess", F.col("lines") - by_chance)
+    by_chance = F.col("size") * (F.col("volume") / all_weight)
+    return lookup(shared, volumes, "family").withColumn("excess", F.col("weight") - by_chance)
 
 
 def _join_best_family(affinities: DataFrame, side: str) -> DataFrame:

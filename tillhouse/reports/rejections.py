@@ -32,12 +32,11 @@ def latest_examples(quarantine: DataFrame, run_log: DataFrame, count: int = 7) -
 def recurring(quarantine: DataFrame, run_log: DataFrame) -> DataFrame:
     """Lines rejected for the same reason by two or more runs, and whether the latest successful run is one."""
     in_latest_run = F.col("batch_id").eqNullSafe(of_latest_run(run_log))
-    # Batch, line and reason are the quarantine's key, so each row of a group is another batch.
     return (
         quarantine.withColumn("in_latest_run", in_latest_run)
         .groupBy("line_seq", "invoice_no", "stock_code", "reason")
         .agg(
-            F.count("*").alias("batches"),
+            F.count_distinct("batch_id").alias("batches"),
             F.min("rejected_at").alias("first_rejected_at"),
             F.max("rejected_at").alias("last_rejected_at"),
             F.bool_or("in_latest_run").alias("in_latest_run"),

@@ -74,7 +74,9 @@ def start_stream(
             increment.write.format("noop").mode("append").save()
 
     writer = rows.writeStream.outputMode("update").foreachBatch(apply).trigger(**trigger)
-    with _defaults(rows.sparkSession, _STATE_SETTINGS):
+    # State keeps the partitions it starts with, so their number follows the cluster rather than Spark's fixed 200.
+    partitions = {"spark.sql.shuffle.partitions": str(rows.sparkSession.sparkContext.defaultParallelism)}
+    with _defaults(rows.sparkSession, _STATE_SETTINGS | partitions):
         return writer.start(checkpointLocation=f"{warehouse.folder}/streams/{name}")
 
 
