@@ -37,4 +37,5 @@ def test_a_month_that_loses_its_last_fact_leaves_the_report(spark, warehouse):
     store_report(warehouse, fact)
     for _ in range(2):
         assert values(refresh_report(warehouse, fact, moved)) == [(date(2024, 1, 1),), (date(2024, 3, 1),)]
-        assert values(warehouse.read(MONTHLY_REPORT), "year_month", "units_sold") == [("2024-02", 2), ("2024-03", 6)]
+        report = values(warehouse.read(MONTHLY_REPORT), "month_start", "units_sold")
+        assert report == [(date(2024, 2, 1), 2), (date(2024, 3, 1), 6)]

@@ -14,7 +14,7 @@ from tests.comparing import values
 from tillhouse.datasets import SECOND_TRIAL_RUN, TRIAL_RUN
 from tillhouse.operators.asof import join_latest
 from tillhouse.operators.components import connected_components
-from tillhouse.operators.constraints import violations
+from tillhouse.operators.constraints import misnumbered_rows, violations
 from tillhouse.operators.duplicates import mark_repeats, possible_repeats
 from tillhouse.operators.itemsets import frequent_itemsets
 from tillhouse.operators.numbering import number_rows, number_within
@@ -147,6 +147,12 @@ def test_upsert_updates_inserts_and_keeps(spark):
     assert values(upsert(merged, incoming, PRODUCT, SECOND_TRIAL_RUN.now())) == values(merged)
 
 
+def test_misnumbered_rows_are_counted_exactly(spark):
+    numbers = [*range(-130, 130), 63, 63, -64, -1, None, None, 2**63 - 1, -(2**63), -(2**63)]
+    assert misnumbered_rows(table(spark, number=numbers), "number") == 7
+    assert misnumbered_rows(table(spark, number=range(-130, 130)), "number") == 0
+
+
 def test_each_kind_of_constraint_is_counted(spark):
     rows = [
         sale(2),

@@ -30,8 +30,11 @@ def realign(lines: DataFrame, fact: DataFrame) -> DataFrame:
     ``corrected_cells``, and perhaps moved too), NEW or DROPPED.
     """
     identity = ["invoice_no", "line_seq", *_VALUES]
-    lines = checkpointed(lines.select(*identity))
-    facts = lookup(fact, lines.select("invoice_no").distinct(), "invoice_no").select(*identity, "sale_sk")
+    stored_invoices = fact.select("invoice_no", F.lit(True).alias("is_resent")).distinct()
+    lines = checkpointed(lookup(lines.select(*identity), stored_invoices, "invoice_no", how="left"))
+    new_invoices = lines.where("is_resent IS NULL").select(F.struct(*identity).alias("line"))
+    lines = lines.where("is_resent")
+    facts = lookup(fact, lines.select("invoice_no").distinct(), "invoice_no")
     rows = checkpointed(_pair(lines, facts, identity))
 
     # Only an invoice with both lines and facts left over can gain further pairs.
@@ -39,7 +42,7 @@ def realign(lines: DataFrame, fact: DataFrame) -> DataFrame:
         rows.groupBy("invoice_no").agg(F.expr("bool_or(line IS NULL) AND bool_or(fact IS NULL) AS open")).where("open")
     )
     left_over = rows.where("NOT paired")
-    settled = [rows.where("paired"), left_over.join(open_invoices, "invoice_no", "left_anti")]
+    settled = [rows.where("paired"), new_invoices, left_over.join(open_invoices, "invoice_no", "left_anti")]
     left_over = checkpointed(left_over.join(open_invoices, "invoice_no", "left_semi"))
     for shared in _EVIDENCE:
         group = ["invoice_no", *shared]

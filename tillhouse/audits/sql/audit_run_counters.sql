@@ -3,7 +3,8 @@ WITH batches AS (
 ), counted AS (
     SELECT batch_id, status, rows_rejected AS logged_rejected, rows_fact AS logged_facts,
            (SELECT count(*) FROM rejected_rows r WHERE r.batch_id = batches.batch_id) AS quarantine_rows,
-           (SELECT count(DISTINCT line_seq) FROM rejected_rows r WHERE r.batch_id = batches.batch_id) AS quarantine_lines,
+           (SELECT count(DISTINCT line_seq) FROM rejected_rows r WHERE r.batch_id = batches.batch_id)
+               AS quarantine_lines,
            (SELECT count(*) FROM fact_sales f WHERE f.batch_id = batches.batch_id) AS current_facts
     FROM batches LEFT JOIN run_log USING (batch_id)
 )

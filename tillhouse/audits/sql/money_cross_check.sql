@@ -7,8 +7,10 @@ WITH lines AS (
 )
 SELECT make_date(year(invoice_date), month(invoice_date), 1) AS month_start,
        count(*) FILTER (from_sheet) AS sheet_lines, count(*) FILTER (NOT from_sheet) AS fact_lines,
-       sum(if(from_sheet, gross, 0))::DECIMAL(20, 4) AS sheet_gross, sum(if(from_sheet, 0, gross))::DECIMAL(20, 4) AS fact_gross,
-       sum(if(from_sheet, net, 0))::DECIMAL(20, 4) AS sheet_net, sum(if(from_sheet, 0, net))::DECIMAL(20, 4) AS fact_net,
+       sum(if(from_sheet, gross, 0))::DECIMAL(20, 4) AS sheet_gross,
+       sum(if(from_sheet, 0, gross))::DECIMAL(20, 4) AS fact_gross,
+       sum(if(from_sheet, net, 0))::DECIMAL(20, 4) AS sheet_net,
+       sum(if(from_sheet, 0, net))::DECIMAL(20, 4) AS fact_net,
        (sheet_net - fact_net)::DECIMAL(20, 4) AS net_difference,
        (sheet_lines, sheet_gross, sheet_net) = (fact_lines, fact_gross, fact_net) AS agrees
 FROM valued

@@ -26,7 +26,7 @@ from tillhouse.streaming import totals
 from tillhouse.streaming.file_intake import take_in_files
 from tillhouse.streaming.increments import UNTIL_CAUGHT_UP, read_arrivals
 from tillhouse.streaming.star import merge_lines
-from tillhouse.tables import FACT, QUARANTINE, RUN_LOG, SHEET, SOURCE_FILES, WAREHOUSE_TABLES, WORK
+from tillhouse.tables import FACT, RUN_LOG, SHEET, SOURCE_FILES, WAREHOUSE_TABLES, WORK
 from tillhouse.warehouse.run_log import Run
 from tillhouse.warehouse.store import ConcurrentWrite, Warehouse
 from tillhouse.warehouse.upkeep import compact, superseded_folders
@@ -124,10 +124,11 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Rewrite fact and quarantine in key order, then list the folders that are no longer in use."""
+    """Rewrite the tables that have grown in pieces, then list the folders that are no longer in use."""
     warehouse = Warehouse(spark, args.warehouse)
-    for table in (FACT, QUARANTINE):
-        compact(warehouse, table)
+    for table in warehouse.tables():
+        if len(warehouse.paths(table)) > 1:
+            compact(warehouse, table)
     print(*superseded_folders(warehouse), sep="\n")
 
 

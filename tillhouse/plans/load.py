@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
+from tillhouse.operators.constraints import misnumbered_rows
 from tillhouse.operators.frames import literal_table
 from tillhouse.quality.staging import stage
 from tillhouse.quality.treatment import Treatment, treat
@@ -84,7 +85,7 @@ def _stage_and_treat(warehouse: Warehouse, source: Source, run: Run) -> Treatmen
     treatment, misnumbered, _ = in_parallel(
         warehouse.spark,
         lambda: treat(warehouse, staged, run),
-        lambda: staged.selectExpr("count(*) - count(DISTINCT line_seq)").first()[0],
+        lambda: misnumbered_rows(staged, "line_seq"),
         lambda: record(warehouse, run, rows_source=received),
     )
     if misnumbered:

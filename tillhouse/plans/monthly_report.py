@@ -6,16 +6,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.frames import stack
-from tillhouse.reports.sales import monthly, with_month
+from tillhouse.operators.lookup import lookup
+from tillhouse.reports.measures import indicators
+from tillhouse.reports.sales import with_month
 from tillhouse.session import checkpointed
-from tillhouse.tables import MONEY, NATURAL_KEY, PERCENT, TIME, Table
+from tillhouse.tables import MONEY, NATURAL_KEY, PERCENT, Table
+from tillhouse.warehouse.fact import in_invoice_range
 from tillhouse.warehouse.store import Warehouse
 
 MONTHLY_REPORT = Table(
     "monthly_report",
     {
         "month_start": "date",
-        "year_month": "string",
         "gross_revenue": MONEY,
         "cancelled_value": MONEY,
         "net_revenue": MONEY,
@@ -23,6 +25,8 @@ MONTHLY_REPORT = Table(
         "sale_invoices": "bigint",
         "cancelled_invoices": "bigint",
         "cancellation_rate_pct": PERCENT,
+        "lowest_invoice_no": "string",
+        "highest_invoice_no": "string",
     },
     key=("month_start",),
 )
@@ -30,7 +34,7 @@ MONTHLY_REPORT = Table(
 
 def store_report(warehouse: Warehouse, fact: DataFrame) -> None:
     """Compute the whole report from ``fact``."""
-    warehouse.replace(MONTHLY_REPORT, monthly(fact))
+    warehouse.replace(MONTHLY_REPORT, _report_rows(fact))
 
 
 def refresh_report(warehouse: Warehouse, fact: DataFrame, lines: DataFrame) -> DataFrame:
@@ -38,17 +42,23 @@ def refresh_report(warehouse: Warehouse, fact: DataFrame, lines: DataFrame) -> D
 
     ``fact`` is the version from before the merge: a corrected date takes a line out of one month and into
     another, and only the old fact knows the first. A month left without facts disappears.
+
+    Spark cannot skip files by wall-clock time, so the report keeps each month's range of invoice numbers, and
+    only the facts within the ranges of the touched months are read.
     """
     key = list(NATURAL_KEY)
-    replaced = fact.join(lines, key, "left_semi")
+    replaced = in_invoice_range(fact, lines).join(lines, key, "left_semi")
     touched = checkpointed(with_month(stack(lines, replaced)).select("month_start").distinct())
 
-    # Plain bounds on the time reach the scan, which then skips the files of other periods.
-    start = touched.agg(F.min("month_start").cast(TIME)).scalar()
-    end = touched.agg(F.add_months(F.max("month_start"), 1).cast(TIME)).scalar()
-    in_period = with_month(fact.where((F.col("invoice_date") >= start) & (F.col("invoice_date") < end)))
-    kept = in_period.join(touched, "month_start", "left_semi").join(lines, key, "left_anti")
-
-    untouched = warehouse.read(MONTHLY_REPORT).join(touched, "month_start", "left_anti")
-    warehouse.replace(MONTHLY_REPORT, stack(untouched, monthly(stack(kept, lines))))
+    report = warehouse.read(MONTHLY_REPORT)
+    ends = F.explode(F.array("lowest_invoice_no", "highest_invoice_no")).alias("invoice_no")
+    nearby = with_month(in_invoice_range(fact, report.join(touched, "month_start").select(ends)))
+    kept = lookup(nearby, touched, "month_start").join(lines, key, "left_anti")
+    untouched = report.join(touched, "month_start", "left_anti")
+    warehouse.replace(MONTHLY_REPORT, stack(untouched, _report_rows(stack(kept, lines))))
     return touched
+
+
+def _report_rows(lines: DataFrame) -> DataFrame:
+    invoice_range = {"lowest_invoice_no": F.min("invoice_no"), "highest_invoice_no": F.max("invoice_no")}
+    return indicators(with_month(lines), "month_start", **invoice_range)

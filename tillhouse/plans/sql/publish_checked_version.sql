@@ -4,6 +4,6 @@ WITH attempts AS (
     UNION ALL
     SELECT 2, * FROM {proposal_verdict}
 )
-SELECT *, coalesce(arg_max(proposed_rows, attempt) FILTER (published) OVER (PARTITION BY table_name ORDER BY attempt), 0)
-       AS current_rows
+SELECT *, coalesce(arg_max(proposed_rows, attempt) FILTER (published) OVER so_far, 0) AS current_rows
 FROM attempts
+WINDOW so_far AS (PARTITION BY table_name ORDER BY attempt)

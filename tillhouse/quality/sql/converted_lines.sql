@@ -4,7 +4,8 @@ WITH converted AS (
            if(regexp_full_match(quantity, '-?[0-9]+'), try_cast(quantity AS BIGINT), NULL) AS units,
            if(regexp_full_match(invoice_date, '[0-9]{4}-[0-9]{2}-[0-9]{2} ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]')
               AND invoice_date >= '0001', try_cast(invoice_date AS TIMESTAMP), NULL) AS sold_at,
-           if(regexp_full_match(unit_price, '-?[0-9]+(\.[0-9]+)?'), try_cast(unit_price AS DECIMAL(18, 4)), NULL) AS price,
+           if(regexp_full_match(unit_price, '-?[0-9]+(\.[0-9]+)?'), try_cast(unit_price AS DECIMAL(18, 4)), NULL)
+               AS price,
            if(regexp_full_match(customer_id, '-?[0-9]+'), try_cast(customer_id AS BIGINT), NULL) AS customer
     FROM {stage_sheet}
 )

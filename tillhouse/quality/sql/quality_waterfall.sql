@@ -1,6 +1,7 @@
 WITH lines AS {judged_lines},
 steps (step_no, reason) AS (
-    VALUES (1, 'ERRO_CONVERSAO_TIPO'), (2, 'DUPLICATA_INTEGRAL'), (3, 'QUANTIDADE_INVALIDA'), (4, 'PRECO_UNITARIO_INVALIDO')
+    VALUES (1, 'ERRO_CONVERSAO_TIPO'), (2, 'DUPLICATA_INTEGRAL'), (3, 'QUANTIDADE_INVALIDA'),
+           (4, 'PRECO_UNITARIO_INVALIDO')
 ), counted AS (
     SELECT step_no, reason, (SELECT count(*) FROM lines) AS staged, count(line_seq) AS rejected,
            sum(count(line_seq)) OVER (ORDER BY step_no)::BIGINT AS gone,

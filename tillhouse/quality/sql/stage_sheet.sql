@@ -7,4 +7,5 @@ FROM (
     SELECT line_seq, nullif(regexp_replace(COLUMNS(* EXCLUDE line_seq), '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'), '')
     FROM sheet_rows
 ) AS cleaned (line_seq, invoice_no, stock_code, description, quantity, invoice_date, unit_price, customer_id, country)
-WHERE coalesce(invoice_no, stock_code, description, quantity, invoice_date, unit_price, customer_id, country) IS NOT NULL
+WHERE coalesce(invoice_no, stock_code, description, quantity, invoice_date, unit_price, customer_id, country)
+    IS NOT NULL

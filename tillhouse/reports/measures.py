@@ -61,14 +61,14 @@ def roll_up(finer_totals: DataFrame, *keys: str, **extra: Column) -> DataFrame:
     return _aggregate(finer_totals, keys, measures, extra)
 
 
-def indicators(lines: DataFrame, *keys: str) -> DataFrame:
+def indicators(lines: DataFrame, *keys: str, **extra: Column) -> DataFrame:
     """``totals`` by ``keys`` with exact invoice counts, tickets and the cancellation rate.
 
     Lines are first reduced to invoices. That spreads a hot key over the cluster, and lets one shuffle serve
-    all three distinct counts.
+    all three distinct counts. Any ``extra`` aggregates are taken over those invoices.
     """
     counts = {name: F.expr(f"count_if({condition})") for name, condition in _INVOICE_COUNTS.items()}
-    return with_rates(roll_up(totals(lines, *keys, "invoice_no"), *keys, **counts))
+    return with_rates(roll_up(totals(lines, *keys, "invoice_no"), *keys, **counts, **extra))
 
 
 def distinct_sale_invoices() -> Column:

@@ -1,9 +1,9 @@
 WITH facts AS (
     SELECT *, invoice_date::DATE AS calendar_date FROM fact_sales JOIN dim_country USING (country_sk)
+), period AS (
+    SELECT generate_series(min(calendar_date), max(calendar_date), INTERVAL 1 DAY) FROM facts
 ), days AS (
-    SELECT country, unnest((SELECT generate_series(min(calendar_date), max(calendar_date), INTERVAL 1 DAY) FROM facts))::DATE
-           AS calendar_date
-    FROM (SELECT DISTINCT country FROM facts)
+    SELECT country, unnest((FROM period))::DATE AS calendar_date FROM (SELECT DISTINCT country FROM facts)
 ), grained AS (
     SELECT struct_pack(country, calendar_date) AS grain, * FROM days LEFT JOIN facts USING (country, calendar_date)
 )

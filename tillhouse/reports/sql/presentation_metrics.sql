@@ -9,7 +9,8 @@ FROM latest POSITIONAL JOIN {overall_indicators}, LATERAL (VALUES
     (50, 'Rejected for their quantity', (SELECT count(*) FROM rejects WHERE reason = 'QUANTIDADE_INVALIDA'), 'linhas'),
     (60, 'Rejected for their price', (SELECT count(*) FROM rejects WHERE reason = 'PRECO_UNITARIO_INVALIDO'), 'linhas'),
     (70, 'Rejected in all', rows_rejected, 'linhas'),
-    (80, 'Share of the source rejected', coalesce(quotient(100 * rows_rejected, rows_source), 0)::DECIMAL(24, 4), 'percentual'),
+    (80, 'Share of the source rejected', coalesce(quotient(100 * rows_rejected, rows_source), 0)::DECIMAL(24, 4),
+        'percentual'),
     (90, 'Facts stored', fact_rows, 'linhas'),
     (100, 'Cancellations among the facts', cancellation_lines, 'linhas'),
     (110, 'Units sold', units_sold, 'unidades'),

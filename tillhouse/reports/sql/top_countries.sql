@@ -1 +1,3 @@
-SELECT revenue_rank, country, gross_revenue, cancelled_value, net_revenue FROM {country_ranking} WHERE revenue_rank <= 10
+SELECT revenue_rank, country, gross_revenue, cancelled_value, net_revenue
+FROM {country_ranking}
+WHERE revenue_rank <= 10

@@ -1,5 +1,6 @@
 WITH grained AS (
-    SELECT struct_pack(country_sk, product_sk, month_start := make_date(year(invoice_date), month(invoice_date), 1)) AS grain, *
+    SELECT struct_pack(country_sk, product_sk, month_start := make_date(year(invoice_date), month(invoice_date), 1))
+           AS grain, *
     FROM fact_sales
 )
 SELECT country, grain.month_start,

@@ -4,7 +4,8 @@ WITH lines AS MATERIALIZED (
     FROM {read_csv_files}
     WHERE file_id IN (SELECT file_id FROM {verify_source_files} WHERE status = 'OK')
 ), sheet_rows AS (
-    SELECT * EXCLUDE (file_id, status, place) REPLACE (place AS line_seq, concat(file_id, ':', description) AS description)
+    SELECT * EXCLUDE (file_id, status, place) REPLACE (place AS line_seq,
+           concat(file_id, ':', description) AS description)
     FROM lines
     WHERE status = 'OK'
 )

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.upsert import highest_key, inserted_rows
+from tillhouse.operators.upsert import inserted_rows
 from tillhouse.tables import BAD_PRICE, BAD_QUANTITY, BAD_TYPE, CELLS, DUPLICATE, QUARANTINE
 from tillhouse.warehouse.run_log import Run
 from tillhouse.warehouse.store import Warehouse
@@ -20,10 +20,10 @@ DETAILS = {
 
 def write_rejects(warehouse: Warehouse, rejected: DataFrame, run: Run) -> str:
     """Write those of the run's rejected lines that the quarantine lacks, and return the path to append to it."""
-    stored = warehouse.read(QUARANTINE)
+    stored = warehouse.read(QUARANTINE).where(run.owns())
     details = F.map_from_arrays(F.lit(list(DETAILS)), F.lit(list(DETAILS.values())))
     explained = rejected.select(
         F.lit(run.batch_id).alias("batch_id"), "line_seq", *CELLS, "reason", details[F.col("reason")].alias("detail")
     )
-    new = inserted_rows(stored.where(run.owns()), explained, QUARANTINE, run.now(), highest_key(stored, QUARANTINE))
+    new = inserted_rows(stored, explained, QUARANTINE, run.now(), warehouse.highest_key(QUARANTINE))
     return warehouse.write(QUARANTINE, new)

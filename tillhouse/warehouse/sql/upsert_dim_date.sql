@@ -1,3 +1,4 @@
+-- The two lists are the Portuguese names of the months from January and of the weekdays from Monday.
 WITH days AS (
     SELECT DISTINCT invoice_date::DATE AS calendar_date, day(invoice_date)::SMALLINT AS day_no,
            month(invoice_date)::SMALLINT AS month_no,

@@ -1,7 +1,8 @@
 WITH named AS (
     SELECT stock_code, description, true AS given
     FROM work_lines
-    QUALIFY row_number() OVER (PARTITION BY stock_code ORDER BY description IS NULL, invoice_date DESC, line_seq DESC) = 1
+    WINDOW preference AS (PARTITION BY stock_code ORDER BY description IS NULL, invoice_date DESC, line_seq DESC)
+    QUALIFY row_number() OVER preference = 1
 )
 SELECT coalesce(product_sk, (SELECT coalesce(max(product_sk), 0) FROM dim_product)
                             + row_number() OVER (PARTITION BY product_sk IS NULL ORDER BY stock_code)) AS product_sk,

@@ -8,15 +8,19 @@ import uuid
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse import files
+from tillhouse.operators.upsert import highest_key
 from tillhouse.sources.parquet import read_paths
 from tillhouse.tables import WAREHOUSE_TABLES, Table
 
 Paths = Mapping[Table, Sequence[str]]
 
+# A merge adds at most two paths to the end of a table: the rows it rewrote and those it inserted.
+_NEWEST_PATHS = 2
+
 
 class Written(NamedTuple):
     paths: list[str]
@@ -67,8 +71,8 @@ class Warehouse:
         return Warehouse(self.spark, self.folder)
 
     def tables(self) -> list[Table]:
-        """The names and columns of all tables in this version."""
-        return [Table(name, entry["columns"], key=()) for name, entry in self._version["tables"].items()]
+        """The names, columns and keys of all tables in this version."""
+        return [Table(name, entry["columns"], tuple(entry["key"])) for name, entry in self._version["tables"].items()]
 
     def paths(self, table: Table) -> list[str]:
         """The files and folders that make up ``table``."""
@@ -77,6 +81,18 @@ class Warehouse:
     def read(self, table: Table) -> DataFrame:
         return read_paths(self.spark, self.paths(table), table)
 
+    def highest_key(self, table: Table) -> Column:
+        """The largest surrogate key of ``table``; 0 if it is empty.
+
+        The newest files nearly always hold it, so their maximum lets the scan skip the others by their statistics.
+        """
+        rows, paths = self.read(table), self.paths(table)
+        if len(paths) > _NEWEST_PATHS:
+            newest = read_paths(self.spark, paths[-_NEWEST_PATHS:], table)
+            floor = newest.agg(F.coalesce(F.max(table.surrogate), F.lit(-(2**63)))).scalar()
+            rows = rows.where(F.col(table.surrogate) >= floor)
+        return highest_key(rows, table)
+
     def register_views(self) -> None:
         """Make every table of this version, published reports included, available to ``spark.sql`` by name."""
         for table in self.tables():
@@ -127,7 +143,10 @@ class Warehouse:
 
 
 def _entries(paths: Paths) -> dict[str, dict]:
-    return {table.name: {"columns": dict(table.columns), "paths": list(found)} for table, found in paths.items()}
+    return {
+        table.name: {"columns": dict(table.columns), "key": table.key, "paths": list(found)}
+        for table, found in paths.items()
+    }
 
 
 def _version_path(folder: str, number: int) -> str:
