@@ -30,11 +30,16 @@ def updated_rows(stored: DataFrame, incoming: DataFrame, table: Table, now: Colu
     return _merge(stored, incoming, table, now, "left")
 
 
-def inserted_rows(stored: DataFrame, incoming: DataFrame, table: Table, now: Column, after_key: Column) -> DataFrame:
-    """The new half of an upsert. ``stored`` need only hold the rows that might match, so ``after_key`` is given."""
-    new = number_rows(incoming.join(stored.hint("merge"), list(table.key), "left_anti"), table.key, "_place")
-    defaults = {name: value for name, value in _defaults(table, now).items() if name not in incoming.columns}
-    return new.withColumns({**defaults, table.surrogate: after_key + F.col("_place")}).selectExpr(*table.columns)
+def missing_rows(stored: DataFrame, incoming: DataFrame, table: Table) -> DataFrame:
+    """The incoming rows whose key is not stored. Keys compress so well that Spark would wrongly broadcast them."""
+    return incoming.join(stored.hint("merge"), list(table.key), "left_anti")
+
+
+def inserted_rows(new: DataFrame, table: Table, now: Column, after_key: Column) -> DataFrame:
+    """The other half of an upsert: ``new`` rows with their defaults, and surrogate keys from ``after_key`` on."""
+    defaults = {name: value for name, value in _defaults(table, now).items() if name not in new.columns}
+    numbered = number_rows(new, table.key, "_place")
+    return numbered.withColumns({**defaults, table.surrogate: after_key + F.col("_place")}).selectExpr(*table.columns)
 
 
 def highest_key(stored: DataFrame, table: Table) -> Column:

@@ -18,6 +18,9 @@ from tillhouse.tables import WAREHOUSE_TABLES, Table
 
 Paths = Mapping[Table, Sequence[str]]
 
+# Half the size of Snappy on these tables, whose hex checksums Snappy cannot shrink, and no slower.
+_COMPRESSION = "zstd"
+
 # A merge adds at most two paths to the end of a table: the rows it rewrote and those it inserted.
 _NEWEST_PATHS = 2
 
@@ -102,7 +105,7 @@ class Warehouse:
         """Write ``rows`` with the columns and types of ``table``, unseen until the returned path is committed."""
         folder = self._new_folder(table)
         declared = (f"CAST({name} AS {sql_type}) AS {name}" for name, sql_type in table.columns.items())
-        rows.selectExpr(*declared).write.parquet(folder)
+        rows.selectExpr(*declared).write.parquet(folder, compression=_COMPRESSION)
         return folder
 
     def write_apart(self, table: Table, rows: DataFrame, outcomes: Sequence[str]) -> dict[str, Written]:
@@ -110,7 +113,7 @@ class Warehouse:
         folder = self._new_folder(table)
         counts = Observation()
         counted = rows.observe(counts, *(F.count_if(F.col("outcome") == name).alias(name) for name in outcomes))
-        counted.write.partitionBy("outcome").parquet(folder)
+        counted.write.parquet(folder, partitionBy="outcome", compression=_COMPRESSION)
         return {name: Written([f"{folder}/outcome={name}"] if size else [], size) for name, size in counts.get.items()}
 
     def commit(
