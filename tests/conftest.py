@@ -15,6 +15,9 @@ def spark():
         "spark.sql.shuffle.partitions": "4",
         "spark.default.parallelism": "4",
         "spark.ui.showConsoleProgress": "false",
+        # Local files without checksum twins, which double the time of every small write.
+        "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+        "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
         # A zone with daylight-saving gaps at midnight, which must not affect any result.
         "spark.sql.session.timeZone": "America/Sao_Paulo",
     }

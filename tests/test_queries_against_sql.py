@@ -26,7 +26,7 @@ def results(request, spark, data_dir):
     def run(name):
         return QUERIES[name](spark, data_dir).toArrow()
 
-    pool = ThreadPoolExecutor(4)
+    pool = ThreadPoolExecutor(6)
     yield {name: pool.submit(run, name) for name in dict.fromkeys(names)}
     pool.shutdown(cancel_futures=True)
 

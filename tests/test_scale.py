@@ -12,6 +12,8 @@ from tests.builders import frame, sale
 from tillhouse.audits.queries import constraint_report, orphan_check
 from tillhouse.datasets import TRIAL_RUN
 from tillhouse.insights.queries import flag_unusual_lines
+from tillhouse.operators.lookup import lookup
+from tillhouse.operators.numbering import number_rows
 from tillhouse.reports.queries import (
     daily_revenue,
     presentation_metrics,
@@ -63,7 +65,7 @@ def test_a_report_reads_only_the_columns_it_needs(spark, sample_dir):
         flag_unusual_lines,
     ],
 )
-def test_no_table_is_broadcast_or_multiplied_against_spark_s_judgement(spark, sample_dir, nothing_is_small, query):
+def test_large_tables_are_neither_broadcast_nor_multiplied(spark, sample_dir, nothing_is_small, query):
     assert not re.findall("Broadcast|CartesianProduct|EvalPython", plan_of(query(spark, sample_dir)))
 
 
@@ -72,6 +74,19 @@ def test_a_top_per_group_is_cut_before_the_shuffle(spark, sample_dir, query):
     assert re.search(r"row_number\(\), \d+, Partial", plan_of(query(spark, sample_dir)))
 
 
+def test_row_numbers_need_no_window_and_no_work_per_row_for_their_offsets(spark, nothing_is_small):
+    plan = plan_of(number_rows(spark.range(50_000), [F.desc("id")], "place"))
+    assert not re.findall("Window|Exchange|from_json", plan)
+
+
+def test_a_hot_key_is_split_when_it_joins_its_own_aggregate(spark, settings, nothing_is_small):
+    settings({"spark.sql.adaptive.forceOptimizeSkewedJoin": "false"})
+    rows = spark.range(90_000, numPartitions=10).selectExpr("if(id % 3 = 0, 0, id) AS key", "xxhash64(id) AS value")
+    joined = lookup(rows, rows.groupBy("key").count(), "key").withColumn("task", F.spark_partition_id()).toArrow()
+    assert len(joined) == 90_000
+    assert max(Counter(joined["task"].to_pylist()).values()) < 9_000
+
+
 def test_the_lookup_of_a_hot_product_is_split(spark, warehouse, nothing_is_small):
     one_line = frame(spark, WORK, [sale(2)]).drop("line_seq", "stock_code")
     lines = (

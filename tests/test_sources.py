@@ -3,10 +3,11 @@
 import csv
 import hashlib
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import SparkRuntimeException
 
-from tests.builders import delivered_file, frame
+from tests.builders import arrow_table, delivered_file, frame, sheet_row
 from tests.comparing import values
 from tillhouse.functions.csv_line import HEADER
 from tillhouse.sources.csv_sheet import read_csv_sheet
@@ -21,7 +22,8 @@ from tillhouse.sources.deliveries import (
     read_delivery,
     verify_files,
 )
-from tillhouse.tables import SOURCE_FILES
+from tillhouse.sources.sheets import Source
+from tillhouse.tables import SHEET, SOURCE_FILES
 
 GOOD_LINE = "1,A,Mug,2,2024-01-05 10:00:00,1.5,7,Veldoria"
 
@@ -51,6 +53,12 @@ def test_a_very_long_quoted_field_is_read_whole(spark):
     assert values(file_lines(delivery), "description") == [(description,)]
 
 
+def test_a_sheet_without_all_its_columns_is_an_error(spark, tmp_path):
+    pq.write_table(arrow_table(SHEET, [sheet_row(2)]).drop_columns("customer_id"), tmp_path / "sheet.parquet")
+    with pytest.raises(ValueError, match="customer_id"):
+        Source(str(tmp_path / "sheet.parquet")).read(spark)
+
+
 def test_files_on_disk_are_checked_against_the_list(spark, tmp_path):
     content = f"\ufeff{HEADER}\r\n".encode() + b"\xff"
     checksum = hashlib.sha256(content).hexdigest()

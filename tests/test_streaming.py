@@ -7,10 +7,11 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tests.awkward_tables import awkward_tables
-from tests.builders import write_rows
+from tests.builders import delivered_file, write_rows
 from tests.comparing import assert_same_table, run_sql, values
 from tillhouse import plain_sql
 from tillhouse.datasets import TRIAL_RUN, exported_path, trial_warehouse
+from tillhouse.functions.csv_line import HEADER
 from tillhouse.plans.load import resume_load
 from tillhouse.sources.deliveries import BAD_HEADER
 from tillhouse.streaming import totals
@@ -104,6 +105,13 @@ def test_streamed_facts_keep_old_keys_and_get_new_ones(spark, awkward_dir):
         assert row.sale_sk == stored[key(row)] if key(row) in stored else row.sale_sk > max(stored.values())
 
 
+def test_a_stream_that_has_lost_its_checkpoint_stops_rather_than_skip_rows(spark, warehouse, tmp_path):
+    warehouse.commit(increments={FILE_LOG.name: 5})
+    write_rows(tmp_path / "landing" / "0.parquet", SOURCE_FILES, [delivered_file(1, HEADER)])
+    with pytest.raises(StreamingQueryException, match="its tables at 5"):
+        take_in_files(read_arrivals(spark, str(tmp_path / "landing"), SOURCE_FILES, 1), warehouse).awaitTermination()
+
+
 def test_a_backfill_comes_in_several_increments(spark, warehouse, awkward_dir):
     facts = backfill(spark, [exported_path(awkward_dir, FACT)], FACT)
     settings = spark.conf.getAll

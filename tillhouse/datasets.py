@@ -55,7 +55,7 @@ def typed_sheet(data_dir: str) -> Source:
 
 def read_staged(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staged lines of the folder's text sheet, not written anywhere."""
-    return staged_lines(text_sheet(spark, data_dir).read(spark))
+    return staged_lines(read_paths(spark, [text_sheet(spark, data_dir).path], SHEET))
 
 
 def trial_warehouse(spark: SparkSession, data_dir: str, *stored: Table) -> Warehouse:

@@ -62,13 +62,13 @@ def treat(warehouse: Warehouse, staged: DataFrame, run: Run) -> Treatment:
             "outcome",
         )
     )
-    written = warehouse.write_apart(WORK, routed, (_APPROVED, _REJECTED, _UNSTORABLE))
+    approved, rejected, unstorable = warehouse.write_apart(WORK, routed, (_APPROVED, _REJECTED, _UNSTORABLE))
 
-    def set_aside(name: str) -> DataFrame:
-        lines = read_paths(warehouse.spark, written[name].paths, _SET_ASIDE)
-        return lines.select("line_seq", "reason", "staged.*")
+    def set_aside(paths: list[str]) -> DataFrame:
+        return read_paths(warehouse.spark, paths, _SET_ASIDE).select("line_seq", "reason", "staged.*")
 
-    return Treatment(written[_APPROVED].paths, set_aside(_REJECTED), set_aside(_UNSTORABLE), written[_UNSTORABLE].rows)
+    misfits = set_aside(unstorable)
+    return Treatment(approved, set_aside(rejected), misfits, misfits.count() if unstorable else 0)
 
 
 def unstorable_cells(staged: DataFrame) -> DataFrame:

@@ -32,8 +32,8 @@ DELIVERED_SHEET = Table(
 def stage_files(warehouse: Warehouse, delivery: DataFrame) -> None:
     """Replace the staged file lines by the delivery's well-formed lines, and the refused ones by all others."""
     lines = file_lines(delivery).withColumn("outcome", F.when(F.col("status") == OK, "staged").otherwise("refused"))
-    written = warehouse.write_apart(STAGED_FILE_LINES, lines, ("staged", "refused"))
-    warehouse.commit(replace={STAGED_FILE_LINES: written["staged"].paths, REFUSED_FILE_LINES: written["refused"].paths})
+    staged, refused = warehouse.write_apart(STAGED_FILE_LINES, lines, ("staged", "refused"))
+    warehouse.commit(replace={STAGED_FILE_LINES: staged, REFUSED_FILE_LINES: refused})
 
 
 def assemble_sheet(warehouse: Warehouse, delivery: DataFrame) -> Source:

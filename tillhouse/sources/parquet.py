@@ -12,9 +12,14 @@ from tillhouse.tables import Table
 _GLOB_CHARACTERS = re.compile(r"[\\*?\[\]{}]")
 
 
+def without_wildcards(path: str) -> str:
+    """``path`` escaped so that Spark takes it literally rather than as a pattern."""
+    return _GLOB_CHARACTERS.sub(r"\\\g<0>", path)
+
+
 def read_paths(spark: SparkSession, paths: Sequence[str], table: Table) -> DataFrame:
     """The rows of ``table`` in exactly these files and folders. No paths give an empty table."""
     if not paths:
         nulls = (f"CAST(NULL AS {sql_type}) AS {name}" for name, sql_type in table.columns.items())
         return spark.range(0).selectExpr(*nulls).where("false")
-    return spark.read.schema(table.schema).parquet(*(_GLOB_CHARACTERS.sub(r"\\\g<0>", path) for path in paths))
+    return spark.read.schema(table.schema).parquet(*map(without_wildcards, paths))

@@ -9,18 +9,26 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.cells import price_text, time_text
 from tillhouse.sources.csv_sheet import read_csv_sheet
-from tillhouse.sources.parquet import read_paths
-from tillhouse.tables import SHEET, WORKBOOK
+from tillhouse.sources.parquet import read_paths, without_wildcards
+from tillhouse.tables import SHEET, WORKBOOK, Table
+
+
+def _read_declared(spark: SparkSession, path: str, table: Table) -> DataFrame:
+    """Spark would read an absent column as nulls, which a load would then write over the stored values."""
+    present = {name.lower() for name in spark.read.parquet(without_wildcards(path)).columns}
+    if absent := [name for name in table.columns if name not in present]:
+        raise ValueError(f"The sheet in {path} lacks the columns {', '.join(absent)}.")
+    return read_paths(spark, [path], table)
 
 
 def read_text_sheet(spark: SparkSession, path: str) -> DataFrame:
     """A Parquet sheet whose cells are text already."""
-    return read_paths(spark, [path], SHEET)
+    return _read_declared(spark, path, SHEET)
 
 
 def read_typed_sheet(spark: SparkSession, path: str) -> DataFrame:
     """A Parquet sheet of typed cells, written as canonical text so that equal values give equal checksums."""
-    return read_paths(spark, [path], WORKBOOK).withColumns(
+    return _read_declared(spark, path, WORKBOOK).withColumns(
         {
             "quantity": F.col("quantity").cast("string"),
             "invoice_date": time_text(F.col("invoice_date")),

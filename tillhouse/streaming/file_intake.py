@@ -37,8 +37,7 @@ def take_in_files(files: DataFrame, warehouse: Warehouse, trigger: Trigger = UNT
     def write(delivery: DataFrame) -> Changes:
         outcome = F.when(F.col("reason").isNull(), "valid").otherwise("quarantined")
         lines = _judged_lines(delivery).withColumn("outcome", outcome)
-        written = warehouse.write_apart(VALID_LINES, lines, ("valid", "quarantined"))
-        valid, quarantined = written["valid"].paths, written["quarantined"].paths
+        valid, quarantined = warehouse.write_apart(VALID_LINES, lines, ("valid", "quarantined"))
         log = _file_log(delivery, read_paths(warehouse.spark, valid + quarantined, QUARANTINED_LINES))
         return Changes(
             append={VALID_LINES: valid, QUARANTINED_LINES: quarantined, FILE_LOG: [warehouse.write(FILE_LOG, log)]}

@@ -67,11 +67,14 @@ def start_stream(
     """
 
     def apply(increment: DataFrame, number: int) -> None:
-        if number > warehouse.last_increment(name):
+        committed = warehouse.last_increment(name)
+        if number > committed:
             warehouse.commit(*write(increment), increments={name: number})
-        else:
+        elif number == committed:
             # Spark saves a stream's state only for an increment that has been read to its end.
             increment.write.format("noop").mode("append").save()
+        else:
+            raise RuntimeError(f"The checkpoint of {name} is at increment {number}, but its tables at {committed}.")
 
     writer = rows.writeStream.outputMode("update").foreachBatch(apply).trigger(**trigger)
     # State keeps the partitions it starts with, so their number follows the cluster rather than Spark's fixed 200.

@@ -6,9 +6,8 @@ import json
 import threading
 import uuid
 from collections.abc import Mapping, Sequence
-from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse import files
@@ -25,11 +24,6 @@ _COMPRESSION = "zstd"
 _NEWEST_PATHS = 2
 
 
-class Written(NamedTuple):
-    paths: list[str]
-    rows: int
-
-
 class ConcurrentWrite(RuntimeError):
     """Another job published a version first. A warehouse takes one writing job at a time."""
 
@@ -108,13 +102,15 @@ class Warehouse:
         rows.selectExpr(*declared).write.parquet(folder, compression=_COMPRESSION)
         return folder
 
-    def write_apart(self, table: Table, rows: DataFrame, outcomes: Sequence[str]) -> dict[str, Written]:
-        """Write ``rows`` in one pass, beside ``table``, to a separate folder for each value of their ``outcome``."""
+    def write_apart(self, table: Table, rows: DataFrame, outcomes: Sequence[str]) -> list[list[str]]:
+        """Write ``rows`` in one pass, beside ``table``, to a separate folder for each value of their ``outcome``.
+
+        Returns the paths of each of ``outcomes``; none for one that has no rows.
+        """
         folder = self._new_folder(table)
-        counts = Observation()
-        counted = rows.observe(counts, *(F.count_if(F.col("outcome") == name).alias(name) for name in outcomes))
-        counted.write.parquet(folder, partitionBy="outcome", compression=_COMPRESSION)
-        return {name: Written([f"{folder}/outcome={name}"] if size else [], size) for name, size in counts.get.items()}
+        rows.write.parquet(folder, partitionBy="outcome", compression=_COMPRESSION)
+        paths = (f"{folder}/outcome={name}" for name in outcomes)
+        return [[path] if files.exists(self.spark, path) else [] for path in paths]
 
     def commit(
         self, replace: Paths | None = None, append: Paths | None = None, increments: Mapping[str, int] | None = None
