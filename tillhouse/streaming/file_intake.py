@@ -6,9 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillhouse.operators.frames import stack
 from tillhouse.quality.rules import judge_lines
-from tillhouse.session import checkpointed
 from tillhouse.sources.deliveries import BAD_HEADER, MALFORMED, OK, cleared_files, file_lines, verify_files
 from tillhouse.sources.parquet import read_paths
 from tillhouse.streaming.increments import UNTIL_CAUGHT_UP, Changes, Trigger, start_stream
@@ -47,10 +45,9 @@ def take_in_files(files: DataFrame, warehouse: Warehouse, trigger: Trigger = UNT
 
 
 def _judged_lines(delivery: DataFrame) -> DataFrame:
-    lines = checkpointed(file_lines(cleared_files(delivery)))
-    is_ok = F.col("status") == OK
-    judged = judge_lines(lines.where(is_ok), within=["file_id"])
-    return stack(judged, lines.where(~is_ok).withColumnRenamed("status", "reason")).select(*QUARANTINED_LINES.columns)
+    judged = judge_lines(file_lines(cleared_files(delivery)), within=["file_id", "status", "raw_text"])
+    reason = F.when(F.col("status") == OK, F.col("reason")).otherwise(F.col("status"))
+    return judged.withColumn("reason", reason).select(*QUARANTINED_LINES.columns)
 
 
 def _file_log(delivery: DataFrame, lines: DataFrame) -> DataFrame:
