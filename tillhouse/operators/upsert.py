@@ -1,9 +1,4 @@
-"""Insert-or-update by business key. Nothing is ever deleted, and applying the same rows twice changes nothing.
-
-``incoming`` holds the table's key, at most once per value, and any of its other columns. Columns it lacks keep
-their stored value, or get the table's default in a new row. ``updated_at`` moves to ``now`` only if a value
-changes. New surrogate keys count on without gaps from the highest stored one, in business key order.
-"""
+"""Insert-or-update by business key. Nothing is ever deleted, and applying the same rows twice changes nothing."""
 
 from __future__ import annotations
 
@@ -14,59 +9,48 @@ from tillhouse.operators.numbering import number_rows
 from tillhouse.tables import Table
 
 
-def upsert(stored: DataFrame, incoming: DataFrame, table: Table, now: Column) -> DataFrame:
-    """The whole table after ``incoming`` is merged into it, in one pass over each."""
-    merged = _merge(stored, incoming, table, now, "full")
+def upsert(stored: DataFrame, incoming: DataFrame, table: Table, now: Column, after: Column | None = None) -> DataFrame:
+    """The ``stored`` rows of ``table`` with ``incoming`` merged into them, by one join.
+
+    ``incoming`` holds the table's key, at most once per value, and any of its other columns. Columns it lacks keep
+    their stored value, or get the table's default in a new row. ``updated_at`` moves to ``now`` only if a value
+    changes.
+
+    New surrogate keys count on without gaps, in business key order, from the highest stored one. If ``stored`` is
+    only a part of the table, that key must be given as ``after``. Numbering leaves the result sorted, new rows
+    first, so that each file written from it holds a narrow range of keys.
+    """
+    merged = _merge(stored, incoming, table, now)
     if not table.surrogate:
         return merged
     key = F.col(table.surrogate)
+    next_key = (highest_key(stored, table) if after is None else after) + F.col("_place")
     new_rows_first = number_rows(merged, [key.isNotNull(), *table.key], "_place")
-    next_key = highest_key(stored, table) + F.col("_place")
     return new_rows_first.withColumn(table.surrogate, F.coalesce(key, next_key)).drop("_place")
 
 
-def updated_rows(stored: DataFrame, incoming: DataFrame, table: Table, now: Column) -> DataFrame:
-    """The stored half of an upsert. If Spark finds ``incoming`` small, the stored rows are not shuffled."""
-    return _merge(stored, incoming, table, now, "left")
-
-
-def missing_rows(stored: DataFrame, incoming: DataFrame, table: Table) -> DataFrame:
-    """The incoming rows whose key is not stored. Keys compress so well that Spark would wrongly broadcast them."""
-    return incoming.join(stored.hint("merge"), list(table.key), "left_anti")
-
-
-def inserted_rows(new: DataFrame, table: Table, now: Column, after_key: Column) -> DataFrame:
-    """The other half of an upsert: ``new`` rows with their defaults, and surrogate keys from ``after_key`` on."""
-    defaults = {name: value for name, value in _defaults(table, now).items() if name not in new.columns}
-    numbered = number_rows(new, table.key, "_place")
-    return numbered.withColumns({**defaults, table.surrogate: after_key + F.col("_place")}).selectExpr(*table.columns)
-
-
 def highest_key(stored: DataFrame, table: Table) -> Column:
     """The largest surrogate key in use; 0 in an empty table."""
     return stored.selectExpr(f"coalesce(max({table.surrogate}), 0)").scalar()
 
 
-def _defaults(table: Table, now: Column) -> dict[str, Column]:
-    return {name: F.lit(value) for name, value in table.defaults.items()} | dict.fromkeys(table.stamped, now)
-
-
-def _merge(stored: DataFrame, incoming: DataFrame, table: Table, now: Column, how: str) -> DataFrame:
+def _merge(stored: DataFrame, incoming: DataFrame, table: Table, now: Column) -> DataFrame:
+    """The merged rows, in which the new ones still have a null surrogate key."""
     given = [name for name in incoming.columns if name not in table.key]
-    defaults = {f"default_{name}": value for name, value in _defaults(table, now).items()}
+    defaults = {name: F.lit(value) for name, value in table.defaults.items()} | dict.fromkeys(table.stamped, now)
     unchanged = " AND ".join(["true", *(f"new_{name} <=> {name}" for name in given)])
 
     def value(name: str) -> str:
         if name in given:
             return f"if(is_given, new_{name}, {name})"
         if name == "updated_at":
-            return f"if(is_stored AND (is_given IS NULL OR {unchanged}), {name}, default_{name})"
-        return f"if(is_stored, {name}, default_{name})" if f"default_{name}" in defaults else name
+            return f"if(is_stored AND (is_given IS NULL OR ({unchanged})), {name}, default_{name})"
+        return f"if(is_stored, {name}, default_{name})" if name in defaults else name
 
     new = incoming.selectExpr(*table.key, "true AS is_given", *(f"{name} AS new_{name}" for name in given))
     return (
         stored.selectExpr("*", "true AS is_stored")
-        .join(new, list(table.key), how)
-        .withColumns(defaults)
+        .join(new, list(table.key), "full")
+        .withColumns({f"default_{name}": default for name, default in defaults.items()})
         .selectExpr(*(f"{value(name)} AS {name}" for name in table.columns))
     )

@@ -14,6 +14,7 @@ from tillhouse.quality import profile, repeats
 from tillhouse.quality.rules import CONVERSIONS, convert, failed_cells, judge_lines, typed
 from tillhouse.quality.staging import stage, staged_lines
 from tillhouse.quality.treatment import treat, unstorable_cells
+from tillhouse.session import checkpointed
 from tillhouse.sources.parquet import read_paths
 from tillhouse.sources.sheets import Source
 from tillhouse.tables import QUARANTINE, STAGING, WORK
@@ -65,7 +66,8 @@ def build_work_table(spark: SparkSession, data_dir: str, run: Run = TRIAL_RUN) -
 def append_quarantine(spark: SparkSession, data_dir: str, run: Run = TRIAL_RUN) -> DataFrame:
     """Add the sheet's rejected lines, with their text and reason, to the quarantine of all earlier runs."""
     warehouse = trial_warehouse(spark, data_dir, QUARANTINE)
-    rejected = where_computed(judge_lines(read_staged(spark, data_dir)), F.col("reason").isNotNull())
+    judged = judge_lines(read_staged(spark, data_dir))
+    rejected = checkpointed(where_computed(judged, F.col("reason").isNotNull()))
     warehouse.commit(append={QUARANTINE: [write_rejects(warehouse, rejected, run)]})
     return warehouse.read(QUARANTINE)
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.upsert import inserted_rows, missing_rows
+from tillhouse.operators.upsert import upsert
 from tillhouse.tables import BAD_PRICE, BAD_QUANTITY, BAD_TYPE, CELLS, DUPLICATE, QUARANTINE
 from tillhouse.warehouse.run_log import Run
 from tillhouse.warehouse.store import Warehouse
@@ -25,5 +25,6 @@ def write_rejects(warehouse: Warehouse, rejected: DataFrame, run: Run) -> str:
     explained = rejected.select(
         F.lit(run.batch_id).alias("batch_id"), "line_seq", *CELLS, "reason", details[F.col("reason")].alias("detail")
     )
-    new = missing_rows(stored, explained, QUARANTINE)
-    return warehouse.write(QUARANTINE, inserted_rows(new, QUARANTINE, run.now(), warehouse.highest_key(QUARANTINE)))
+    missing = explained.join(stored, list(QUARANTINE.key), "left_anti")
+    new = upsert(stored.limit(0), missing, QUARANTINE, run.now(), after=warehouse.highest_key(QUARANTINE))
+    return warehouse.write(QUARANTINE, new)

@@ -20,9 +20,6 @@ Paths = Mapping[Table, Sequence[str]]
 # Half the size of Snappy on these tables, whose hex checksums Snappy cannot shrink, and no slower.
 _COMPRESSION = "zstd"
 
-# A merge adds at most two paths to the end of a table: the rows it rewrote and those it inserted.
-_NEWEST_PATHS = 2
-
 
 class ConcurrentWrite(RuntimeError):
     """Another job published a version first. A warehouse takes one writing job at a time."""
@@ -84,8 +81,8 @@ class Warehouse:
         The newest files nearly always hold it, so their maximum lets the scan skip the others by their statistics.
         """
         rows, paths = self.read(table), self.paths(table)
-        if len(paths) > _NEWEST_PATHS:
-            newest = read_paths(self.spark, paths[-_NEWEST_PATHS:], table)
+        if len(paths) > 1:
+            newest = read_paths(self.spark, paths[-1:], table)
             floor = newest.agg(F.coalesce(F.max(table.surrogate), F.lit(-(2**63)))).scalar()
             rows = rows.where(F.col(table.surrogate) >= floor)
         return highest_key(rows, table)

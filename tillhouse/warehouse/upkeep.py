@@ -10,8 +10,7 @@ from tillhouse.warehouse.store import Warehouse
 def compact(warehouse: Warehouse, table: Table) -> None:
     """Rewrite ``table`` in key order, as few large files.
 
-    Merges scatter the facts they rewrite, and streams leave small files. Once the facts of an invoice range lie
-    together again, a correction touches few files.
+    Every load and every increment of a stream adds files, often small ones with overlapping ranges of keys.
     """
     warehouse.replace(table, warehouse.read(table).orderBy(*table.key))
 
