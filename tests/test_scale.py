@@ -4,6 +4,7 @@ import contextlib
 import io
 import re
 from collections import Counter
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
@@ -100,6 +101,12 @@ def test_the_lookup_of_a_hot_product_is_split(spark, warehouse, nothing_is_small
     assert max(Counter(resolved["task"].to_pylist()).values()) < 3_000
 
 
+def test_a_cluster_never_falls_back_on_a_local_folder():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
 def test_intermediate_results_go_to_the_shared_folder(spark):
     root = shared_folder(spark)
     assert root == (spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir())

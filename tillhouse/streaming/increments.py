@@ -54,7 +54,8 @@ def backfill(spark: SparkSession, paths: Sequence[str], table: Table, increments
         files = increments * max(rows.rdd.getNumPartitions(), spark.sparkContext.defaultParallelism)
         spread(rows, *table.key).write.option("maxRecordsPerFile", math.ceil(rows.count() / files)).parquet(paths[0])
         rows = read_paths(spark, paths, table)
-    return read_arrivals(spark, paths[0], table, math.ceil(len(rows.inputFiles()) / increments))
+    share = len(rows.inputFiles()) / increments
+    return read_arrivals(spark, paths[0], table, files_per_increment=math.ceil(share) if share >= 2 else 1)
 
 
 def start_stream(
