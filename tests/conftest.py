@@ -15,6 +15,9 @@ def spark():
         "spark.sql.shuffle.partitions": "4",
         "spark.default.parallelism": "4",
         "spark.ui.showConsoleProgress": "false",
+        # Room for the compiled code of all queries, which are run on several sets of tables.
+        "spark.driver.memory": "4g",
+        "spark.sql.codegen.cache.maxEntries": "10000",
         # Local files without checksum twins, which double the time of every small write.
         "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
         "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
