@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-import tempfile
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -31,17 +31,38 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+@contextmanager
+def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a ``with`` block."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``. Only a local session may do without that setting."""
+    """The folder named by ``spark.checkpoint.dir``, or else a temporary one on Spark's default file system."""
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if context.getCheckpointDir() is None:
-        if not configured and not context.master.startswith("local"):
-            raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="tillhouse-"))
+        context.setCheckpointDir(configured or _default_folder(spark))
     return configured or context.getCheckpointDir()
 
 
+def _default_folder(spark: SparkSession) -> str:
+    parent = files.qualified(spark, "/tmp")
+    if parent.startswith("file:") and not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError("The default file system is a local disk: set spark.checkpoint.dir to a shared folder.")
+    return files.create_temporary_folder(spark, parent, "tillhouse")
+
+
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new, empty folder on shared storage that lasts as long as the application."""
     return files.create_temporary_folder(spark, shared_folder(spark), f"tillhouse-{label}")
