@@ -9,7 +9,7 @@ import pyarrow as pa
 SCHEMA = pa.schema(
     {"doc_id": pa.int64(), "text": pa.string(), "lang": pa.string(), "source": pa.string(), "n_chars": pa.int64()}
 )
-SYLLABLES = ["an", "ber", "co", "da", "el", "fi", "go", "hu", "in", "ja", "ko", "lu", "mé", "no", "or", "pa", "ri", "so"]
+SYLLABLES = "an ber co da el fi go hu in ja ko lu mé no or pa ri so".split()
 
 ODD_TEXTS = [
     None,

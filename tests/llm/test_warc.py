@@ -38,7 +38,8 @@ def test_written_archives_open_with_a_dictionary_and_hold_one_frame_per_record()
 
     magic, size = struct.unpack_from("<II", content)
     assert magic == 0x184D2A5D
-    decompressor = zstandard.ZstdDecompressor(zstandard.ZstdCompressionDict(zstandard.decompress(content[8 : 8 + size])))
+    dictionary = zstandard.ZstdCompressionDict(zstandard.decompress(content[8 : 8 + size]))
+    decompressor = zstandard.ZstdDecompressor(dictionary)
     assert [decompressor.decompress(content[record.offset :]) for record in read(content)] == records
     assert all("ictionary" in record.error for record in read(content[8 + size :]))
 
@@ -115,7 +116,8 @@ def test_odd_pages_make_the_round_trip(spark, tmp_path):
 
 
 def test_small_payloads_are_stored_again(spark, tmp_path):
-    found = archived(spark, tmp_path, [(1, "u", "a"), (2, "u", "a"), (3, "u", "é"), (4, "u", "é")], min_revisit_bytes=2)
+    rows = [(1, "u", "a"), (2, "u", "a"), (3, "u", "é"), (4, "u", "é")]
+    found = archived(spark, tmp_path, rows, min_revisit_bytes=2)
     assert sorted(record[:2] for record in found if record[1] == "revisit") == [("4", "revisit")]
 
 

@@ -239,4 +239,5 @@ def _as_strings(texts: pa.Array) -> pa.Array:
     try:
         return texts.cast(pa.string())
     except pa.ArrowInvalid:
-        return pa.array(_ESCAPED_BYTE.sub("\ufffd", text.decode(errors="surrogateescape")) for text in texts.to_pylist())
+        escaped = (text.decode(errors="surrogateescape") for text in texts.to_pylist())
+        return pa.array(_ESCAPED_BYTE.sub("\ufffd", text) for text in escaped)

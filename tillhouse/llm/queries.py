@@ -12,7 +12,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.llm import packing, pieces, token_store, warc
+from tillhouse.llm import (
+    language_model,
+    near_duplicates,
+    neighbours,
+    packing,
+    passages,
+    pieces,
+    quality,
+    token_store,
+    warc,
+)
 from tillhouse.llm.arrays import Ragged, map_batches
 from tillhouse.llm.tokenizing import ID_TYPE, JsonTokenizer, tokenizer_path
 from tillhouse.operators.frames import spread
@@ -45,6 +55,21 @@ def archive_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each document's text statistics, and whether it is too short, repetitive or unlike its peers."""
+    return quality.judge_documents(read_corpus_table(spark, data_dir))
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents that share 75% of their five-word shingles, and mark the first of each group."""
+    return near_duplicates.near_duplicate_groups(read_corpus_table(spark, data_dir))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cut from each document the passages of 50 words or more that an earlier one has too, or nearly so."""
+    return passages.repeated_passages(read_corpus_table(spark, data_dir))
+
+
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack related documents into sequences of 2048 tokens, and list the pieces with a checksum of their ids."""
     tokenizer = JsonTokenizer.from_file(tokenizer_path(WORD_TOKENIZER))
@@ -77,3 +102,15 @@ def token_store_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
     stored = token_store.read_token_store(spark, folder).drop("metadata")
     return map_batches(stored, with_checksums, "doc_id long, start long, n_tokens long, ids_crc32 long")
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document with a recurrent model and a unigram baseline, both learned with a tenth held out."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 10 == 0
+    return language_model.score_documents(read_corpus_table(spark, data_dir), held_out)
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find, among all embeddings, the five nearest to each one whose id is a multiple of 50."""
+    embeddings = read_corpus_table(spark, data_dir, "embeddings")
+    return neighbours.nearest_neighbours(embeddings, embeddings.where("vec_id % 50 = 0"))

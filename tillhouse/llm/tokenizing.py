@@ -143,7 +143,8 @@ def _word_cache(definition: str) -> WordCache | None:
 
 
 def _encode_each(tokenizer: Tokenizer, texts: list[str]) -> Ragged:
-    return Ragged.of_rows([found.ids for found in tokenizer.encode_batch_fast(texts, add_special_tokens=False)], ID_TYPE)
+    encodings = tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+    return Ragged.of_rows([encoding.ids for encoding in encodings], ID_TYPE)
 
 
 class _WordEncoder:

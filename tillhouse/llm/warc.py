@@ -98,9 +98,8 @@ def write_archives(
     records = lookup(rows, firsts, "content", how="left").select(
         "page_id", "url", "payload", "content", F.when(is_revisit, F.col("first")).alias("original")
     )
-    date = captured_at.astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
-    archives = map_partitions(records, _write, "path string", folder=files.qualified(spark, folder), date=date, level=level)
-    count = archives.count()
+    folder, date = files.qualified(spark, folder), captured_at.astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
+    count = map_partitions(records, _write, "path string", folder=folder, date=date, level=level).count()
     files.create_text(spark, f"{folder}/_SUCCESS", "")
     return count
 
