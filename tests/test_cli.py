@@ -10,7 +10,7 @@ from tillhouse.audits.acceptance import DUPLICATE_LINES, FACT_LINES, SOURCE_LINE
 from tillhouse.cli import main
 from tillhouse.datasets import read_table
 from tillhouse.functions.csv_line import HEADER
-from tillhouse.tables import FACT, NO_COUNTRY, WORK
+from tillhouse.tables import FACT, NO_COUNTRY, RUN_LOG, WORK
 
 LINES = [
     "1,A,Mug,2,2024-01-05 10:00:00,1.5,7,Veldoria",
@@ -27,7 +27,7 @@ def deliver(folder):
     return str(folder), str(folder / "checksums")
 
 
-def test_from_delivery_to_dashboard(spark, tmp_path):
+def test_from_delivery_to_dashboard(spark, tmp_path, capsys):
     warehouse, delivery = str(tmp_path / "warehouse"), deliver(tmp_path / "inbox")
     baseline = tmp_path / "baseline.json"
     baseline.write_text(json.dumps({SOURCE_LINES: 3, DUPLICATE_LINES: 1, FACT_LINES: 2}))
@@ -42,6 +42,10 @@ def test_from_delivery_to_dashboard(spark, tmp_path):
     assert main(["validate", warehouse, "--baseline", str(baseline)]) == 0
     assert main(["compact", warehouse]) == 0
     assert main(["dashboard", warehouse, "--baseline", str(baseline)]) == 0
+    assert main(["reconcile", warehouse]) == main(["readout", warehouse]) == main(["resume", warehouse]) == 0
+    printed = capsys.readouterr().out
+    landmarks = ["linhas_fato\t534129\t2", "# products", "\n1\t2024-01-01", "\n2\t2024-02-01", "no stopped load"]
+    assert sorted(landmarks, key=printed.index) == landmarks
 
     statement = """
         SELECT (SELECT value FROM dashboard_cards WHERE card = 'net_revenue') AS net,
@@ -60,10 +64,13 @@ def test_a_refused_batch_exits_with_an_explanation(spark, tmp_path, capsys):
     assert "1 valid lines" in capsys.readouterr().err
 
 
-def test_a_changed_file_fails_verification(spark, tmp_path):
+def test_a_changed_file_fails_verification_and_stops_the_load(spark, tmp_path, capsys):
     delivery = deliver(tmp_path / "inbox")
     (tmp_path / "inbox" / "sales.csv").write_text(HEADER)
     assert main(["verify", *delivery]) == 1
+    assert main(["load-delivery", str(tmp_path / "warehouse"), *delivery]) == 1
+    assert "sales.csv\tMISMATCH" in capsys.readouterr().out
+    assert [row.status for row in read_table(spark, str(tmp_path / "warehouse"), RUN_LOG).collect()] == ["FAILED"]
 
 
 def test_adopted_tables_can_be_streamed_into(spark, tmp_path, awkward_dir):

@@ -174,6 +174,13 @@ def test_unusual_lines_are_judged_against_their_own_product(spark):
     assert values(flagged, "line_seq", "unusual_cells") == expected
 
 
+def test_a_dear_product_with_few_sales_is_judged_by_its_own_price(spark):
+    history = [sale(number, stock_code=str(number % 9), unit_price=Decimal(1 + number % 9)) for number in range(200)]
+    history += [sale(number, stock_code="dear", unit_price=Decimal(900)) for number in range(4)]
+    lines = [sale(price, stock_code="dear", unit_price=Decimal(price)) for price in (9, 900, 9000)]
+    assert values(unusual_lines(frame(spark, FACT, history), frame(spark, WORK, lines)), "line_seq") == [(9,), (9000,)]
+
+
 def test_planted_mistakes_are_found_and_ordinary_lines_left_alone(spark, large_dir):
     history, held_out = read_table(spark, large_dir, FACT).where("NOT is_cancellation").randomSplit([0.9, 0.1], seed=0)
 

@@ -5,14 +5,17 @@ from decimal import Decimal
 import pytest
 from pyspark.errors import AnalysisException
 
-from tests.builders import sheet_row, write_rows
+from tests.builders import delivered_file, export_tables, sheet_row, write_rows
 from tests.comparing import assert_same_table, run_sql, values
-from tillhouse.audits.acceptance import DUPLICATE_LINES, FACT_LINES, SOURCE_LINES, acceptance_checks
+from tillhouse.audits.acceptance import DUPLICATE_LINES, FACT_LINES, SOURCE_LINES, acceptance_checks, stored_run_details
+from tillhouse.audits.changes import line_outcomes
 from tillhouse.audits.integrity import constraint_violations
 from tillhouse.datasets import SECOND_TRIAL_RUN, TRIAL_RUN, trial_warehouse
+from tillhouse.functions.csv_line import HEADER
 from tillhouse.plans import load
-from tillhouse.plans.load import BatchRefused, resume_load, run_load
-from tillhouse.plans.queries import warehouse_load_missing_source
+from tillhouse.plans.dashboard import LOAD_CARDS, refresh_load_cards
+from tillhouse.plans.load import BatchRefused, attempt_load, resume_load, run_load
+from tillhouse.plans.queries import checksum_gate, warehouse_load_missing_source
 from tillhouse.reports.measures import REVENUE
 from tillhouse.sources.sheets import Source
 from tillhouse.tables import (
@@ -24,6 +27,7 @@ from tillhouse.tables import (
     DUPLICATE,
     FACT,
     FAILED,
+    MALFORMED_LINES,
     NO_COUNTRY,
     PRODUCT,
     QUARANTINE,
@@ -31,6 +35,7 @@ from tillhouse.tables import (
     RUN_LOG,
     RUNNING,
     SHEET,
+    SOURCE_FILES,
     STAGING,
     SUCCESS,
     WAREHOUSE_TABLES,
@@ -126,7 +131,10 @@ def test_a_corrected_sheet_updates_and_inserts_but_never_deletes(spark, copy, tm
     ]
 
 
-@pytest.mark.parametrize("bad_row", [sheet_row(9, invoice_date=None), sheet_row(8, stock_code="B"), sheet_row(None)])
+@pytest.mark.parametrize(
+    "bad_row",
+    [sheet_row(9, invoice_date=None), sheet_row(8, stock_code="B"), *map(sheet_row, (None, 0, -3))],
+)
 def test_a_broken_constraint_fails_the_run_before_anything_changes(spark, loaded, copy, tmp_path, bad_row):
     sheet = source(tmp_path, [sheet_row(8), sheet_row(7, quantity="x"), bad_row])
     with pytest.raises(BatchRefused):
@@ -191,3 +199,81 @@ def test_a_stopped_load_can_be_resumed_even_twice(loaded, stopped):
         resume_load(stopped, TRIAL_RUN)
         assert contents(stopped, *STAR, QUARANTINE, BATCH_SUMMARY) == contents(loaded, *STAR, QUARANTINE, BATCH_SUMMARY)
         assert values(stopped.read(RUN_LOG).drop("source_path")) == values(loaded.read(RUN_LOG).drop("source_path"))
+
+
+def test_resuming_a_closed_run_changes_nothing(copy):
+    copy.replace(FACT, copy.read(FACT).selectExpr("* EXCEPT (quantity)", "9 AS quantity"))
+    version = copy.version
+    assert not resume_load(copy, SECOND_TRIAL_RUN)
+    assert copy.reopen().version == version
+
+
+def test_a_resume_that_fails_is_logged_on_its_batch(stopped, monkeypatch):
+    monkeypatch.setattr(load, "write_summaries", lambda *_: 1 / 0)
+    with pytest.raises(ZeroDivisionError):
+        resume_load(stopped)
+    assert values(stopped.reopen().read(RUN_LOG), "batch_id", "status") == [("run-1", FAILED)]
+    assert stopped.reopen().paths(FACT) == []
+
+
+def test_a_failure_in_the_last_step_puts_all_tables_back(loaded, copy, tmp_path):
+    huge = {"quantity": "900", "unit_price": "9999999999999", "country": "New", "invoice_date": "2030-01-01 00:00:00"}
+    overflowing = source(tmp_path, [sheet_row(8, **huge), sheet_row(9, **huge), sheet_row(10, quantity="x")])
+    after = attempt_load(copy, overflowing, SECOND_TRIAL_RUN)
+    assert values(after.read(RUN_LOG).where(SECOND_TRIAL_RUN.owns()), "status", "rows_fact") == [(FAILED, 0)]
+    for table in (*STAR, WORK, QUARANTINE, BATCH_SUMMARY):
+        assert after.paths(table) == loaded.paths(table)
+
+
+def test_a_batch_id_cannot_be_reused_for_a_sheet_without_its_rejects(spark, copy, tmp_path):
+    with pytest.raises(BatchRefused, match="already has 1 rejects"):
+        run_load(spark, source(tmp_path, FIRST_SHEET[:4]), copy.folder, TRIAL_RUN)
+
+
+def test_every_line_of_a_csv_sheet_is_accounted_for_under_its_physical_number(spark, warehouse, tmp_path):
+    rest = ",2,2024-01-05 10:00:00,1.5,7,V"
+    stray_quote, broken_cell = f'1,B,7" plate{rest}', ['1,C,"two', f'lines"{rest}']
+    (tmp_path / "a.csv").write_text("\n".join([HEADER, f"1,A,Mug{rest}", stray_quote, "", *broken_cell, "too,few", ""]))
+    (tmp_path / "b.csv").write_bytes("\r\n".join([HEADER, ",,,,,,,", f"1,A,Mug{rest}", f"1,D,a\rb{rest}"]).encode())
+    for _ in ("first try", "same batch again"):
+        after = run_load(spark, Source(str(tmp_path / "*.csv"), "csv"), warehouse.folder, TRIAL_RUN)
+    assert after.malformed_lines == after.read(MALFORMED_LINES).count() == 4
+    assert values(line_outcomes(after, TRIAL_RUN.batch_id), "line_seq", "outcome", "raw_text") == [
+        (2, "LOADED", None),
+        (3, "MALFORMED", stray_quote),
+        (5, "MALFORMED", broken_cell[0]),
+        (6, "MALFORMED", broken_cell[1]),
+        (7, "MALFORMED", "too,few"),
+        (9, DUPLICATE, None),
+        (10, "LOADED", None),
+    ]
+
+
+def test_one_bad_checksum_stops_the_whole_delivery(spark, tmp_path):
+    text = f"{HEADER}\n1,A,Mug,2,2024-01-05 10:00:00,1.5,7,V\n1,B,Mug,0,2024-01-05 10:00:00,1.5,7,V"
+    files = [delivered_file(1, text), delivered_file(2, text, listed_sha256="00"), delivered_file(3, None)]
+    tables = {SOURCE_FILES: files, **{table: [] for table in (*STAR, QUARANTINE, RUN_LOG)}}
+    assert values(checksum_gate(spark, export_tables(tmp_path, tables))) == [
+        ("run-1", 3, 1, 0, 1, FAILED, 0, 0, 0, None, 0, 0),
+        ("run-2", 1, 0, 0, 0, SUCCESS, 2, 1, 1, "run-2", 1, 3),
+    ]
+
+
+def test_a_stored_run_that_has_lost_rejects_no_longer_reconciles(copy):
+    copy.replace(QUARANTINE, copy.read(QUARANTINE).where(f"reason != '{DUPLICATE}'"))
+    details = stored_run_details(copy, {SOURCE_LINES: 5, DUPLICATE_LINES: 1}).first()
+    assert details[:-1] == ("run-1", 5, 5, 3, 1, 0, 1, 1, 1, 0, 0, 1, 1, 1, 3, 1)
+    assert details.baseline == [(SOURCE_LINES, 5, 5), (DUPLICATE_LINES, 1, 0)]
+
+
+def test_the_load_cards_describe_the_latest_run_however_often_they_are_refreshed(copy):
+    for _ in range(2):
+        refresh_load_cards(copy, {SOURCE_LINES: 5, DUPLICATE_LINES: 1, FACT_LINES: 4})
+    cards = copy.read(LOAD_CARDS).where("batch_id = 'run-1'")
+    assert values(cards.groupBy("card").count()) == [("checks", 12), ("metrics", 16), ("rejected", 2)]
+    assert values(cards.where("unit = 'GBP'"), "item_no", "value") == [(120, 6), (130, 1.5), (140, 4.5)]
+    assert values(cards.where("status != 'OK'"), "item_no", "expected", "value") == [(11, 4, 3)]
+    assert values(cards.where("card = 'rejected'"), "item_no", "reason", "line_seq", "unit_price", "value") == [
+        (1, DUPLICATE, 4, "1.5", None),
+        (2, BAD_PRICE, 6, "0", None),
+    ]

@@ -8,7 +8,9 @@ import pytest
 from tests.builders import frame, sheet_row
 from tests.comparing import values
 from tillhouse.datasets import TRIAL_RUN
+from tillhouse.quality import rules
 from tillhouse.quality.profile import waterfall
+from tillhouse.quality.repeats import checksum_cross_check
 from tillhouse.quality.rules import judge_lines, judge_records, work_lines
 from tillhouse.quality.staging import staged_lines
 from tillhouse.quality.treatment import treat, unstorable_cells
@@ -83,3 +85,9 @@ def test_storage_limits_are_exact(spark):
         (4, "amount", "OUT_OF_RANGE"),
         (4, "invoice_date", "MISSING"),
     ]
+
+
+def test_the_checksum_cross_check_notices_a_broken_deduplication(spark, monkeypatch):
+    monkeypatch.setattr(rules, "mark_repeats", lambda lines, *_: lines.selectExpr("*", "false AS is_repeat"))
+    copies = frame(spark, SHEET, [sheet_row(number, stock_code="A") for number in (2, 3, 4)])
+    assert values(checksum_cross_check(copies)) == [(1, 2, 0, 2, 2)]

@@ -12,10 +12,14 @@ from pyspark.sql import functions as F
 from tests.builders import frame, sale
 from tillhouse.audits.queries import constraint_report, orphan_check
 from tillhouse.datasets import TRIAL_RUN
+from tillhouse.insights import recommendations
 from tillhouse.insights.queries import flag_unusual_lines
+from tillhouse.operators import itemsets
+from tillhouse.operators.frames import scatter
 from tillhouse.operators.lookup import lookup
 from tillhouse.operators.numbering import number_rows
 from tillhouse.reports.queries import (
+    approx_ticket_quantiles,
     daily_revenue,
     presentation_metrics,
     recurring_rejects,
@@ -101,10 +105,46 @@ def test_the_lookup_of_a_hot_product_is_split(spark, warehouse, nothing_is_small
     assert max(Counter(resolved["task"].to_pylist()).values()) < 3_000
 
 
-def test_a_cluster_never_falls_back_on_a_local_folder():
+def test_the_tickets_of_a_month_never_meet(spark, sample_dir, nothing_is_small):
+    assert "Join" not in plan_of(approx_ticket_quantiles(spark, sample_dir))
+
+
+@pytest.fixture
+def scattered(monkeypatch):
+    """The frames that the code under test spreads over tasks before it expands them."""
+    frames = []
+
+    def record(*arguments):
+        frames.append(scatter(*arguments))
+        return frames[-1]
+
+    for module in (itemsets, recommendations):
+        monkeypatch.setattr(module, "scatter", record)
+    return frames
+
+
+def largest_share(rows, work):
+    by_task = [row[1] for row in rows.groupBy(F.spark_partition_id()).agg(F.expr(f"sum({work})")).collect()]
+    return max(by_task) / sum(by_task)
+
+
+def test_the_suffixes_of_one_long_basket_are_made_by_many_tasks(spark, nothing_is_small, scattered):
+    basket = spark.sql("SELECT array(0) AS pattern, sequence(1, 4000) AS rest, 1 AS baskets")
+    assert itemsets._conditional_baskets(basket).selectExpr("sum(size(rest))").first()[0] == 4000 * 3999 // 2
+    assert largest_share(scattered[0], "size(rest)") < 0.15
+
+
+def test_the_candidates_of_a_customer_who_owns_most_products_are_made_by_many_tasks(spark, nothing_is_small, scattered):
+    products = spark.range(30_000).selectExpr("id AS product_sk", "1L AS family", "id AS size")
+    taste = spark.sql("SELECT 7 AS customer_id, 1L AS family, 29000L AS owned, 0D AS lift")
+    assert recommendations._best_of_families(taste, products, 10).count() == 29_010
+    assert largest_share(scattered[0], "block.last - block.first + 1") < 0.15
+
+
+def test_a_cluster_never_falls_back_on_a_local_folder(spark):
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+        shared_folder(SimpleNamespace(sparkContext=context, conf={}, _jvm=spark._jvm, _jsc=spark._jsc))
 
 
 def test_intermediate_results_go_to_the_shared_folder(spark):

@@ -5,25 +5,18 @@ import hashlib
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.errors import SparkRuntimeException
 
-from tests.builders import arrow_table, delivered_file, frame, sheet_row
+from tests.builders import arrow_table, delivered_file, frame, sheet_row, write_rows
 from tests.comparing import values
+from tillhouse.datasets import read_staged
+from tillhouse.errors import BatchRefused
 from tillhouse.functions.csv_line import HEADER
 from tillhouse.sources.csv_sheet import read_csv_sheet
-from tillhouse.sources.deliveries import (
-    BAD_HEADER,
-    MALFORMED,
-    MISMATCH,
-    MISSING,
-    OK,
-    UNLISTED,
-    file_lines,
-    read_delivery,
-    verify_files,
-)
+from tillhouse.sources.deliveries import BAD_HEADER, MALFORMED, MISMATCH, MISSING, OK, UNLISTED, file_lines
+from tillhouse.sources.inbox import read_delivery
 from tillhouse.sources.sheets import Source
-from tillhouse.tables import SHEET, SOURCE_FILES
+from tillhouse.tables import SHEET, SOURCE_FILES, STAGING
+from tillhouse.warehouse.store import Warehouse
 
 GOOD_LINE = "1,A,Mug,2,2024-01-05 10:00:00,1.5,7,Veldoria"
 
@@ -70,7 +63,7 @@ def test_files_on_disk_are_checked_against_the_list(spark, tmp_path):
     listed += [f"{checksum}  twice.csv", "00  twice.csv", f"{hashlib.sha256().hexdigest()}  empty.csv"]
     (tmp_path / "checksums").write_text("\n".join(listed))
 
-    verdicts = verify_files(read_delivery(spark, str(tmp_path), str(tmp_path / "checksums")))
+    verdicts = read_delivery(spark, str(tmp_path), str(tmp_path / "checksums")).files
     assert values(verdicts, "file_id", "file_name", "size_bytes", "status") == [
         (1, "absent.csv", None, MISSING),
         (2, "cut.csv", len(content) - 1, MISMATCH),
@@ -91,14 +84,34 @@ def test_csv_rows_are_numbered_alike_however_the_files_are_split(spark, settings
             csv.writer(file).writerows([HEADER.split(","), *part])
 
     settings({"spark.sql.files.maxPartitionBytes": split_bytes, "spark.sql.files.openCostInBytes": 1})
-    expected = [(number, *(cell or None for cell in row)) for number, row in enumerate(rows, start=2)]
+    expected = [(number, *(cell or None for cell in row), None) for number, row in enumerate(rows, start=2)]
     assert values(read_csv_sheet(spark, str(tmp_path))) == expected
 
 
-@pytest.mark.parametrize(
-    "text", [f"a,b,c,d,e,f,g,h\n{GOOD_LINE}\n", f"{HEADER}\n{GOOD_LINE},extra\n", f'{HEADER}\n{GOOD_LINE}"\n']
-)
-def test_a_csv_sheet_is_never_read_loosely(spark, tmp_path, text):
-    (tmp_path / "sheet.csv").write_text(text)
-    with pytest.raises(SparkRuntimeException, match="Not the header or eight CSV fields"):
-        read_csv_sheet(spark, str(tmp_path)).count()
+def test_a_csv_sheet_with_a_wrong_header_is_refused(spark, tmp_path):
+    (tmp_path / "a.csv").write_text(f"{HEADER}\n{GOOD_LINE}\n")
+    (tmp_path / "b.csv").write_text(f"a,b,c,d,e,f,g,h\n{HEADER}\n{GOOD_LINE}\n")
+    with pytest.raises(BatchRefused, match="b.csv"):
+        read_csv_sheet(spark, str(tmp_path))
+
+
+def test_files_read_in_splits_give_the_lines_of_files_read_whole(spark, settings, tmp_path):
+    long = "\ufeff" + "\r\n".join([HEADER, *[GOOD_LINE, "", "lone\rreturn", '1,a"b,,,,,,'] * 40])
+    contents = {"a+b [1] 5%.csv": long, "b.csv": "", "c.csv": f"wrong\n{GOOD_LINE}", "d.csv": f"{HEADER}\n"}
+    listed = []
+    for name, text in contents.items():
+        (tmp_path / name).write_bytes(text.encode())
+        listed.append(f"{hashlib.sha256(text.encode()).hexdigest()}  {name}")
+    (tmp_path / "unlisted.csv").write_text(long)
+    (tmp_path / "checksums").write_text("\n".join(listed))
+
+    settings({"spark.sql.files.maxPartitionBytes": 700, "spark.sql.sources.binaryFile.maxLength": 100})
+    whole = frame(spark, SOURCE_FILES, [delivered_file(*file) for file in enumerate(contents.values(), start=1)])
+    delivery = read_delivery(spark, str(tmp_path), str(tmp_path / "checksums"))
+    assert values(delivery.cleared_lines()) == values(file_lines(whole))
+
+
+def test_a_staging_table_of_two_paths_is_read_whole(spark, tmp_path):
+    paths = [write_rows(tmp_path / f"{number}.parquet", STAGING, [sheet_row(number)]) for number in (2, 3)]
+    warehouse = Warehouse.create(spark, str(tmp_path / "warehouse"), {STAGING: paths})
+    assert values(read_staged(spark, warehouse.folder), "line_seq") == [(2,), (3,)]

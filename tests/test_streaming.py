@@ -1,5 +1,7 @@
 """Streams that are stopped, killed and restarted must end where one batch over all rows would."""
 
+import os
+import time
 from functools import partial, partialmethod
 
 import pytest
@@ -7,10 +9,10 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tests.awkward_tables import awkward_tables
-from tests.builders import delivered_file, write_rows
+from tests.builders import delivered_file, sale, write_rows
 from tests.comparing import assert_same_table, run_sql, values
 from tillhouse import plain_sql
-from tillhouse.datasets import TRIAL_RUN, exported_path, trial_warehouse
+from tillhouse.datasets import TRIAL_RUN, trial_warehouse
 from tillhouse.functions.csv_line import HEADER
 from tillhouse.plans.load import resume_load
 from tillhouse.sources.deliveries import BAD_HEADER
@@ -112,9 +114,36 @@ def test_a_stream_that_has_lost_its_checkpoint_stops_rather_than_skip_rows(spark
         take_in_files(read_arrivals(spark, str(tmp_path / "landing"), SOURCE_FILES, 1), warehouse).awaitTermination()
 
 
-def test_a_backfill_comes_in_several_increments(spark, warehouse, awkward_dir):
-    facts = backfill(spark, [exported_path(awkward_dir, FACT)], FACT)
+def test_a_table_of_several_paths_is_streamed_where_it_lies(spark, warehouse, tmp_path):
+    names = ["plain/0.parquet", "odd, [1] {2}/outcome=kept/0.parquet", "single.parquet"]
+    files = [write_rows(tmp_path / name, FACT, ROWS[FACT][place::3]) for place, name in enumerate(names)]
+    paths = [file.removesuffix("/0.parquet") for file in files]
+    facts = backfill(spark, paths, FACT, increment_bytes=1)
     settings = spark.conf.getAll
-    totals.sum_monthly_indicators(facts, warehouse).awaitTermination()
-    assert warehouse.last_increment(totals.MONTHLY_INDICATORS.name) >= 2
+    in_place = facts.where(F.col("arrival.file_path").contains(str(tmp_path)))
+    stream = totals.sum_monthly_indicators(in_place, warehouse, state_partitions=3)
+    stream.awaitTermination()
+
+    assert warehouse.last_increment(totals.MONTHLY_INDICATORS.name) == 2
+    sold = sum(row["quantity"] for row in ROWS[FACT] if not row["is_cancellation"])
+    assert values(warehouse.read(totals.MONTHLY_INDICATORS).agg(F.sum("units_sold").alias("sold"))) == [(sold,)]
+    assert stream.lastProgress.stateOperators[0].numShufflePartitions == 3
     assert spark.conf.getAll == settings
+
+
+@pytest.mark.parametrize("files_per_increment", [1, 2])
+def test_a_line_and_its_correction_give_one_fact(spark, warehouse, tmp_path, files_per_increment):
+    for age, (name, quantities) in enumerate([("a", [9, 4]), ("b", [7])]):
+        path = write_rows(tmp_path / "in" / f"{name}.parquet", WORK, [sale(2, quantity=n) for n in quantities])
+        os.utime(path, (0, time.time() - 60 * age))
+    merge_lines(read_arrivals(spark, str(tmp_path / "in"), WORK, files_per_increment), warehouse).awaitTermination()
+    assert values(warehouse.read(FACT), "sale_sk", "quantity") == [(1, 4)]
+
+
+def test_first_arrivals_do_not_need_the_clock_to_run_forward(spark, warehouse, tmp_path, monkeypatch):
+    monkeypatch.setattr(F, "current_timestamp", lambda: -F.col("line_seq"))
+    for line_seq, is_cancellation in enumerate([False, True, False], start=2):
+        write_rows(tmp_path / "in" / f"{line_seq}.parquet", FACT, [sale(line_seq, is_cancellation=is_cancellation)])
+    totals.sum_monthly_indicators(read_arrivals(spark, str(tmp_path / "in"), FACT, 1), warehouse).awaitTermination()
+    counts = values(warehouse.read(totals.MONTHLY_INDICATORS), "sale_invoices", "cancelled_invoices", "total_invoices")
+    assert counts == [(1, 1, 1)]

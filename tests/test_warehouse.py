@@ -1,8 +1,11 @@
 """Versions, merges and housekeeping of the stored tables."""
 
+from decimal import Decimal
+
 import pytest
+from pyspark.sql import functions as F
 
-from tests.builders import SOLD_AT, STORED_AT, export_tables, frame, sale
+from tests.builders import SOLD_AT, STORED_AT, export_tables, frame, sale, write_rows
 from tests.comparing import values
 from tillhouse.audits.queries import warehouse_constraints
 from tillhouse.datasets import TRIAL_RUN
@@ -21,7 +24,7 @@ from tillhouse.tables import (
     WORK,
 )
 from tillhouse.warehouse.dimensions import dimension_members, update_dimensions
-from tillhouse.warehouse.fact import write_merged_fact
+from tillhouse.warehouse.fact import in_invoice_ranges, invoice_ranges, write_merged_fact
 from tillhouse.warehouse.store import ConcurrentWrite, Warehouse
 from tillhouse.warehouse.upkeep import compact, superseded_folders
 
@@ -127,3 +130,47 @@ def test_the_constraints_of_every_stored_table_are_checked(spark, tmp_path):
         (RUN_LOG.name, "check", "status", 1),
         (WORK.name, "length", "country", 1),
     ]
+
+
+def test_a_price_that_is_stored_as_zero_is_not_published(spark, warehouse):
+    merge(warehouse, [sale(2)])
+    proposal = frame(spark, FACT, [sale(7)]).withColumn("unit_price", F.lit(Decimal("0.000015")))
+    assert not publish_checked(warehouse, {FACT: proposal}).published
+
+
+def test_a_batch_with_cancellations_reads_no_rows_of_the_files_between_its_series(spark, tmp_path):
+    series = ["110", "250", "790", "C11", "C55", "c11"]
+    for number, start in enumerate(series):
+        write_rows(tmp_path / f"{number}.parquet", FACT, [sale(n, invoice_no=f"{start}{n:03d}") for n in range(100)])
+    batch = frame(spark, WORK, [sale(2, invoice_no=invoice) for invoice in ("110007", "C11007", "c11007")])
+    nearby = in_invoice_ranges(spark.read.parquet(str(tmp_path)), invoice_ranges(batch))
+    assert len(nearby.collect()) == 3
+    scan = nearby._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() == 300
+
+
+def test_new_facts_are_numbered_in_key_order_across_tasks_and_files(spark, settings, warehouse):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.files.maxRecordsPerFile": 7})
+    rows = [sale(number, invoice_no=f"{number:03d}") for number in range(1, 121)]
+    merge(warehouse, rows[::2])
+    merge(warehouse, rows[::-1])
+    expected = list(enumerate([row["line_seq"] for row in rows[::2] + rows[1::2]], start=1))
+    assert values(warehouse.read(FACT), "sale_sk", "line_seq") == expected
+
+
+def test_a_pure_reload_numbers_nothing_and_writes_each_fact_once(warehouse, monkeypatch):
+    merge(warehouse, [sale(2), sale(3)])
+    before = set(superseded_folders(warehouse)) | set(warehouse.paths(FACT))
+    monkeypatch.setattr("tillhouse.warehouse.fact.number_stored_rows", None)
+    merge(warehouse, [sale(2, quantity=5), sale(3)])
+    assert not [folder for folder in set(superseded_folders(warehouse)) - before if FACT.name in folder]
+
+
+def test_compacting_leaves_large_files_alone(warehouse):
+    merge(warehouse, [sale(number) for number in range(1, 3000)])
+    large = warehouse.read(FACT).inputFiles()
+    for invoice in "23":
+        merge(warehouse, [sale(2, invoice_no=invoice)])
+    compact(warehouse, FACT, small_bytes=10_000)
+    files = warehouse.read(FACT).inputFiles()
+    assert len(files) == 2 and large[0] in files and warehouse.read(FACT).count() == 3001

@@ -12,6 +12,8 @@ from tillhouse.functions.money import total
 from tillhouse.operators.constraints import key_counts
 from tillhouse.operators.frames import as_rows, literal_table, side_by_side
 from tillhouse.quality.rules import is_work_line, judge_records, lines_rejected_for
+from tillhouse.reports.measures import totals
+from tillhouse.reports.runs import of_latest_run
 from tillhouse.tables import (
     BAD_PRICE,
     BAD_QUANTITY,
@@ -49,6 +51,16 @@ DOCUMENTED_BASELINE: Baseline = {
     FACT_LINES: 534129,
 }
 
+# The count of a stored run that each metric is held against.
+_STORED_METRICS = {
+    SOURCE_LINES: "staged",
+    DUPLICATE_LINES: "duplicate_rejects",
+    BAD_QUANTITY_LINES: "quantity_rejects",
+    BAD_PRICE_LINES: "price_rejects",
+    CANCELLATION_LINES: "cancellation_lines",
+    FACT_LINES: "fact_rows",
+}
+
 
 def acceptance_checks(warehouse: Warehouse, batch_id: Column | str, baseline: Baseline) -> DataFrame:
     """Twelve checks with their ``expected`` and ``obtained`` value and a ``status`` of OK or FALHOU.
@@ -109,6 +121,42 @@ def reconciliation(warehouse: Warehouse, batch_id: Column | str) -> DataFrame:
     )
 
 
+def stored_run_details(warehouse: Warehouse, baseline: Baseline) -> DataFrame:
+    """Why a validation fails: one row that recounts the latest successful run from the stored tables alone.
+
+    ``baseline_misses`` is the number of metrics that differ from ``baseline``. The column ``baseline`` lists each
+    ``metric`` with its ``expected`` and ``actual`` value. There is no row without a successful run.
+    """
+    latest = of_latest_run(warehouse.read(RUN_LOG))
+    in_batch = F.col("batch_id") == latest
+    hashes = warehouse.read(STAGING).where(in_batch).select(F.unhex("row_hash").alias("digest"))
+    counts = side_by_side(
+        warehouse.read(RUN_LOG).where(in_batch).select("batch_id", "rows_source"),
+        key_counts(hashes, ["digest"]).toDF("staged", "distinct_hashes", "repeated_hashes"),
+        warehouse.read(WORK).where(in_batch).agg(F.count("*").alias("valid")),
+        _quarantine_counts(warehouse, in_batch),
+        totals(warehouse.read(FACT)).select("cancellation_lines", "fact_rows"),
+    )
+    metrics = [
+        F.struct(F.lit(metric).alias("metric"), F.lit(baseline[metric]).alias("expected"), F.col(name).alias("actual"))
+        for metric, name in _STORED_METRICS.items()
+        if metric in baseline
+    ]
+    compared = counts.where(F.col("batch_id").isNotNull()).withColumn("baseline", F.array(*metrics))
+    return compared.selectExpr(
+        *("batch_id", "rows_source", "staged", "valid", "rejected"),
+        "rows_source - staged AS source_difference",
+        "staged - valid - rejected AS routing_difference",
+        "repeated_hashes",
+        "staged - distinct_hashes AS excess_by_hash",
+        *("duplicate_rejects", "quantity_rejects", "price_rejects"),
+        "staged - distinct_hashes - duplicate_rejects AS hash_difference",
+        *("cancellation_lines", "fact_rows"),
+        "size(filter(baseline, metric -> metric.actual != metric.expected)) AS baseline_misses",
+        "baseline",
+    )
+
+
 def baseline_table(spark: SparkSession, baseline: Baseline) -> DataFrame:
     rows = literal_table(spark, ["metric", "expected"], baseline.items())
     return rows.withColumn("expected", F.col("expected").cast("bigint"))
@@ -160,5 +208,7 @@ def _quarantine_counts(warehouse: Warehouse, in_batch: Column) -> DataFrame:
         .agg(
             F.count_distinct("line_seq").alias("rejected"),
             F.count_if(F.col("reason") == DUPLICATE).alias("duplicate_rejects"),
+            F.count_if(F.col("reason") == BAD_QUANTITY).alias("quantity_rejects"),
+            F.count_if(F.col("reason") == BAD_PRICE).alias("price_rejects"),
         )
     )

@@ -6,10 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.duplicates import possible_repeats
+from tillhouse.operators.frames import stack
 from tillhouse.operators.lookup import lookup
 from tillhouse.quality.rules import CONVERSIONS, judge_lines, typed
 from tillhouse.session import checkpointed
-from tillhouse.tables import MONEY, NATURAL_KEY
+from tillhouse.sources.deliveries import MALFORMED
+from tillhouse.tables import FACT, MALFORMED_LINES, MONEY, NATURAL_KEY, QUARANTINE, RUN_LOG, STAGING, SUCCESS
+from tillhouse.warehouse.store import Warehouse
 
 _MERGED_VALUES = ("customer_id", "quantity", "unit_price", "amount", "is_cancellation", "invoice_date", "country")
 _SAME_SALE = ("invoice_no", "stock_code", "quantity", "unit_price", "invoice_date", "customer_id", "country_sk")
@@ -83,3 +86,25 @@ def superseded_facts(fact: DataFrame) -> DataFrame:
             F.col("current.line_seq").alias("current_line_seq"),
         )
     )
+
+
+def line_outcomes(warehouse: Warehouse, batch_id: str) -> DataFrame:
+    """What became of each line of the run that loaded last: LOADED, its rejection reason or MALFORMED.
+
+    A line comes with its ``raw_text`` if malformed, its staged ``row_hash``, and its fact's ``sale_sk`` and
+    ``amount``. There are no rows unless the run is logged as a success.
+    """
+    log = warehouse.read(RUN_LOG)
+    succeeded = log.where((F.col("batch_id") == batch_id) & (F.col("status") == SUCCESS)).select("batch_id").scalar()
+    malformed, staged, rejected, facts = (
+        warehouse.read(table).where(F.col("batch_id") == succeeded)
+        for table in (MALFORMED_LINES, STAGING, QUARANTINE, FACT)
+    )
+    routed = stack(
+        rejected.selectExpr("line_seq", "reason AS outcome"),
+        facts.selectExpr("line_seq", "'LOADED' AS outcome", "sale_sk", "amount"),
+    )
+    return stack(
+        malformed.selectExpr("line_seq", f"'{MALFORMED}' AS outcome", "raw_text"),
+        staged.select("line_seq", "row_hash").join(routed, "line_seq", "left"),
+    )

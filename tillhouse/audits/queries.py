@@ -13,8 +13,9 @@ from tillhouse.datasets import TRIAL_RUN, read_staged, read_table, read_tables,
 from tillhouse.operators.constraints import key_counts
 from tillhouse.plans.load import publish_treatment
 from tillhouse.quality.rules import judge_records, work_lines
-from tillhouse.quality.staging import stage
+from tillhouse.quality.staging import stage, with_batch
 from tillhouse.quality.treatment import treat
+from tillhouse.reports.runs import latest_successful
 from tillhouse.tables import (
     CALENDAR,
     COUNTRY,
@@ -30,6 +31,7 @@ from tillhouse.tables import (
     Table,
 )
 from tillhouse.warehouse.run_log import Run, record
+from tillhouse.warehouse.store import Warehouse
 
 _PRODUCTS_OF = {FACT: PRODUCT, FACT_DRAFT: PRODUCT_DRAFT}
 
@@ -110,6 +112,18 @@ def baseline_check(spark: SparkSession, data_dir: str, baseline: Baseline = DOCU
     return acceptance.compare_with_baseline(read_staged(spark, data_dir), acceptance.baseline_table(spark, baseline))
 
 
+def validate_stored_run(spark: SparkSession, data_dir: str, baseline: Baseline = DOCUMENTED_BASELINE) -> DataFrame:
+    """Show why validation fails: recount the latest successful run from the stored tables, judging no line again."""
+    if Warehouse.exists(spark, data_dir):
+        warehouse = Warehouse(spark, data_dir)
+    else:
+        # Exported tables come without staging, so their sheet is staged in its place.
+        warehouse = trial_warehouse(spark, data_dir, RUN_LOG, WORK, QUARANTINE, FACT)
+        if latest := latest_successful(warehouse.read(RUN_LOG)).first():
+            warehouse.replace(STAGING, with_batch(read_staged(spark, data_dir), latest.batch_id, TRIAL_RUN.now()))
+    return acceptance.stored_run_details(warehouse, baseline).drop("baseline")
+
+
 def audit_run_counters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reconcile every run's logged counters with the rows that quarantine and fact hold for it today."""
     return acceptance.counter_audit(*read_tables(spark, data_dir, RUN_LOG, QUARANTINE, FACT))

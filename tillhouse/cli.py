@@ -12,21 +12,36 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse import files
-from tillhouse.audits.acceptance import DOCUMENTED_BASELINE, Baseline, acceptance_checks
+from tillhouse.audits.acceptance import DOCUMENTED_BASELINE, Baseline, acceptance_checks, stored_run_details
 from tillhouse.catalog import named_queries
 from tillhouse.datasets import exported_path
+from tillhouse.errors import BatchRefused
 from tillhouse.plans.dashboard import refresh_load_cards, refresh_sales_cards
-from tillhouse.plans.load import BatchRefused, resume_load, run_load
+from tillhouse.plans.load import load_delivery, resume_load, run_load
+from tillhouse.reports.readout import sections
 from tillhouse.reports.runs import of_latest_run
 from tillhouse.session import build_session, checkpointed
-from tillhouse.sources.deliveries import read_delivery, verify_files
-from tillhouse.sources.intake import FILE_CHECKS, assemble_sheet
+from tillhouse.sources.inbox import read_delivery
+from tillhouse.sources.intake import FILE_CHECKS, REFUSED_FILE_LINES, DeliveryRefused
 from tillhouse.sources.sheets import READERS, Source
 from tillhouse.streaming import totals
 from tillhouse.streaming.file_intake import take_in_files
 from tillhouse.streaming.increments import UNTIL_CAUGHT_UP, read_arrivals
 from tillhouse.streaming.star import merge_lines
-from tillhouse.tables import FACT, RUN_LOG, SHEET, SOURCE_FILES, WAREHOUSE_TABLES, WORK
+from tillhouse.tables import (
+    COUNTRY,
+    FACT,
+    MALFORMED_LINES,
+    PRODUCT,
+    QUARANTINE,
+    RUN_LOG,
+    SHEET,
+    SOURCE_FILES,
+    STAGING,
+    WAREHOUSE_TABLES,
+    WORK,
+    Table,
+)
 from tillhouse.warehouse.run_log import Run
 from tillhouse.warehouse.store import ConcurrentWrite, Warehouse
 from tillhouse.warehouse.upkeep import compact, superseded_folders
@@ -55,6 +70,7 @@ _ARGUMENTS = {
     "--run-time": {"type": datetime.fromisoformat, "help": "UTC time to stamp on all rows; default: the clock"},
     "--baseline": {"metavar": "JSON", "help": "file of expected counts by metric; default: the documented baseline"},
     "--files-per-increment": {"type": int, "default": 1000},
+    "--state-partitions": {"type": int, "help": "fixed at the first start; default: as many as for shuffles"},
     "--every": {"metavar": "INTERVAL", "help": "keep running, such as '1 minute'; default: stop when caught up"},
     "--output": {"metavar": "FOLDER", "help": "write the whole result to this new folder as Parquet"},
     "--show": {"type": int, "default": 50, "metavar": "ROWS", "help": "rows to print if there is no --output"},
@@ -70,24 +86,31 @@ def _init(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load one sheet."""
-    _load_source(spark, args, Source(args.source, args.kind))
+    run = _run(args)
+    warehouse = run_load(spark, Source(args.source, args.kind), args.warehouse, run)
+    _show_run(warehouse, run, warehouse.malformed_lines, MALFORMED_LINES)
 
 
 def _load_delivery(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Load the CSV files that match their listed checksum, as one sheet."""
-    delivery = read_delivery(spark, args.folder, args.checksums)
-    _load_source(spark, args, assemble_sheet(Warehouse.create(spark, args.warehouse), delivery))
+    """Load a folder of CSV files as one sheet. Lists the bad files and exits with 1 unless all match their checksum."""
+    run = _run(args)
+    try:
+        warehouse = load_delivery(spark, read_delivery(spark, args.folder, args.checksums), args.warehouse, run)
+    except DeliveryRefused as error:
+        _print_all(error.refused)
+        raise
+    _show_run(warehouse, run, warehouse.read(REFUSED_FILE_LINES).count(), REFUSED_FILE_LINES)
 
 
 def _resume(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Finish a stopped load from its saved work table."""
-    resume_load(Warehouse(spark, args.warehouse), Run(fixed_time=args.run_time))
+    """Finish a stopped load from its saved work table. Does nothing if that load has succeeded."""
+    if not resume_load(Warehouse(spark, args.warehouse), Run(fixed_time=args.run_time)):
+        print("There is no stopped load.")
 
 
 def _verify(spark: SparkSession, args: argparse.Namespace) -> int:
     """Check delivered files against their listed checksums. Exits with 1 unless all are OK."""
-    verdicts = verify_files(read_delivery(spark, args.folder, args.checksums)).select(*FILE_CHECKS.columns)
-    return _deliver_checks(verdicts, args)
+    return _deliver_checks(read_delivery(spark, args.folder, args.checksums).files.select(*FILE_CHECKS.columns), args)
 
 
 def _validate(spark: SparkSession, args: argparse.Namespace) -> int:
@@ -97,6 +120,22 @@ def _validate(spark: SparkSession, args: argparse.Namespace) -> int:
     return _deliver_checks(acceptance_checks(warehouse, latest, _baseline(spark, args)), args)
 
 
+def _reconcile(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Recount the latest successful run from the stored tables, and set it against the baseline metric by metric."""
+    details = checkpointed(stored_run_details(Warehouse(spark, args.warehouse), _baseline(spark, args)))
+    details.drop("baseline").show(truncate=False, vertical=True)
+    _print_all(details.select(F.inline("baseline")))
+
+
+def _readout(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Print the indicators, the latest run's metrics, the twenty best products, all countries and all months."""
+    warehouse = Warehouse(spark, args.warehouse)
+    staged = warehouse.read(STAGING).where(F.col("batch_id") == of_latest_run(warehouse.read(RUN_LOG)))
+    for section in sections(*map(warehouse.read, (FACT, PRODUCT, COUNTRY, RUN_LOG, QUARANTINE)), staged):
+        print(f"\n# {section.title}")
+        _print_all(section.rows)
+
+
 def _dashboard(spark: SparkSession, args: argparse.Namespace) -> None:
     """Refresh the report views and the data of all dashboard cards."""
     warehouse = Warehouse(spark, args.warehouse)
@@ -120,11 +159,12 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     table, start = _STREAMS[args.stream]
     rows = read_arrivals(spark, args.folder, table, args.files_per_increment)
     trigger = {"processingTime": args.every} if args.every else UNTIL_CAUGHT_UP
-    start(rows, Warehouse.create(spark, args.warehouse), trigger=trigger).awaitTermination()
+    state = {"state_partitions": args.state_partitions} if table in (SHEET, FACT) else {}
+    start(rows, Warehouse.create(spark, args.warehouse), trigger=trigger, **state).awaitTermination()
 
 
 def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Rewrite the tables that have grown in pieces, then list the folders that are no longer in use."""
+    """Merge the small files of tables that have grown in pieces, then list the folders that are no longer in use."""
     warehouse = Warehouse(spark, args.warehouse)
     for table in warehouse.tables():
         if len(warehouse.paths(table)) > 1:
@@ -142,10 +182,12 @@ _COMMANDS: dict[str, tuple[Callable[[SparkSession, argparse.Namespace], int | No
     "resume": (_resume, ("warehouse", "--run-time")),
     "verify": (_verify, ("folder", "checksums", *_RESULT_OPTIONS)),
     "validate": (_validate, ("warehouse", "--baseline", *_RESULT_OPTIONS)),
+    "reconcile": (_reconcile, ("warehouse", "--baseline")),
+    "readout": (_readout, ("warehouse",)),
     "dashboard": (_dashboard, ("warehouse", "--baseline")),
     "sql": (_sql, ("warehouse", "statement", *_RESULT_OPTIONS)),
     "query": (_query, ("query", "data", *_RESULT_OPTIONS)),
-    "stream": (_stream, ("stream", "warehouse", "folder", "--files-per-increment", "--every")),
+    "stream": (_stream, ("stream", "warehouse", "folder", "--files-per-increment", "--state-partitions", "--every")),
     "compact": (_compact, ("warehouse",)),
 }
 
@@ -174,10 +216,20 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def _load_source(spark: SparkSession, args: argparse.Namespace, source: Source) -> None:
-    run = Run(args.batch_id, args.run_time) if args.batch_id else Run(fixed_time=args.run_time)
-    warehouse = run_load(spark, source, args.warehouse, run)
+def _run(args: argparse.Namespace) -> Run:
+    return Run(args.batch_id, args.run_time) if args.batch_id else Run(fixed_time=args.run_time)
+
+
+def _show_run(warehouse: Warehouse, run: Run, unread_lines: int, kept_in: Table) -> None:
     warehouse.read(RUN_LOG).where(run.owns()).show(truncate=False, vertical=True)
+    if unread_lines:
+        print(f"tillhouse: {unread_lines} lines could not be read; see the table {kept_in.name}.", file=sys.stderr)
+
+
+def _print_all(rows: DataFrame) -> None:
+    print(*rows.columns, sep="\t")
+    for row in rows.toLocalIterator():
+        print(*row, sep="\t")
 
 
 def _baseline(spark: SparkSession, args: argparse.Namespace) -> Baseline:

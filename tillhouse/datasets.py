@@ -46,7 +46,7 @@ def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
 def text_sheet(spark: SparkSession, data_dir: str) -> Source:
     """The folder's text sheet. In a warehouse that is the staging table, a copy of the last sheet it was given."""
     staged = Warehouse(spark, data_dir).paths(STAGING) if Warehouse.exists(spark, data_dir) else []
-    return Source(staged[0] if staged else exported_path(data_dir, SHEET))
+    return Source(staged or exported_path(data_dir, SHEET))
 
 
 def typed_sheet(data_dir: str) -> Source:
@@ -55,7 +55,7 @@ def typed_sheet(data_dir: str) -> Source:
 
 def read_staged(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staged lines of the folder's text sheet, not written anywhere."""
-    return staged_lines(read_paths(spark, [text_sheet(spark, data_dir).path], SHEET))
+    return staged_lines(read_paths(spark, text_sheet(spark, data_dir).paths, SHEET))
 
 
 def trial_warehouse(spark: SparkSession, data_dir: str, *stored: Table) -> Warehouse:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.operators.frames import as_rows
 from tillhouse.operators.lookup import lookup
 
 _CELLS = ("unit_price", "quantity")
@@ -13,23 +14,26 @@ _CELLS = ("unit_price", "quantity")
 _QUANTILES = {"lowest": 0.01, "low": 0.1, "median": 0.5, "high": 0.9, "highest": 0.99}
 _RANK_ACCURACY = 1000
 
+# A product with this many sales is granted half of the whole shop's spread, on a log scale, around its own values.
+_HALF_TRUST_SALES = 2
+
 
 def unusual_lines(
-    fact: DataFrame, lines: DataFrame, price_factor: float = 2.0, quantity_factor: float = 10.0, min_history: int = 5
+    fact: DataFrame, lines: DataFrame, price_factor: float = 2.0, quantity_factor: float = 10.0
 ) -> DataFrame:
     """The work ``lines`` whose price or quantity lies far outside the range that is usual for their product.
 
-    Usual is the middle four fifths of the product's sales in ``fact``, or of all sales if it has fewer than
-    ``min_history``. A price is flagged if it is more than ``price_factor`` times above or below that range, or if
-    it is rare but would be usual with its decimal point moved. An absolute quantity is flagged if it is more than
-    ``quantity_factor`` times above the range. Each line comes with the median values, the factors by which it
-    leaves the two ranges (1 inside them), and the names of its ``unusual_cells``.
+    Usual is the middle four fifths of the product's sales in ``fact``, widened the more the fewer these are. For
+    a product never sold, that comes to the range of the whole shop. A price is flagged if it is more than
+    ``price_factor`` times above or below the range, or if it is rare but would be usual with its decimal point
+    moved. An absolute quantity is flagged if it is more than ``quantity_factor`` times above the range. Each line
+    comes with the median values, the factors by which it leaves the two ranges (1 inside them), and the names of
+    its ``unusual_cells``.
     """
     sales = fact.where(~F.col("is_cancellation") & (F.col("quantity") > 0) & (F.col("unit_price") > 0))
     shares = list(_QUANTILES.values())
     quantiles = F.struct(*(F.percentile_approx(cell, shares, _RANK_ACCURACY).alias(cell) for cell in _CELLS))
     norms = sales.groupBy("stock_code").agg(F.count("*").alias("history_lines"), quantiles.alias("own"))
-    norm = F.when(F.col("history_lines") >= min_history, F.col("own")).otherwise(sales.agg(quantiles).scalar())
 
     price, low, high = F.col("unit_price"), _norm("unit_price", "low"), _norm("unit_price", "high")
     factors = {
@@ -45,15 +49,16 @@ def unusual_lines(
     )
     return (
         lookup(lines, norms, "stock_code", how="left")
-        .withColumn("norm", norm)
+        .withColumns({"history_lines": F.coalesce("history_lines", F.lit(0)), "shop": _shop_log_quantiles(sales)})
+        .withColumn("norm", F.struct(*(_widened(cell).alias(cell) for cell in _CELLS)))
         .withColumns(factors)
         .select(
             "line_seq",
             "invoice_no",
             "stock_code",
             *_CELLS,
-            *(_norm(cell, "median").alias(f"usual_{cell}") for cell in _CELLS),
-            F.coalesce("history_lines", F.lit(0)).alias("history_lines"),
+            *(F.round(_norm(cell, "median"), 4).alias(f"usual_{cell}") for cell in _CELLS),
+            "history_lines",
             *factors,
             unusual.alias("unusual_cells"),
         )
@@ -61,6 +66,22 @@ def unusual_lines(
     )
 
 
+def _shop_log_quantiles(sales: DataFrame) -> Column:
+    """The logarithms of the quantiles over all sales, by cell. Sales are first counted in steps of 1%."""
+    steps = sales.select(as_rows(["cell", "step"], [(cell, F.round(F.ln(cell), 2)) for cell in _CELLS]))
+    quantiles = F.percentile("step", list(_QUANTILES.values()), F.col("count")).alias("quantiles")
+    by_cell = steps.groupBy("cell", "step").count().groupBy("cell").agg(quantiles)
+    return by_cell.agg(F.map_from_entries(F.collect_list(F.struct("cell", "quantiles")))).scalar()
+
+
+def _widened(cell: str) -> Column:
+    """The product's quantiles, each moved outwards by a share of the shop's distance from its median."""
+    shop, doubt = F.col("shop")[cell], _HALF_TRUST_SALES / (_HALF_TRUST_SALES + F.col("history_lines"))
+    middle = shop[list(_QUANTILES).index("median")]
+    own = F.coalesce(F.col(f"own.{cell}").cast("array<double>"), F.array_repeat(F.exp(middle), len(_QUANTILES)))
+    return F.array(*(own[place] * F.exp(doubt * (shop[place] - middle)) for place in range(len(_QUANTILES))))
+
+
 def _norm(cell: str, quantile: str) -> Column:
     return F.col(f"norm.{cell}")[list(_QUANTILES).index(quantile)]
 

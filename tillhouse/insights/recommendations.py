@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.calendar import day_of
 from tillhouse.functions.money import total
-from tillhouse.operators.frames import stack
+from tillhouse.operators.frames import in_blocks, scatter, stack
 from tillhouse.operators.lookup import lookup
 from tillhouse.operators.numbering import first_rows_within, number_rows
 from tillhouse.session import checkpointed
@@ -29,6 +29,9 @@ _FAVOURED_EXCESS = 1.0
 # Weight, in purchases, of the belief that a customer buys like everyone else.
 _PRIOR_WEIGHT = 2.0
 
+# The candidates of a customer who owns much of the catalogue are dealt out to tasks in blocks of this many.
+_BLOCK_PLACES = 256
+
 
 def split_last_days(fact: DataFrame, days: int) -> tuple[DataFrame, DataFrame]:
     """The sales to identified customers before, and within, the last ``days`` calendar days of such sales."""
@@ -99,6 +102,8 @@ def _best_of_families(tastes: DataFrame, products: DataFrame, count: int) -> Dat
     # Wrapped in a struct, the null family joins like any other.
     shelf = F.struct("family").alias("shelf")
     spans = shelves.groupBy(shelf).agg(F.min("place").alias("first"), F.max("place").alias("last"))
-    places = F.sequence("first", F.least(F.col("first") + F.col("owned") + count - 1, "last"))
-    shelved = lookup(tastes.select("*", shelf), spans, "shelf")
-    return lookup(shelved.select(_CUSTOMER, "lift", F.explode(places).alias("place")), shelves, "place")
+    last = F.least(F.col("first") + F.col("owned") + count - 1, "last")
+    blocks = in_blocks(lookup(tastes.select("*", shelf), spans, "shelf"), F.col("first"), last, _BLOCK_PLACES)
+    blocks = scatter(blocks.select(_CUSTOMER, "lift", "block"), _CUSTOMER, "block")
+    places = blocks.select(_CUSTOMER, "lift", F.explode(F.sequence("block.first", "block.last")).alias("place"))
+    return lookup(places, shelves, "place")

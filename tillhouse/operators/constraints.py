@@ -28,12 +28,12 @@ def key_counts(rows: DataFrame, key: Sequence[str]) -> DataFrame:
 
 
 def misnumbered_rows(rows: DataFrame, number: str) -> int:
-    """How many rows have a null ``number``, or one that an earlier row has too.
+    """How many rows have a ``number`` that is null, not above zero, or that of an earlier row.
 
     Each run of 64 numbers is shuffled as one word of bits, so that nearly consecutive numbers cost almost nothing.
     """
     words = rows.groupBy(F.shiftright(number, 6)).agg(
-        F.count("*").alias("size"), F.expr(f"bit_or(shiftleft(1L, int({number} & 63)))").alias("bits")
+        F.count("*").alias("size"), F.expr(f"bit_or(shiftleft(bigint({number} > 0), int({number} & 63)))").alias("bits")
     )
     return words.agg(total("size") - total(F.bit_count("bits"))).first()[0]
 

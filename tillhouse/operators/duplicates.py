@@ -8,11 +8,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.operators.lookup import lookup
+from tillhouse.scratch import written
 
-# Share of the rows looked at to spot heavily repeated records, and the most such records that are broadcast.
-# Both only steer how rows are partitioned; neither can change a result.
+# Share of the rows looked at to spot heavily repeated records. It steers partitioning and cannot change a result.
 _PROBE_FRACTION = 0.002
-_HOT_RECORDS = 10_000
 
 
 def mark_repeats(frame: DataFrame, columns: Sequence[str], position: str) -> DataFrame:
@@ -20,21 +19,20 @@ def mark_repeats(frame: DataFrame, columns: Sequence[str], position: str) -> Dat
 
     The rows are shuffled once, by record. So that a hot record does not land in one task, a quick probe first
     finds an early copy of it. Every copy after that witness is certainly a repeat and is scattered by its own
-    position; only the few hundred copies before it still meet to find the first.
+    position; only the few hundred copies before it still meet to find the first. The witnesses are stored, so
+    that Spark broadcasts them by their measured size, and joins them if they are many.
     """
     keyed = frame.withColumn("_record", F.struct(*columns))
-    witnesses = (
+    witnesses = written(
         keyed.sample(_PROBE_FRACTION, seed=0)
         .groupBy("_record")
         .agg(F.min(position).alias("_witness"), F.count("*").alias("seen"))
         .where(F.col("seen") > 1)
-        .orderBy(F.desc("seen"), "_witness")
-        .limit(_HOT_RECORDS)
         .drop("seen")
     )
     place = F.row_number().over(Window.partitionBy(*columns, "_scatter").orderBy(position))
     return (
-        keyed.join(F.broadcast(witnesses), "_record", "left")
+        lookup(keyed, witnesses, "_record", how="left")
         .withColumn("_scatter", F.when(F.col(position) > F.col("_witness"), F.col(position)))
         .select(*frame.columns, (F.col("_scatter").isNotNull() | (place > 1)).alias("is_repeat"))
     )

@@ -40,6 +40,18 @@ def where_computed(frame: DataFrame, condition: Column) -> DataFrame:
     return frame.withColumn("_kept", F.explode(F.when(condition, F.array(F.lit(True))))).drop("_kept")
 
 
+def in_blocks(frame: DataFrame, first: Column, last: Column, size: int) -> DataFrame:
+    """Repeat each row for every block of ``size`` numbers from ``first`` to ``last``, with its bounds as ``block``."""
+    starts = frame.withColumn("block", F.explode(F.sequence(first, last, F.lit(size))))
+    bounds = F.struct(F.col("block").alias("first"), F.least(F.col("block") + size - 1, last).alias("last"))
+    return starts.withColumn("block", bounds)
+
+
+def scatter(frame: DataFrame, *by: Column | str) -> DataFrame:
+    """Shuffle rows that are about to grow. Spark would otherwise merge the partitions by their present size."""
+    return frame.repartition(int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions")), *by)
+
+
 def spread(frame: DataFrame, *by: Column | str) -> DataFrame:
     """Deal a scan that has too few splits out to all cores. A large scan is returned as it is, unshuffled."""
     cores = frame.sparkSession.sparkContext.defaultParallelism

@@ -9,10 +9,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.frames import stack
+from tillhouse.operators.frames import in_blocks, scatter, stack
 from tillhouse.operators.lookup import lookup
+from tillhouse.operators.numbering import number_rows
 from tillhouse.session import checkpointed
 
+# The suffixes of a long basket are dealt out to tasks in blocks of this many.
+_BLOCK_SUFFIXES = 32
+
 
 def frequent_itemsets(contents: DataFrame, min_baskets: int) -> DataFrame:
     """Every set of two or more ``items`` that lies in at least ``min_baskets``, with its number of ``baskets``.
@@ -22,12 +26,19 @@ def frequent_itemsets(contents: DataFrame, min_baskets: int) -> DataFrame:
     """
     frequent = contents.groupBy("item").agg(F.count("*").alias("support")).where(F.col("support") >= min_baskets)
     # Rarest item first: an item that is in every basket comes last, and so never becomes a join key.
+    codes = number_rows(frequent, ["support", "item"], "code").select("item", F.col("code").cast("int"))
     baskets = (
-        lookup(contents, frequent, "item")
+        lookup(contents, codes, "item")
         .groupBy("basket")
-        .agg(F.sort_array(F.collect_list(F.struct("support", "item")))["item"].alias("rest"))
+        .agg(F.sort_array(F.collect_list("code")).alias("rest"))
         .select(F.slice("rest", 1, 0).alias("pattern"), "rest", F.lit(1).alias("baskets"))
     )
+    members = lookup(_grow_patterns(baskets, min_baskets).withColumn("code", F.explode("codes")), codes, "code")
+    itemsets = members.groupBy("codes", "baskets").agg(F.sort_array(F.collect_list("item")).alias("items"))
+    return itemsets.select("items", "baskets")
+
+
+def _grow_patterns(baskets: DataFrame, min_baskets: int) -> DataFrame:
     found = []
     while True:
         baskets = checkpointed(_conditional_baskets(baskets))
@@ -37,8 +48,7 @@ def frequent_itemsets(contents: DataFrame, min_baskets: int) -> DataFrame:
             .agg(F.sum("baskets").alias("baskets"))
             .where(F.col("baskets") >= min_baskets)
         )
-        items = F.sort_array(F.array_append("pattern", F.col("item")))
-        found.append(extensions.select(items.alias("items"), "baskets"))
+        found.append(extensions.select(F.array_append("pattern", F.col("item")).alias("codes"), "baskets"))
         if extensions.isEmpty():
             return stack(*found)
         allowed = extensions.groupBy("pattern").agg(F.collect_list("item").alias("allowed"))
@@ -49,12 +59,15 @@ def frequent_itemsets(contents: DataFrame, min_baskets: int) -> DataFrame:
 
 def _conditional_baskets(baskets: DataFrame) -> DataFrame:
     """Move each item in turn into the pattern, keep the items behind it, and merge rows that become equal."""
+    size, first = F.size("rest"), F.col("block.first")
+    blocks = in_blocks(baskets.where(size > 1), F.lit(1), size - 1, _BLOCK_SUFFIXES)
+    tails = blocks.groupBy("pattern", F.slice("rest", first, size).alias("rest")).agg(F.sum("baskets").alias("baskets"))
     return (
-        baskets.select("*", F.posexplode_outer("rest").alias("index", "item"))
-        .where(F.col("index") + 1 < F.size("rest"))
+        scatter(tails, "pattern", "rest")
+        .select("*", F.posexplode(F.slice("rest", 1, F.least(size - 1, F.lit(_BLOCK_SUFFIXES)))).alias("index", "item"))
         .groupBy(
             F.array_append("pattern", F.col("item")).alias("pattern"),
-            F.slice("rest", F.col("index") + 2, F.size("rest")).alias("rest"),
+            F.slice("rest", F.col("index") + 2, size).alias("rest"),
         )
         .agg(F.sum("baskets").alias("baskets"))
     )

@@ -9,11 +9,16 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.operators.lookup import lookup
+from tillhouse.scratch import written
 from tillhouse.session import checkpointed
 
 # monotonically_increasing_id() counts a partition's rows in its low 33 bits and holds the partition above them.
 _ROW_BITS = 33
 
+# The name that Spark gives a file: the number of the task, the id of the job, and a count within the task.
+_PART_FILE = r"^part-(\d+)-[-0-9a-f]{36}[.-]c(\d+)"
+
 # number_within() cuts a group into blocks of at most 2 ** 16 rows.
 _BLOCK_BITS = 16
 
@@ -34,6 +39,20 @@ def number_rows(frame: DataFrame, order: Sequence[Column | str], name: str) -> D
     return placed.withColumn(name, first_number + F.col(name).bitwiseAND(2**_ROW_BITS - 1))
 
 
+def number_stored_rows(stored: DataFrame, name: str) -> DataFrame:
+    """Add ``name``, counting from 1, to a scan of Parquet files that one job has written from sorted rows.
+
+    Nothing is sorted again: a row's number is its index in its file plus the rows of the files written before.
+    """
+    file = F.col("_metadata.file_name")
+    task, part = (F.regexp_extract("_file", _PART_FILE, group).cast("int") for group in (1, 2))
+    sizes = stored.groupBy(file.alias("_file")).count()
+    before = F.sum("count").over(Window.orderBy(task, part)) - F.col("count")
+    placed = stored.withColumns({"_file": file, name: F.col("_metadata.row_index") + 1})
+    offsets = written(sizes.select("_file", before.alias("_before")))
+    return lookup(placed, offsets, "_file").withColumn(name, F.col(name) + F.col("_before")).drop("_file", "_before")
+
+
 def first_rows(frame: DataFrame, order: Sequence[Column | str], count: int, name: str) -> DataFrame:
     """The first ``count`` rows in ``order``, numbered from 1 in ``name``, without sorting the rest."""
     place = F.row_number().over(Window.orderBy(*order))

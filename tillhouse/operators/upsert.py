@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.operators.frames import stack
 from tillhouse.operators.numbering import number_rows
 from tillhouse.tables import Table
 
@@ -20,7 +23,7 @@ def upsert(stored: DataFrame, incoming: DataFrame, table: Table, now: Column, af
     only a part of the table, that key must be given as ``after``. Numbering leaves the result sorted, new rows
     first, so that each file written from it holds a narrow range of keys.
     """
-    merged = _merge(stored, incoming, table, now)
+    merged = _merge(stored, incoming, table, now, lambda old, new: old.join(new, list(table.key), "full"))
     if not table.surrogate:
         return merged
     key = F.col(table.surrogate)
@@ -34,8 +37,31 @@ def highest_key(stored: DataFrame, table: Table) -> Column:
     return stored.selectExpr(f"coalesce(max({table.surrogate}), 0)").scalar()
 
 
-def _merge(stored: DataFrame, incoming: DataFrame, table: Table, now: Column) -> DataFrame:
-    """The merged rows, in which the new ones still have a null surrogate key."""
+def merge_in_key_order(stored: DataFrame, incoming: DataFrame, table: Table, now: Column) -> DataFrame:
+    """The rows of ``upsert`` sorted by key, the new ones still with a null surrogate key. The key is never null.
+
+    The two sides meet in one shuffle by ranges of the key, which so does the work of both the join and the sort.
+    """
+    same_key = Window.partitionBy(*table.key)
+
+    def pair(old: DataFrame, new: DataFrame) -> DataFrame:
+        given = new.select(*table.key, F.struct(*new.drop(*table.key).columns).alias("given"))
+        return (
+            stack(old, given)
+            .repartitionByRange(*table.key)
+            .withColumns({"given": F.first("given", True).over(same_key), "known": F.max("is_stored").over(same_key)})
+            .where("is_stored OR known IS NULL")
+            .sortWithinPartitions(*table.key)
+            .select("*", "given.*")
+        )
+
+    return _merge(stored, incoming, table, now, pair)
+
+
+def _merge(
+    stored: DataFrame, incoming: DataFrame, table: Table, now: Column, pair: Callable[[DataFrame, DataFrame], DataFrame]
+) -> DataFrame:
+    """The merged rows, the new ones still with a null surrogate key. ``pair`` acts as a full join on the key."""
     given = [name for name in incoming.columns if name not in table.key]
     defaults = {name: F.lit(value) for name, value in table.defaults.items()} | dict.fromkeys(table.stamped, now)
     unchanged = " AND ".join(["true", *(f"new_{name} <=> {name}" for name in given)])
@@ -49,8 +75,7 @@ def _merge(stored: DataFrame, incoming: DataFrame, table: Table, now: Column) ->
 
     new = incoming.selectExpr(*table.key, "true AS is_given", *(f"{name} AS new_{name}" for name in given))
     return (
-        stored.selectExpr("*", "true AS is_stored")
-        .join(new, list(table.key), "full")
+        pair(stored.selectExpr("*", "true AS is_stored"), new)
         .withColumns({f"default_{name}": default for name, default in defaults.items()})
         .selectExpr(*(f"{value(name)} AS {name}" for name in table.columns))
     )

@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 
 from tillhouse.audits.acceptance import Baseline, acceptance_checks
 from tillhouse.operators.frames import as_rows, stack
-from tillhouse.reports import rankings, rejections, runs, sales
+from tillhouse.reports import rankings, readout, rejections, runs, sales
 from tillhouse.reports.measures import REVENUE
+from tillhouse.scratch import written
 from tillhouse.session import in_parallel
-from tillhouse.tables import COUNTRY, FACT, PRODUCT, QUARANTINE, RUN_LOG, STAGING, Table
+from tillhouse.tables import CELLS, COUNTRY, FACT, PRODUCT, QUARANTINE, RUN_LOG, STAGING, Table
 from tillhouse.warehouse.store import Warehouse
 
 CARDS = Table(
@@ -24,6 +25,23 @@ CARDS = Table(
     {"card": "string", "item_no": "int", "label": "string", "value": runs.METRIC_VALUE},
     key=("card", "item_no"),
 )
+LOAD_CARDS = Table(
+    "dashboard_load_cards",
+    {
+        "card": "string",
+        "item_no": "int",
+        "batch_id": "string",
+        "label": "string",
+        "value": runs.METRIC_VALUE,
+        "unit": "string",
+        "expected": "bigint",
+        "status": "string",
+        "reason": "string",
+        "line_seq": "bigint",
+        **{cell: "string" for cell in CELLS if cell != "invoice_date"},
+    },
+    key=("card", "item_no"),
+)
 
 _HEADLINES = (*REVENUE, "units_sold", "average_ticket", "cancellation_rate_pct")
 _MONTHLY_CARDS = {
@@ -37,13 +55,14 @@ _RANKED_ITEMS = 10
 def refresh_sales_cards(warehouse: Warehouse) -> None:
     """Publish the sales and rejection views, and replace the cards that are drawn from them."""
     fact = warehouse.read(FACT)
+    invoices = written(sales.condensed(fact))
     overall, products, countries, months, rejected = _publish_views(
         warehouse,
         {
-            "vw_overall_indicators": lambda: sales.overall(fact),
+            "vw_overall_indicators": lambda: sales.overall(invoices),
             "vw_product_ranking": lambda: rankings.rank_products(fact, warehouse.read(PRODUCT)),
-            "vw_country_ranking": lambda: rankings.rank_countries(fact, warehouse.read(COUNTRY)),
-            "vw_monthly_evolution": lambda: sales.monthly(fact),
+            "vw_country_ranking": lambda: rankings.rank_countries(invoices, warehouse.read(COUNTRY)),
+            "vw_monthly_evolution": lambda: sales.monthly(invoices),
             "vw_rejections_by_batch": lambda: rejections.rejected_by(warehouse.read(QUARANTINE), "batch_id", "reason"),
         },
     )
@@ -66,7 +85,7 @@ def refresh_load_cards(warehouse: Warehouse, baseline: Baseline) -> None:
     run_log, quarantine, fact = map(warehouse.read, (RUN_LOG, QUARANTINE, FACT))
     latest = runs.of_latest_run(run_log)
     staged = warehouse.read(STAGING).where(F.col("batch_id") == latest)
-    _publish_views(
+    metrics, checks, examples = _publish_views(
         warehouse,
         {
             "vw_presentation_metrics": lambda: runs.presented_metrics(run_log, staged, quarantine, fact),
@@ -74,6 +93,20 @@ def refresh_load_cards(warehouse: Warehouse, baseline: Baseline) -> None:
             "vw_rejected_examples": lambda: rejections.latest_examples(quarantine, run_log),
         },
     )
+    examples = examples.withColumn("item_no", F.row_number().over(Window.orderBy("reason", "line_seq")))
+    items = stack(
+        metrics.selectExpr("*", "'metrics' AS card", "metric_no AS item_no", "metric AS label"),
+        checks.selectExpr("*", "'checks' AS card", "check_no AS item_no", "check_name AS label", "obtained AS value"),
+        examples.selectExpr("*", "'rejected' AS card", "'Line ' || line_seq AS label"),
+    )
+    warehouse.replace(LOAD_CARDS, items.withColumn("batch_id", latest))
+
+
+def publish_readout(warehouse: Warehouse, staged: DataFrame) -> list[readout.Section]:
+    """Write the five sections of the read-out as the tables ``readout_<title>``, and return them as written."""
+    sections = readout.sections(*map(warehouse.read, (FACT, PRODUCT, COUNTRY, RUN_LOG, QUARANTINE)), staged)
+    views = _publish_views(warehouse, {f"readout_{part.title}": partial(part.rows.select, "*") for part in sections})
+    return [section._replace(rows=view) for section, view in zip(sections, views, strict=True)]
 
 
 def _publish_views(warehouse: Warehouse, reports: Mapping[str, Callable[[], DataFrame]]) -> list[DataFrame]:

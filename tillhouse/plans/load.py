@@ -1,75 +1,108 @@
 """The load: one sheet to staging, quarantine, dimensions, fact, batch summary and run log.
 
 Every step publishes its tables atomically and can be repeated without harm. A load that was cut off is
-therefore either started again or, if its work table was saved, resumed.
+therefore either started again or, if its work table was saved, resumed. One that fails leaves its staged and
+malformed lines and its log row, and nothing else.
 """
 
 from __future__ import annotations
 
+from contextlib import suppress
+
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tillhouse.errors import DATA_ERRORS, BatchRefused
 from tillhouse.operators.constraints import misnumbered_rows
-from tillhouse.operators.frames import literal_table
-from tillhouse.quality.staging import stage
+from tillhouse.operators.lookup import lookup
+from tillhouse.quality.staging import keep_malformed_lines, stage
 from tillhouse.quality.treatment import Treatment, treat
+from tillhouse.scratch import written
 from tillhouse.session import in_parallel
+from tillhouse.sources.deliveries import Delivery
+from tillhouse.sources.intake import assemble_sheet, demand_clean_delivery, record_file_checks
 from tillhouse.sources.parquet import read_paths
 from tillhouse.sources.sheets import Source
-from tillhouse.tables import BATCH_SUMMARY, FACT, QUARANTINE, RUN_LOG, STAGING, WORK
+from tillhouse.tables import BATCH_SUMMARY, FACT, QUARANTINE, RUN_LOG, STAGING, SUCCESS, WORK
 from tillhouse.warehouse.dimensions import dimension_members, update_dimensions
 from tillhouse.warehouse.fact import write_merged_fact
-from tillhouse.warehouse.quarantine import write_rejects
-from tillhouse.warehouse.run_log import Run, failure_logged, open_run, record, write_closed_log
+from tillhouse.warehouse.quarantine import stale_rejects, write_rejects
+from tillhouse.warehouse.run_log import Run, among_batches, failure_logged, open_run, record, write_closed_log
 from tillhouse.warehouse.store import Warehouse
 from tillhouse.warehouse.summary import write_summaries
 
 
-class BatchRefused(ValueError):
-    """The batch breaks a constraint of the warehouse. Only staging and the run log have changed."""
+class LoadedWarehouse(Warehouse):
+    """The version that a load has left, and how many lines of its CSV source it stored as malformed."""
+
+    malformed_lines: int = 0
 
 
-def run_load(spark: SparkSession, source: Source, folder: str, run: Run | None = None) -> Warehouse:
+def run_load(spark: SparkSession, source: Source, folder: str, run: Run | None = None) -> LoadedWarehouse:
     """Load ``source`` into the warehouse in ``folder``, creating it if need be, and return its new version.
 
     ``run`` gives the batch id and the run time; by default a new UUID and the clock. The run is logged as
     RUNNING, then as SUCCESS with its counts, or as FAILED with the error, which is raised again.
     """
-    run = run or Run()
-    warehouse = Warehouse.create(spark, folder)
-    begin_load(warehouse, source, run)
-    finish_load(warehouse, run)
+    run, warehouse = run or Run(), LoadedWarehouse.create(spark, folder)
+    with failure_logged(warehouse, run):
+        open_run(warehouse, run, source.name)
+        warehouse.malformed_lines = _prepare(warehouse, source, run)
+        _merge_and_close(warehouse, warehouse.read(WORK), run.as_batches(spark), run.owns(), run)
     return warehouse
 
 
-def begin_load(warehouse: Warehouse, source: Source, run: Run) -> None:
-    """The first half of a load: staging, constraint checks, work table, quarantine and dimensions."""
+def attempt_load(warehouse: Warehouse, source: Source, run: Run) -> Warehouse:
+    """The warehouse as a reader finds it after the load. A failure that is due to the data shows only in its log."""
+    with suppress(*DATA_ERRORS):
+        run_load(warehouse.spark, source, warehouse.folder, run)
+    return warehouse.reopen()
+
+
+def load_delivery(spark: SparkSession, delivery: Delivery, folder: str, run: Run | None = None) -> Warehouse:
+    """Load the files of a delivery as one sheet, or none of them unless all are exactly the listed version.
+
+    A refusal is logged as a FAILED run and raised as ``DeliveryRefused``. The wrong headers and malformed lines of an
+    accepted delivery are left in the table ``refused_file_lines``.
+    """
+    run, warehouse = run or Run(), Warehouse.create(spark, folder)
     with failure_logged(warehouse, run):
-        open_run(warehouse, run, source.path)
-        treatment = _stage_and_treat(warehouse, source, run)
-        members = dimension_members(read_paths(warehouse.spark, treatment.work_paths, WORK))
-        in_parallel(
-            warehouse.spark,
-            lambda: publish_treatment(warehouse, treatment, run),
-            lambda: update_dimensions(warehouse, members, run.now()),
-        )
-
-
-def finish_load(warehouse: Warehouse, run: Run) -> None:
-    """The second half of a load: fact, batch summary and the closing of the run."""
+        open_run(warehouse, run, "delivery")
+        verdicts = written(delivery.files)
+        demand_clean_delivery(verdicts)
+        record_file_checks(warehouse, verdicts)
+        sheet = assemble_sheet(warehouse, delivery)
+    return run_load(spark, sheet, folder, run)
+
+
+def begin_load(warehouse: Warehouse, source: Source, run: Run) -> None:
+    """Only the first half of a load, up to the dimensions. The run stays RUNNING until it is resumed."""
     with failure_logged(warehouse, run):
-        batch = literal_table(warehouse.spark, ["batch_id"], [(run.batch_id,)])
-        _merge_and_close(warehouse, batch, run, among=run.owns())
+        open_run(warehouse, run, source.name)
+        _prepare(warehouse, source, run)
+
+
+def resume_load(warehouse: Warehouse, run: Run | None = None) -> bool:
+    """Finish a stopped run from its saved work table, and return whether there was one.
+
+    The lines of a run that has succeeded are left alone: applying them again would undo later corrections.
+    """
+    closed = warehouse.read(RUN_LOG).where(F.col("status") == SUCCESS).select("batch_id")
+    return apply_work_lines(warehouse, lookup(warehouse.read(WORK), closed, "batch_id", how="left_anti"), run or Run())
 
 
-def resume_load(warehouse: Warehouse, run: Run | None = None) -> None:
-    """Finish a stopped run from its saved work table, without reading or judging the source again.
+def apply_work_lines(warehouse: Warehouse, lines: DataFrame, run: Run) -> bool:
+    """Merge saved work lines without judging them again, and return whether there were any.
 
-    The lines keep their own batch id, and that batch's log row is closed. ``run`` only gives the time.
+    The lines keep their own batch id, and success or failure is logged on that batch. ``run`` only gives the time.
     """
-    run = run or Run()
-    lines = warehouse.read(WORK)
-    update_dimensions(warehouse, dimension_members(lines), run.now())
-    _merge_and_close(warehouse, lines.select("batch_id").distinct(), run)
+    batches = written(lines.select("batch_id").distinct())
+    if batches.isEmpty():
+        return False
+    with failure_logged(warehouse, run, batches):
+        update_dimensions(warehouse, dimension_members(lines), run.now())
+        _merge_and_close(warehouse, lines, batches, among_batches(batches), run)
+    return True
 
 
 def publish_treatment(warehouse: Warehouse, treatment: Treatment, run: Run) -> None:
@@ -78,28 +111,48 @@ def publish_treatment(warehouse: Warehouse, treatment: Treatment, run: Run) -> N
     warehouse.commit(replace={WORK: treatment.work_paths}, append={QUARANTINE: [rejects]})
 
 
-def _stage_and_treat(warehouse: Warehouse, source: Source, run: Run) -> Treatment:
-    """Stage and judge the sheet, or refuse it. The keys of staging, work, quarantine and fact all rest on line_seq."""
-    received = stage(warehouse, source.read(warehouse.spark), run)
+def _prepare(warehouse: Warehouse, source: Source, run: Run) -> int:
+    """Staging, constraint checks, work table, quarantine and dimensions. Returns the number of malformed lines."""
+    sheet = source.read(warehouse.spark)
+    received, malformed = in_parallel(
+        warehouse.spark, lambda: stage(warehouse, sheet, run), lambda: keep_malformed_lines(warehouse, sheet, run)
+    )
+    treatment = _treat_or_refuse(warehouse, received, run)
+    members = dimension_members(read_paths(warehouse.spark, treatment.work_paths, WORK))
+    in_parallel(
+        warehouse.spark,
+        lambda: publish_treatment(warehouse, treatment, run),
+        lambda: update_dimensions(warehouse, members, run.now()),
+    )
+    return malformed
+
+
+def _treat_or_refuse(warehouse: Warehouse, received: int, run: Run) -> Treatment:
+    """Judge the staged lines. The keys of staging, work, quarantine and fact all rest on their numbers."""
     staged = warehouse.read(STAGING)
-    treatment, misnumbered, _ = in_parallel(
+    treatment, misnumbered, is_first_try, _ = in_parallel(
         warehouse.spark,
         lambda: treat(warehouse, staged, run),
         lambda: misnumbered_rows(staged, "line_seq"),
+        lambda: warehouse.read(QUARANTINE).where(run.owns()).isEmpty(),
         lambda: record(warehouse, run, rows_source=received),
     )
     if misnumbered:
-        raise BatchRefused(f"{misnumbered} lines have a missing or repeated line number.")
+        raise BatchRefused(f"{misnumbered} lines have a line number that is missing, repeated or not above zero.")
     if treatment.unstorable_count:
         raise BatchRefused(f"{treatment.unstorable_count} valid lines have a missing, overlong or out-of-range value.")
+    if not is_first_try and (stale := stale_rejects(warehouse, treatment.rejected, run).count()):
+        raise BatchRefused(f"Batch {run.batch_id} already has {stale} rejects that this sheet lacks. Use a new id.")
     return treatment
 
 
-def _merge_and_close(warehouse: Warehouse, batches: DataFrame, run: Run, among: Column | str = "true") -> None:
-    warehouse.commit(replace={FACT: write_merged_fact(warehouse, warehouse.read(WORK), run.now())})
+def _merge_and_close(warehouse: Warehouse, lines: DataFrame, batches: DataFrame, among: Column, run: Run) -> None:
+    """Publish fact, summary and closed log in one step, so that no reader sees the facts of an unfinished run."""
+    fact = {FACT: write_merged_fact(warehouse, lines, run.now())}
+    merged = warehouse.preview(fact)
     summary, log = in_parallel(
         warehouse.spark,
-        lambda: write_summaries(warehouse, batches, run.now(), among),
-        lambda: write_closed_log(warehouse, batches, run.now(), among),
+        lambda: write_summaries(merged, batches, run.now(), among),
+        lambda: write_closed_log(merged, batches, run.now(), among),
     )
-    warehouse.commit(replace={BATCH_SUMMARY: [summary], RUN_LOG: [log]})
+    warehouse.commit(replace=fact | {BATCH_SUMMARY: [summary], RUN_LOG: [log]})

@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tillhouse.operators.frames import stack
 from tillhouse.operators.lookup import lookup
 from tillhouse.reports.measures import indicators
 from tillhouse.reports.sales import with_month
-from tillhouse.session import checkpointed
+from tillhouse.scratch import written
+from tillhouse.session import in_parallel
 from tillhouse.tables import MONEY, NATURAL_KEY, PERCENT, Table
-from tillhouse.warehouse.fact import in_invoice_range
+from tillhouse.warehouse.fact import in_invoice_ranges, invoice_ranges
 from tillhouse.warehouse.store import Warehouse
 
 MONTHLY_REPORT = Table(
@@ -25,16 +28,20 @@ MONTHLY_REPORT = Table(
         "sale_invoices": "bigint",
         "cancelled_invoices": "bigint",
         "cancellation_rate_pct": PERCENT,
-        "lowest_invoice_no": "string",
-        "highest_invoice_no": "string",
     },
     key=("month_start",),
 )
+# Spark cannot skip files by wall-clock time, so a month's facts are found through its ranges of invoice numbers.
+_MONTH_RANGES = Table(
+    "monthly_invoice_ranges",
+    {"month_start": "date", "lowest": "string", "highest": "string"},
+    key=("month_start", "lowest"),
+)
 
 
 def store_report(warehouse: Warehouse, fact: DataFrame) -> None:
     """Compute the whole report from ``fact``."""
-    warehouse.replace(MONTHLY_REPORT, _report_rows(fact))
+    _store(warehouse, fact, lambda stored: stored.limit(0))
 
 
 def refresh_report(warehouse: Warehouse, fact: DataFrame, lines: DataFrame) -> DataFrame:
@@ -42,23 +49,23 @@ def refresh_report(warehouse: Warehouse, fact: DataFrame, lines: DataFrame) -> D
 
     ``fact`` is the version from before the merge: a corrected date takes a line out of one month and into
     another, and only the old fact knows the first. A month left without facts disappears.
-
-    Spark cannot skip files by wall-clock time, so the report keeps each month's range of invoice numbers, and
-    only the facts within the ranges of the touched months are read.
     """
     key = list(NATURAL_KEY)
-    replaced = in_invoice_range(fact, lines).join(lines, key, "left_semi")
-    touched = checkpointed(with_month(stack(lines, replaced)).select("month_start").distinct())
+    replaced = in_invoice_ranges(fact, invoice_ranges(lines)).join(lines, key, "left_semi")
+    touched = written(with_month(stack(lines, replaced)).select("month_start").distinct())
 
-    report = warehouse.read(MONTHLY_REPORT)
-    ends = F.explode(F.array("lowest_invoice_no", "highest_invoice_no")).alias("invoice_no")
-    nearby = with_month(in_invoice_range(fact, report.join(touched, "month_start").select(ends)))
-    kept = lookup(nearby, touched, "month_start").join(lines, key, "left_anti")
-    untouched = report.join(touched, "month_start", "left_anti")
-    warehouse.replace(MONTHLY_REPORT, stack(untouched, _report_rows(stack(kept, lines))))
+    nearby = in_invoice_ranges(fact, warehouse.read(_MONTH_RANGES).join(touched, "month_start"))
+    kept = lookup(with_month(nearby), touched, "month_start").join(lines, key, "left_anti")
+    _store(warehouse, stack(kept, lines), lambda stored: stored.join(touched, "month_start", "left_anti"))
     return touched
 
 
-def _report_rows(lines: DataFrame) -> DataFrame:
-    invoice_range = {"lowest_invoice_no": F.min("invoice_no"), "highest_invoice_no": F.max("invoice_no")}
-    return indicators(with_month(lines), "month_start", **invoice_range)
+def _store(warehouse: Warehouse, lines: DataFrame, other_months: Callable[[DataFrame], DataFrame]) -> None:
+    """Publish the months of ``lines`` together with the ``other_months`` of the stored tables."""
+    lines = with_month(lines)
+    fresh = {MONTHLY_REPORT: indicators(lines, "month_start"), _MONTH_RANGES: invoice_ranges(lines, "month_start")}
+
+    def write(table: Table) -> tuple[Table, list[str]]:
+        return table, [warehouse.write(table, stack(other_months(warehouse.read(table)), fresh[table]))]
+
+    warehouse.commit(replace=dict(in_parallel(warehouse.spark, *(partial(write, table) for table in fresh))))

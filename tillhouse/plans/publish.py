@@ -27,18 +27,21 @@ class Verdict(NamedTuple):
 def publish_checked(warehouse: Warehouse, proposal: Mapping[Table, DataFrame]) -> Verdict:
     """Replace all proposed tables together, or none of them if one breaks a constraint. Nothing is repaired.
 
-    Foreign keys are checked as they would stand afterwards, also those of stored tables into proposed ones.
+    The tables are written first and their files are checked, so what readers get is what has passed. Foreign keys
+    are checked as they would stand afterwards, also those of stored tables into proposed ones.
     """
-    afterwards = {table: warehouse.read(table) for table in WAREHOUSE_TABLES} | dict(proposal)
+    written = in_parallel(warehouse.spark, *(partial(warehouse.write, *entry) for entry in proposal.items()))
+    paths = {table: [path] for table, path in zip(proposal, written, strict=True)}
+    afterwards = {table: warehouse.preview(paths).read(table) for table in (*WAREHOUSE_TABLES, *proposal)}
     dependants = [
-        per_table({table: foreign_violations(afterwards[table], column, proposal[parent])})
+        per_table({table: foreign_violations(afterwards[table], column, afterwards[parent])})
         for table in WAREHOUSE_TABLES
         for column, parent in table.parents.items()
         if parent in proposal and table not in proposal
     ]
-    report = checkpointed(stack(constraint_violations(proposal, afterwards), *dependants))
+    proposed = {table: afterwards[table] for table in proposal}
+    report = checkpointed(stack(constraint_violations(proposed, afterwards), *dependants))
     published = report.where(F.col("violations") > 0).count() == 0
     if published:
-        written = in_parallel(warehouse.spark, *(partial(warehouse.write, *entry) for entry in proposal.items()))
-        warehouse.commit(replace={table: [path] for table, path in zip(proposal, written, strict=True)})
+        warehouse.commit(replace=paths)
     return Verdict(published, report)

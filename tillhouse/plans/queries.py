@@ -15,22 +15,27 @@ from tillhouse.audits.acceptance import DOCUMENTED_BASELINE, Baseline, acceptanc
 from tillhouse.datasets import (
     SECOND_TRIAL_RUN,
     TRIAL_RUN,
+    read_staged,
     read_table,
     read_tables,
     text_sheet,
     trial_warehouse,
     typed_sheet,
 )
+from tillhouse.errors import DATA_ERRORS
 from tillhouse.functions.money import total
 from tillhouse.operators.frames import side_by_side, stack
-from tillhouse.plans.dashboard import CARDS, refresh_sales_cards
-from tillhouse.plans.load import BatchRefused, begin_load, resume_load, run_load
+from tillhouse.plans.dashboard import CARDS, LOAD_CARDS, publish_readout, refresh_load_cards, refresh_sales_cards
+from tillhouse.plans.load import apply_work_lines, attempt_load, begin_load, load_delivery, run_load
 from tillhouse.plans.monthly_report import MONTHLY_REPORT, refresh_report, store_report
 from tillhouse.plans.publish import publish_checked
 from tillhouse.quality.treatment import unstorable_cells
 from tillhouse.reports.measures import REVENUE, totals
+from tillhouse.reports.readout import as_measures
+from tillhouse.reports.runs import latest_successful
 from tillhouse.reports.sales import MONTHLY_MEASURES
-from tillhouse.sources.intake import DELIVERED_SHEET, assemble_sheet
+from tillhouse.sources.deliveries import MISMATCH, MISSING, UNLISTED, cleared_files, stored_delivery
+from tillhouse.sources.intake import DELIVERED_SHEET, assemble_sheet, record_file_checks
 from tillhouse.sources.sheets import Source
 from tillhouse.tables import (
     BATCH_SUMMARY,
@@ -64,13 +69,6 @@ _SIZE_COLUMNS = {
 }
 
 
-def _after_load(warehouse: Warehouse, source: Source, run: Run) -> Warehouse:
-    """The warehouse as a reader finds it after the load. A refused batch shows in its log."""
-    with suppress(BatchRefused):
-        run_load(warehouse.spark, source, warehouse.folder, run)
-    return warehouse.reopen()
-
-
 def _outcome(warehouse: Warehouse, run: Run, *more: str) -> DataFrame:
     return warehouse.read(RUN_LOG).where(run.owns()).select("batch_id", "status", *RUN_COUNTERS, *more)
 
@@ -85,12 +83,12 @@ def _fact_totals(warehouse: Warehouse, *measures: str) -> DataFrame:
 
 def warehouse_load(spark: SparkSession, data_dir: str, run: Run = TRIAL_RUN) -> DataFrame:
     """Load the sheet on top of the stored warehouse and return the whole fact; as stored if the batch is refused."""
-    return _after_load(trial_warehouse(spark, data_dir, *_HISTORY), text_sheet(spark, data_dir), run).read(FACT)
+    return attempt_load(trial_warehouse(spark, data_dir, *_HISTORY), text_sheet(spark, data_dir), run).read(FACT)
 
 
 def warehouse_first_load(spark: SparkSession, data_dir: str, run: Run = TRIAL_RUN) -> DataFrame:
     """Load the sheet into a new, empty warehouse and report its counts, dimension sizes and revenue."""
-    warehouse = _after_load(trial_warehouse(spark, data_dir), text_sheet(spark, data_dir), run)
+    warehouse = attempt_load(trial_warehouse(spark, data_dir), text_sheet(spark, data_dir), run)
     return side_by_side(_outcome(warehouse, run), *_sizes(warehouse, *DIMENSIONS), _fact_totals(warehouse, *REVENUE))
 
 
@@ -101,7 +99,7 @@ def warehouse_reload(
     warehouse = trial_warehouse(spark, data_dir, *_HISTORY)
     reports = []
     for run in runs:
-        warehouse = _after_load(warehouse, text_sheet(spark, data_dir), run)
+        warehouse = attempt_load(warehouse, text_sheet(spark, data_dir), run)
         sizes = _sizes(warehouse, FACT, QUARANTINE, PRODUCT)
         fact_totals = _fact_totals(warehouse, "max_sale_sk", "amount_sum")
         reports.append(side_by_side(_outcome(warehouse, run), *sizes, fact_totals))
@@ -126,7 +124,7 @@ def warehouse_load_missing_source(spark: SparkSession, data_dir: str, run: Run =
 
 def workbook_load(spark: SparkSession, data_dir: str, run: Run = TRIAL_RUN) -> DataFrame:
     """Load the typed sheet and report the outcome. A valid line that breaks a constraint fails the run."""
-    warehouse = _after_load(trial_warehouse(spark, data_dir, *_HISTORY), typed_sheet(data_dir), run)
+    warehouse = attempt_load(trial_warehouse(spark, data_dir, *_HISTORY), typed_sheet(data_dir), run)
     bad_lines = unstorable_cells(warehouse.read(STAGING)).agg(F.count_distinct("line_seq").alias("bad_lines"))
     sizes = _sizes(warehouse, FACT, QUARANTINE, PRODUCT)
     return side_by_side(_outcome(warehouse, run, "error_message"), bad_lines, *sizes).select(
@@ -139,7 +137,7 @@ def warehouse_load_restart(
 ) -> DataFrame:
     """Stop a load between dimensions and fact, start it anew, and describe the final fact batch by batch."""
     warehouse = trial_warehouse(spark, data_dir, *_HISTORY)
-    with suppress(BatchRefused):
+    with suppress(*DATA_ERRORS):
         begin_load(warehouse, text_sheet(spark, data_dir), stopped)
     keys = {
         "min_sale_sk": F.min("sale_sk"),
@@ -147,14 +145,14 @@ def warehouse_load_restart(
         "products": F.count_distinct("product_sk"),
         "max_product_sk": F.max("product_sk"),
     }
-    fact = _after_load(warehouse, text_sheet(spark, data_dir), restarted).read(FACT)
+    fact = attempt_load(warehouse, text_sheet(spark, data_dir), restarted).read(FACT)
     return totals(fact, "batch_id", **keys).select("batch_id", "fact_rows", *keys, "amount_sum")
 
 
 def warehouse_load_resume(spark: SparkSession, data_dir: str, run: Run = TRIAL_RUN) -> DataFrame:
     """Finish the run that left the work table behind, and report its closed log row and its revenue."""
     warehouse = trial_warehouse(spark, data_dir, WORK, *_HISTORY)
-    resume_load(warehouse, run)
+    apply_work_lines(warehouse, warehouse.read(WORK), run)
     resumed = warehouse.read(WORK).select("batch_id").distinct()
     sizes = side_by_side(*_sizes(warehouse, FACT, *DIMENSIONS)).select(F.struct("*")).scalar()
     counters = ("rows_valid", "rows_rejected", "duplicates_removed", "rows_fact")
@@ -168,8 +166,9 @@ def warehouse_load_resume(spark: SparkSession, data_dir: str, run: Run = TRIAL_R
 
 def verified_files_load(spark: SparkSession, data_dir: str, run: Run = TRIAL_RUN) -> DataFrame:
     """Load the delivered files that pass their checksum into a new warehouse; trace each fact to its file line."""
-    warehouse = trial_warehouse(spark, data_dir)
-    warehouse = _after_load(warehouse, assemble_sheet(warehouse, read_table(spark, data_dir, SOURCE_FILES)), run)
+    warehouse, delivery = trial_warehouse(spark, data_dir), stored_delivery(read_table(spark, data_dir, SOURCE_FILES))
+    record_file_checks(warehouse, delivery.files)
+    warehouse = attempt_load(warehouse, assemble_sheet(warehouse, delivery), run)
     return (
         warehouse.read(FACT)
         .join(warehouse.read(COUNTRY), "country_sk")
@@ -195,11 +194,33 @@ def verified_files_load(spark: SparkSession, data_dir: str, run: Run = TRIAL_RUN
     )
 
 
+def checksum_gate(
+    spark: SparkSession, data_dir: str, runs: tuple[Run, Run] = (TRIAL_RUN, SECOND_TRIAL_RUN)
+) -> DataFrame:
+    """Offer all delivered files, which one bad checksum stops, and then only the clean ones. One row per run."""
+    warehouse, stored = trial_warehouse(spark, data_dir, *_HISTORY), read_table(spark, data_dir, SOURCE_FILES)
+    faults = {"missing": MISSING, "unlisted": UNLISTED, "mismatched": MISMATCH}
+    file_counts = [F.count_if(F.col("status") == status).alias(name) for name, status in faults.items()]
+    reports = []
+    for run, delivery in zip(runs, map(stored_delivery, (stored, cleared_files(stored))), strict=True):
+        with suppress(*DATA_ERRORS):
+            load_delivery(spark, delivery, warehouse.folder, run)
+        warehouse = warehouse.reopen()
+        report = side_by_side(
+            delivery.files.agg(F.lit(run.batch_id).alias("batch_id"), F.count("*").alias("files"), *file_counts),
+            _outcome(warehouse, run).select("status", "rows_source", "rows_rejected", "rows_fact"),
+            latest_successful(warehouse.read(RUN_LOG)).select(F.col("batch_id").alias("latest_batch")),
+            _fact_totals(warehouse, "fact_rows", "amount_sum").withColumnRenamed("fact_rows", "total_facts"),
+        )
+        reports.append(report)
+    return stack(*reports)
+
+
 def load_and_validate(
     spark: SparkSession, data_dir: str, run: Run = TRIAL_RUN, baseline: Baseline = DOCUMENTED_BASELINE
 ) -> DataFrame:
     """Load the sheet, then run the twelve acceptance checks on what was written; no rows if the load failed."""
-    warehouse = _after_load(trial_warehouse(spark, data_dir, *_HISTORY), text_sheet(spark, data_dir), run)
+    warehouse = attempt_load(trial_warehouse(spark, data_dir, *_HISTORY), text_sheet(spark, data_dir), run)
     return acceptance_checks(warehouse, run.batch_id, baseline)
 
 
@@ -210,6 +231,21 @@ def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read(CARDS)
 
 
+def dashboard_load_cards(
+    spark: SparkSession, data_dir: str, run: Run = TRIAL_RUN, baseline: Baseline = DOCUMENTED_BASELINE
+) -> DataFrame:
+    """Load the sheet, then refresh the cards on the latest successful run: metrics, checks and rejected examples."""
+    warehouse = attempt_load(trial_warehouse(spark, data_dir, *_HISTORY), text_sheet(spark, data_dir), run)
+    refresh_load_cards(warehouse, baseline)
+    return warehouse.read(LOAD_CARDS)
+
+
+def indicator_readout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read out, in order, the headline indicators, run metrics, twenty best products, countries and months."""
+    warehouse = trial_warehouse(spark, data_dir, FACT, PRODUCT, COUNTRY, RUN_LOG, QUARANTINE)
+    return as_measures(publish_readout(warehouse, read_staged(spark, data_dir)))
+
+
 def publish_checked_version(spark: SparkSession, data_dir: str) -> DataFrame:
     """Propose first the stored fact and products, then their drafts, and report which pair readers get to see."""
     warehouse = trial_warehouse(spark, data_dir, COUNTRY, CALENDAR)

@@ -21,4 +21,4 @@ checks (check_no, check_name, expected, obtained) AS (VALUES
     (11, 'Facts stored', 534129, (SELECT count(*) FROM fact_sales)),
     (12, 'Lines in the source', 541909, (SELECT rows_source FROM counts))
 )
-SELECT *, if(obtained = expected, 'OK', 'FALHOU') AS status FROM checks WHERE (SELECT bad_lines = 0 FROM counts)
+SELECT *, if(obtained = expected, 'OK', 'FALHOU') AS status FROM checks WHERE (SELECT status = 'SUCCESS' FROM counts)

@@ -1,10 +1,5 @@
-WITH delivered AS (
-    SELECT 1 + row_number() OVER (ORDER BY file_id, line_seq) AS line_seq, line_seq AS file_line,
-           * EXCLUDE (line_seq, status)
-    FROM {read_csv_files} SEMI JOIN {verify_source_files} USING (file_id, status)
-), sheet_rows AS (
-    SELECT * EXCLUDE (file_id, file_line) FROM delivered
-)
+WITH delivered AS {delivered_lines},
+sheet_rows AS (SELECT * EXCLUDE (file_id, file_line) FROM delivered)
 SELECT line_seq, file_id, file_line, row_number() OVER (ORDER BY invoice_no, stock_code, line_seq) AS sale_sk,
        invoice_no, stock_code,
        first_value(description) OVER (PARTITION BY stock_code ORDER BY invoice_date DESC, line_seq DESC) AS description,

@@ -11,6 +11,9 @@ from tillhouse.operators.frames import as_rows
 from tillhouse.quality.rules import judge_records, lacks_price, lines_rejected_for, typed
 from tillhouse.tables import CELLS, REASONS
 
+# Sketches are first merged in groups of 2 ** 10 splits.
+_SPLIT_GROUP_BITS = 10
+
 
 def profile(staged: DataFrame) -> DataFrame:
     """One row that counts missing values, cancellations, bad numbers and repeats before any line is rejected."""
@@ -57,15 +60,25 @@ def waterfall(staged: DataFrame) -> DataFrame:
 
 
 def cardinalities(staged: DataFrame) -> DataFrame:
-    """One row per cell: how often it is filled and missing, its greatest length, and about how many values it has."""
+    """One row per cell: how often it is filled and missing, its greatest length, and about how many values it has.
+
+    The sketches of the input's splits are merged in groups first, so that no task receives them all.
+    """
+
+    def partial(cell: str) -> Column:
+        longest, sketch = F.max(F.length(cell)), distinct_sketch(cell)
+        return F.struct(F.count(cell).alias("filled"), longest.alias("longest"), sketch.alias("sketch")).alias(cell)
+
     summaries = [
         F.struct(
             F.lit(cell).alias("column_name"),
-            F.count(cell).alias("filled"),
-            (F.count("*") - F.count(cell)).alias("missing"),
-            F.max(F.length(cell)).alias("longest"),
-            F.hll_sketch_estimate(distinct_sketch(cell)).alias("distinct_values"),
+            total(f"{cell}.filled").alias("filled"),
+            (total("lines") - total(f"{cell}.filled")).alias("missing"),
+            F.max(f"{cell}.longest").alias("longest"),
+            F.hll_sketch_estimate(F.hll_union_agg(f"{cell}.sketch", True)).alias("distinct_values"),
         )
         for cell in CELLS
     ]
-    return staged.agg(F.array(*summaries).alias("cells")).select(F.inline("cells"))
+    grouped = staged.withColumn("splits", F.shiftright(F.spark_partition_id(), _SPLIT_GROUP_BITS)).groupBy("splits")
+    partials = grouped.agg(F.count("*").alias("lines"), *map(partial, CELLS))
+    return partials.agg(F.array(*summaries).alias("cells")).select(F.inline("cells"))

@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from tillhouse.functions.cells import row_hash
 from tillhouse.functions.money import total
 from tillhouse.operators.duplicates import possible_repeats
-from tillhouse.operators.frames import where_computed
+from tillhouse.operators.frames import side_by_side, where_computed
 from tillhouse.operators.numbering import number_within
-from tillhouse.quality.rules import convert, judge_records
+from tillhouse.quality.rules import convert, judge_lines
 from tillhouse.session import checkpointed
-from tillhouse.tables import CELLS
+from tillhouse.tables import CELLS, DUPLICATE
 
 
 def later_copies(staged: DataFrame) -> DataFrame:
@@ -25,27 +25,28 @@ def later_copies(staged: DataFrame) -> DataFrame:
 
 
 def checksum_cross_check(staged: DataFrame) -> DataFrame:
-    """One row that sets the excess lines per checksum against the duplicates found by comparing cells.
+    """One row that sets the excess lines per checksum against the duplicates that a load would reject.
 
     ``difference`` is above 0 if repeated lines also fail to convert, since those are rejected for that instead.
     ``convertible_difference`` leaves them out, and is 0 unless unequal lines share a checksum.
     """
-    by_checksum = (
-        judge_records(staged)
+    rejects = judge_lines(staged).agg(F.count_if(F.col("reason") == DUPLICATE).alias("duplicate_rejects"))
+    excess = (
+        convert(staged)
         .groupBy(F.unhex(row_hash()))
+        .agg(F.count("*").alias("lines"), F.count_if("converts").alias("convertible"))
         .agg(
-            F.sum("copies").alias("lines"),
-            F.sum(F.when(F.col("converts"), F.col("copies"))).alias("convertible"),
-            F.sum("duplicates").alias("duplicates"),
+            F.count_if(F.col("lines") > 1).alias("repeated_hashes"),
+            total(F.col("lines") - 1).alias("excess_by_hash"),
+            total(F.greatest(F.col("convertible") - 1, F.lit(0))).alias("convertible_excess"),
         )
     )
-    excess = total(F.col("lines") - 1)
-    return by_checksum.agg(
-        F.count_if(F.col("lines") > 1).alias("repeated_hashes"),
-        excess.alias("excess_by_hash"),
-        total("duplicates").alias("duplicate_rejects"),
-        (excess - total("duplicates")).alias("difference"),
-        (total(F.col("convertible") - 1) - total("duplicates")).alias("convertible_difference"),
+    return side_by_side(excess, rejects).selectExpr(
+        "repeated_hashes",
+        "excess_by_hash",
+        "duplicate_rejects",
+        "excess_by_hash - duplicate_rejects AS difference",
+        "convertible_excess - duplicate_rejects AS convertible_difference",
     )
 
 

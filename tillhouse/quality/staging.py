@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tillhouse.functions.cells import clean, has_content, row_hash
-from tillhouse.operators.frames import spread
-from tillhouse.tables import CELLS, STAGING
+from tillhouse.operators.frames import spread, where_computed
+from tillhouse.sources.parquet import read_paths
+from tillhouse.tables import CELLS, MALFORMED_LINES, STAGING
 from tillhouse.warehouse.run_log import Run
 from tillhouse.warehouse.store import Warehouse
 
@@ -20,13 +21,32 @@ def staged_lines(sheet: DataFrame) -> DataFrame:
     return sheet.where(has_content()).select("line_seq", *(clean(F.col(cell)).alias(cell) for cell in CELLS))
 
 
+def with_batch(lines: DataFrame, batch_id: str, now: Column) -> DataFrame:
+    """Staged lines as rows of the staging table."""
+    return lines.withColumns({"batch_id": F.lit(batch_id), "row_hash": row_hash(), "staged_at": now})
+
+
 def stage(warehouse: Warehouse, sheet: DataFrame, run: Run) -> int:
     """Replace the staging table by ``sheet``, and return the number of lines counted on the way."""
     received = Observation()
-    rows = (
-        staged_lines(spread(sheet, F.shiftright("line_seq", _RUN_BITS)))
-        .withColumns({"batch_id": F.lit(run.batch_id), "row_hash": row_hash(), "staged_at": run.now()})
-        .observe(received, F.count("*").alias("lines"))
-    )
+    lines = staged_lines(spread(sheet, F.shiftright("line_seq", _RUN_BITS)))
+    rows = with_batch(lines, run.batch_id, run.now()).observe(received, F.count("*").alias("lines"))
     warehouse.replace(STAGING, rows)
     return received.get["lines"]
+
+
+def keep_malformed_lines(warehouse: Warehouse, sheet: DataFrame, run: Run) -> int:
+    """Store the lines that came as ``raw_text`` instead of cells, and return their number.
+
+    They are added to those of earlier runs, and take the place of any that this batch id has left before.
+    """
+    stored = warehouse.read(MALFORMED_LINES)
+    if warehouse.paths(MALFORMED_LINES) and not stored.where(run.owns()).isEmpty():
+        warehouse.replace(MALFORMED_LINES, stored.where(~run.owns()))
+    if "raw_text" not in sheet.columns:
+        return 0
+    rows = where_computed(sheet.select("line_seq", "raw_text"), F.col("raw_text").isNotNull())
+    path = warehouse.write(MALFORMED_LINES, rows.withColumn("batch_id", F.lit(run.batch_id)))
+    if count := read_paths(warehouse.spark, [path], MALFORMED_LINES).count():
+        warehouse.commit(append={MALFORMED_LINES: [path]})
+    return count

@@ -9,6 +9,7 @@ from tillhouse.functions.calendar import month_label, month_of
 from tillhouse.functions.sketches import distinct_sketch
 from tillhouse.reports.measures import totals
 from tillhouse.reports.sales import with_month
+from tillhouse.scratch import written
 
 _COUNTED = {"invoices": "invoice_no", "customers": "customer_id", "products": "product_sk"}
 _QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
@@ -41,17 +42,18 @@ def ticket_quantiles(fact: DataFrame) -> DataFrame:
     """The median, 90th and 99th percentile of sale invoice totals, by the month in which the invoice begins.
 
     Spark's quantile sketch works in floating point, so each estimate is then replaced by the exact total that
-    it stands for.
+    it stands for. The estimates, three numbers per month, reach the tickets as one value, so that the invoices of a
+    month never meet in one task.
     """
-    tickets = totals(fact.where(~F.col("is_cancellation")), "invoice_no").select(
-        month_of("first_invoice_at").alias("month_start"), F.col("gross_revenue").alias("ticket")
-    )
-    size = F.col("ticket").cast("double")
-    estimates = tickets.groupBy("month_start").agg(
+    invoices = totals(fact.where(~F.col("is_cancellation")), "invoice_no").withColumnRenamed("gross_revenue", "ticket")
+    tickets = written(invoices.select(month_of("first_invoice_at").alias("month_start"), "ticket"))
+    size, month = F.col("ticket").cast("double"), F.struct("month_start")
+    by_month = tickets.groupBy("month_start").agg(
         F.percentile_approx(size, list(_QUANTILES.values()), _RANK_ACCURACY).alias("estimates")
     )
+    estimates = by_month.agg(F.map_from_entries(F.collect_list(F.struct(month, "estimates")))).scalar()
     return (
-        tickets.join(estimates, "month_start")
+        tickets.withColumn("estimates", F.element_at(estimates, month))
         .groupBy("month_start")
         .agg(
             F.count("*").alias("sale_invoices"),

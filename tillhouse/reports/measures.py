@@ -50,7 +50,12 @@ def contributions(*measures: str) -> list[Column]:
 
 
 def totals(lines: DataFrame, *keys: str, **extra: Column) -> DataFrame:
-    """The additive measures and their net values by ``keys``, with any ``extra`` aggregates."""
+    """The additive measures and their net values by ``keys``, with any ``extra`` aggregates.
+
+    ``lines`` may be totals of a finer grain already, which lets several reports share one pass over the fact.
+    """
+    if set(_ADDITIVE) <= set(lines.columns):
+        return roll_up(lines, *keys, **extra)
     measures = {name: combine.format(contribution) for name, (contribution, combine) in _ADDITIVE.items()}
     return _aggregate(lines, keys, measures, extra)
 

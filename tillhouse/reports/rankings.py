@@ -22,11 +22,12 @@ def _highest_earning(tie_break: str) -> list[Column | str]:
     return [F.desc("net_revenue"), tie_break]
 
 
-def rank_products(fact: DataFrame, products: DataFrame) -> DataFrame:
-    """Every product that has facts, with its ``units_rank`` by net units."""
+def rank_products(fact: DataFrame, products: DataFrame, count: int | None = None) -> DataFrame:
+    """Every product that has facts, or only the first ``count``, with its ``units_rank`` by net units."""
     sold = indicators(fact, "product_sk").join(products, "product_sk")
     rows = sold.select("stock_code", "description", *UNITS, *REVENUE, "sale_invoices")
-    return number_rows(rows, _best_selling(), "units_rank")
+    order = _best_selling()
+    return number_rows(rows, order, "units_rank") if count is None else first_rows(rows, order, count, "units_rank")
 
 
 def best_products(fact: DataFrame, products: DataFrame, count: int = 10) -> DataFrame:

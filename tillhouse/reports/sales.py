@@ -38,6 +38,12 @@ def with_month(lines: DataFrame) -> DataFrame:
     return lines.withColumn("month_start", month_of("invoice_date"))
 
 
+def condensed(fact: DataFrame) -> DataFrame:
+    """Totals per invoice, which can stand in for the fact in the reports overall, by month and by country."""
+    invoices = totals(with_month(fact), "invoice_no", "month_start", "country_sk", "customer_id")
+    return invoices.withColumn("invoice_date", F.col("first_invoice_at"))
+
+
 def monthly(fact: DataFrame) -> DataFrame:
     """One row per month that has facts. An invoice with lines in two months counts in both."""
     return indicators(with_month(fact), "month_start").select(
@@ -47,9 +53,8 @@ def monthly(fact: DataFrame) -> DataFrame:
 
 def per_invoice(fact: DataFrame) -> DataFrame:
     """One row per invoice number, with its earliest time, its lowest customer and its distinct products."""
-    products = fact.groupBy("invoice_no").agg(F.count_distinct("stock_code").alias("products"))
-    invoices = totals(fact, "invoice_no", customer_id=F.min("customer_id"))
-    return invoices.join(products, "invoice_no").select(
+    by_product = totals(fact, "invoice_no", "stock_code", customer_id=F.min("customer_id"))
+    return roll_up(by_product, "invoice_no", customer_id=F.min("customer_id"), products=F.count("stock_code")).select(
         "invoice_no",
         F.col("first_invoice_at").alias("invoice_at"),
         (F.col("cancellation_lines") > 0).alias("is_cancellation"),

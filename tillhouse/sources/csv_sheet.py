@@ -1,56 +1,89 @@
-"""A sheet too large for one task, as splittable CSV files whose rows are numbered by position."""
+"""CSV files too large for one task, read in splits with every line numbered by its position."""
 
 from __future__ import annotations
 
-from itertools import accumulate
+from collections.abc import Sequence
+from itertools import groupby
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions.csv_line import are_cells, fields_of, is_header
-from tillhouse.operators.frames import where_computed
-from tillhouse.session import checkpointed
+from tillhouse.errors import BatchRefused
+from tillhouse.functions.csv_line import are_cells, fields_of, is_blank, is_header
+from tillhouse.operators.lookup import lookup
+from tillhouse.scratch import written
 from tillhouse.tables import CELLS
 
 # Line 1 of a sheet is its header.
 FIRST_DATA_LINE = 2
 
 _SPLIT = ["file_path", "file_block_start"]
+_SPLIT_OFFSETS = pa.schema(
+    {
+        "file_path": pa.string(),
+        "file_block_start": pa.int64(),
+        "has_header": pa.bool_(),
+        "to_file_line": pa.int64(),
+        "earlier_lines": pa.int64(),
+    }
+)
 
 
-def read_csv_sheet(spark: SparkSession, path: str) -> DataFrame:
-    """Read the UTF-8 CSV files at ``path``, in the order of their names, as one sheet of eight text cells.
+def read_csv_sheet(spark: SparkSession, *paths: str) -> DataFrame:
+    """Read the UTF-8 CSV files at ``paths``, in the order of their names, as one sheet: one row per line.
 
-    A file without the exact header, or a line without eight fields, is an error; empty lines are skipped. Cells
-    come back untrimmed, and null if empty. ``line_seq`` counts the data rows from 2, on across files, and is
-    the same however Spark splits them.
-
-    No row is shuffled: each split counts its own rows and adds the size of the splits before it. The scan is
-    checkpointed, because a cluster that has grown or shrunk meanwhile would split the files differently.
+    ``line_seq`` is the physical line number. It counts on across files, without their later headers, and is the
+    same however Spark splits them. Cells come back untrimmed, and null if empty. A line that is neither blank nor
+    eight well-formed fields has no cells, but its ``raw_text``. A file with a wrong header raises ``BatchRefused``.
     """
-    lines = checkpointed(
-        spark.read.text(path)
-        .where(F.col("value") != "")
-        .select("value", *(f"_metadata.{name}" for name in _SPLIT), F.monotonically_increasing_id().alias("position"))
-    )
-    line, fields = F.col("value"), F.col("fields")
-    complaint = F.concat_ws(" ", F.lit("Not the header or eight CSV fields, in"), "file_path", F.lit(":"), line)
-    is_data = F.col("position") >= F.col("first_position")
-    is_sound = F.when(is_data, are_cells(fields)).otherwise(is_header(line))
-    placed = lines.join(F.broadcast(_first_lines(lines)), _SPLIT).withColumn("fields", fields_of(line))
-    return where_computed(placed, F.when(is_sound, is_data).otherwise(F.raise_error(complaint))).select(
-        (F.col("first_line") + F.col("position") - F.col("first_position")).alias("line_seq"),
-        *(F.nullif(fields[index], F.lit("")).alias(cell) for index, cell in enumerate(CELLS)),
+    lines, headless = numbered_lines(spark, paths)
+    if headless:
+        raise BatchRefused(f"{len(headless)} files do not start with the header, such as {headless[0]}.")
+    text, fields = F.col("text"), F.col("fields")
+    return (
+        lines.where(F.col("file_line") >= FIRST_DATA_LINE)
+        .withColumn("fields", fields_of(text))
+        .select(
+            (F.col("earlier_lines") + F.col("file_line")).alias("line_seq"),
+            *(F.when(are_cells(fields), F.nullif(fields[i], F.lit(""))).alias(cell) for i, cell in enumerate(CELLS)),
+            F.when(~are_cells(fields) & ~is_blank(text), text).alias("raw_text"),
+        )
     )
 
 
-def _first_lines(lines: DataFrame) -> DataFrame:
-    """Position and line number of each split's first data row. Spark's own plan of the scan is a longer list."""
-    header = (F.col("file_block_start") == 0).cast("int")
-    sizes = lines.groupBy(*_SPLIT).agg(
-        (F.count("*") - header).alias("size"), (F.min("position") + header).alias("first_position")
+def numbered_lines(spark: SparkSession, paths: Sequence[str]) -> tuple[DataFrame, list[str]]:
+    """Every line of the files, and the paths of the files that do not start with the header.
+
+    A line ends in LF or CRLF. It has its ``text``, its ``file_path``, its ``file_line`` from 1, whether that file
+    ``has_header``, and the number of ``earlier_lines`` of data in the files before it.
+
+    Each split counts its own lines and adds the size of the splits before it. The scan is stored, because a cluster
+    that has grown or shrunk meanwhile would split the files differently.
+    """
+    lines = written(
+        spark.read.text(list(paths), lineSep="\n").select(
+            F.regexp_replace("value", r"\r\z", "").alias("text"),
+            *(f"_metadata.{name}" for name in _SPLIT),
+            F.monotonically_increasing_id().alias("position"),
+        )
     )
-    splits = sizes.toArrow().sort_by([(name, "ascending") for name in _SPLIT])
-    first_lines = list(accumulate(splits["size"].to_pylist(), initial=FIRST_DATA_LINE))[:-1]
-    return lines.sparkSession.createDataFrame(splits.append_column("first_line", pa.array(first_lines, pa.int64())))
+    offsets = _split_offsets(lines)
+    placed = lookup(lines, spark.createDataFrame(pa.Table.from_pylist(offsets, _SPLIT_OFFSETS)), *_SPLIT)
+    headless = sorted({split["file_path"] for split in offsets if not split["has_header"]})
+    return placed.withColumn("file_line", F.col("position") + F.col("to_file_line")), headless
+
+
+def _split_offsets(lines: DataFrame) -> list[dict]:
+    """One row per split, a shorter list than Spark's own plan of the scan."""
+    first_header = F.min(F.when(is_header(F.col("text")), F.col("position")))
+    sizes = lines.groupBy(*_SPLIT).agg(F.count("*"), F.min("position"), first_header.eqNullSafe(F.min("position")))
+    offsets, earlier_lines = [], 0
+    for path, rows in groupby(sorted(sizes.collect()), key=lambda row: row.file_path):
+        splits, seen = list(rows), 0
+        for _, start, size, first_position, _ in splits:
+            values = (path, start, splits[0][-1], seen + 1 - first_position, earlier_lines)
+            offsets.append(dict(zip(_SPLIT_OFFSETS.names, values, strict=True)))
+            seen += size
+        earlier_lines += seen - 1
+    return offsets

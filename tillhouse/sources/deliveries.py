@@ -1,20 +1,19 @@
 """Delivered CSV files: checksums against the sender's list, and strict reading line by line.
 
-A *delivery* is a DataFrame with one row per file: ``file_id``, ``file_name``, ``listed_sha256`` and
-``content``, which is null if the file never came.
+The functions here take *stored files*: a DataFrame with one row per file, holding ``file_id``, ``file_name``,
+``listed_sha256`` and ``content``, which is null if the file never came. For files in a folder, see ``inbox``.
 """
 
 from __future__ import annotations
 
-from urllib.parse import unquote
+from collections.abc import Callable
+from typing import NamedTuple
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.cells import clean
 from tillhouse.functions.csv_line import are_cells, fields_of, is_blank, is_header
-from tillhouse.operators.numbering import number_rows
 from tillhouse.tables import CELLS
 
 # Verdicts on a file's checksum, on its header and on a line.
@@ -25,60 +24,50 @@ MISMATCH = "MISMATCH"
 BAD_HEADER = "BAD_HEADER"
 MALFORMED = "MALFORMED"
 
-# A line of a checksum list as `sha256sum` writes it: the checksum, a mode mark and a path.
-_LISTED_FILE = r"\A(\S+) [ *]?(?:.*/)?(.+)\z"
-
 # The lines of a file are dealt out to tasks in runs of 2 ** 8.
 _RUN_BITS = 8
 
 
-def read_delivery(spark: SparkSession, folder: str, checksum_list: str) -> DataFrame:
-    """The ``*.csv`` files in ``folder`` and those named in ``checksum_list``, as a delivery numbered by name.
+class Delivery(NamedTuple):
+    """The verdict on each of its ``files``, and a function that gives the judged lines of those that are OK."""
+
+    files: DataFrame
+    cleared_lines: Callable[[], DataFrame]
 
-    A name listed with different checksums can match none of them. Spark reads each file whole, up to 2 GB.
-    """
-    entry = F.col("value")
-    listed = (
-        spark.read.text(checksum_list)
-        .where(entry.rlike(_LISTED_FILE))
-        .select(F.regexp_extract(entry, _LISTED_FILE, 2), _lower_hex(F.regexp_extract(entry, _LISTED_FILE, 1)))
-        .toDF("file_name", "sha256")
-        .groupBy("file_name")
-        .agg(F.when(F.min("sha256") == F.max("sha256"), F.min("sha256")).otherwise("ambiguous").alias("listed_sha256"))
-    )
-    stored = spark.read.load(folder, "binaryFile", pathGlobFilter="*.csv")
-    contents = stored.select(F.substring_index("path", "/", -1).alias("file_name"), F.col("content").cast("string"))
-    # An empty file is listed, but gives no row.
-    found = pa.array([unquote(uri.rpartition("/")[2]) for uri in stored.inputFiles()], pa.string())
-    arrived = spark.createDataFrame(pa.table({"file_name": found})).withColumn("if_empty", F.lit(""))
-    return (
-        number_rows(listed.join(arrived, "file_name", "full"), ["file_name"], "file_id")
-        .join(contents, "file_name", "left")
-        .select("file_id", "file_name", "listed_sha256", F.coalesce("content", "if_empty").alias("content"))
-    )
 
+def stored_delivery(stored: DataFrame) -> Delivery:
+    return Delivery(verify_files(stored).drop("content"), lambda: file_lines(cleared_files(stored)))
 
-def verify_files(delivery: DataFrame) -> DataFrame:
-    """Add each file's ``size_bytes``, ``actual_sha256`` and ``status``: OK, MISSING, UNLISTED or MISMATCH."""
+
+def verify_files(stored: DataFrame) -> DataFrame:
+    """Add each file's ``size_bytes``, ``actual_sha256`` and ``status``."""
+    measures = {"size_bytes": F.octet_length("content").cast("bigint"), "actual_sha256": F.sha2("content", 256)}
+    return with_status(stored.withColumns(measures))
+
+
+def with_status(measured: DataFrame) -> DataFrame:
+    """Add the ``status`` of each file: OK, MISSING, UNLISTED or MISMATCH."""
     status = (
-        F.when(F.col("content").isNull(), MISSING)
+        F.when(F.col("size_bytes").isNull(), MISSING)
         .when(F.col("listed_sha256").isNull(), UNLISTED)
-        .when(_lower_hex(F.col("listed_sha256")) == F.col("actual_sha256"), OK)
+        .when(lower_hex(F.col("listed_sha256")) == F.col("actual_sha256"), OK)
         .otherwise(MISMATCH)
     )
-    measured = delivery.withColumns(
-        {"size_bytes": F.octet_length("content").cast("bigint"), "actual_sha256": F.sha2("content", 256)}
-    )
     return measured.withColumn("status", status)
 
 
-def cleared_files(delivery: DataFrame) -> DataFrame:
+def cleared_files(stored: DataFrame) -> DataFrame:
     """The files that are exactly the listed version, and so may be loaded."""
-    return verify_files(delivery).where(F.col("status") == OK).select(*delivery.columns)
+    return verify_files(stored).where(F.col("status") == OK).select(*stored.columns)
+
+
+def file_lines(stored: DataFrame) -> DataFrame:
+    """The ``judged_lines`` of the files that came."""
+    return judged_lines(_physical_lines(stored))
 
 
-def file_lines(delivery: DataFrame) -> DataFrame:
-    """The lines of the files that came: ``file_id``, physical ``line_seq``, ``status``, cells and ``raw_text``.
+def judged_lines(lines: DataFrame) -> DataFrame:
+    """Turn the ``text`` of lines with ``file_id`` and physical ``line_seq`` into ``status``, cells and ``raw_text``.
 
     An OK line has eight fields, given as cleaned cells. Any other line is MALFORMED and keeps its raw text
     instead. A file that does not start with the exact header gives only its first line, as BAD_HEADER. Blank
@@ -86,7 +75,7 @@ def file_lines(delivery: DataFrame) -> DataFrame:
     """
     headed = F.col("line_seq") > 1
     judged = (
-        _physical_lines(delivery)
+        lines.where(F.when(headed, ~is_blank(F.col("text"))).otherwise(~is_header(F.col("text"))))
         .withColumn("fields", F.when(headed, fields_of(F.col("text"))))
         .withColumn("status", F.when(~headed, BAD_HEADER).when(are_cells(F.col("fields")), OK).otherwise(MALFORMED))
     )
@@ -100,22 +89,21 @@ def file_lines(delivery: DataFrame) -> DataFrame:
     )
 
 
-def _physical_lines(delivery: DataFrame) -> DataFrame:
-    """The numbered ``text`` of the lines worth reporting: a wrong header, or what follows a right one.
+def _physical_lines(stored: DataFrame) -> DataFrame:
+    """The numbered ``text`` of all lines of the files with the header, and of the first line of the others.
 
     Lines are shuffled before they are parsed, so that one long file is not left to one task.
     """
     text = F.col("text")
     return (
-        delivery.where(F.col("content").isNotNull())
+        stored.where(F.col("content").isNotNull())
         .withColumn("content", F.replace("content", F.lit("\r\n"), F.lit("\n")))
         .withColumn("text", F.substring_index("content", "\n", 1))
         .select("file_id", F.posexplode(F.split(F.when(is_header(text), F.col("content")).otherwise(text), "\n")))
         .select("file_id", (F.col("pos") + 1).cast("bigint").alias("line_seq"), F.col("col").alias("text"))
-        .where(F.when(F.col("line_seq") == 1, ~is_header(text)).otherwise(~is_blank(text)))
         .repartition("file_id", F.shiftright("line_seq", _RUN_BITS))
     )
 
 
-def _lower_hex(checksum: Column) -> Column:
+def lower_hex(checksum: Column) -> Column:
     return F.translate(checksum, "ABCDEF", "abcdef")

@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.errors import BatchRefused
 from tillhouse.operators.numbering import number_rows
-from tillhouse.session import in_parallel
 from tillhouse.sources.csv_sheet import FIRST_DATA_LINE
-from tillhouse.sources.deliveries import OK, cleared_files, file_lines, verify_files
+from tillhouse.sources.deliveries import OK, Delivery
 from tillhouse.sources.sheets import Source
 from tillhouse.tables import TEXT_CELLS, Table
 from tillhouse.warehouse.store import Warehouse
@@ -29,24 +29,43 @@ DELIVERED_SHEET = Table(
 )
 
 
-def stage_files(warehouse: Warehouse, delivery: DataFrame) -> None:
-    """Replace the staged file lines by the delivery's well-formed lines, and the refused ones by all others."""
-    lines = file_lines(delivery).withColumn("outcome", F.when(F.col("status") == OK, "staged").otherwise("refused"))
+class DeliveryRefused(BatchRefused):
+    """``refused`` has the ``file_name``, ``status``, ``listed_sha256`` and ``actual_sha256`` of each bad file."""
+
+    def __init__(self, message: str, refused: DataFrame) -> None:
+        super().__init__(message)
+        self.refused = refused
+
+
+def demand_clean_delivery(verdicts: DataFrame) -> None:
+    """Raise ``DeliveryRefused`` unless there are files, and all are OK."""
+    is_bad = F.col("status") != OK
+    count, bad = verdicts.agg(F.count("*"), F.count_if(is_bad)).first()
+    if bad or not count:
+        message = f"{bad} of {count} files are missing, unlisted or changed." if count else "There are no files."
+        report = verdicts.where(is_bad).select("file_name", "status", "listed_sha256", "actual_sha256")
+        raise DeliveryRefused(message, report.orderBy("file_name"))
+
+
+def record_file_checks(warehouse: Warehouse, verdicts: DataFrame) -> None:
+    """Keep the verdicts on a delivery's files until the next delivery."""
+    warehouse.replace(FILE_CHECKS, verdicts)
+
+
+def stage_files(warehouse: Warehouse, lines: DataFrame) -> None:
+    """Replace the staged file lines by the well-formed of the judged ``lines``, and the refused ones by the rest."""
+    lines = lines.withColumn("outcome", F.when(F.col("status") == OK, "staged").otherwise("refused"))
     staged, refused = warehouse.write_apart(STAGED_FILE_LINES, lines, ("staged", "refused"))
     warehouse.commit(replace={STAGED_FILE_LINES: staged, REFUSED_FILE_LINES: refused})
 
 
-def assemble_sheet(warehouse: Warehouse, delivery: DataFrame) -> Source:
+def assemble_sheet(warehouse: Warehouse, delivery: Delivery) -> Source:
     """Join the well-formed lines of the files with a right checksum into one sheet, ready to be loaded.
 
-    The sheet is in file and line order, and remembers where each line stood. The verdicts on all files and the
-    refused lines stay in the warehouse until the next delivery.
+    The sheet is in file and line order, and remembers where each line stood. The refused lines stay in the
+    warehouse until the next delivery.
     """
-    in_parallel(
-        warehouse.spark,
-        lambda: warehouse.replace(FILE_CHECKS, verify_files(delivery)),
-        lambda: stage_files(warehouse, cleared_files(delivery)),
-    )
+    stage_files(warehouse, delivery.cleared_lines())
     lines = warehouse.read(STAGED_FILE_LINES).withColumnRenamed("line_seq", "file_line")
     numbered = number_rows(lines, ["file_id", "file_line"], "place")
     warehouse.replace(DELIVERED_SHEET, numbered.withColumn("line_seq", F.col("place") + FIRST_DATA_LINE - 1))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Sequence
+from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,6 +18,13 @@ def without_wildcards(path: str) -> str:
     return _GLOB_CHARACTERS.sub(r"\\\g<0>", path)
 
 
+def plain_path(uri: str) -> str:
+    """Spark reports files as escaped URIs, in more than one spelling, but reads them by their plain path."""
+    parts = urlsplit(uri)
+    host = f"//{parts.netloc}" if parts.netloc else ""
+    return f"{parts.scheme}:{host}{unquote(parts.path)}"
+
+
 def read_paths(spark: SparkSession, paths: Sequence[str], table: Table) -> DataFrame:
     """The rows of ``table`` in exactly these files and folders. No paths give an empty table."""
     if not paths:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.datasets import read_table, trial_warehouse
 from tillhouse.operators.frames import stack
-from tillhouse.sources.deliveries import verify_files
+from tillhouse.sources.deliveries import file_lines, verify_files
 from tillhouse.sources.intake import FILE_CHECKS, REFUSED_FILE_LINES, STAGED_FILE_LINES, stage_files
 from tillhouse.tables import SOURCE_FILES
 
@@ -19,5 +19,5 @@ def verify_source_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage the lines of all delivered CSV files, setting wrong headers and malformed lines aside."""
     warehouse = trial_warehouse(spark, data_dir)
-    stage_files(warehouse, read_table(spark, data_dir, SOURCE_FILES))
+    stage_files(warehouse, file_lines(read_table(spark, data_dir, SOURCE_FILES)))
     return stack(warehouse.read(STAGED_FILE_LINES), warehouse.read(REFUSED_FILE_LINES)).drop("raw_text")

@@ -2,33 +2,36 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.errors import BatchRefused
 from tillhouse.functions.cells import price_text, time_text
 from tillhouse.sources.csv_sheet import read_csv_sheet
 from tillhouse.sources.parquet import read_paths, without_wildcards
 from tillhouse.tables import SHEET, WORKBOOK, Table
 
 
-def _read_declared(spark: SparkSession, path: str, table: Table) -> DataFrame:
+def _read_declared(spark: SparkSession, paths: Sequence[str], table: Table) -> DataFrame:
     """Spark would read an absent column as nulls, which a load would then write over the stored values."""
-    present = {name.lower() for name in spark.read.parquet(without_wildcards(path)).columns}
-    if absent := [name for name in table.columns if name not in present]:
-        raise ValueError(f"The sheet in {path} lacks the columns {', '.join(absent)}.")
-    return read_paths(spark, [path], table)
+    for path in paths:
+        present = {name.lower() for name in spark.read.parquet(without_wildcards(path)).columns}
+        if absent := [name for name in table.columns if name not in present]:
+            raise BatchRefused(f"The sheet in {path} lacks the columns {', '.join(absent)}.")
+    return read_paths(spark, paths, table)
 
 
-def read_text_sheet(spark: SparkSession, path: str) -> DataFrame:
+def read_text_sheet(spark: SparkSession, *paths: str) -> DataFrame:
     """A Parquet sheet whose cells are text already."""
-    return _read_declared(spark, path, SHEET)
+    return _read_declared(spark, paths, SHEET)
 
 
-def read_typed_sheet(spark: SparkSession, path: str) -> DataFrame:
+def read_typed_sheet(spark: SparkSession, *paths: str) -> DataFrame:
     """A Parquet sheet of typed cells, written as canonical text so that equal values give equal checksums."""
-    return _read_declared(spark, path, WORKBOOK).withColumns(
+    return _read_declared(spark, paths, WORKBOOK).withColumns(
         {
             "quantity": F.col("quantity").cast("string"),
             "invoice_date": time_text(F.col("invoice_date")),
@@ -43,10 +46,18 @@ READERS = {"text": read_text_sheet, "typed": read_typed_sheet, "csv": read_csv_s
 
 @dataclass(frozen=True)
 class Source:
-    """Where a sheet lies and which of ``READERS`` understands it. Nothing is touched until it is read."""
+    """A sheet at one path or several, and which of ``READERS`` understands it. Nothing is touched until it is read."""
 
-    path: str
+    location: str | Sequence[str]
     kind: str = "text"
 
+    @property
+    def paths(self) -> list[str]:
+        return [self.location] if isinstance(self.location, str) else list(self.location)
+
+    @property
+    def name(self) -> str:
+        return ",".join(self.paths)
+
     def read(self, spark: SparkSession) -> DataFrame:
-        return READERS[self.kind](spark, self.path)
+        return READERS[self.kind](spark, *self.paths)

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.quality.rules import judge_lines
-from tillhouse.sources.deliveries import BAD_HEADER, MALFORMED, OK, cleared_files, file_lines, verify_files
+from tillhouse.scratch import work_tables
+from tillhouse.sources.deliveries import BAD_HEADER, MALFORMED, OK, file_lines, verify_files
 from tillhouse.sources.parquet import read_paths
 from tillhouse.streaming.increments import UNTIL_CAUGHT_UP, Changes, Trigger, start_stream
 from tillhouse.tables import DUPLICATE, REASONS, TEXT_CELLS, Table
@@ -33,24 +34,25 @@ def take_in_files(files: DataFrame, warehouse: Warehouse, trigger: Trigger = UNT
     """Verify, read and judge a streamed delivery, appending its lines and one log row per file in one step."""
 
     def write(delivery: DataFrame) -> Changes:
-        outcome = F.when(F.col("reason").isNull(), "valid").otherwise("quarantined")
-        lines = _judged_lines(delivery).withColumn("outcome", outcome)
-        valid, quarantined = warehouse.write_apart(VALID_LINES, lines, ("valid", "quarantined"))
-        log = _file_log(delivery, read_paths(warehouse.spark, valid + quarantined, QUARANTINED_LINES))
-        return Changes(
-            append={VALID_LINES: valid, QUARANTINED_LINES: quarantined, FILE_LOG: [warehouse.write(FILE_LOG, log)]}
-        )
+        with work_tables(warehouse.spark) as keep:
+            verified = keep(verify_files(delivery).select("file_id", "status", "content"))
+            outcome = F.when(F.col("reason").isNull(), "valid").otherwise("quarantined")
+            lines = _judged_lines(verified).withColumn("outcome", outcome)
+            valid, quarantined = warehouse.write_apart(VALID_LINES, lines, ("valid", "quarantined"))
+            stored = read_paths(warehouse.spark, valid + quarantined, QUARANTINED_LINES)
+            log = warehouse.write(FILE_LOG, _file_log(verified, stored))
+        return Changes(append={VALID_LINES: valid, QUARANTINED_LINES: quarantined, FILE_LOG: [log]})
 
     return start_stream(files, warehouse, FILE_LOG.name, write, trigger)
 
 
-def _judged_lines(delivery: DataFrame) -> DataFrame:
-    judged = judge_lines(file_lines(cleared_files(delivery)), within=["file_id", "status", "raw_text"])
+def _judged_lines(verified: DataFrame) -> DataFrame:
+    judged = judge_lines(file_lines(verified.where(F.col("status") == OK)), within=["file_id", "status", "raw_text"])
     reason = F.when(F.col("status") == OK, F.col("reason")).otherwise(F.col("status"))
     return judged.withColumn("reason", reason).select(*QUARANTINED_LINES.columns)
 
 
-def _file_log(delivery: DataFrame, lines: DataFrame) -> DataFrame:
+def _file_log(verified: DataFrame, lines: DataFrame) -> DataFrame:
     reason = F.col("reason")
     counts = lines.groupBy("file_id").agg(
         F.bool_or(reason == BAD_HEADER).alias("has_bad_header"),
@@ -61,4 +63,4 @@ def _file_log(delivery: DataFrame, lines: DataFrame) -> DataFrame:
         F.count_if(reason.isNull()).alias("valid_lines"),
     )
     status = F.when(F.col("status") != OK, F.col("status")).when(F.col("has_bad_header"), BAD_HEADER).otherwise(LOADED)
-    return verify_files(delivery).join(counts, "file_id", "left").withColumn("status", status).fillna(0, _LINE_COUNTS)
+    return verified.join(counts, "file_id", "left").withColumn("status", status).fillna(0, _LINE_COUNTS)

@@ -2,17 +2,18 @@
 
 from __future__ import annotations
 
-import math
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+import re
+from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillhouse.operators.frames import spread
-from tillhouse.session import scratch_folder
-from tillhouse.sources.parquet import read_paths
+from tillhouse import files
+from tillhouse.operators.frames import stack
+from tillhouse.session import scratch_folder, temporary_settings
+from tillhouse.sources.parquet import without_wildcards
 from tillhouse.tables import Table
 from tillhouse.warehouse.store import Paths, Warehouse
 
@@ -30,6 +31,8 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+_SYSTEM_AND_PATH = re.compile(r"(\w+:(?://[^/]*)?)/(.*)", re.DOTALL)
+
 
 class Changes(NamedTuple):
     """What an increment has written: paths that replace their table, and paths to append to theirs."""
@@ -39,32 +42,43 @@ class Changes(NamedTuple):
 
 
 def read_arrivals(spark: SparkSession, folder: str, table: Table, files_per_increment: int) -> DataFrame:
-    """The Parquet files that land in ``folder``, as a stream of rows of ``table``."""
-    return spark.readStream.schema(table.schema).option("maxFilesPerTrigger", files_per_increment).parquet(folder)
+    """The Parquet files that land in ``folder``, as a stream of rows of ``table`` with their ``arrival``.
+
+    Rows arrive in the order of their file's modification time, then its path, then their place in it.
+    """
+    return _read_stream(spark, folder, table, maxFilesPerTrigger=files_per_increment)
 
 
-def backfill(spark: SparkSession, paths: Sequence[str], table: Table, increments: int = 3) -> DataFrame:
-    """A stored table as a stream of about that many increments.
+def backfill(spark: SparkSession, paths: Sequence[str], table: Table, increment_bytes: int = 1 << 36) -> DataFrame:
+    """A stored table streamed where it lies, in increments of whole files of about ``increment_bytes``."""
+    by_system: dict[str, list[str]] = {}
+    for path in paths or [scratch_folder(spark, "empty")]:
+        system, rest = _SYSTEM_AND_PATH.fullmatch(files.qualified(spark, path)).groups()
+        # Hadoop takes one level of escapes off the alternatives of a pattern before it matches them.
+        by_system.setdefault(system, []).append(without_wildcards(without_wildcards(rest)).replace(",", r"\,"))
+    patterns = (f"{system}/{{{','.join(rests)}}}" for system, rests in by_system.items())
+    return stack(*(_read_stream(spark, pattern, table, maxBytesPerTrigger=increment_bytes) for pattern in patterns))
 
-    An increment is made of whole files of one folder. A table that is not laid out like that is copied first.
-    """
-    rows = read_paths(spark, paths, table)
-    if len(paths) != 1 or len(rows.inputFiles()) < increments:
-        paths = [f"{scratch_folder(spark, 'backfill')}/{table.name}"]
-        files = increments * max(rows.rdd.getNumPartitions(), spark.sparkContext.defaultParallelism)
-        spread(rows, *table.key).write.option("maxRecordsPerFile", math.ceil(rows.count() / files)).parquet(paths[0])
-        rows = read_paths(spark, paths, table)
-    share = len(rows.inputFiles()) / increments
-    return read_arrivals(spark, paths[0], table, files_per_increment=math.ceil(share) if share >= 2 else 1)
+
+def _read_stream(spark: SparkSession, pattern: str, table: Table, **limit: int) -> DataFrame:
+    arrival = F.struct("_metadata.file_modification_time", "_metadata.file_path", "_metadata.row_index")
+    return spark.readStream.schema(table.schema).options(**limit).parquet(pattern).withColumn("arrival", arrival)
 
 
 def start_stream(
-    rows: DataFrame, warehouse: Warehouse, name: str, write: Callable[[DataFrame], Changes], trigger: Trigger
+    rows: DataFrame,
+    warehouse: Warehouse,
+    name: str,
+    write: Callable[[DataFrame], Changes],
+    trigger: Trigger,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Start, or restart, the stream ``name``, which calls ``write`` for each increment and commits the changes.
 
     The increment's number is committed together with them. If the stream dies before Spark has noted that in
     its own checkpoint, the increment comes again and is recognised.
+
+    State keeps for good the ``state_partitions`` of its first start, by default the session's shuffle partitions.
     """
 
     def apply(increment: DataFrame, number: int) -> None:
@@ -78,20 +92,9 @@ def start_stream(
             raise RuntimeError(f"The checkpoint of {name} is at increment {number}, but its tables at {committed}.")
 
     writer = rows.writeStream.outputMode("update").foreachBatch(apply).trigger(**trigger)
-    # State keeps the partitions it starts with, so their number follows the cluster rather than Spark's fixed 200.
-    partitions = {"spark.sql.shuffle.partitions": str(rows.sparkSession.sparkContext.defaultParallelism)}
-    with _defaults(rows.sparkSession, _STATE_SETTINGS | partitions):
+    spark = rows.sparkSession
+    settings = {key: spark.conf.get(key, None) or value for key, value in _STATE_SETTINGS.items()}
+    if state_partitions:
+        settings["spark.sql.shuffle.partitions"] = str(state_partitions)
+    with temporary_settings(spark, settings):
         return writer.start(checkpointLocation=f"{warehouse.folder}/streams/{name}")
-
-
-@contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply those settings that the user has not chosen, for as long as it takes a starting stream to copy them."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)

@@ -1,4 +1,7 @@
-"""The streams, each backfilled from a data folder into a trial warehouse until it has caught up."""
+"""The streams, each backfilled from a data folder into a trial warehouse until it has caught up.
+
+A stream that is given as ``rows`` takes the place of the folder's table.
+"""
 
 from __future__ import annotations
 
@@ -13,42 +16,50 @@ from tillhouse.tables import CALENDAR, COUNTRY, DIMENSIONS, FACT, NATURAL_KEY, S
 from tillhouse.warehouse.run_log import Run
 
 
-def _stream(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
-    return backfill(spark, table_paths(spark, data_dir, table)[table], table)
+def _stream(spark: SparkSession, data_dir: str, table: Table, rows: DataFrame | None) -> DataFrame:
+    return backfill(spark, table_paths(spark, data_dir, table)[table], table) if rows is None else rows
 
 
-def stream_file_intake(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_file_intake(spark: SparkSession, data_dir: str, rows: DataFrame | None = None) -> DataFrame:
     """Take in files as they arrive: verify the checksum, read, apply the rules and log one result per file."""
     warehouse = trial_warehouse(spark, data_dir)
-    take_in_files(_stream(spark, data_dir, SOURCE_FILES), warehouse).awaitTermination()
+    take_in_files(_stream(spark, data_dir, SOURCE_FILES, rows), warehouse).awaitTermination()
     return warehouse.read(FILE_LOG)
 
 
-def stream_line_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_line_quality(
+    spark: SparkSession, data_dir: str, rows: DataFrame | None = None, state_partitions: int | None = None
+) -> DataFrame:
     """Count valid and rejected lines per month as sheet rows arrive, catching duplicates across increments."""
-    warehouse = trial_warehouse(spark, data_dir)
-    totals.count_line_quality(_stream(spark, data_dir, SHEET), warehouse).awaitTermination()
+    warehouse, rows = trial_warehouse(spark, data_dir), _stream(spark, data_dir, SHEET, rows)
+    totals.count_line_quality(rows, warehouse, state_partitions=state_partitions).awaitTermination()
     return warehouse.read(totals.LINE_QUALITY)
 
 
-def stream_daily_country_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_daily_country_revenue(
+    spark: SparkSession, data_dir: str, rows: DataFrame | None = None, state_partitions: int | None = None
+) -> DataFrame:
     """Keep revenue per day and country current straight from sheet rows, cleaned and deduplicated on the way."""
-    warehouse = trial_warehouse(spark, data_dir)
-    totals.sum_daily_revenue(_stream(spark, data_dir, SHEET), warehouse).awaitTermination()
+    warehouse, rows = trial_warehouse(spark, data_dir), _stream(spark, data_dir, SHEET, rows)
+    totals.sum_daily_revenue(rows, warehouse, state_partitions=state_partitions).awaitTermination()
     return warehouse.read(totals.DAILY_REVENUE)
 
 
-def stream_monthly_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_monthly_indicators(
+    spark: SparkSession, data_dir: str, rows: DataFrame | None = None, state_partitions: int | None = None
+) -> DataFrame:
     """Keep the monthly report current as facts arrive, with exact invoice counts and late rows included."""
-    warehouse = trial_warehouse(spark, data_dir)
-    totals.sum_monthly_indicators(_stream(spark, data_dir, FACT), warehouse).awaitTermination()
+    warehouse, rows = trial_warehouse(spark, data_dir), _stream(spark, data_dir, FACT, rows)
+    totals.sum_monthly_indicators(rows, warehouse, state_partitions=state_partitions).awaitTermination()
     return warehouse.read(totals.MONTHLY_INDICATORS).drop("total_invoices")
 
 
-def stream_warehouse_load(spark: SparkSession, data_dir: str, run: Run = TRIAL_RUN) -> DataFrame:
+def stream_warehouse_load(
+    spark: SparkSession, data_dir: str, rows: DataFrame | None = None, run: Run = TRIAL_RUN
+) -> DataFrame:
     """Merge work lines into dimensions and fact as they arrive, and return the fact with its country and date."""
     warehouse = trial_warehouse(spark, data_dir, FACT, *DIMENSIONS)
-    merge_lines(_stream(spark, data_dir, WORK), warehouse, run).awaitTermination()
+    merge_lines(_stream(spark, data_dir, WORK, rows), warehouse, run).awaitTermination()
     values = ("customer_id", "quantity", "unit_price", "amount", "is_cancellation", "invoice_date", "batch_id")
     return (
         warehouse.read(FACT)

@@ -45,7 +45,9 @@ MONTHLY_INDICATORS = Table(
 )
 
 
-def count_line_quality(sheet: DataFrame, warehouse: Warehouse, trigger: Trigger = UNTIL_CAUGHT_UP) -> StreamingQuery:
+def count_line_quality(
+    sheet: DataFrame, warehouse: Warehouse, trigger: Trigger = UNTIL_CAUGHT_UP, state_partitions: int | None = None
+) -> StreamingQuery:
     """Keep ``LINE_QUALITY`` current: the lines of a streamed sheet by month and by rejection reason, or VALID.
 
     Every line is first counted as a duplicate. The first of its kind is then moved to its own outcome.
@@ -61,10 +63,13 @@ def count_line_quality(sheet: DataFrame, warehouse: Warehouse, trigger: Trigger
     arrivals = lines.select("year_month", unless_first.alias("outcome"), F.lit(1).alias("line_count"))
     firsts = _new_rows(where_computed(lines, F.col("converts")).select("record", "year_month", "outcome"))
     moves = firsts.select("year_month", as_rows(["outcome", "line_count"], [(DUPLICATE, -1), (F.col("outcome"), 1)]))
-    return _keep_totals(stack(arrivals, moves), warehouse, LINE_QUALITY, _without_zero_counts, trigger)
+    changes = stack(arrivals, moves)
+    return _keep_totals(changes, warehouse, LINE_QUALITY, _without_zero_counts, trigger, state_partitions)
 
 
-def sum_daily_revenue(sheet: DataFrame, warehouse: Warehouse, trigger: Trigger = UNTIL_CAUGHT_UP) -> StreamingQuery:
+def sum_daily_revenue(
+    sheet: DataFrame, warehouse: Warehouse, trigger: Trigger = UNTIL_CAUGHT_UP, state_partitions: int | None = None
+) -> StreamingQuery:
     """Keep ``DAILY_REVENUE`` current: revenue by day and country of the lines that a load would accept."""
     values = work_values()
     judged = convert(staged_lines(sheet)).withColumn("reason", rejection_reason(is_repeat=False))
@@ -76,11 +81,11 @@ def sum_daily_revenue(sheet: DataFrame, warehouse: Warehouse, trigger: Trigger =
     changes = _new_rows(accepted).select(
         *DAILY_REVENUE.key, F.lit(1).alias("line_count"), *contributions("gross_revenue", "cancelled_value")
     )
-    return _keep_totals(changes, warehouse, DAILY_REVENUE, _with_net, trigger)
+    return _keep_totals(changes, warehouse, DAILY_REVENUE, _with_net, trigger, state_partitions)
 
 
 def sum_monthly_indicators(
-    facts: DataFrame, warehouse: Warehouse, trigger: Trigger = UNTIL_CAUGHT_UP
+    facts: DataFrame, warehouse: Warehouse, trigger: Trigger = UNTIL_CAUGHT_UP, state_partitions: int | None = None
 ) -> StreamingQuery:
     """Keep ``MONTHLY_INDICATORS`` current from a stream of new facts, counting each invoice once per month."""
     facts = with_month(facts)
@@ -93,22 +98,23 @@ def sum_monthly_indicators(
         total_invoices=F.lit(True),
     )
     changes = stack(amounts, invoices.drop("invoice_no"))
-    return _keep_totals(changes, warehouse, MONTHLY_INDICATORS, lambda sums: with_rates(_with_net(sums)), trigger)
+    return _keep_totals(changes, warehouse, MONTHLY_INDICATORS, _with_net_and_rates, trigger, state_partitions)
 
 
 def first_arrivals(rows: DataFrame, keys: Sequence[str], **kinds: Column) -> DataFrame:
-    """For each key in an increment and each kind of row: 1 if the key never had such a row before, else 0.
+    """A row for each key and kind in an increment. The kind's column is 1 if the key never had that kind before.
 
     ``dropDuplicates`` would shuffle every copy of a hot key to one task. An aggregate combines copies before
-    the shuffle, and can still tell a first arrival: the increment's time, which Spark keeps when it repeats
-    one, is then also the earliest on record.
+    the shuffle, and can still tell a first arrival: only then has it seen just one increment's time, which Spark
+    keeps when it repeats one. Which of two times is the later does not matter, so the clock may step back.
     """
-    arrival = F.col("_arrival")
-    is_first = {name: F.min(F.when(kind, arrival)).eqNullSafe(F.max(arrival)) for name, kind in kinds.items()}
+    kinds_of_row = F.array_compact(F.array(*(F.when(kind, number) for number, kind in enumerate(kinds.values()))))
+    flags = [F.expr(f"int(_first AND _kind = {number}) AS {name}") for number, name in enumerate(kinds)]
     return (
-        rows.withColumn("_arrival", F.current_timestamp())
-        .groupBy(*keys)
-        .agg(*(flag.cast("int").alias(name) for name, flag in is_first.items()))
+        rows.select(*keys, F.explode(kinds_of_row).alias("_kind"), F.current_timestamp().alias("_time"))
+        .groupBy(*keys, "_kind")
+        .agg((F.min("_time") == F.max("_time")).alias("_first"))
+        .select(*keys, *flags)
     )
 
 
@@ -126,12 +132,21 @@ def _with_net(sums: DataFrame) -> DataFrame:
     return sums.withColumn("net_revenue", net_revenue())
 
 
+def _with_net_and_rates(sums: DataFrame) -> DataFrame:
+    return with_rates(_with_net(sums))
+
+
 def _without_zero_counts(sums: DataFrame) -> DataFrame:
     return sums.where(F.col("line_count") != 0)
 
 
 def _keep_totals(
-    changes: DataFrame, warehouse: Warehouse, table: Table, finish: Callable[[DataFrame], DataFrame], trigger: Trigger
+    changes: DataFrame,
+    warehouse: Warehouse,
+    table: Table,
+    finish: Callable[[DataFrame], DataFrame],
+    trigger: Trigger,
+    state_partitions: int | None,
 ) -> StreamingQuery:
     """Add each increment of ``changes`` to ``table`` by its key. ``finish`` derives its other columns from the sums."""
     sums = [total(name).alias(name) for name in changes.columns if name not in table.key]
@@ -140,4 +155,4 @@ def _keep_totals(
         updated = stack(warehouse.read(table), increment).groupBy(*table.key).agg(*sums)
         return Changes(replace={table: [warehouse.write(table, finish(updated))]})
 
-    return start_stream(changes, warehouse, table.name, write, trigger)
+    return start_stream(changes, warehouse, table.name, write, trigger, state_partitions)

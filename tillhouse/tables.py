@@ -121,6 +121,13 @@ STAGING = Table(
     checks=_LINE_CHECKS,
 )
 
+# Lines of a CSV sheet that could not be split into cells. A warehouse has this table once there was such a line.
+MALFORMED_LINES = Table(
+    "malformed_lines",
+    {"batch_id": "string", "line_seq": "bigint", "raw_text": "string"},
+    key=("batch_id", "line_seq"),
+)
+
 QUARANTINE = Table(
     "rejected_rows",
     {

@@ -28,3 +28,8 @@ def write_rejects(warehouse: Warehouse, rejected: DataFrame, run: Run) -> str:
     missing = explained.join(stored, list(QUARANTINE.key), "left_anti")
     new = upsert(stored.limit(0), missing, QUARANTINE, run.now(), after=warehouse.highest_key(QUARANTINE))
     return warehouse.write(QUARANTINE, new)
+
+
+def stale_rejects(warehouse: Warehouse, rejected: DataFrame, run: Run) -> DataFrame:
+    """What an earlier try under the run's batch id has left in the quarantine, and this one does not reject."""
+    return warehouse.read(QUARANTINE).where(run.owns()).join(rejected, ["line_seq", "reason"], "left_anti")

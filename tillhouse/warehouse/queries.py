@@ -19,7 +19,7 @@ from tillhouse.tables import (
 )
 from tillhouse.warehouse.dimensions import dimension_members, update_dimensions
 from tillhouse.warehouse.fact import write_merged_fact
-from tillhouse.warehouse.run_log import Run, write_closed_log
+from tillhouse.warehouse.run_log import Run, among_batches, write_closed_log
 from tillhouse.warehouse.summary import write_summaries
 
 
@@ -61,5 +61,6 @@ def batch_indicators(spark: SparkSession, data_dir: str, run: Run = TRIAL_RUN) -
 def close_run(spark: SparkSession, data_dir: str, run: Run = TRIAL_RUN) -> DataFrame:
     """Close the work table's run with counts taken afresh from work, quarantine and fact; return the whole log."""
     warehouse = trial_warehouse(spark, data_dir, RUN_LOG, WORK, QUARANTINE, FACT)
-    warehouse.commit(replace={RUN_LOG: [write_closed_log(warehouse, warehouse.read(WORK), run.now())]})
+    lines = warehouse.read(WORK)
+    warehouse.commit(replace={RUN_LOG: [write_closed_log(warehouse, lines, run.now(), among_batches(lines))]})
     return warehouse.read(RUN_LOG)

@@ -8,14 +8,14 @@ from contextlib import contextmanager
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.calendar import time_literal
 from tillhouse.functions.money import total
 from tillhouse.operators.frames import literal_table, stack
 from tillhouse.operators.upsert import upsert
-from tillhouse.tables import DUPLICATE, FACT, FAILED, QUARANTINE, RUN_LOG, STAGING, SUCCESS, WORK, Table
+from tillhouse.tables import DIMENSIONS, DUPLICATE, FACT, FAILED, QUARANTINE, RUN_LOG, STAGING, SUCCESS, WORK, Table
 from tillhouse.warehouse.store import Warehouse
 
 
@@ -39,6 +39,9 @@ class Run:
         """Whether a row carries this run's batch id."""
         return F.col("batch_id") == self.batch_id
 
+    def as_batches(self, spark: SparkSession) -> DataFrame:
+        return literal_table(spark, ["batch_id"], [(self.batch_id,)])
+
 
 def record(warehouse: Warehouse, run: Run, **values: object) -> None:
     """Set the named columns of the run's log row, creating the row if there is none."""
@@ -54,16 +57,30 @@ def open_run(warehouse: Warehouse, run: Run, source_path: str) -> None:
 
 
 @contextmanager
-def failure_logged(warehouse: Warehouse, run: Run) -> Iterator[None]:
-    """Log the run as FAILED if the block raises, and pass the error on."""
+def failure_logged(warehouse: Warehouse, run: Run, batches: DataFrame | None = None) -> Iterator[None]:
+    """If the block raises, log the run, or else ``batches``, as FAILED and pass the error on.
+
+    The same commit puts back work table, quarantine and dimensions as they were before the block. They are left
+    alone only if another job has committed meanwhile, as that may have built on them.
+    """
+    before = {table: warehouse.paths(table) for table in (WORK, QUARANTINE, *DIMENSIONS)}
     try:
         yield
     except Exception as error:
         headline = f"{type(error).__name__}: {str(error).strip()}".splitlines()[0]
-        record(warehouse.reopen(), run, status=FAILED, finished_at=run.now(), error_message=headline)
+        outcome = {"status": F.lit(FAILED), "finished_at": run.now(), "error_message": F.lit(headline)}
+        failed = (run.as_batches(warehouse.spark) if batches is None else batches).withColumns(outcome)
+        current = warehouse.reopen()
+        log = current.write(RUN_LOG, upsert(current.read(RUN_LOG), failed, RUN_LOG, outcome["finished_at"]))
+        current.commit(replace={RUN_LOG: [log]} | (before if current.version == warehouse.version else {}))
         raise
 
 
+def among_batches(rows: DataFrame) -> Column:
+    """A condition that every ``batch_id`` in ``rows`` meets and that reaches a scan. For one batch it is exact."""
+    return F.col("batch_id").between(*rows.agg(F.min("batch_id"), F.max("batch_id")).first())
+
+
 def write_closed_log(warehouse: Warehouse, batches: DataFrame, now: Column, among: Column | str = "true") -> str:
     """Write the log with every ``batch_id`` of ``batches`` recounted and set to SUCCESS; return the path to commit.
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import copy
 import json
 import threading
 import uuid
@@ -64,6 +65,16 @@ class Warehouse:
         """The warehouse as a new reader finds it, with what other jobs have committed meanwhile."""
         return Warehouse(self.spark, self.folder)
 
+    def preview(self, replace: Paths) -> Warehouse:
+        """The warehouse as it would read after committing ``replace``. It is not for committing itself."""
+        view = copy.copy(self)
+        view._version = self._version | {"tables": self._version["tables"] | _entries(replace)}
+        return view
+
+    @property
+    def version(self) -> int:
+        return self._version["number"]
+
     def tables(self) -> list[Table]:
         """The names, columns and keys of all tables in this version."""
         return [Table(name, entry["columns"], tuple(entry["key"])) for name, entry in self._version["tables"].items()]
@@ -99,13 +110,16 @@ class Warehouse:
         rows.selectExpr(*declared).write.parquet(folder, compression=_COMPRESSION)
         return folder
 
-    def write_apart(self, table: Table, rows: DataFrame, outcomes: Sequence[str]) -> list[list[str]]:
+    def write_apart(
+        self, table: Table, rows: DataFrame, outcomes: Sequence[str], order: Sequence[str] = ()
+    ) -> list[list[str]]:
         """Write ``rows`` in one pass, beside ``table``, to a separate folder for each value of their ``outcome``.
 
-        Returns the paths of each of ``outcomes``; none for one that has no rows.
+        Returns the paths of each of ``outcomes``; none for one that has no rows. Each file is sorted by ``order``.
         """
         folder = self._new_folder(table)
-        rows.write.parquet(folder, partitionBy="outcome", compression=_COMPRESSION)
+        writer = rows.sortWithinPartitions("outcome", *order).write
+        writer.parquet(folder, partitionBy="outcome", compression=_COMPRESSION)
         paths = (f"{folder}/outcome={name}" for name in outcomes)
         return [[path] if files.exists(self.spark, path) else [] for path in paths]
 

@@ -3,16 +3,23 @@
 from __future__ import annotations
 
 from tillhouse import files
+from tillhouse.sources.parquet import read_paths, without_wildcards
 from tillhouse.tables import Table
 from tillhouse.warehouse.store import Warehouse
 
 
-def compact(warehouse: Warehouse, table: Table) -> None:
-    """Rewrite ``table`` in key order, as few large files.
+def compact(warehouse: Warehouse, table: Table, small_bytes: int = 16 << 20) -> None:
+    """Rewrite the files of ``table`` under ``small_bytes`` in key order, as few large ones. The others stay.
 
     Every load and every increment of a stream adds files, often small ones with overlapping ranges of keys.
     """
-    warehouse.replace(table, warehouse.read(table).orderBy(*table.key))
+    spark = warehouse.spark
+    listing = spark.read.load([without_wildcards(path) for path in warehouse.paths(table)], "binaryFile")
+    sizes = dict(listing.select("path", "length").collect())
+    small = {path for path, size in sizes.items() if size < small_bytes}
+    if len(small) > 1:
+        merged = warehouse.write(table, read_paths(spark, sorted(small), table).orderBy(*table.key))
+        warehouse.commit(replace={table: [*sorted(sizes.keys() - small), merged]})
 
 
 def superseded_folders(warehouse: Warehouse) -> list[str]:
