@@ -6,7 +6,9 @@ import copy
 import json
 import threading
 import uuid
+from bisect import bisect_left
 from collections.abc import Mapping, Sequence
+from itertools import count
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,10 +40,9 @@ class Warehouse:
         self.spark = spark
         self.folder = files.qualified(spark, folder)
         self._lock = threading.Lock()
-        versions = [name for name in files.list_names(spark, f"{self.folder}/versions") if name.endswith(".json")]
-        if not versions:
+        if not self.exists(spark, folder):
             raise FileNotFoundError(f"There is no warehouse in {folder}.")
-        self._version = json.loads(files.read_text(spark, f"{self.folder}/versions/{versions[-1]}"))
+        self._version = json.loads(files.read_text(spark, _version_path(folder, _newest_version(spark, folder))))
 
     @staticmethod
     def exists(spark: SparkSession, folder: str) -> bool:
@@ -163,6 +164,16 @@ def _version_path(folder: str, number: int) -> str:
     return f"{folder}/versions/{number:012d}.json"
 
 
+def _newest_version(spark: SparkSession, folder: str) -> int:
+    """Versions are numbered without gaps, so the last is found by bisection rather than by listing them all."""
+
+    def is_free(number: int) -> bool:
+        return not files.exists(spark, _version_path(folder, number))
+
+    bound = next(2**power for power in count() if is_free(2**power))
+    return bisect_left(range(bound), True, lo=bound // 2, key=is_free) - 1
+
+
 def _publish(spark: SparkSession, folder: str, version: dict) -> None:
     try:
         files.create_text(spark, _version_path(folder, version["number"]), json.dumps(version, indent=1))
