@@ -14,8 +14,10 @@ from tillhouse.tables import (
     DIMENSIONS,
     FACT,
     FACT_DRAFT,
+    KEYED_LINES,
     PRODUCT_DRAFT,
     QUARANTINE,
+    RESENT_SHEET,
     RUN_LOG,
     SHEET,
     SOURCE_FILES,
@@ -23,7 +25,8 @@ from tillhouse.tables import (
     WORKBOOK,
 )
 
-INPUT_TABLES = (SHEET, WORKBOOK, SOURCE_FILES, WORK, FACT, *DIMENSIONS, QUARANTINE, RUN_LOG, FACT_DRAFT, PRODUCT_DRAFT)
+SOURCES = (SHEET, RESENT_SHEET, WORKBOOK, SOURCE_FILES, KEYED_LINES)
+INPUT_TABLES = (*SOURCES, WORK, FACT, *DIMENSIONS, QUARANTINE, RUN_LOG, FACT_DRAFT, PRODUCT_DRAFT)
 
 SOLD_AT = datetime(2024, 1, 5, 10)
 STORED_AT = datetime(2024, 2, 1, 2)

@@ -6,6 +6,7 @@ import pytest
 from tests.awkward_tables import awkward_tables
 from tests.builders import INPUT_TABLES, export_tables
 from tillhouse.session import build_session
+from tillhouse.tables import KEYED_LINES, RESENT_SHEET, SHEET, WORK
 from tillhouse.warehouse.store import Warehouse
 
 
@@ -62,7 +63,9 @@ def large_dir():
 
 @pytest.fixture(scope="session")
 def awkward_dir(tmp_path_factory):
-    return export_tables(tmp_path_factory.mktemp("awkward"), awkward_tables(seed=1))
+    tables = awkward_tables(seed=1)
+    tables |= {RESENT_SHEET: tables[SHEET], KEYED_LINES: tables[WORK]}
+    return export_tables(tmp_path_factory.mktemp("awkward"), tables)
 
 
 @pytest.fixture(scope="session")

@@ -16,7 +16,12 @@ from tests.comparing import assert_same_table, run_sql, values
 from tillhouse.datasets import read_table
 from tillhouse.insights.demand import backtest_forecast
 from tillhouse.insights.outliers import unusual_lines
-from tillhouse.insights.queries import customer_segments, product_demand_forecast, product_recommendations
+from tillhouse.insights.queries import (
+    customer_segments,
+    entry_mistake_review,
+    product_demand_forecast,
+    product_recommendations,
+)
 from tillhouse.insights.segments import segment_customers
 from tillhouse.tables import FACT, WORK
 
@@ -190,3 +195,8 @@ def test_planted_mistakes_are_found_and_ordinary_lines_left_alone(spark, large_d
     assert share_flagged(held_out) < 0.03
     assert share_flagged(held_out.withColumn("unit_price", F.col("unit_price") * 10)) > 0.97
     assert share_flagged(held_out.withColumn("quantity", F.col("quantity") * 1000)) > 0.97
+
+
+def test_most_corrected_lines_are_flagged_and_most_flags_are_right(spark, large_dir):
+    outcomes = dict(entry_mistake_review(spark, large_dir).groupBy("outcome").count().collect())
+    assert outcomes["CAUGHT"] > max(outcomes["MISSED"], 4 * outcomes.get("FALSE_ALARM", 0))

@@ -13,7 +13,7 @@ from tillhouse.datasets import TRIAL_RUN, read_staged, read_table, read_tables,
 from tillhouse.operators.constraints import key_counts
 from tillhouse.plans.load import publish_treatment
 from tillhouse.quality.rules import judge_records, work_lines
-from tillhouse.quality.staging import stage, with_batch
+from tillhouse.quality.staging import stage, staged_lines, with_batch
 from tillhouse.quality.treatment import treat
 from tillhouse.reports.runs import latest_successful
 from tillhouse.tables import (
@@ -25,6 +25,7 @@ from tillhouse.tables import (
     PRODUCT,
     PRODUCT_DRAFT,
     QUARANTINE,
+    RESENT_SHEET,
     RUN_LOG,
     STAGING,
     WORK,
@@ -157,3 +158,9 @@ def shifted_line_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def realign_resent_sheet(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match the sheet's lines one to one to stored facts, although line numbers shifted and values were corrected."""
     return realign(_sheet_work_lines(spark, data_dir), read_table(spark, data_dir, FACT))
+
+
+def realign_edited_sheet(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the stored fact of each line of an earlier sheet that was edited, numbered afresh and sent again."""
+    resent, fact = read_tables(spark, data_dir, RESENT_SHEET, FACT)
+    return realign(work_lines(judge_records(staged_lines(resent))), fact)

@@ -66,6 +66,21 @@ def unusual_lines(
     )
 
 
+def review_flags(flagged: DataFrame, keyed: DataFrame, corrected: DataFrame) -> DataFrame:
+    """The keyed lines that were flagged or had their price or quantity corrected: CAUGHT, MISSED or FALSE_ALARM."""
+    final = corrected.select("line_seq", *(F.col(cell).alias(f"corrected_{cell}") for cell in _CELLS))
+    was_wrong = F.expr(" OR ".join(f"{cell} != corrected_{cell}" for cell in _CELLS))
+    was_flagged = F.col("unusual_cells").isNotNull()
+    outcome = F.when(was_wrong & was_flagged, "CAUGHT").when(was_wrong, "MISSED").when(was_flagged, "FALSE_ALARM")
+    return (
+        keyed.select("line_seq", "invoice_no", "stock_code", *_CELLS)
+        .join(final, "line_seq")
+        .join(flagged.select("line_seq", "unusual_cells"), "line_seq", "left")
+        .withColumn("outcome", outcome)
+        .dropna(subset="outcome")
+    )
+
+
 def _shop_log_quantiles(sales: DataFrame) -> Column:
     """The logarithms of the quantiles over all sales, by cell. Sales are first counted in steps of 1%."""
     steps = sales.select(as_rows(["cell", "step"], [(cell, F.round(F.ln(cell), 2)) for cell in _CELLS]))

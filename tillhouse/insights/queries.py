@@ -9,10 +9,10 @@ from tillhouse.insights.aliases import alias_groups
 from tillhouse.insights.baskets import sold_together
 from tillhouse.insights.cancellations import revenue_after_returns, undone_sales
 from tillhouse.insights.demand import backtest_forecast
-from tillhouse.insights.outliers import unusual_lines
+from tillhouse.insights.outliers import review_flags, unusual_lines
 from tillhouse.insights.recommendations import recommend, split_last_days
 from tillhouse.insights.segments import segment_customers
-from tillhouse.tables import FACT, PRODUCT, WORK
+from tillhouse.tables import FACT, KEYED_LINES, PRODUCT, WORK
 
 
 def match_cancellations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,3 +54,9 @@ def product_recommendations(spark: SparkSession, data_dir: str, held_out_days: i
 def flag_unusual_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn each product's usual price and quantity, and list the work lines that look like entry mistakes."""
     return unusual_lines(*read_tables(spark, data_dir, FACT, WORK))
+
+
+def entry_mistake_review(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flag the lines as first typed in, and tell from their later corrections which flags were right or lacking."""
+    fact, keyed, corrected = read_tables(spark, data_dir, FACT, KEYED_LINES, WORK)
+    return review_flags(unusual_lines(fact, keyed), keyed, corrected)

@@ -271,3 +271,7 @@ WAREHOUSE_TABLES = (RUN_LOG, STAGING, QUARANTINE, WORK, *DIMENSIONS, FACT, BATCH
 # Versions written without constraints, waiting for their checks.
 FACT_DRAFT = replace(FACT, name="fact_draft")
 PRODUCT_DRAFT = replace(PRODUCT, name="product_draft")
+
+# An earlier sheet that was edited and sent again, and work lines as first typed in, before anyone corrected them.
+RESENT_SHEET = replace(SHEET, name="resent_rows")
+KEYED_LINES = replace(WORK, name="keyed_lines")
