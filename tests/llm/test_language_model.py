@@ -63,7 +63,7 @@ def test_counts_equal_brute_force_and_an_untrained_network_equals_the_baseline(s
         for (doc_id, _), own, out in zip(rows, tokens, held)
     ]
 
-    settings = ModelSettings(network_words=20, broadcast_words=50, width=4, rounds=())
+    settings = ModelSettings(network_words=20, broadcast_words=50, width=4, phases=())
     corpus = documents(spark, rows, clashing=["held_out", "score", "row", "key"])
     found = [(str(row[0]), *row[1:]) for row in score_documents(corpus, F.col("doc_id") % 3 == 0, settings).collect()]
     for got, wanted in zip(sorted(found), sorted(expected), strict=True):
@@ -89,3 +89,8 @@ def test_the_model_beats_the_baseline_on_held_out_documents(spark, sample_dir):
     rows = queries.language_model_scores(spark, sample_dir).collect()
     assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 10 == 0) for row in rows)
     assert np.mean([row.score > row.base_score for row in rows if row.held_out]) > 0.8
+
+
+def test_huge_weights_do_not_overflow(model):
+    model.outputs *= 200
+    assert np.isfinite(model.log_likelihoods(texts_of([3, 17, 29]))).all()

@@ -2,7 +2,9 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from tests.comparing import run_sql, values
 from tillhouse.llm.neighbours import SearchSettings, nearest_neighbours
+from tillhouse.llm.queries import nearest_embeddings
 
 SCHEMA = pa.schema({"vec_id": pa.int64(), "embedding": pa.list_(pa.float32())})
 
@@ -48,3 +50,16 @@ def test_odd_rows_ties_and_fewer_candidates_than_asked_for(spark):
 @pytest.mark.parametrize(("vectors", "queries"), [([], []), ([], [(1, [1])]), ([(1, [1])], [(1, [1])])])
 def test_nothing_to_find(spark, vectors, queries):
     assert nearest_neighbours(embeddings(spark, vectors), embeddings(spark, queries)).count() == 0
+
+
+def test_the_query_finds_the_true_neighbours_of_every_fiftieth_embedding(spark, sample_dir):
+    truth = """
+        SELECT asking.vec_id, other.vec_id
+        FROM embeddings AS asking JOIN embeddings AS other ON asking.vec_id % 50 = 0 AND asking.vec_id != other.vec_id
+        QUALIFY row_number() OVER (
+            PARTITION BY asking.vec_id ORDER BY list_cosine_similarity(asking.embedding, other.embedding) DESC
+        ) <= 5
+    """
+    expected = set(zip(*(column.to_pylist() for column in run_sql(sample_dir, truth))))
+    found = values(nearest_embeddings(spark, sample_dir), "query_id", "vec_id")
+    assert len(found) == len(expected) and len(expected & set(found)) >= 0.9 * len(expected)

@@ -5,7 +5,7 @@ words and one token for all the others, whose probability is shared out by their
 the same outcomes as the unigram baseline (every word seen in training, and one for the unseen), and their scores can
 be compared.
 
-Training passes once over all training text, in rounds of growing size. In a round each task continues from the same
+Training passes once over all training text, in phases of growing size. In a phase each task continues from the same
 weights on its own part, and the results are averaged.
 """
 
@@ -43,14 +43,14 @@ _SCORED = "doc_id long, held_out boolean, n_tokens long, n_known long, base doub
 class ModelSettings:
     """The network knows ``network_words``. The counts of ``broadcast_words`` are broadcast; the rest are joined.
 
-    Each of ``rounds`` is a relative share of the training documents and a learning rate.
+    Each of ``phases`` is a relative share of the training documents and a learning rate.
     """
 
     network_words: int = 4096
     broadcast_words: int = 1 << 18
     width: int = 16
     window: int = 16
-    rounds: tuple[tuple[int, float], ...] = ((1, 0.03), (3, 0.02), (12, 0.01))
+    phases: tuple[tuple[int, float], ...] = ((1, 0.03), (3, 0.02), (12, 0.01))
 
 
 @dataclass(frozen=True)
@@ -126,9 +126,9 @@ def score_documents(documents: DataFrame, held_out: Column, settings: ModelSetti
 def train_model(training: DataFrame, vocabulary: Broadcast[Vocabulary], settings: ModelSettings) -> Gru:
     """Only the averaged weights are collected, and their number follows from ``settings``."""
     model = Gru.untrained(vocabulary.value.network_weights, settings.width)
-    bounds = list(accumulate((share for share, _ in settings.rounds), initial=0))
+    bounds = list(accumulate((share for share, _ in settings.phases), initial=0))
     lot = F.pmod(F.xxhash64("doc_id"), F.lit(bounds[-1]))
-    for first_lot, (share, rate) in zip(bounds, settings.rounds):
+    for first_lot, (share, rate) in zip(bounds, settings.phases):
         texts = training.where(lot.between(first_lot, first_lot + share - 1)).select("text")
         arguments = {"vocabulary": vocabulary, "start": model, "rate": rate, "window": settings.window}
         replicas = map_partitions(texts, _train_replica, "part int, tokens long, weights binary", **arguments)

@@ -162,10 +162,10 @@ def _page_record(page: dict, date: str) -> bytes:
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n"
     if not original:
         return record_bytes(headers, http.encode() + payload)
-    reference = {
+    pointer = {
         "WARC-Profile": _SAME_PAYLOAD,
         "WARC-Refers-To": record_id(original),
         "WARC-Refers-To-Target-URI": quote(original["url"], _URI_PUNCTUATION),
         "WARC-Refers-To-Date": date,
     }
-    return record_bytes(headers | reference, http.encode())
+    return record_bytes(headers | pointer, http.encode())
