@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property, partial
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -104,7 +105,11 @@ class Ragged:
 
     @classmethod
     def of_rows(cls, rows: Sequence[Sequence[int]], dtype: type) -> Ragged:
-        return cls.of_lengths(np.array([value for row in rows for value in row], dtype), [len(row) for row in rows])
+        return cls.of_lengths(np.fromiter(chain.from_iterable(rows), dtype), list(map(len, rows)))
+
+    @classmethod
+    def of_matrix(cls, matrix: np.ndarray) -> Ragged:
+        return cls(matrix.ravel(), np.arange(len(matrix) + 1) * matrix.shape[1])
 
     @classmethod
     def from_binary(cls, column: pa.Array, dtype: type | np.dtype = np.uint8) -> Ragged:

@@ -6,9 +6,10 @@ in two sweeps, neither of which writes out the pairs of a bucket:
 1. Every node is compared with the first of its bucket. That joins a group of close copies, however large, with work
    in proportion to its size.
 2. Buckets that still span several components are cut into tiles of bounded size, leaving out the pairs inside the
-   largest component. Sketches pick the nodes worth confirming, and those meet again in tiles of full sets.
+   largest component and the nodes with too many shingles of their own. Sketches pick the nodes worth confirming, and
+   those meet again in tiles of full sets.
 
-So every pair that shares a bucket is examined, unless it is connected already.
+So every pair that shares a bucket is examined, unless it is connected already or cannot reach the threshold.
 """
 
 from __future__ import annotations
@@ -34,7 +35,7 @@ from tillhouse.llm.arrays import (
     run_bounds,
     whole_groups,
 )
-from tillhouse.llm.rows import identified, row_identity
+from tillhouse.llm.rows import ROW_TYPE, identified, row_identity
 from tillhouse.llm.setsketch import SetSketch
 from tillhouse.llm.words import run_hashes, word_hashes
 from tillhouse.operators.components import connected_components
@@ -100,7 +101,7 @@ def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similari
 def _with_survivors(documents: DataFrame, similarity: Similarity) -> DataFrame:
     texts = documents.select(row_identity("text"), "text")
     with work_tables(documents.sparkSession) as keep:
-        schema = "row struct<doc_id: long, edition: long>, digest binary, n_shingles long, registers binary"
+        schema = f"row {ROW_TYPE}, digest binary, n_shingles long, registers binary"
         rows = keep(map_batches(texts, _sketch_texts, schema, similarity=similarity))
         rank = F.struct(F.col("row.doc_id").isNull().alias("unnumbered"), "row")
         nodes = rows.where("n_shingles > 0").groupBy("digest", "n_shingles", "registers").agg(F.min(rank).alias("rank"))
@@ -128,17 +129,14 @@ def _labelled(frame: DataFrame, components: DataFrame) -> DataFrame:
 def _sketch_texts(batch: pa.RecordBatch, similarity: Similarity) -> dict:
     sets = similarity.sets(batch["text"])
 
-    def as_binary(matrix: np.ndarray) -> pa.Array:
-        return Ragged(matrix.ravel(), np.arange(len(matrix) + 1) * matrix.shape[1]).to_binary()
-
     def sums(values: np.ndarray) -> np.ndarray:
         return np.diff(np.cumulative_sum(values, include_initial=True)[sets.offsets])
 
     return {
         "row": batch["row"],
-        "digest": as_binary(np.column_stack([sums(sets.values), sums(mix(sets.values))])),
+        "digest": Ragged.of_matrix(np.column_stack([sums(sets.values), sums(mix(sets.values))])).to_binary(),
         "n_shingles": sets.lengths,
-        "registers": as_binary(similarity.sketch.of_sets(sets)),
+        "registers": Ragged.of_matrix(similarity.sketch.of_sets(sets)).to_binary(),
     }
 
 
@@ -180,17 +178,12 @@ def _links_to_pivots(followers: DataFrame, sets: DataFrame, similarity: Similari
 
 def _links_between_components(members: DataFrame, sets: DataFrame, similarity: Similarity, keep: Keep) -> DataFrame:
     """Links between the labels of components, from the buckets whose ``members`` lie in more than one."""
-    buckets = (
-        members.groupBy("bucket", "component")
-        .count()
-        .groupBy("bucket")
-        .agg(F.max(F.struct("count", "component")).alias("largest"), F.sum("count").alias("size"))
-        .where("largest.count < size")
-    )
-    members = keep(lookup(members, buckets, "bucket"))
+    mixed = keep(_in_mixed_buckets(members).select(*members.columns))
+    linkable = keep(_linkable(sets.join(mixed, "node", "left_semi"), similarity))
+    members = keep(_in_mixed_buckets(mixed.join(linkable, "node", "left_semi")))
 
     # Blocks for confirming are the same in all bands, so a set travels once for each block that it has to meet.
-    homes = members.groupBy("node", "component").agg(F.min("pivot").alias("home")).join(sets.drop("shingles"), "node")
+    homes = members.groupBy("node", "component").agg(F.min("pivot").alias("home")).join(linkable, "node")
     load = F.greatest(F.col("n_shingles") / similarity.block_shingles, F.lit(1 / similarity.block_nodes))
     homes = lookup(homes, homes.groupBy("home").agg(F.ceil(F.sum(load)).alias("blocks")), "home")
     nodes = keep(homes.withColumn("block", F.xxhash64("home", _dealt(F.col("blocks")))).drop("home", "blocks"))
@@ -203,6 +196,37 @@ def _links_between_components(members: DataFrame, sets: DataFrame, similarity: S
     return map_partitions(_by_tile(full_sets), _confirm_tiles, _LINKS, similarity=similarity)
 
 
+def _in_mixed_buckets(members: DataFrame) -> DataFrame:
+    """The members of buckets that span several components, with the bucket's ``size`` and ``largest`` component."""
+    buckets = (
+        members.groupBy("bucket", "component")
+        .count()
+        .groupBy("bucket")
+        .agg(F.max(F.struct("count", "component")).alias("largest"), F.sum("count").alias("size"))
+        .where("largest.count < size")
+    )
+    return lookup(members, buckets, "bucket")
+
+
+def _linkable(sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """The sketches of the sets that share enough shingles with all the others together, with that ``n_shared``.
+
+    No intersection can be larger. So documents that meet only because of a common line or passage drop out here,
+    in linear time and without losing a link.
+    """
+
+    def listed(batch: pa.RecordBatch) -> dict:
+        shingles = Ragged.from_binary(batch["shingles"], np.int64)
+        return {"node": batch["node"].take(shingles.owners), "shingle": shingles.values}
+
+    shingles = map_batches(sets.select("node", "shingles"), listed, "node long, shingle long")
+    holders = shingles.groupBy("shingle").agg(F.min("node").alias("node"), F.count("*").alias("holders"))
+    own = holders.where("holders = 1").groupBy("node").count()
+    counted = sets.join(own, "node", "left").withColumn("n_shared", F.col("n_shingles") - F.coalesce("count", F.lit(0)))
+    linkable = counted.where(100 * F.col("n_shared") >= similarity.percent * F.col("n_shingles"))
+    return linkable.select("node", "n_shingles", "n_shared", "registers")
+
+
 def _dealt(blocks: Column) -> Column:
     return F.pmod(F.xxhash64("node"), blocks)
 
@@ -226,11 +250,13 @@ def _screen_tiles(batches: Batches, similarity: Similarity) -> Iterator[pa.Recor
     """For each node, the tiles of full sets in which it meets a likely partner from another component."""
     for batch in whole_groups(batches, "tile"):
         tile, component, node, sizes, block = numbers(batch, "tile", "component", "node", "n_shingles", "block")
-        registers = similarity.registers(batch["registers"])
+        registers, shared = similarity.registers(batch["registers"]), batch["n_shared"].to_numpy()
         _, first_row, node_place = np.unique(node, return_index=True, return_inverse=True)
         blocks, block_place = np.unique(block, return_inverse=True)
         found = [np.empty(0, np.int64)]
         for left, right in _pairs_across_components(tile, component):
+            possible = similarity.links(np.minimum(shared[left], shared[right]), sizes[left], sizes[right])
+            left, right = left[possible], right[possible]
             sketches = registers[left], registers[right], sizes[left], sizes[right]
             likely = similarity.sketch.may_reach(similarity.percent / 100, *sketches)
             for one, other in ((left[likely], right[likely]), (right[likely], left[likely])):

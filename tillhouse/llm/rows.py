@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+ROW_TYPE = "struct<doc_id: long, edition: long>"
+
 
 def row_identity(*content: str) -> Column:
     """``row``: the id and a hash of the ``content`` columns. In a join, null ids equal each other."""
     edition = F.xxhash64(*content, *(F.col(name).isNull() for name in content))
-    return F.struct(F.col("doc_id").cast("long").alias("doc_id"), edition.alias("edition")).alias("row")
+    return F.struct("doc_id", edition).cast(ROW_TYPE).alias("row")
 
 
 def identified(documents: DataFrame, *content: str) -> DataFrame:
