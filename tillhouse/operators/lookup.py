@@ -13,6 +13,11 @@ def lookup(rows: DataFrame, table: DataFrame, *keys: str, how: str = "inner") ->
 
     Spark broadcasts ``table`` while it measures it as small. Beyond that it shuffles both sides and cuts the
     partition of a hot key into many tasks. It only does so if both sides come straight from the join's own
-    shuffle, which a table just aggregated by ``keys`` would skip; ``coalesce`` makes it forget that layout.
+    shuffle, which a table just aggregated by ``keys`` would skip.
     """
-    return rows.join(table.coalesce(_ALL_PARTITIONS), list(keys), how)
+    return rows.join(without_layout(table), list(keys), how)
+
+
+def without_layout(frame: DataFrame) -> DataFrame:
+    """The same partitions, but Spark forgets by what they are cut, and so shuffles for the next join or grouping."""
+    return frame.coalesce(_ALL_PARTITIONS)
