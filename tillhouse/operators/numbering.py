@@ -3,21 +3,23 @@
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Sequence
 from itertools import accumulate
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.operators.lookup import lookup
-from tillhouse.scratch import written
 from tillhouse.session import checkpointed
 
 # monotonically_increasing_id() counts a partition's rows in its low 33 bits and holds the partition above them.
 _ROW_BITS = 33
 
 # The name that Spark gives a file: the number of the task, the id of the job, and a count within the task.
-_PART_FILE = r"^part-(\d+)-[-0-9a-f]{36}[.-]c(\d+)"
+_PART_FILE = re.compile(r"part-(\d+)-[-0-9a-f]{36}[.-]c(\d+)")
+_FILE_OFFSETS = pa.schema({"_file": pa.string(), "_before": pa.int64()})
 
 # number_within() cuts a group into blocks of at most 2 ** 16 rows.
 _BLOCK_BITS = 16
@@ -43,13 +45,13 @@ def number_stored_rows(stored: DataFrame, name: str) -> DataFrame:
     """Add ``name``, counting from 1, to a scan of Parquet files that one job has written from sorted rows.
 
     Nothing is sorted again: a row's number is its index in its file plus the rows of the files written before.
+    Only one count per file is collected.
     """
-    file = F.col("_metadata.file_name")
-    task, part = (F.regexp_extract("_file", _PART_FILE, group).cast("int") for group in (1, 2))
-    sizes = stored.groupBy(file.alias("_file")).count()
-    before = F.sum("count").over(Window.orderBy(task, part)) - F.col("count")
-    placed = stored.withColumns({"_file": file, name: F.col("_metadata.row_index") + 1})
-    offsets = written(sizes.select("_file", before.alias("_before")))
+    placed = stored.withColumns({"_file": F.col("_metadata.file_name"), name: F.col("_metadata.row_index") + 1})
+    sizes = dict(placed.groupBy("_file").count().collect())
+    files = sorted(sizes, key=lambda file: [int(number) for number in _PART_FILE.match(file).groups()])
+    before = list(accumulate((sizes[file] for file in files), initial=0))[:-1]
+    offsets = stored.sparkSession.createDataFrame(pa.table([files, before], schema=_FILE_OFFSETS))
     return lookup(placed, offsets, "_file").withColumn(name, F.col(name) + F.col("_before")).drop("_file", "_before")
 
 
