@@ -4,13 +4,16 @@ Both keep, for each ``seeker``, a list of the best ``nodes`` so far with their `
 step: join the entries that are new to the graph, to learn their neighbours; score those; keep the best. In NN-descent
 the seekers are the graph's own nodes, and the graph is their lists of the step before.
 
-Nodes are numbered from 0 in random order, and their unit vectors are held in blocks. A seeker sends its vector once
-to each block that has candidates for it, so no vector is copied per pair, and nothing is broadcast.
+Nodes are numbered from 0 in random order, and their unit vectors are held in as few blocks as keep all cores busy and
+fit a task. A seeker sends its vector once to each block that has candidates for it, so no vector is copied per pair,
+and nothing is broadcast.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
+from dataclasses import dataclass
 from itertools import pairwise
 
 import numpy as np
@@ -18,28 +21,45 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.arrays import Batches, Ragged, map_partitions, numbers, opens_run, ranges, run_bounds, whole_groups
+from tillhouse.llm.arrays import Batches, Ragged, map_partitions, opens_run, run_bounds, whole_groups
 from tillhouse.operators.frames import stack
 from tillhouse.operators.lookup import lookup
 from tillhouse.operators.numbering import first_rows_within
 from tillhouse.scratch import Keep
 
-_BLOCK_BITS = 11
+_BLOCK_BYTES = 64 << 20
 # A row of a batch and a node are sorted as one integer, with the node in the low bits.
 _NODE_BITS = 42
-_NODE_MASK = (1 << _NODE_BITS) - 1
 _PAIRS_AT_ONCE = 2048
 
 _LISTS = "seeker long, vector binary, nodes array<long>, scores array<float>, is_new array<boolean>, links binary"
 
 
-def build_graph(nodes: DataFrame, size: int, degree: int, tolerance: float, keep: Keep) -> DataFrame:
-    """The lists of ``degree`` neighbours of the ``size`` rows of ``node`` and ``vector``.
+@dataclass(frozen=True)
+class Nodes:
+    """``size`` ``rows`` of ``node`` and ``vector``, which has ``dimension`` single-precision components."""
+
+    rows: DataFrame
+    size: int
+    dimension: int
+
+    @property
+    def blocks(self) -> int:
+        cores = self.rows.sparkSession.sparkContext.defaultParallelism
+        return max(cores, math.ceil(self.size * self.dimension * 4 / _BLOCK_BYTES))
+
+    @property
+    def block_size(self) -> int:
+        return math.ceil(self.size / self.blocks) or 1
+
+
+def build_graph(nodes: Nodes, degree: int, tolerance: float, keep: Keep) -> DataFrame:
+    """The lists of ``degree`` neighbours of all nodes.
 
     It starts from random lists, and stops once at most the share ``tolerance`` of all entries is new.
     """
-    lists = _empty_lists(nodes.selectExpr("node AS seeker", "vector"))
-    offers = lists.select("seeker", _random_nodes(size, degree + 1).alias("offered"))
+    lists = _empty_lists(nodes.rows.selectExpr("node AS seeker", "vector"))
+    offers = lists.select("seeker", _random_nodes(nodes.size, degree + 1).alias("offered"))
     lists = keep(_merged(lists, _scored(lists, offers, nodes, degree), degree, loops=False))
     while _new_share(lists) > tolerance:
         scored = _scored(lists, _neighbours_of_new(lists, lists), nodes, degree)
@@ -47,16 +67,17 @@ def build_graph(nodes: DataFrame, size: int, degree: int, tolerance: float, keep
     return lists
 
 
-def start_search(seekers: DataFrame, nodes: DataFrame, size: int, beam: int, entries: int) -> DataFrame:
+def start_search(seekers: DataFrame, nodes: Nodes, beam: int, entries: int) -> DataFrame:
     """The first lists for rows of ``seeker``, ``vector`` and ``entry``: that node, unless null, and random ones."""
     lists = _empty_lists(seekers.select("seeker", "vector"))
-    offered = F.array_compact(F.array_append(_random_nodes(size, entries), F.col("entry")))
+    offered = F.array_compact(F.array_append(_random_nodes(nodes.size, entries), F.col("entry")))
     return _merged(lists, _scored(lists, seekers.select("seeker", offered.alias("offered")), nodes, beam), beam)
 
 
-def search_graph(lists: DataFrame, graph: DataFrame, beam: int, tolerance: float, keep: Keep) -> DataFrame:
+def search_graph(
+    lists: DataFrame, graph: DataFrame, nodes: Nodes, beam: int, tolerance: float, keep: Keep
+) -> DataFrame:
     """Follow the links of each seeker's ``beam`` best nodes until at most the share ``tolerance`` of them is new."""
-    nodes = graph.selectExpr("seeker AS node", "vector")
     while _new_share(lists) > tolerance:
         lists = keep(_merged(lists, _scored(lists, _neighbours_of_new(lists, graph), nodes, beam), beam))
     return lists
@@ -102,13 +123,15 @@ def _by_seeker(lists: DataFrame, others: DataFrame) -> DataFrame:
     return rows.repartition("seeker").sortWithinPartitions("seeker")
 
 
-def _scored(lists: DataFrame, offers: DataFrame, nodes: DataFrame, capacity: int) -> DataFrame:
+def _scored(lists: DataFrame, offers: DataFrame, nodes: Nodes, capacity: int) -> DataFrame:
     """Of the nodes in ``offers`` (a list ``offered`` or binary ``links``), those that would enter their list."""
     schema = "block long, seeker long, vector binary, floor float, candidates binary"
-    requests = map_partitions(_by_seeker(lists, offers), _requests, schema, capacity=capacity)
-    vectors = nodes.select(F.shiftright("node", _BLOCK_BITS).alias("block"), "node", "vector")
-    rows = stack(vectors, requests).repartition("block").sortWithinPartitions("block", F.asc_nulls_last("node"))
-    return map_partitions(rows, _answers, "seeker long, nodes array<long>, scores array<float>")
+    sizes = {"capacity": capacity, "block_size": nodes.block_size}
+    requests = map_partitions(_by_seeker(lists, offers), _requests, schema, **sizes)
+    vectors = nodes.rows.selectExpr(f"node DIV {nodes.block_size} AS block", "node", "vector")
+    rows = stack(vectors, requests).repartitionById(nodes.blocks, F.col("block").cast("int"))
+    rows = rows.sortWithinPartitions("block", F.asc_nulls_last("node"))
+    return map_partitions(rows, _answers, "seeker long, nodes array<long>, scores array<float>", **sizes)
 
 
 def _merged(lists: DataFrame, scored: DataFrame, capacity: int, loops: bool = True) -> DataFrame:
@@ -121,51 +144,68 @@ def _seekers_of(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     return np.cumsum(opens_run(batch["seeker"].to_numpy())) - 1, is_list
 
 
-def _requests(batches: Batches, capacity: int) -> Iterator[pa.RecordBatch]:
+def _requests(batches: Batches, capacity: int, block_size: int) -> Iterator[pa.RecordBatch]:
     """Per seeker and block, the distinct ``candidates`` by their place in the block, and the score to beat."""
     for batch in whole_groups(batches, "seeker"):
         seeker, is_list = _seekers_of(batch)
         lists, has_links = batch.filter(is_list), "links" in batch.schema.names
         offered = Ragged.from_binary(batch["links"], np.int64) if has_links else Ragged.from_lists(batch["offered"])
-        pairs = np.sort(np.repeat(seeker << _NODE_BITS, offered.lengths) | offered.values)
+        blocks = offered.values.max(initial=0) // block_size + 1
+        pairs = np.sort(np.repeat(seeker * blocks * block_size, offered.lengths) + offered.values)
         pairs = pairs[opens_run(pairs)]
-        candidates = Ragged(pairs.astype(np.uint16) & (1 << _BLOCK_BITS) - 1, run_bounds(pairs >> _BLOCK_BITS))
+        request = pairs // block_size
+        candidates = Ragged((pairs - request * block_size).astype(np.min_scalar_type(block_size)), run_bounds(request))
 
         scores, floors = Ragged.from_lists(lists["scores"]), np.full(len(lists), -np.inf, np.float32)
         is_full = scores.lengths >= capacity
         floors[is_full] = scores.values[scores.offsets[1:][is_full] - 1]
-        asker, first_node = np.divmod(pairs[candidates.offsets[:-1]], 1 << _NODE_BITS)
+        asker, block = np.divmod(request[candidates.offsets[:-1]], blocks)
         yield pa.record_batch(
-            {"block": first_node >> _BLOCK_BITS}
+            {"block": block}
             | {name: lists[name].take(asker) for name in ("seeker", "vector")}
             | {"floor": floors[asker], "candidates": candidates.to_binary()}
         )
 
 
-def _answers(batches: Batches) -> Iterator[pa.RecordBatch]:
+def _answers(batches: Batches, capacity: int, block_size: int) -> Iterator[pa.RecordBatch]:
     """The rows come block by block: first the block's vectors, which are held, then the requests to it."""
     held_block, vectors = None, None
     for batch in batches:
         block, is_node = batch["block"].to_numpy(), batch["node"].is_valid().to_numpy(zero_copy_only=False)
         for start, end in pairwise(run_bounds(block, is_node)):
-            rows = batch.slice(start, end - start)
+            rows, first_node = batch.slice(start, end - start), block[start] * block_size
             matrix = Ragged.from_binary(rows["vector"], np.float32).values.reshape(len(rows), -1)
             if is_node[start]:
-                vectors = np.concatenate([vectors, matrix]) if block[start] == held_block else matrix
-                held_block = block[start]
+                if block[start] != held_block:
+                    held_block, vectors = block[start], np.empty((block_size, matrix.shape[1]), np.float32)
+                vectors[rows["node"].to_numpy() - first_node] = matrix
             elif block[start] == held_block:
-                yield _answer(rows, matrix, vectors)
+                yield _answer(rows, matrix, vectors, first_node, capacity)
 
 
-def _answer(requests: pa.RecordBatch, seekers: np.ndarray, vectors: np.ndarray) -> pa.RecordBatch:
-    places, (block, floor) = Ragged.from_binary(requests["candidates"], np.uint16), numbers(requests, "block", "floor")
+def _answer(
+    requests: pa.RecordBatch, seekers: np.ndarray, vectors: np.ndarray, first_node: np.int64, capacity: int
+) -> pa.RecordBatch:
+    """The candidates that beat the floor. Beside the seeker itself, only the ``capacity`` best could enter its list."""
+    places = Ragged.from_binary(requests["candidates"], np.min_scalar_type(len(vectors)))
     scores = np.empty(len(places.values), np.float32)
     for part in (slice(start, start + _PAIRS_AT_ONCE) for start in range(0, len(scores), _PAIRS_AT_ONCE)):
         scores[part] = np.vecdot(vectors.take(places.values[part], axis=0), seekers.take(places.owners[part], axis=0))
-    better = Ragged(np.arange(len(scores)), places.offsets).where(scores > np.repeat(floor, places.lengths))
-    columns = {"nodes": (block[0] << _BLOCK_BITS) + places.values[better.values], "scores": scores[better.values]}
-    lists = {name: Ragged(values, better.offsets).to_lists() for name, values in columns.items()}
-    return pa.record_batch({"seeker": requests["seeker"]} | lists).filter(better.lengths > 0)
+    better = np.flatnonzero(scores > np.repeat(requests["floor"].to_numpy(), places.lengths))
+    best = _highest(places.owners[better], scores[better], False, len(requests), capacity + 1)
+    chosen = better[best.values]
+    columns = {"nodes": first_node + places.values[chosen], "scores": scores[chosen]}
+    lists = {name: Ragged(values, best.offsets).to_lists() for name, values in columns.items()}
+    return pa.record_batch({"seeker": requests["seeker"]} | lists).filter(best.lengths > 0)
+
+
+def _highest(owner: np.ndarray, scores: np.ndarray, loses_ties: np.ndarray | bool, owners: int, count: int) -> Ragged:
+    """For each of the ``owners``, the indexes of its ``count`` highest scores, highest first."""
+    # Cosines lie within [-1, 1], so 32 bits rank them more finely than they are computed.
+    distance = ((2 - scores.astype(np.float64)) * 2**30).astype(np.int64)
+    order = np.argsort(owner << 33 | distance << 1 | loses_ties, kind="stable")
+    ranked = Ragged.of_lengths(order, np.bincount(owner, minlength=owners))
+    return ranked.cut(np.arange(owners), 0, np.minimum(ranked.lengths, count))
 
 
 def _best(batches: Batches, capacity: int, loops: bool) -> Iterator[pa.RecordBatch]:
@@ -179,12 +219,8 @@ def _best(batches: Batches, capacity: int, loops: bool) -> Iterator[pa.RecordBat
         order = order[opens_run(pairs[order])]
         if not loops:
             order = order[(nodes.values != batch["seeker"].to_numpy()[nodes.owners])[order]]
-        # Cosines lie within [-1, 1], so 32 bits rank them more finely than they are computed.
-        distance = ((2 - scores[order].astype(np.float64)) * 2**30).astype(np.int64)
-        order = order[np.argsort(owner[order] << 33 | distance << 1 | is_new[order], kind="stable")]
-        counts = np.bincount(owner[order], minlength=is_list.sum())
-        lengths = np.minimum(counts, capacity)
-        chosen = order[ranges(np.cumsum(counts) - counts, lengths)]
+        best = _highest(owner[order], scores[order], is_new[order], is_list.sum(), capacity)
+        chosen, lengths = order[best.values], best.lengths
 
         kept = {"nodes": nodes.values[chosen], "scores": scores[chosen], "is_new": is_new[chosen]}
         yield pa.record_batch(

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import Ragged, map_batches, ranges
-from tillhouse.llm.neighbour_graph import build_graph, reopened, search_graph, start_search
+from tillhouse.llm.neighbour_graph import Nodes, build_graph, reopened, search_graph, start_search
 from tillhouse.operators.lookup import lookup
 from tillhouse.operators.numbering import first_rows_within, number_rows
 from tillhouse.scratch import work_tables, written
@@ -57,20 +57,20 @@ def nearest_neighbours(
         firsts = first_rows_within(vectors, ["embedding"], ["vec_id"], count + 1, "place")
         nodes = firsts.groupBy("embedding").agg(F.collect_list("vec_id").alias("vec_ids"))
         nodes = keep(number_rows(nodes, [F.xxhash64("embedding")], "node").withColumn("node", F.col("node") - 1))
-        size, units = nodes.count(), keep(_unit_vectors(nodes, "node", dimension))
-        graph = build_graph(units, size, settings.degree, settings.build_tolerance, keep)
+        units = Nodes(keep(_unit_vectors(nodes, "node", dimension)), nodes.count(), dimension)
+        graph = build_graph(units, settings.degree, settings.build_tolerance, keep)
 
         entries = lookup(queries, nodes, "embedding", how="left").selectExpr("vec_id", "node AS entry")
         seekers = _unit_vectors(queries, "vec_id", dimension).join(entries, "vec_id").toDF("seeker", "vector", "entry")
         beam = max(settings.beam, count + 1)
-        lists = keep(start_search(keep(seekers), units, size, beam, settings.degree))
+        lists = keep(start_search(keep(seekers), units, beam, settings.degree))
         while True:
-            lists = search_graph(lists, graph, beam, settings.search_tolerance, keep)
+            lists = search_graph(lists, graph, units, beam, settings.search_tolerance, keep)
             found = written(_ranked(lists, queries, nodes, count))
             recall = _recall(found, vectors, queries, count, dimension, settings.audited_queries)
             level = logging.INFO if recall >= settings.target_recall else logging.WARNING
-            _log.log(level, "Recall is %.3f with a beam of %d over %d distinct vectors.", recall, beam, size)
-            if recall >= settings.target_recall or beam >= min(size, settings.max_beam):
+            _log.log(level, "Recall is %.3f with a beam of %d over %d distinct vectors.", recall, beam, units.size)
+            if recall >= settings.target_recall or beam >= min(units.size, settings.max_beam):
                 return found
             lists, beam = reopened(lists), 2 * beam
 
@@ -97,8 +97,8 @@ def _unit_matrix(embeddings: pa.Array, dimension: int) -> np.ndarray:
 
 def _unit_vectors(rows: DataFrame, key: str, dimension: int) -> DataFrame:
     def normalise(batch: pa.RecordBatch) -> dict:
-        values = _unit_matrix(batch["embedding"], dimension).astype(np.float32).ravel()
-        return {key: batch[key], "vector": Ragged.of_lengths(values, [dimension] * len(batch)).to_binary()}
+        matrix = _unit_matrix(batch["embedding"], dimension).astype(np.float32)
+        return {key: batch[key], "vector": Ragged.of_matrix(matrix).to_binary()}
 
     return map_batches(rows.select(key, "embedding"), normalise, f"{key} long, vector binary")
 
