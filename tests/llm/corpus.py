@@ -20,9 +20,9 @@ ODD_TEXTS = [
     "  Two  spaces,\ttab\r\nand A LINE.  ",
     "it's WE'RE l'été 'tis 12 3.5 a.b.c... ?!",
     "no\u00a0break\u2003space\u0085next \x1c\x00nul",
-    "cafe\u0301 \u0301alone İSTANBUL ΟΔΟΣ ẞß ﬁn Àà. Íí, ÿ!",
+    "cafe\u0301 \u0301alone J\u030c İSTANBUL ΟΔΟΣ ẞß ﬁn Àà. Íí, ÿ!",
     "日本語のテキスト 🙂👩‍👩‍👧 \ufffd \U0010ffff",
-    "a<|endoftext|>b <|startoftext|> <s> </s> <unk> <0x41>",
+    "a<|endoftext|>b <|startoftext|>. <|ENDOFTEXT|> <s> </s> <unk> <0x41>",
     "sign\u2581 \u2581\u2581 of a space",
     " " * 15 + "x" + " " * 16 + "y" + " " * 47,
     "ab" * 3000,

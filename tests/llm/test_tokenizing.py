@@ -7,9 +7,9 @@ from tokenizers import Tokenizer
 from tests.llm.corpus import ODD_TEXTS, prose, words_of
 from tillhouse.llm.arrays import Ragged, whole_groups
 from tillhouse.llm.tokenizing import JsonTokenizer, WordCache, tokenizer_path
-from tillhouse.llm.words import run_hashes, split_words
+from tillhouse.llm.words import as_strings, run_hashes, split_words
 
-TRICKY = st.text(" \t\n\u00a0'sStTlL.,!?aàÀßÞíİ1é\u0301<|>-", max_size=30)
+TRICKY = st.text(" \t\n\u00a0'sStTlL.,!?aàÀßÞíİ1éJ\u0301\u030c<|>-", max_size=30)
 TEXTS = st.lists(st.one_of(st.none(), TRICKY, st.text(max_size=30)), min_size=1, max_size=8)
 
 
@@ -21,7 +21,7 @@ def as_lists(rows):
 @settings(deadline=None, database=None)
 def test_words_are_those_of_the_regular_expression_and_hash_by_content(texts):
     words = split_words(pa.array(["skipped", *texts], pa.string()).slice(1))
-    strings = words.strings(np.arange(len(words.starts)))
+    strings = as_strings(words.take(np.arange(len(words.starts))))
     assert as_lists(Ragged(np.array(strings, object), words.offsets)) == [words_of(text) for text in texts]
     hashes = words.hashes().values.tolist()
     assert len(set(strings)) == len(set(hashes)) == len(set(zip(strings, hashes)))
@@ -58,7 +58,7 @@ def test_a_tokenizer_that_keeps_white_space_encodes_whole_texts():
 
 
 def test_a_full_cache_forgets_words_but_stays_right():
-    cache = WordCache(lambda words: Ragged.of_rows([word.encode() for word in words], np.uint32), slots=64)
+    cache = WordCache(lambda word_bytes: word_bytes, slots=64)
     for seed in range(30):
         text = prose(5 + 20 * (seed % 4), seed % 7)
         assert bytes(cache.encode(split_words(pa.array([text]))).values.tolist()).decode() == text.replace(" ", "")

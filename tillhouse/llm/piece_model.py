@@ -52,8 +52,7 @@ def parse_model(content: bytes) -> PieceModel:
         "not normalise its input": not normalizer.get(_CHARACTER_MAP) and not normalizer.get(_SQUEEZE_SPACES, 1),
         "have no user-defined or unused pieces": set(model.kinds) <= {NORMAL, UNKNOWN, CONTROL, BYTE},
         "have a piece for every character in its pieces": set("".join(normal)) <= normal,
-        "have spaces only at the start of pieces": not trainer.get(_SPACE_AS_SUFFIX)
-        and not any(" " in piece.lstrip(" ") for piece in normal),
+        "put spaces before words": not trainer.get(_SPACE_AS_SUFFIX),
     }
     if unmet := [demand for demand, met in demands.items() if not met]:
         raise ValueError(f"The SentencePiece model must {' and '.join(unmet)}.")

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from tillhouse.llm.arrays import Ragged, map_batches, ranges
 from tillhouse.llm.piece_model import BYTE, CONTROL, NORMAL, SPACE_SIGN, UNKNOWN, PieceModel, parse_model
 from tillhouse.llm.tokenizing import ID_TYPE, WordCache
-from tillhouse.llm.words import Words
+from tillhouse.llm.words import Words, as_strings
 
 _NO_PIECE = -1
 _NO_MERGE = float("-inf")
@@ -84,7 +84,8 @@ class PieceTokenizer:
         return len(self.model.pieces)
 
     def encode(self, texts: pa.Array) -> Ragged:
-        return _word_cache(self.content).encode(_spaced_words(texts, self.model.adds_leading_space))
+        parts = _independent_parts(texts, _cuts(self.content), self.model.adds_leading_space)
+        return _word_cache(self.content).encode(parts)
 
     def decode(self, ids: Ragged) -> pa.Array:
         return _decoder(self.content)(ids)
@@ -105,14 +106,24 @@ def _decoder(content: bytes) -> _Decoder:
     return _Decoder(_model(content))
 
 
-def _spaced_words(texts: pa.Array, add_leading_space: bool) -> Words:
-    """Cut the texts before each run of spaces, where no piece can span the cut."""
-    text = Ragged.from_binary(pc.replace_substring(texts, SPACE_SIGN, " "))
+@lru_cache(maxsize=2)
+def _cuts(content: bytes) -> np.ndarray:
+    """For each two adjacent bytes, whether no piece and no character spans them."""
+    model = _model(content)
+    cuts = np.ones((256, 256), bool)
+    for piece in (piece.encode() for piece, kind in zip(model.pieces, model.kinds, strict=True) if kind == NORMAL):
+        cuts[list(piece[:-1]), list(piece[1:])] = False
+    cuts[:, 0x80:0xC0] = False
+    return cuts.ravel()
+
+
+def _independent_parts(texts: pa.Array, cuts: np.ndarray, add_leading_space: bool) -> Words:
+    """Cut the texts wherever nothing can merge across, which is at least between words."""
+    text = Ragged.from_binary(pc.replace_substring_regex(texts, SPACE_SIGN, " "))
     filled = text.lengths > 0
     if add_leading_space:
         text = Ragged.of_lengths(np.insert(text.values, text.offsets[:-1][filled], 0x20), text.lengths + filled)
-    opens = text.values == 0x20
-    opens[1:] &= text.values[:-1] != 0x20
+    opens = cuts.take(np.roll(text.values, 1).astype(np.uint16) << 8 | text.values)
     opens[text.offsets[:-1][filled]] = True
     bounds = np.append(np.flatnonzero(opens), len(opens))
     return Words(text.values, bounds[:-1], bounds[1:], np.searchsorted(bounds, text.offsets))
@@ -135,7 +146,8 @@ class _Backtracker:
         self._automaton.make_automaton()
         self._compatible = lru_cache(maxsize=1 << 18)(self._merges_back)
 
-    def __call__(self, words: list[str]) -> Ragged:
+    def __call__(self, parts: Ragged) -> Ragged:
+        words = as_strings(parts)
         longest = self._longest_matches(words)
         starts, matches = longest.offsets.tolist(), longest.values.tolist()
         encoded = [self._encode(word, matches[start : start + len(word)]) for word, start in zip(words, starts)]
@@ -231,10 +243,10 @@ class _Decoder:
         after_control = pieces.offsets[1:][is_control]
         after_control = after_control[after_control < len(pieces.values)]
         pieces.values[after_control[pieces.values[after_control] >> 6 == 0b10]] = 0xFF
-        return _as_strings(Ragged(pieces.values, pieces.offsets[encoded.offsets]).to_binary())
+        return _repaired(Ragged(pieces.values, pieces.offsets[encoded.offsets]).to_binary())
 
 
-def _as_strings(texts: pa.Array) -> pa.Array:
+def _repaired(texts: pa.Array) -> pa.Array:
     """Read UTF-8, with one U+FFFD for each byte that is not part of a character."""
     try:
         return texts.cast(pa.string())

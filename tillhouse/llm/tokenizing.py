@@ -8,16 +8,16 @@ import re
 from collections.abc import Callable
 from dataclasses import dataclass, field
 from functools import lru_cache
-from itertools import compress
 from pathlib import Path
 from typing import Protocol
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer, pre_tokenizers
 
 from tillhouse.llm.arrays import Ragged, ranges
-from tillhouse.llm.words import Words, split_words
+from tillhouse.llm.words import Words, as_strings, split_words
 
 # Token ids travel between operators as binary columns of this type: little-endian unsigned 32-bit integers.
 ID_TYPE = np.dtype("<u4")
@@ -34,9 +34,13 @@ _WORD_SPLITTERS = [
     {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
 ]
 
-# Words on which those steps only lower the case and set one closing mark apart.
-_MARKS = ".,;:!?"
-_PLAIN_WORD = re.compile(f"[A-Za-zÀ-ÖØ-öø-ÿ]+[{_MARKS}]?")
+# Marks that those steps set apart from a letter before them, and words on which they only lower the case.
+_IS_MARK = np.isin(np.arange(256), list(b'!"#$%&()*+,-./:;=?@[]^_{}~'))
+_LONGEST_CLOSING = 4
+_PLAIN_WORD = "^[A-Za-zÀ-ÖØ-öø-ÿ]+$"
+_WORDS_PER_CALL = 256
+# In UTF-8, the characters with this lead byte are letters, but for the signs of division and multiplication.
+_LATIN_LEAD, _DIVISION_TRAIL = "÷".encode()
 
 
 class Encoder(Protocol):
@@ -57,7 +61,7 @@ def tokenizer_path(name: str, folder: str | None = None) -> Path:
 class WordCache:
     """Remembers the ids of words by their hash, in a table of fixed size. A word may push out an older one."""
 
-    def __init__(self, encode_words: Callable[[list[str]], Ragged], slots: int = 1 << 21) -> None:
+    def __init__(self, encode_words: Callable[[Ragged], Ragged], slots: int = 1 << 22) -> None:
         self._encode_words = encode_words
         self._hashes = np.zeros(slots, np.uint64)
         self._starts = np.zeros(slots, np.int32)
@@ -68,13 +72,13 @@ class WordCache:
     def encode(self, words: Words) -> Ragged:
         self._make_room(len(words.data))
         hashes = words.hashes().values
-        slots = (hashes % np.uint64(len(self._hashes))).view(np.int64)
+        slots = (hashes & np.uint64(len(self._hashes) - 1)).view(np.int64)
         starts, lengths = self._starts[slots], self._lengths[slots]
 
         missed = np.flatnonzero(self._hashes[slots] != hashes)
         _, first, same_as = np.unique(hashes[missed], return_index=True, return_inverse=True)
         new = missed[first]
-        encoded = self._encode_words(words.strings(new))
+        encoded = self._encode_words(words.take(new))
         starts[missed], lengths[missed] = self._store(encoded)[same_as], encoded.lengths[same_as]
         places, winners = np.unique(slots[new], return_index=True)
         for table, values in ((self._hashes, hashes), (self._starts, starts), (self._lengths, lengths)):
@@ -112,7 +116,7 @@ class JsonTokenizer:
 
     def encode(self, texts: pa.Array) -> Ragged:
         if cache := _word_cache(self.definition):
-            return cache.encode(split_words(texts))
+            return cache.encode(_simplified(split_words(texts)))
         return _encode_each(_library_tokenizer(self.definition), texts.fill_null("").to_pylist())
 
 
@@ -142,6 +146,22 @@ def _word_cache(definition: str) -> WordCache | None:
     return WordCache(_WordEncoder(tokenizer)) if by_word else None
 
 
+def _simplified(words: Words) -> Words:
+    """Fewer distinct words with the same ids: a capital initial in lower case, and closing marks as their own word."""
+    data, starts, ends = np.pad(words.data, (0, 1)), words.starts, words.ends
+    # A byte from 0xCC on may begin a combining mark, with which small and capital letters compose differently.
+    data[starts[(data[starts] - np.uint8(ord("A")) < 26) & (data[starts + 1] < 0xCC)]] |= 0x20
+    marked = np.flatnonzero(_IS_MARK[data[ends - 1]])
+    cuts = ends[marked] - 1
+    for _ in range(_LONGEST_CLOSING - 1):
+        cuts -= _IS_MARK[data[cuts - 1]]
+    last, lead = data[cuts - 1] | 0x20, data[cuts - 2]
+    is_letter = (last - np.uint8(ord("a")) < 26) | ((lead == _LATIN_LEAD) & (last != _DIVISION_TRAIL))
+    marked, cuts = (column[is_letter & (cuts > starts[marked])] for column in (marked, cuts))
+    offsets = words.offsets + np.searchsorted(marked, words.offsets)
+    return Words(data, np.insert(starts, marked + 1, cuts), np.insert(ends, marked, cuts), offsets)
+
+
 def _encode_each(tokenizer: Tokenizer, texts: list[str]) -> Ragged:
     encodings = tokenizer.encode_batch_fast(texts, add_special_tokens=False)
     return Ragged.of_rows([encoding.ids for encoding in encodings], ID_TYPE)
@@ -154,26 +174,24 @@ class _WordEncoder:
         self._tokenizer = tokenizer
         self._merges_only = Tokenizer(tokenizer.model)
         self._merges_only.pre_tokenizer = pre_tokenizers.WhitespaceSplit()
-        tokens = [tokenizer.id_to_token(index) for index in range(tokenizer.get_vocab_size())]
+        tokens = map(tokenizer.id_to_token, range(tokenizer.get_vocab_size()))
         self._closes = np.array([token.endswith(tokenizer.model.end_of_word_suffix) for token in tokens])
-        self._is_mark = np.array([token[0] in _MARKS for token in tokens])
         # Byte-level vocabularies spell the bytes that do not print with the characters from U+0100 on.
         unprintable = [byte for byte in range(256) if byte <= 0x20 or 0x7F <= byte <= 0xA0 or byte == 0xAD]
         self._spelling = {chr(byte): chr(256 + place) for place, byte in enumerate(unprintable) if byte > 0x7F}
-        self._spelling |= {mark: f" {mark}" for mark in _MARKS}
 
-    def __call__(self, words: list[str]) -> Ragged:
-        is_plain = np.array([_PLAIN_WORD.fullmatch(word) is not None for word in words], bool)
-        plain = self._encode_plain(list(compress(words, is_plain)))
-        other = _encode_each(self._tokenizer, list(compress(words, ~is_plain)))
+    def __call__(self, words: Ragged) -> Ragged:
+        matches = pc.match_substring_regex(words.to_binary().view(pa.string()), _PLAIN_WORD)
+        is_plain = matches.to_numpy(zero_copy_only=False)
+        plain = self._encode_plain(words.take(np.flatnonzero(is_plain)).followed_by(ord(" ")))
+        other = _encode_each(self._tokenizer, as_strings(words.take(np.flatnonzero(~is_plain))))
         both = Ragged.of_lengths(np.append(plain.values, other.values), np.append(plain.lengths, other.lengths))
         return both.take(np.where(is_plain, np.cumsum(is_plain), len(plain) + np.cumsum(~is_plain)) - 1)
 
-    def _encode_plain(self, words: list[str]) -> Ragged:
-        lines = "\n".join(" ".join(words[start : start + 256]) for start in range(0, len(words), 256))
-        spelled = lines.lower().encode().decode("latin-1")
+    def _encode_plain(self, spaced: Ragged) -> Ragged:
+        spaced.values[spaced.offsets[_WORDS_PER_CALL::_WORDS_PER_CALL] - 1] = ord("\n")
+        spelled = spaced.values.tobytes().decode().lower().encode().decode("latin-1")
         for character, spelling in self._spelling.items():
             spelled = spelled.replace(character, spelling)
         ids = _encode_each(self._merges_only, spelled.split("\n")).values
-        opens_word = np.roll(self._closes[ids], 1) & ~self._is_mark[ids]
-        return Ragged(ids, np.append(np.flatnonzero(opens_word), len(ids)))
+        return Ragged(ids, np.append(0, np.flatnonzero(self._closes[ids]) + 1))

@@ -39,10 +39,14 @@ class Words:
         hashes[long] += np.add.reduceat(mix(chunks + skip.view(np.uint64) * GOLDEN), np.cumsum(further) - further)
         return Ragged(mix(hashes), self.offsets)
 
-    def strings(self, chosen: np.ndarray) -> list[str]:
-        data = self.data.tobytes()
-        bounds = zip(self.starts[chosen].tolist(), self.ends[chosen].tolist(), strict=True)
-        return [data[start:end].decode(errors="replace") for start, end in bounds]
+    def take(self, chosen: np.ndarray) -> Ragged:
+        """The bytes of the ``chosen`` words."""
+        lengths = self.ends[chosen] - self.starts[chosen]
+        return Ragged.of_lengths(self.data[ranges(self.starts[chosen], lengths)], lengths)
+
+
+def as_strings(words: Ragged) -> list[str]:
+    return [word.decode(errors="replace") for word in words.to_binary().to_numpy(zero_copy_only=False)]
 
 
 def split_words(texts: pa.Array) -> Words:
@@ -61,13 +65,11 @@ def word_hashes(texts: pa.Array) -> Ragged:
     return split_words(pc.ascii_lower(texts)).hashes()
 
 
-def run_hashes(items: Ragged, width: int) -> Ragged:
+def run_hashes(items: Ragged, width: int, seed: int = 0) -> Ragged:
     """A hash of every ``width`` consecutive values in each row; none for a shorter row."""
-    count = max(len(items.values) - width + 1, 0)
-    hashes = np.zeros(count, np.uint64)
-    for shift in range(width):
-        hashes ^= hashes >> np.uint64(29)
-        hashes *= GOLDEN
-        hashes += items.values[shift : shift + count]
+    hashes, reached = items.values.astype(np.uint64, copy=False), 1
+    while reached < width:
+        step = min(reached, width - reached)
+        hashes, reached = mix(hashes[:-step] + np.uint64(seed + reached)) + hashes[step:], reached + step
     lengths = np.maximum(items.lengths - width + 1, 0)
-    return Ragged.of_lengths(mix(hashes[ranges(items.offsets[:-1], lengths)]), lengths)
+    return Ragged.of_lengths(hashes[ranges(items.offsets[:-1], lengths)], lengths)
