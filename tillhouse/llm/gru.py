@@ -22,6 +22,8 @@ END = 0
 _SCORING_LANES, _SCORING_TOKENS = 1024, 8192
 # Training takes as many lanes as still allow this many updates on the tokens at hand.
 _UPDATES_PER_CALL = 64
+# Logits within this bound can be exponentiated and summed in single precision as they are.
+_SAFE_LOGIT = 70
 
 
 @dataclass(frozen=True)
@@ -37,18 +39,20 @@ class _Trace:
 
 
 class Gru:
-    """Class ``c`` holds the tokens from ``class_bounds[c]`` on. All weights are views of the one vector ``weights``."""
+    """Class ``c`` holds the tokens from ``class_bounds[c]`` on. All weights are views of the one vector ``weights``.
+
+    ``outputs`` has a row for each class and then one for each token, with the bias in the last column.
+    """
 
     def __init__(self, class_bounds: np.ndarray, width: int, weights: np.ndarray | None = None) -> None:
         self.class_bounds, self.width = class_bounds, width
         tokens, classes = int(class_bounds[-1]), len(class_bounds) - 1
         shapes = [(tokens, width), (3 * width, width), (3 * width, width), (3 * width, 1)]
-        shapes += [(classes, width), (classes, 1), (tokens, width), (tokens, 1)]
+        shapes += [(classes + tokens, width + 1)]
         ends = np.cumsum([math.prod(shape) for shape in shapes])
         self.weights = np.zeros(ends[-1], np.float32) if weights is None else weights.astype(np.float32)
         parts = [part.reshape(shape) for part, shape in zip(np.split(self.weights, ends[:-1]), shapes, strict=True)]
-        self.embeddings, self.from_input, self.from_state, self.gate_bias = parts[:4]
-        self.to_class, self.class_bias, self.to_token, self.token_bias = parts[4:]
+        self.embeddings, self.from_input, self.from_state, self.gate_bias, self.outputs = parts
         self._class_of = np.repeat(np.arange(classes, dtype=np.uint16), np.diff(class_bounds))
 
     def __reduce__(self):
@@ -59,15 +63,17 @@ class Gru:
         """A model that predicts ``frequencies``. Its classes hold equal sums of the frequencies' square roots."""
         roots, classes = np.sqrt(frequencies), math.isqrt(len(frequencies) // 2) + 1
         cuts = np.searchsorted(np.cumsum(roots), roots.sum() * np.arange(1, classes) / classes)
-        model = cls(np.unique([0, *cuts, len(frequencies)]), width)
+        # A token more frequent than the average class is a class by itself.
+        heavy = np.flatnonzero(frequencies >= frequencies.sum() / classes)
+        model = cls(np.unique([0, *cuts, *heavy, *(heavy + 1), len(frequencies)]), width)
         draw = np.random.default_rng(seed)
         model.embeddings[:] = draw.normal(0, 0.1, model.embeddings.shape)
         for matrix in (model.from_input, model.from_state):
             matrix[:] = draw.normal(0, 0.5 * width**-0.5, matrix.shape)
         # The update gates start with memories from one token up to some tens.
         model.gate_bias[width : 2 * width, 0] = np.linspace(-1, 3, width)
-        model.token_bias[:, 0] = np.log(frequencies / frequencies.sum())
-        model.class_bias[:, 0] = np.log(np.add.reduceat(frequencies, model.class_bounds[:-1]) / frequencies.sum())
+        by_class = np.add.reduceat(frequencies, model.class_bounds[:-1])
+        model.outputs[:, -1] = np.log(np.append(by_class / by_class.sum(), frequencies / by_class[model._class_of]))
         return model
 
     def log_likelihoods(self, texts: Ragged) -> np.ndarray:
@@ -144,32 +150,37 @@ class Gru:
         """The log probability of each target, and with ``into`` the gradient with respect to each state."""
         classes = self._class_of[targets]
         order = np.argsort(classes, kind="stable")
-        states, targets, classes = states.take(order, axis=0), targets[order], classes[order]
-        scores, errors = np.zeros(len(states), np.float32), np.zeros_like(states)
-
-        def layer(names: tuple[str, str], outputs: slice, rows: slice, chosen: np.ndarray) -> None:
-            matrix, bias = (getattr(self, name)[outputs] for name in names)
-            logits = matrix @ states[rows].T
-            logits += bias
-            logits -= logits.max(axis=0)
-            picked = chosen, np.arange(len(chosen))
-            scores[rows] += logits[picked]
+        states = np.column_stack([states.take(order, axis=0), np.ones(len(order), np.float32)])
+        classes, columns = classes[order].astype(np.intp), np.arange(len(order))
+        # States lie within [-1, 1], so a row's weights bound its logits.
+        may_overflow = (np.abs(self.outputs) @ np.ones(self.width + 1, np.float32)).max() > _SAFE_LOGIT
+
+        def softmax(outputs: slice, rows: slice, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray | None]:
+            logits = self.outputs[outputs] @ states[rows].T
+            if may_overflow:
+                logits -= logits.max(axis=0)
+            picked = chosen * len(chosen) + columns[: len(chosen)]
+            score = logits.take(picked)
             total = np.exp(logits, out=logits).sum(axis=0)
-            scores[rows] -= np.log(total)
-            if into:
-                excess = np.multiply(logits, 1 / total, out=logits)
-                excess[picked] -= 1
-                getattr(into, names[0])[outputs] = excess @ states[rows]
-                getattr(into, names[1])[outputs, 0] = excess.sum(axis=1)
-                errors[rows] += excess.T @ matrix
-
-        layer(("to_class", "class_bias"), slice(None), slice(None), classes)
-        row_bounds = np.searchsorted(classes, np.arange(len(self.class_bounds))).tolist()
-        for (first, end), (start, stop) in zip(pairwise(self.class_bounds.tolist()), pairwise(row_bounds), strict=True):
+            score -= np.log(total)
+            if not into:
+                return score, None
+            excess = np.multiply(logits, np.reciprocal(total, out=total), out=logits)
+            excess.ravel()[picked] -= 1
+            np.matmul(excess, states[rows], out=into.outputs[outputs])
+            return score, excess.T @ self.outputs[outputs, :-1]
+
+        count, members = len(self.class_bounds) - 1, targets[order] - self.class_bounds[classes]
+        scores, errors = softmax(slice(count), slice(None), classes)
+        row_bounds, output_bounds = np.searchsorted(classes, np.arange(count + 1)), count + self.class_bounds
+        for (first, end), (start, stop) in zip(pairwise(output_bounds.tolist()), pairwise(row_bounds.tolist())):
             if stop > start and end > first + 1:
-                layer(("to_token", "token_bias"), slice(first, end), slice(start, stop), targets[start:stop] - first)
+                score, error = softmax(slice(first, end), slice(start, stop), members[start:stop])
+                scores[start:stop] += score
+                if into:
+                    errors[start:stop] += error
         back = np.empty_like(order)
-        back[order] = np.arange(len(order))
+        back[order] = columns
         return scores[back], errors.take(back, axis=0) if into else None
 
 
@@ -199,8 +210,12 @@ class Trainer:
     def _update(self, gradient: np.ndarray) -> None:
         """Gradients are sums over tokens. The 1 under the root keeps a token seen once from making a whole step."""
         self._updates += 1
-        self._mean_squares += (gradient * gradient - self._mean_squares) / min(self._updates, 100)
-        self._model.weights -= self._rate * gradient / np.sqrt(self._mean_squares + 1)
+        share, scale = 1 / min(self._updates, 100), np.square(gradient)
+        self._mean_squares *= 1 - share
+        self._mean_squares += np.multiply(scale, share, out=scale)
+        np.sqrt(np.add(self._mean_squares, 1, out=scale), out=scale)
+        gradient *= np.divide(self._rate, scale, out=scale)
+        self._model.weights -= gradient
 
 
 def _logistic(values: np.ndarray) -> None:
