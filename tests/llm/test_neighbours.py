@@ -20,7 +20,7 @@ def test_a_beam_that_is_too_narrow_is_widened_until_the_recall_is_reached(spark,
     matrix[2000:2500] = matrix[0] + 0.1 * matrix[2000:2500]
     matrix[2500:] = matrix[10]
     vectors = embeddings(spark, enumerate(matrix.tolist()))
-    settings = SearchSettings(degree=12, beam=6, build_tolerance=0.2, search_tolerance=0.05)
+    settings = SearchSettings(degree=12, beam=6, build_tolerance=0.5, search_tolerance=0.05)
     found = nearest_neighbours(vectors, vectors.where("vec_id % 10 = 0"), 5, settings).orderBy("query_id", "rank")
 
     units = matrix / np.linalg.norm(matrix.astype(np.float64), axis=1, keepdims=True)
