@@ -3,8 +3,8 @@
 Documents with the same set become one node. Nodes that agree in a band of registers share a bucket, and are compared
 in two sweeps, neither of which writes out the pairs of a bucket:
 
-1. Every node is compared with the first of its bucket. That joins a group of close copies, however large, with work
-   in proportion to its size.
+1. The first node of a bucket is its pivot, and every node is compared with the pivots that it meets most often.
+   That joins a group of close copies, however large, with work in proportion to its size.
 2. Buckets that still span several components are cut into tiles of bounded size, leaving out the pairs inside the
    largest component and the nodes with too many shingles of their own. Sketches pick the nodes worth confirming, and
    those meet again in tiles of full sets.
@@ -40,9 +40,12 @@ from tillhouse.llm.setsketch import SetSketch
 from tillhouse.llm.words import run_hashes, word_hashes
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.lookup import lookup
+from tillhouse.operators.numbering import first_rows_within
 from tillhouse.scratch import Keep, work_tables, written
 
 _LINKS = "node long, neighbour long"
+# A node's other pivots are left to the second sweep, in which most turn out to be connected with it already.
+_FIRST_SWEEP_PIVOTS = 3
 # What a task handles at once: pairs of sketches, and columns of a tile's matrix of shingles.
 _PAIRS_AT_ONCE, _SHINGLES_AT_ONCE = 1 << 15, 1 << 14
 
@@ -109,9 +112,8 @@ def _with_survivors(documents: DataFrame, similarity: Similarity) -> DataFrame:
 
         members = keep(_shared_buckets(nodes, similarity))
         sets = keep(_full_sets(texts, nodes.join(members, "node", "left_semi"), similarity))
-        followers = members.where("node != pivot")
-        components = keep(connected_components(keep(_links_to_pivots(followers, sets, similarity))))
-        further = _links_between_components(keep(_labelled(followers, components)), sets, similarity, keep)
+        components = keep(connected_components(keep(_links_to_pivots(members, sets, similarity))))
+        further = _links_between_components(keep(_labelled(members, components)), sets, similarity, keep)
         mergers = connected_components(keep(further))
 
         once = _labelled(nodes, components).selectExpr("component AS node", "digest", "rank")
@@ -160,7 +162,7 @@ def _full_sets(texts: DataFrame, nodes: DataFrame, similarity: Similarity) -> Da
     return map_batches(wanted.drop("row"), with_shingles, schema)
 
 
-def _links_to_pivots(followers: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
+def _links_to_pivots(members: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
     def confirm(batch: pa.RecordBatch) -> dict:
         left, right = (Ragged.from_binary(batch[name], np.uint64) for name in ("shingles", "pivot_shingles"))
         sketches = (similarity.registers(batch[name]) for name in ("registers", "pivot_registers"))
@@ -172,7 +174,9 @@ def _links_to_pivots(followers: DataFrame, sets: DataFrame, similarity: Similari
         return {"node": batch["node"].filter(linked), "neighbour": batch["pivot"].filter(linked)}
 
     pivots = sets.selectExpr("node AS pivot", "registers AS pivot_registers", "shingles AS pivot_shingles")
-    pairs = lookup(lookup(followers.select("node", "pivot").distinct(), sets, "node"), pivots, "pivot")
+    met = members.where("node != pivot").repartition("node").groupBy("node", "pivot").count()
+    likeliest = first_rows_within(met, ["node"], [F.desc("count"), "pivot"], _FIRST_SWEEP_PIVOTS, "place")
+    pairs = lookup(likeliest.select("node", "pivot").join(sets, "node"), pivots, "pivot")
     return map_batches(pairs, confirm, _LINKS)
 
 
@@ -188,7 +192,7 @@ def _links_between_components(members: DataFrame, sets: DataFrame, similarity: S
     homes = lookup(homes, homes.groupBy("home").agg(F.ceil(F.sum(load)).alias("blocks")), "home")
     nodes = keep(homes.withColumn("block", F.xxhash64("home", _dealt(F.col("blocks")))).drop("home", "blocks"))
 
-    sketches = lookup(_sketch_tiles(members, similarity.block_nodes), nodes, "node")
+    sketches = _sketch_tiles(lookup(members.drop("component"), nodes, "node"), similarity.block_nodes)
     meetings = map_partitions(_by_tile(sketches), _screen_tiles, "node long, tiles array<long>", similarity=similarity)
     meetings = meetings.groupBy("node").agg(F.array_distinct(F.flatten(F.collect_list("tiles"))).alias("tiles"))
     meetings = meetings.join(nodes.select("node", "component"), "node").join(sets, "node")
@@ -232,23 +236,29 @@ def _dealt(blocks: Column) -> Column:
 
 
 def _by_tile(frame: DataFrame) -> DataFrame:
-    return frame.repartition("tile").sortWithinPartitions("tile", "component")
+    return frame.repartition("tile").sortWithinPartitions("tile")
 
 
 def _sketch_tiles(members: DataFrame, block_nodes: int) -> DataFrame:
-    """Each block outside a bucket's largest component forms a ``tile`` with every block of the bucket."""
+    """Each block of ``members`` outside a bucket's largest component forms a ``tile`` with every block of it."""
     outer = F.ceil((F.col("size") - F.col("largest.count")) / block_nodes)
     inner = F.ceil(F.col("largest.count") / block_nodes)
     is_inner = F.col("component") == F.col("largest.component")
     own = F.when(is_inner, outer + _dealt(inner)).otherwise(_dealt(outer))
-    others = F.sequence(F.lit(0), F.when(is_inner, outer).otherwise(outer + inner) - 1)
-    blocks = members.select("node", "bucket", own.alias("own"), F.explode(others).alias("other"))
-    return blocks.selectExpr("node", "xxhash64(bucket, least(own, other), greatest(own, other)) AS tile")
+    partners = F.when(is_inner, outer).otherwise(outer + inner)
+    member = F.struct("component", "node", "n_shingles", "n_shared", "block", "registers")
+    blocks = members.groupBy("bucket", own.alias("own"), partners.alias("partners"))
+    blocks = blocks.agg(F.collect_list(member).alias("members"))
+    paired = blocks.selectExpr("*", "explode(sequence(0, partners - 1)) AS other")
+    return paired.selectExpr("members", "xxhash64(bucket, least(own, other), greatest(own, other)) AS tile")
 
 
 def _screen_tiles(batches: Batches, similarity: Similarity) -> Iterator[pa.RecordBatch]:
     """For each node, the tiles of full sets in which it meets a likely partner from another component."""
-    for batch in whole_groups(batches, "tile"):
+    for packed in whole_groups(batches, "tile"):
+        batch = pa.RecordBatch.from_struct_array(packed["members"].flatten())
+        batch = batch.append_column("tile", packed["tile"].take(packed["members"].value_parent_indices()))
+        batch = batch.sort_by([("tile", "ascending"), ("component", "ascending")])
         tile, component, node, sizes, block = numbers(batch, "tile", "component", "node", "n_shingles", "block")
         registers, shared = similarity.registers(batch["registers"]), batch["n_shared"].to_numpy()
         _, first_row, node_place = np.unique(node, return_index=True, return_inverse=True)
