@@ -18,7 +18,7 @@ from itertools import combinations_with_replacement
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.operators.lookup import lookup
+from tillhouse.operators.lookup import lookup, without_layout
 from tillhouse.scratch import work_tables, written
 
 _BINS_PER_DOUBLING = 16
@@ -81,7 +81,9 @@ def _moment_terms(size: int) -> dict[str, str]:
 
 
 def _moments(points: DataFrame, keys: Sequence[str], size: int) -> DataFrame:
-    return points.groupBy(*keys).agg(*(F.expr(f"sum({term}) AS {name}") for name, term in _moment_terms(size).items()))
+    """Spark does not split a large group in a join whose partitions the next aggregation builds on."""
+    sums = (F.expr(f"sum({term}) AS {name}") for name, term in _moment_terms(size).items())
+    return without_layout(points).groupBy(*keys).agg(*sums)
 
 
 def _starts(points: DataFrame, resolutions: Sequence[float]) -> DataFrame:
