@@ -6,7 +6,7 @@
 3. An interval join over the paired windows finds the passages that agree with one place of one earlier document
    under enough hash functions. These are verified on their shingles.
 4. The earliest window may belong to a document that shares only a fragment. So the remaining passages whose
-   min-hashes all occur elsewhere are matched again, by their whole content. No exact repeat gets past that.
+   min-hashes all occur elsewhere are matched again, by their whole content. So no passage is left in two documents.
 
 Between the first step and the cut, texts are handled in blocks of passages, so that neither a long document nor a
 much-quoted one weighs on a single task. A passage is named by the place of its first word.
@@ -21,13 +21,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.llm.arrays import Ragged, map_batches, mix, numbers, opens_run, ranges
+from tillhouse.llm.arrays import Ragged, map_batches, mix, numbers, opens_run, ranges, run_bounds
 from tillhouse.llm.compact_windows import compact_windows, coverage, similar_stretches
 from tillhouse.llm.words import WHITE_SPACE, run_hashes, word_hashes
+from tillhouse.operators.frames import stack
 from tillhouse.operators.lookup import lookup
 from tillhouse.scratch import Keep, work_tables, written
 
 _BLOCK = 256
+# Shuffled, the windows outweigh the texts. They are joined in parts, of which only one is on disk at a time.
+_JOIN_PARTS = 2
 # Different texts under one id are told apart by a hash.
 _TEXT = ("doc_id", "edition")
 _TEXT_BLOCK = (*_TEXT, "block")
@@ -96,7 +99,7 @@ def _with_spans(documents: DataFrame, rule: PassageRule) -> DataFrame:
 
 def _find_spans(texts: DataFrame, rule: PassageRule) -> DataFrame:
     with work_tables(texts.sparkSession) as keep:
-        paired = _paired_with_earliest(map_batches(texts, _windows, _WINDOWS, rule=rule), keep)
+        paired = _paired_with_earliest(_shared(map_batches(texts, _windows, _WINDOWS, rule=rule), keep))
         hit = F.struct("key", "first", "last", "source_id", "source_edition", "shift")
         hits = _in_blocks(paired).groupBy(*_TEXT_BLOCK).agg(F.collect_set(hit).alias("hits"))
         joined = keep(map_batches(hits, _join_intervals, _CANDIDATES, rule=rule))
@@ -104,10 +107,8 @@ def _find_spans(texts: DataFrame, rule: PassageRule) -> DataFrame:
 
         blocks = keep(_shingle_blocks(texts, joined, rule))
         near = keep(_merged(_verified(candidates, blocks, rule), rule))
-        repeats = _paired_with_earliest(_remaining_passages(suspects, near, blocks, rule), keep)
-        repeats = _in_blocks(repeats.where("source_id < doc_id"))
-        repeats = repeats.groupBy(*_TEXT_BLOCK, "source_id", "source_edition", "shift")
-        exact = _verified(repeats.agg(F.min("first").alias("first"), F.max("last").alias("last")), blocks, rule)
+        repeats = _shared(_remaining_passages(suspects, near, blocks, rule), keep)
+        exact = repeats.where("source_id < doc_id").drop("key")
         spans = F.sort_array(F.collect_list(F.struct("start", "end", "source_id"))).alias("spans")
         return written(_merged(near.unionByName(exact), rule).groupBy(*_TEXT).agg(spans))
 
@@ -117,32 +118,40 @@ def _taken(batch: pa.RecordBatch, names: tuple[str, ...], rows: np.ndarray) -> d
 
 
 def _windows(batch: pa.RecordBatch, rule: PassageRule) -> dict:
-    """A window's passages start between ``first_back`` and ``last_back`` places before its ``centre``."""
+    """A window's passages start between ``first_back`` and ``last_back`` places before its ``centre``.
+
+    In a repetitive text the same min-hash comes again and again. Within a block, those windows are given as one.
+    """
     shingles, found = rule.shingles(batch["text"]), []
     for multiplier in mix(np.arange(1, rule.hashes + 1, dtype=np.uint64)) | np.uint64(1):
         hashes = shingles.values * multiplier
         ranks = (hashes >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
         row, left, centre, right = compact_windows(Ragged(ranks, shingles.offsets), rule.width)
-        backs = np.minimum(centre - left, rule.width - 1), np.maximum(centre + rule.width - 1 - right, 0)
-        found.append((row, hashes[shingles.offsets[row] + centre], centre, *backs))
-    return _window_columns(batch, *map(np.concatenate, zip(*found, strict=True)))
-
-
-def _window_columns(batch: pa.RecordBatch, row, key, centre, first_back, last_back) -> dict:
+        key = hashes[shingles.offsets[row] + centre].view(np.int64)
+        first, last = np.maximum(left, centre - rule.width + 1), np.minimum(centre, right - rule.width + 1)
+        bounds = run_bounds(row, key, centre // _BLOCK)
+        found.append((*(column[bounds[:-1]] for column in (row, key, centre, first)), last[bounds[1:] - 1]))
+    row, key, centre, first, last = map(np.concatenate, zip(*found, strict=True))
     return _taken(batch, _TEXT, row) | {
-        "key": key.view(np.int64),
+        "key": key,
         "centre": centre.astype(np.int32),
-        "first_back": first_back.astype(np.int16),
-        "last_back": last_back.astype(np.int16),
+        "first_back": (centre - first).astype(np.int16),
+        "last_back": (centre - last).astype(np.int16),
     }
 
 
-def _paired_with_earliest(windows: DataFrame, keep: Keep) -> DataFrame:
-    """The windows whose key occurs in several documents, with the ``shift`` that leads to its first occurrence."""
-    with work_tables(windows.sparkSession) as keep_briefly:
-        windows = keep_briefly(windows)
-        holders = windows.groupBy("key").agg(F.min("doc_id").alias("source_id"), F.max("doc_id").alias("latest_id"))
-        shared = keep(lookup(windows, keep_briefly(holders.where("source_id < latest_id").drop("latest_id")), "key"))
+def _shared(rows: DataFrame, keep: Keep) -> DataFrame:
+    """The rows whose ``key`` occurs in several documents, with the lowest of these as ``source_id``."""
+    with work_tables(rows.sparkSession) as keep_briefly:
+        rows = keep_briefly(rows)
+        holders = rows.groupBy("key").agg(F.min("doc_id").alias("source_id"), F.max("doc_id").alias("latest_id"))
+        sources = keep_briefly(holders.where("source_id < latest_id").drop("latest_id"))
+        part = F.pmod(F.xxhash64("key"), F.lit(_JOIN_PARTS))
+        return stack(*(keep(lookup(rows.where(part == number), sources, "key")) for number in range(_JOIN_PARTS)))
+
+
+def _paired_with_earliest(shared: DataFrame) -> DataFrame:
+    """Each shared window's passages, with the ``shift`` that leads to the first occurrence of its min-hash."""
     origin = F.min(F.struct("edition", "centre")).alias("origin")
     origins = shared.where("doc_id = source_id").groupBy("key").agg(origin)
     return lookup(shared, origins, "key").selectExpr(
@@ -257,21 +266,26 @@ def _merged(spans: DataFrame, rule: PassageRule) -> DataFrame:
 
 
 def _remaining_passages(suspects: DataFrame, spans: DataFrame, blocks: DataFrame, rule: PassageRule) -> DataFrame:
-    """Each suspect passage that lies in no span, as a window of its own whose key is the hash of all its shingles."""
+    """The words of each suspect passage that lies in no span, with a 128-bit hash of its shingles as ``key``."""
 
     def hash_passages(batch: pa.RecordBatch) -> dict:
         first, last = numbers(batch, "first", "last")
         shingles = Ragged.from_binary(batch["shingles"], np.uint32)
-        keys = run_hashes(shingles.cut(np.arange(len(batch)), first % _BLOCK, last - first + rule.width), rule.width)
-        start = ranges(first, keys.lengths)
-        remains = coverage(*_intervals(batch, "cut")[1:], (len(batch), _BLOCK))[keys.owners, start % _BLOCK] == 0
-        none = np.zeros(remains.sum())
-        return _window_columns(batch, keys.owners[remains], keys.values[remains], start[remains], none, none)
+        stretches = shingles.cut(np.arange(len(batch)), first % _BLOCK, last - first + rule.width)
+        halves = [run_hashes(stretches, rule.width, seed) for seed in (0, 1 << 40)]
+        row, start = halves[0].owners, ranges(first, halves[0].lengths)
+        remains = coverage(*_intervals(batch, "cut")[1:], (len(batch), _BLOCK))[row, start % _BLOCK] == 0
+        keys = np.column_stack([half.values[remains] for half in halves])
+        return _taken(batch, _TEXT, row[remains]) | {
+            "key": Ragged.of_matrix(keys).to_binary(),
+            "start": start[remains],
+            "end": start[remains] + rule.min_words,
+        }
 
     cut = _in_blocks(spans.selectExpr(*_TEXT, "start AS first", f"end - {rule.min_words} AS last"))
     cut = cut.groupBy(*_TEXT_BLOCK).agg(F.collect_list(F.struct("first", "last")).alias("cut"))
     rows = suspects.join(blocks, list(_TEXT_BLOCK)).join(cut, list(_TEXT_BLOCK), "left")
-    return map_batches(rows, hash_passages, _WINDOWS)
+    return map_batches(rows, hash_passages, "doc_id long, edition int, key binary, start long, end long")
 
 
 def _without_spans(text: Column, spans: Column) -> Column:
