@@ -30,7 +30,7 @@ from tillhouse.scratch import Keep, work_tables, written
 
 _BLOCK = 256
 # Shuffled, the windows outweigh the texts. They are joined in parts, of which only one is on disk at a time.
-_JOIN_PARTS = 2
+_JOIN_PARTS = 3
 # Different texts under one id are told apart by a hash.
 _TEXT = ("doc_id", "edition")
 _TEXT_BLOCK = (*_TEXT, "block")
