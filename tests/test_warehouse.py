@@ -23,7 +23,7 @@ from tillhouse.tables import (
     WAREHOUSE_TABLES,
     WORK,
 )
-from tillhouse.warehouse.dimensions import dimension_members, update_dimensions
+from tillhouse.warehouse.dimensions import dimension_members, patch_dimensions, update_dimensions
 from tillhouse.warehouse.fact import in_invoice_ranges, invoice_ranges, write_merged_fact
 from tillhouse.warehouse.store import ConcurrentWrite, Warehouse
 from tillhouse.warehouse.upkeep import compact, superseded_folders
@@ -91,6 +91,24 @@ def test_a_merge_rewrites_only_the_files_it_touches(spark, tmp_path):
     assert values(warehouse.read(FACT), "sale_sk", "line_seq", "quantity") == expected
 
 
+def test_a_patch_rewrites_only_the_files_of_members_that_change(spark, tmp_path):
+    warehouse = Warehouse.create(spark, str(tmp_path / "odd name [1] 100% é"))
+
+    def product_files_after(*rows):
+        patch_dimensions(warehouse, dimension_members(frame(spark, WORK, rows)), TRIAL_RUN.now())
+        return set(warehouse.read(PRODUCT).inputFiles())
+
+    first = product_files_after(sale(2), sale(3, description=None))
+    others = {table: warehouse.paths(table) for table in (COUNTRY, CALENDAR)}
+    added = product_files_after(sale(3, description=None), sale(4)) - first
+    current = product_files_after(sale(2), sale(4, description="Jug"), sale(1))
+
+    assert first <= current and added and not added & current
+    assert others == {table: warehouse.paths(table) for table in others}
+    expected = [(1, "P2", "Mug"), (2, "P3", None), (3, "P4", "Jug"), (4, "P1", "Mug")]
+    assert values(warehouse.read(PRODUCT), "product_sk", "stock_code", "description") == expected
+
+
 def test_tables_are_published_together_or_not_at_all(spark, warehouse):
     merge(warehouse, [sale(2)])
     assert publish_checked(warehouse, {FACT: frame(spark, FACT, [sale(7)]), PRODUCT: products(spark, "A")}).published

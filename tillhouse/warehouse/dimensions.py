@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.calendar import calendar_attributes, day_of
 from tillhouse.operators.upsert import upsert
+from tillhouse.scratch import work_tables
 from tillhouse.session import in_parallel
+from tillhouse.sources.parquet import plain_path, read_paths
 from tillhouse.tables import CALENDAR, COUNTRY, PRODUCT, Table
 from tillhouse.warehouse.store import Warehouse
 
@@ -39,3 +41,31 @@ def update_dimensions(warehouse: Warehouse, members: dict[Table, DataFrame], now
 
     written = in_parallel(warehouse.spark, *(partial(write, table) for table in members))
     warehouse.commit(replace=dict(zip(members, written, strict=True)))
+
+
+def patch_dimensions(warehouse: Warehouse, members: dict[Table, DataFrame], now: Column) -> None:
+    """``update_dimensions`` for a batch that is small beside the dimensions, such as an increment of a stream.
+
+    It looks first for the members that are new or differ, and rewrites only the files that hold one of them.
+    """
+    jobs = (partial(_write_patch, warehouse, table, rows, now) for table, rows in members.items())
+    warehouse.commit(replace=dict(zip(members, in_parallel(warehouse.spark, *jobs), strict=True)))
+
+
+def _write_patch(warehouse: Warehouse, table: Table, members: DataFrame, now: Column) -> list[str]:
+    """The paths of the dimension's next version."""
+    stored = warehouse.read(table)
+    all_files = set(map(plain_path, stored.inputFiles()))
+    if not all_files:
+        return [warehouse.write(table, upsert(stored, members, table, now))]
+    known = stored.select(*table.key, F.struct(*members.columns).alias("stored"), "_metadata.file_path")
+    differs = " OR ".join(f"NOT ({name} <=> stored.{name})" for name in members.columns)
+    with work_tables(warehouse.spark) as keep:
+        changed = keep(members.join(known, list(table.key), "left").where(differs).drop("stored"))
+        homes = [row.file_path for row in changed.select("file_path").distinct().collect()]
+        if not homes:
+            return warehouse.paths(table)
+        touched = {plain_path(path) for path in homes if path is not None}
+        outdated = read_paths(warehouse.spark, sorted(touched), table)
+        merged = upsert(outdated, changed.drop("file_path"), table, now, after=warehouse.highest_key(table))
+        return [*sorted(all_files - touched), warehouse.write(table, merged)]
