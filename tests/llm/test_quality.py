@@ -50,6 +50,18 @@ def test_estimates_ignore_a_fifth_of_the_rows_lying_together_far_away(spark):
     assert models["flat"].precision == pytest.approx([1e4, 0, 0, 1e4, 0, 1e4])
 
 
+def test_a_group_is_fitted_alike_beside_a_slow_one_and_one_that_is_not_a_number(spark):
+    draw = np.random.default_rng(1)
+    groups = {"plain": draw.normal(size=(300, 2)), "slow": draw.standard_cauchy((300, 2)), "void": [[np.nan, 1.0]] * 3}
+
+    def precision_beside(*others):
+        rows = [{"group": name, "x": list(x)} for name in ("plain", *others) for x in groups[name]]
+        models = fit_scatter(spark.createDataFrame(pa.Table.from_pylist(rows)), [0.01] * 2, tolerance=0.05)
+        return models.where("group = 'plain'").first().precision
+
+    assert precision_beside("slow", "void") == pytest.approx(precision_beside(), rel=1e-9)
+
+
 def test_chi_square_quantiles_match_the_tables():
     assert chi_square_quantile(0.975, 6) == pytest.approx(14.449, abs=1e-3)
     assert chi_square_quantile(0.5, 1) == pytest.approx(0.455, abs=1e-3)

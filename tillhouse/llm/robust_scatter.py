@@ -31,14 +31,15 @@ def fit_scatter(
     """The ``centre`` and ``precision`` (upper triangle) of the vectors ``x`` in each ``group``, which is never null.
 
     ``resolutions`` are the smallest standard deviations that the features are granted. The steps start from both
-    the classical estimate and the median, and go on until no log determinant falls by ``tolerance``. The better
+    the classical estimate and the median. Each estimate rests once its log determinant has not fallen by
+    ``tolerance``, so it does not depend on other groups, and later steps aggregate ever fewer rows. The better
     result is then refitted on all the rows that it does not find outlying.
     """
-    size = len(resolutions)
+    size, is_moving = len(resolutions), F.nanvl("progress", F.lit(0.0)) > tolerance
     with work_tables(points.sparkSession) as keep:
         models = keep(_starts(points, resolutions))
-        while not models.where(F.col("progress") > tolerance).isEmpty():
-            models = keep(_concentrate(points, models, resolutions, share))
+        while not (moving := models.where(is_moving)).isEmpty():
+            models = keep(_concentrate(points, moving, resolutions, share).unionByName(models.where(~is_moving)))
         best = models.groupBy("group").agg(F.min(F.struct("log_det", "start", "centre", "precision")).alias("best"))
         measured = with_distances(points, best.select("group", "best.centre", "best.precision"), size)
         inliers = measured.where(F.col("squared_distance") <= chi_square_quantile(_REWEIGHTING_SHARE, size))
@@ -46,13 +47,13 @@ def fit_scatter(
         return written(_estimates(moments, resolutions, _REWEIGHTING_SHARE).select("group", "centre", "precision"))
 
 
-def with_distances(points: DataFrame, models: DataFrame, size: int) -> DataFrame:
+def with_distances(points: DataFrame, models: DataFrame, size: int, how: str = "left") -> DataFrame:
     """Add the ``squared_distance`` (Mahalanobis) of ``x`` from its group's model; null in a group without one."""
     terms = [
         f"{1 if i == j else 2} * precision[{place}] * (x[{i}] - centre[{i}]) * (x[{j}] - centre[{j}])"
         for place, (i, j) in enumerate(_triangle(size))
     ]
-    measured = lookup(points, models, "group", how="left")
+    measured = lookup(points, models, "group", how=how)
     return measured.withColumn("squared_distance", F.abs(F.expr(" + ".join(terms)))).drop("centre", "precision")
 
 
@@ -99,7 +100,7 @@ def _starts(points: DataFrame, resolutions: Sequence[float]) -> DataFrame:
 
 def _concentrate(points: DataFrame, models: DataFrame, resolutions: Sequence[float], share: float) -> DataFrame:
     size, model = len(resolutions), ["group", "start", "earlier_log_det"]
-    measured = with_distances(points, models.withColumnRenamed("log_det", "earlier_log_det"), size)
+    measured = with_distances(points, models.withColumnRenamed("log_det", "earlier_log_det"), size, how="inner")
     binned = measured.withColumn("bin", F.floor(_BINS_PER_DOUBLING * F.log2(F.col("squared_distance") + 1e-3)))
     nearer = Window.partitionBy(*model).orderBy("bin")
     whole = nearer.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
