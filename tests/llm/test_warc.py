@@ -1,6 +1,7 @@
 """All pages and archives here are made up, and some are damaged on purpose."""
 
 import io
+import random
 import struct
 from collections import Counter
 from datetime import UTC, datetime
@@ -115,6 +116,22 @@ def test_odd_pages_make_the_round_trip(spark, tmp_path):
     }
 
 
+def test_a_large_archive_gives_the_same_rows_from_many_tasks(spark, tmp_path):
+    noise = random.Random(0).randbytes(5000)
+    payloads = [prose(200, seed).encode() for seed in range(100)] + [noise + zstandard.compress(GOOD) + noise[::-1]]
+    write_archive(stream := io.BytesIO(), [record_bytes(HEADERS, payload) for payload in payloads], level=3)
+    (tmp_path / "cut.warc.zst").write_bytes(stream.getvalue() + zstandard.compress(GOOD[:-2]) + b"not a frame")
+    (tmp_path / "plain.warc.zst").write_bytes(zstandard.compress(GOOD) * 100)
+    (tmp_path / "empty.warc.zst").touch()
+
+    whole = read_archives(spark, str(tmp_path)).orderBy("archive", "offset").collect()
+    split = read_archives(spark, str(tmp_path), split_bytes=4000).selectExpr("*", "spark_partition_id() AS task")
+    rows = sorted(split.collect(), key=lambda row: (row.archive, row.offset))
+    assert [row[:-1] for row in rows] == [tuple(row) for row in whole]
+    assert [row.payload for row in rows] == [*payloads, None, None, *[b"hello"] * 100]
+    assert len({row.task for row in rows[:100]}) > 5
+
+
 def test_small_payloads_are_stored_again(spark, tmp_path):
     rows = [(1, "u", "a"), (2, "u", "a"), (3, "u", "é"), (4, "u", "é")]
     found = archived(spark, tmp_path, rows, min_revisit_bytes=2)

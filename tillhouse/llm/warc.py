@@ -6,7 +6,7 @@ import io
 import uuid
 from collections.abc import Iterator
 from datetime import UTC, datetime
-from itertools import chain
+from itertools import chain, pairwise
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -17,7 +17,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from tillhouse import files
 from tillhouse.llm.arrays import Batches, map_partitions
-from tillhouse.llm.warc_format import Record, base32_digest, read_archive, record_bytes, write_archive
+from tillhouse.llm.warc_format import Record, base32_digest, read_archive, record_bytes, split_starts, write_archive
 from tillhouse.operators.lookup import lookup
 from tillhouse.sources.parquet import without_wildcards
 from tillhouse.workers import locate
@@ -41,22 +41,29 @@ _RECORDS = pa.schema(
         "error": pa.string(),
     }
 )
+_SPLITS = pa.schema({"archive": pa.string(), "start": pa.int64(), "end": pa.int64()})
 _BUFFER_BYTES = 1 << 20
 _BATCH_RECORDS = 1024
 
 
 def read_archives(
-    spark: SparkSession, folder: str, payloads: bool = True, max_record_bytes: int = 1 << 30
+    spark: SparkSession, folder: str, payloads: bool = True, max_record_bytes: int = 1 << 30, split_bytes: int = 1 << 27
 ) -> DataFrame:
     """One row per record of the archives under ``folder``; without ``payloads``, the column ``payload`` is null.
 
     ``headers`` has the fields by lower-case name. ``payload_bytes`` and ``payload_digest`` (base32 SHA-1) are measured
     on what the record holds. A record that is damaged, or decodes to more than ``max_record_bytes``, has a row with
     an ``error`` and no payload. An empty file or folder has no rows.
+
+    An archive over ``split_bytes`` is decoded by several tasks. One task first walks its frame headers to find where
+    it can be cut, since a payload may hold bytes that look like the start of a frame.
     """
     listing = spark.read.format("binaryFile").options(pathGlobFilter="*.warc.zst", recursiveFileLookup="true")
-    paths = listing.load(without_wildcards(folder)).select("path")
-    return map_partitions(paths, _read, from_arrow_schema(_RECORDS), payloads=payloads, limit=max_record_bytes)
+    archives = listing.load(without_wildcards(folder)).select("path", "length")
+    tasks = archives.agg(F.sum(F.ceil(F.col("length") / split_bytes))).first()[0] or 1
+    splits = map_partitions(archives, _split, from_arrow_schema(_SPLITS), limit=max_record_bytes, size=split_bytes)
+    dealt = splits.repartition(tasks)
+    return map_partitions(dealt, _read, from_arrow_schema(_RECORDS), payloads=payloads, limit=max_record_bytes)
 
 
 def resolve_revisits(records: DataFrame) -> DataFrame:
@@ -104,12 +111,26 @@ def write_archives(
     return count
 
 
+def _open(archive: str) -> io.BufferedReader:
+    system, path = locate(archive)
+    return io.BufferedReader(system.open_input_file(path), _BUFFER_BYTES)
+
+
+def _split(batches: Batches, limit: int, size: int) -> Iterator[pa.RecordBatch]:
+    for archive, length in (row.values() for batch in batches for row in batch.to_pylist()):
+        starts = [0]
+        if length > size:
+            with _open(archive) as stream:
+                starts = split_starts(stream, limit, size)
+        splits = [{"archive": archive, "start": start, "end": end} for start, end in pairwise([*starts, length])]
+        yield pa.RecordBatch.from_pylist(splits, _SPLITS)
+
+
 def _read(batches: Batches, payloads: bool, limit: int) -> Iterator[pa.RecordBatch]:
     rows, size = [], 0
-    for archive in (path for batch in batches for path in batch["path"].to_pylist()):
-        system, path = locate(archive)
-        with system.open_input_stream(path, compression=None) as stream:
-            for record in read_archive(io.BufferedReader(stream, _BUFFER_BYTES), limit):
+    for archive, start, end in (row.values() for batch in batches for row in batch.to_pylist()):
+        with _open(archive) as stream:
+            for record in read_archive(stream, limit, start, end):
                 rows.append(_as_row(archive, record, payloads))
                 size += len(rows[-1]["payload"] or b"")
                 if size >= _BUFFER_BYTES or len(rows) >= _BATCH_RECORDS:

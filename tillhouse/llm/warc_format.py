@@ -8,10 +8,12 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import math
 import re
 import struct
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass, field
+from functools import partial
 from itertools import chain
 from typing import BinaryIO
 
@@ -85,32 +87,52 @@ def write_archive(stream: BinaryIO, records: Iterable[bytes], level: int) -> Non
         stream.write(compressor.compress(record))
 
 
-def read_archive(stream: BinaryIO, max_record_bytes: int) -> Iterator[Record]:
-    """The records of an archive, one at a time.
+def read_archive(stream: BinaryIO, max_record_bytes: int, start: int = 0, end: float = math.inf) -> Iterator[Record]:
+    """The records of an archive, one at a time, from the frame at byte ``start`` up to that at ``end``.
 
     A damaged record is reported and the next one is read. Where the framing or the dictionary is damaged, one report
     stands for the rest of the archive.
     """
+    for offset, decode in _frames(stream, max_record_bytes, start):
+        if offset >= end:
+            break
+        yield decode()
+
+
+def split_starts(stream: BinaryIO, max_record_bytes: int, split_bytes: int) -> list[int]:
+    """0 and the offsets of records that lie ``split_bytes`` or more apart. No record is decoded to find them."""
+    starts = [0]
+    for offset, _ in _frames(stream, max_record_bytes):
+        if offset - starts[-1] >= split_bytes:
+            starts.append(offset)
+    return starts
+
+
+def _frames(stream: BinaryIO, limit: int, start: int = 0) -> Iterator[tuple[int, Callable[[], Record]]]:
+    """The offset of each record from ``start`` on, with a function that decodes it. The first frame is always read."""
     decompressor, offset = zstandard.ZstdDecompressor(), 0
     try:
         while opening := stream.read(4):
             magic = int.from_bytes(opening, "little")
             if magic == _FRAME_MAGIC:
-                frame = _rest_of_frame(stream, opening, max_record_bytes)
-                yield _record(offset, frame, decompressor, max_record_bytes)
+                frame = _rest_of_frame(stream, opening, limit)
+                if offset >= start:
+                    yield offset, partial(_record, offset, frame, decompressor, limit)
                 offset += len(frame)
             elif magic in _SKIPPABLE_MAGICS:
                 size = int.from_bytes(_read_exactly(stream, 4), "little")
-                _demand(size <= max_record_bytes, "oversized frame")
+                _demand(size <= limit, "oversized frame")
                 content = _read_exactly(stream, size)
                 if magic == _DICTIONARY_MAGIC:
                     _demand(offset == 0, "dictionary after the first frame")
-                    decompressor = _with_dictionary(content, max_record_bytes)
+                    decompressor = _with_dictionary(content, limit)
                 offset += 8 + size
             else:
                 raise DamagedArchive("no Zstandard frame starts here")
+            if offset < start:
+                offset = stream.seek(start)
     except (DamagedArchive, zstandard.ZstdError) as error:
-        yield Record(offset, error=f"rest of archive unreadable: {error}")
+        yield offset, partial(Record, offset, error=f"rest of archive unreadable: {error}")
 
 
 def _demand(condition: object, complaint: str) -> None:
