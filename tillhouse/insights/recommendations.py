@@ -40,14 +40,14 @@ def split_last_days(fact: DataFrame, days: int) -> tuple[DataFrame, DataFrame]:
     return sales.where(day_of("invoice_date") <= cutoff), sales.where(day_of("invoice_date") > cutoff)
 
 
-def recommend(sales: DataFrame, count: int = 10, passes: int = 3) -> DataFrame:
-    """For each customer in ``sales``, the ``count`` best products that others bought and they did not."""
+def recommend(sales: DataFrame, count: int = 10, tolerance: float = 0.01) -> DataFrame:
+    """For each customer in ``sales``, the ``count`` best products that others bought and they did not.
+
+    The families are refined until a pass raises their modularity by no more than ``tolerance``.
+    """
     purchases = checkpointed(_purchases(sales))
     all_weight = max(purchases.agg(total("weight")).first()[0], 1)
-    products = purchases.groupBy(_PRODUCT).agg(F.col(_PRODUCT).alias("family"), F.sum("weight").alias("size"))
-    for _ in range(passes):
-        customers = _join_best_family(_affinities(purchases, _CUSTOMER, products, all_weight), _CUSTOMER)
-        products = _join_best_family(_affinities(purchases, _PRODUCT, customers, all_weight), _PRODUCT)
+    products = _families(purchases, all_weight, tolerance)
 
     # A null family stands for the whole catalogue, from which everyone gets the best sellers.
     favoured = _affinities(purchases, _CUSTOMER, products, all_weight).where(F.col("excess") >= _FAVOURED_EXCESS)
@@ -78,6 +78,18 @@ def _purchases(sales: DataFrame) -> DataFrame:
     return purchases
 
 
+def _families(purchases: DataFrame, all_weight: int, tolerance: float) -> DataFrame:
+    """Each product with its ``size`` and ``family``. Modularity is below 1, so the passes come to an end."""
+    products = purchases.groupBy(_PRODUCT).agg(F.col(_PRODUCT).alias("family"), F.sum("weight").alias("size"))
+    modularity = 0.0
+    while True:
+        customers = _join_best_family(_affinities(purchases, _CUSTOMER, products, all_weight), _CUSTOMER)
+        products = _join_best_family(_affinities(purchases, _PRODUCT, customers, all_weight), _PRODUCT)
+        earlier, modularity = modularity, products.agg(total("excess")).first()[0] / all_weight
+        if modularity - earlier <= tolerance:
+            return products.drop("excess")
+
+
 def _affinities(purchases: DataFrame, side: str, others: DataFrame, all_weight: int) -> DataFrame:
     """For each node of ``side`` and each family on the other side: their shared weight in ``excess`` of chance."""
     other_side = _PRODUCT if side == _CUSTOMER else _CUSTOMER
@@ -93,7 +105,7 @@ def _affinities(purchases: DataFrame, side: str, others: DataFrame, all_weight:
 
 def _join_best_family(affinities: DataFrame, side: str) -> DataFrame:
     best = F.min(F.struct(-F.col("excess"), "family"))["family"]
-    return checkpointed(affinities.groupBy(side, "size").agg(best.alias("family")))
+    return checkpointed(affinities.groupBy(side, "size").agg(best.alias("family"), F.max("excess").alias("excess")))
 
 
 def _best_of_families(tastes: DataFrame, products: DataFrame, count: int) -> DataFrame:
