@@ -6,7 +6,8 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tests.llm.corpus import documents, edited, odd_rows, prose, words_of
+from tests.llm.corpus import documents, edited, lowered, odd_rows, prose, words_of
+from tillhouse.llm import queries
 from tillhouse.llm.arrays import Ragged
 from tillhouse.llm.compact_windows import compact_windows, similar_stretches
 from tillhouse.llm.passages import cut_repeated_passages, repeated_passages
@@ -101,6 +102,24 @@ def test_no_exact_repeat_hides_behind_earlier_fragments(spark):
     assert repeats > 100
 
 
+def test_query_cuts_every_repeat_of_the_sample_and_only_what_was_said_before(spark, sample_dir, sample_texts):
+    def runs(words, width):
+        return [tuple(words[start : start + width]) for start in range(len(words) - width + 1)]
+
+    spans = dict(queries.repeated_passages(spark, sample_dir).select("doc_id", "spans").collect())
+    passages, shingles = set(), set()
+    for doc_id, text in sorted(sample_texts.items()):
+        words = words_of(lowered(text))
+        own = list(map(hash, runs(words, 50)))
+        for start in (start for start, passage in enumerate(own) if passage in passages):
+            assert any(span.start <= start and start + 50 <= span.end for span in spans[doc_id])
+        for span in spans[doc_id]:
+            assert np.mean([shingle in shingles for shingle in runs(words[span.start : span.end], 5)]) >= 0.75
+        passages.update(own)
+        shingles.update(runs(words, 5))
+    assert any(spans.values())
+
+
 def test_cutting_keeps_all_columns_and_drops_documents_with_nothing_left(spark):
     rows = [(1, LONG), (2, f" {LONG}\n"), (3, f"é {LONG} end"), (4, None), (5, " ")]
     corpus = documents(spark, rows, clashing=["spans", "rest", "document"])
