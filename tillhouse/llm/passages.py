@@ -29,7 +29,7 @@ from tillhouse.operators.lookup import lookup
 from tillhouse.scratch import Keep, work_tables, written
 
 _BLOCK = 256
-# Shuffled, the windows outweigh the texts. They are joined in parts, of which only one is on disk at a time.
+# Shuffled, the windows outweigh the texts. They are matched in parts, of which only one is on disk at a time.
 _JOIN_PARTS = 3
 # Different texts under one id are told apart by a hash.
 _TEXT = ("doc_id", "edition")
@@ -99,10 +99,7 @@ def _with_spans(documents: DataFrame, rule: PassageRule) -> DataFrame:
 
 def _find_spans(texts: DataFrame, rule: PassageRule) -> DataFrame:
     with work_tables(texts.sparkSession) as keep:
-        paired = _paired_with_earliest(_shared(map_batches(texts, _windows, _WINDOWS, rule=rule), keep))
-        hit = F.struct("key", "first", "last", "source_id", "source_edition", "shift")
-        hits = _in_blocks(paired).groupBy(*_TEXT_BLOCK).agg(F.collect_set(hit).alias("hits"))
-        joined = keep(map_batches(hits, _join_intervals, _CANDIDATES, rule=rule))
+        joined = _joined_windows(texts, rule, keep)
         candidates, suspects = joined.where("source_id < doc_id"), joined.where("source_id = doc_id")
 
         blocks = keep(_shingle_blocks(texts, joined, rule))
@@ -113,6 +110,15 @@ def _find_spans(texts: DataFrame, rule: PassageRule) -> DataFrame:
         return written(_merged(near.unionByName(exact), rule).groupBy(*_TEXT).agg(spans))
 
 
+def _joined_windows(texts: DataFrame, rule: PassageRule, keep: Keep) -> DataFrame:
+    """The rows of ``_join_intervals`` for all blocks. The windows that led to them are removed at once."""
+    with work_tables(texts.sparkSession) as keep_briefly:
+        paired = _paired_with_earliest(_shared(map_batches(texts, _windows, _WINDOWS, rule=rule), keep_briefly))
+        hit = F.struct("key", "first", "last", "source_id", "source_edition", "shift")
+        hits = _in_blocks(paired).groupBy(*_TEXT_BLOCK).agg(F.collect_set(hit).alias("hits"))
+        return keep(map_batches(hits, _join_intervals, _CANDIDATES, rule=rule))
+
+
 def _taken(batch: pa.RecordBatch, names: tuple[str, ...], rows: np.ndarray) -> dict:
     return {name: batch[name].take(rows) for name in names}
 
@@ -143,11 +149,14 @@ def _windows(batch: pa.RecordBatch, rule: PassageRule) -> dict:
 def _shared(rows: DataFrame, keep: Keep) -> DataFrame:
     """The rows whose ``key`` occurs in several documents, with the lowest of these as ``source_id``."""
     with work_tables(rows.sparkSession) as keep_briefly:
-        rows = keep_briefly(rows)
-        holders = rows.groupBy("key").agg(F.min("doc_id").alias("source_id"), F.max("doc_id").alias("latest_id"))
-        sources = keep_briefly(holders.where("source_id < latest_id").drop("latest_id"))
-        part = F.pmod(F.xxhash64("key"), F.lit(_JOIN_PARTS))
-        return stack(*(keep(lookup(rows.where(part == number), sources, "key")) for number in range(_JOIN_PARTS)))
+        stored, lot = keep_briefly(rows), F.pmod(F.xxhash64("key"), F.lit(_JOIN_PARTS))
+        parts = (stored.where(lot == number) for number in range(_JOIN_PARTS))
+        return stack(*(keep(lookup(part, keep_briefly(_sources(part)), "key")) for part in parts))
+
+
+def _sources(rows: DataFrame) -> DataFrame:
+    holders = rows.groupBy("key").agg(F.min("doc_id").alias("source_id"), F.max("doc_id").alias("latest_id"))
+    return holders.where("source_id < latest_id").drop("latest_id")
 
 
 def _paired_with_earliest(shared: DataFrame) -> DataFrame:
