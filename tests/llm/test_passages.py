@@ -102,6 +102,46 @@ def test_no_exact_repeat_hides_behind_earlier_fragments(spark):
     assert repeats > 100
 
 
+def shingles_of(words):
+    return [tuple(words[start : start + 5]) for start in range(len(words) - 4)]
+
+
+def test_no_near_repeat_hides_behind_earlier_fragments(spark):
+    def fragments(text, label):
+        return " ".join(f"{' '.join(run)} {label}x{place}" for place, run in enumerate(shingles_of(text.split())))
+
+    # Made-up texts. The fragments stand in 20 other documents, or earlier in the source itself.
+    apart, inside = unique(300, "apart"), unique(150, "inside")
+    rows = [(doc_id, fragments(apart, doc_id)) for doc_id in range(20)]
+    rows += [(20, apart), (21, edited(apart, range(25, 300, 50)))]
+    rows += [(22, f"{fragments(inside, 22)} {inside}"), (23, edited(inside, range(25, 150, 50)))]
+    found = repeated_passages(documents(spark, rows)).collect()
+    assert sorted((row.doc_id, *span) for row in found for span in row.spans) == [(21, 0, 300, 20), (23, 0, 150, 22)]
+
+
+def test_edited_copies_of_frequent_lines_are_cut_as_by_brute_force(spark):
+    draw = random.Random(1)
+    lines = [unique(draw.randint(8, 14), f"line{number}") for number in range(40)]
+    originals = [" ".join(draw.sample(lines, 12)) for _ in range(15)]
+    copies = [edited(text, range(20, len(text.split()), 50), seed) for seed, text in enumerate(originals)]
+    rows = list(enumerate([*lines, *originals, *copies]))
+    spans = {row.doc_id: row.spans for row in repeated_passages(documents(spark, rows)).collect()}
+
+    earlier, repeats = [], 0
+    for doc_id, text in rows:
+        shingles, expected = shingles_of(text.split()), set()
+        passages = [set(shingles[start : start + 46]) for start in range(len(shingles) - 45)]
+        for start, own in enumerate(passages):
+            for other in (other for other in earlier if 100 * len(own & other) >= 75 * (92 - len(own & other))):
+                shared = [place for place in range(start, start + 46) if shingles[place] in other]
+                expected.update(range(shared[0], shared[-1] + 5))
+        starts = [start for start in expected if expected.issuperset(range(start, start + 50))]
+        cut = {place for span in spans[doc_id] for place in range(span.start, span.end)}
+        assert cut == {place for start in starts for place in range(start, start + 50)}
+        earlier, repeats = earlier + passages, repeats + bool(starts)
+    assert repeats >= 15
+
+
 def test_query_cuts_every_repeat_of_the_sample_and_only_what_was_said_before(spark, sample_dir, sample_texts):
     def runs(words, width):
         return [tuple(words[start : start + width]) for start in range(len(words) - width + 1)]

@@ -70,6 +70,11 @@ def similar_stretches(
     return row[first], first - row_start[first], last - row_start[first]
 
 
+def distinct_shingles(shingles: np.ndarray, places: np.ndarray, width: int) -> np.ndarray:
+    """For the passage at each start, how many distinct 32-bit ``shingles`` it has among those at ``places``."""
+    return _distinct_counts(np.sort(shingles[places].astype(np.int64) << _POSITION_BITS | places), len(shingles), width)
+
+
 def _sliding(extreme: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
     """The extreme of every ``width`` consecutive values, by doubling."""
     reached = 1

@@ -7,6 +7,9 @@
    under enough hash functions. These are verified on their shingles.
 4. The earliest window may belong to a document that shares only a fragment. So the remaining passages whose
    min-hashes all occur elsewhere are matched again, by their whole content. So no passage is left in two documents.
+5. Near repeats hide behind fragments too. So the passages with enough min-hashes that occur anywhere else are indexed
+   by shingle. One that is still uncut meets all earlier holders of its rarest shingles, of which it takes so many
+   that a similar passage must have one.
 
 Between the first step and the cut, texts are handled in blocks of passages, so that neither a long document nor a
 much-quoted one weighs on a single task. A passage is named by the place of its first word.
@@ -22,29 +25,38 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import Ragged, map_batches, mix, numbers, opens_run, ranges, run_bounds
-from tillhouse.llm.compact_windows import compact_windows, coverage, similar_stretches
+from tillhouse.llm.compact_windows import compact_windows, coverage, distinct_shingles, similar_stretches
 from tillhouse.llm.words import WHITE_SPACE, run_hashes, word_hashes
 from tillhouse.operators.frames import stack
 from tillhouse.operators.lookup import lookup
+from tillhouse.operators.numbering import first_rows_within
 from tillhouse.scratch import Keep, work_tables, written
 
 _BLOCK = 256
 # Shuffled, the windows outweigh the texts. They are matched in parts, of which only one is on disk at a time.
 _JOIN_PARTS = 3
+# So many holders of a shingle are tried before all are, which spares a large group of near copies most of its pairs.
+_FIRST_HOLDERS = 16
+# The holders of a shingle are paired in tiles with about this many on each side.
+_TILE = 512
 # Different texts under one id are told apart by a hash.
 _TEXT = ("doc_id", "edition")
 _TEXT_BLOCK = (*_TEXT, "block")
 _KEYS = ("bigint(doc_id) AS doc_id", "hash(text) AS edition")
 _WINDOWS = "doc_id long, edition int, key long, centre int, first_back short, last_back short"
-_CANDIDATES = "doc_id long, edition int, block int, first int, last int, source_id long, source_edition int, shift int"
+_CANDIDATES = (
+    "doc_id long, edition int, block int, first int, last int, source_id long, source_edition int, shift int, "
+    "partly boolean"
+)
+_ANCHORS = "doc_id long, edition int, key long, place int, first int, last int, start long, end long"
 
 
 @dataclass(frozen=True)
 class PassageRule:
     """A passage of ``min_words`` is a repeat if its shingles have a Jaccard similarity of ``percent`` with another's.
 
-    It is verified if ``min_hashes`` of the ``hashes`` min-hashes agree, which at 75% they do 199 times in 200. Words
-    put in or left out may move the two apart by up to ``drift`` places.
+    Two passages are compared, lined up at a shared shingle, if ``min_hashes`` of their ``hashes`` min-hashes agree,
+    which at 75% they do 199 times in 200. Words put in or left out may move the two apart by up to ``drift`` places.
     """
 
     min_words: int = 50
@@ -100,14 +112,18 @@ def _with_spans(documents: DataFrame, rule: PassageRule) -> DataFrame:
 def _find_spans(texts: DataFrame, rule: PassageRule) -> DataFrame:
     with work_tables(texts.sparkSession) as keep:
         joined = _joined_windows(texts, rule, keep)
-        candidates, suspects = joined.where("source_id < doc_id"), joined.where("source_id = doc_id")
+        candidates, suspects = joined.where("source_id < doc_id"), joined.where("source_id = doc_id AND NOT partly")
 
-        blocks = keep(_shingle_blocks(texts, joined, rule))
+        wide_blocks = keep(_shingle_blocks(texts, joined, rule))
+        blocks = wide_blocks.drop("upper_halves")
         near = keep(_merged(_verified(candidates, blocks, rule), rule))
         repeats = _shared(_remaining_passages(suspects, near, blocks, rule), keep)
         exact = repeats.where("source_id < doc_id").drop("key")
+        found = keep(_merged(near.unionByName(exact), rule))
+        stretches = keep(_stretches(joined.where("partly"), wide_blocks, rule))
+        found = _with_hidden_repeats(found, stretches, blocks, rule, keep)
         spans = F.sort_array(F.collect_list(F.struct("start", "end", "source_id"))).alias("spans")
-        return written(_merged(near.unionByName(exact), rule).groupBy(*_TEXT).agg(spans))
+        return written(found.groupBy(*_TEXT).agg(spans))
 
 
 def _joined_windows(texts: DataFrame, rule: PassageRule, keep: Keep) -> DataFrame:
@@ -195,11 +211,14 @@ def _intervals(batch: pa.RecordBatch, name: str) -> tuple[pa.RecordBatch, np.nda
 def _join_intervals(batch: pa.RecordBatch, rule: PassageRule) -> dict:
     """A block's candidates, one per source and shift, and its suspects, which name the document itself as source.
 
+    All min-hashes of a suspect occur in other documents, or, if it is only ``partly`` one, enough for a near repeat.
     Under one hash function each passage lies in exactly one window, so intervals overlap only across functions.
     """
     hits, row, first, last = _intervals(batch, "hits")
     doc_id, edition, block = numbers(batch, *_TEXT_BLOCK)
-    suspects = coverage(row, first, last, (len(batch), _BLOCK)) >= rule.hashes
+    votes = coverage(row, first, last, (len(batch), _BLOCK))
+    suspects = votes >= rule.hashes
+    edge_row, edge = np.nonzero(np.diff(votes >= rule.min_hashes, axis=1, prepend=False, append=False))
 
     source_id, source_edition, shift = numbers(hits, "source_id", "source_edition", "shift")
     order = np.lexsort((shift, source_edition, source_id, row))
@@ -215,13 +234,17 @@ def _join_intervals(batch: pa.RecordBatch, rule: PassageRule) -> dict:
 
     wanted = np.concatenate([candidates, suspects])
     chosen = np.flatnonzero(wanted.any(axis=1))
-    row = np.append(row[heads], np.arange(len(batch)))[chosen]
+    partly = edge_row[::2]
+    row = np.append(np.append(row[heads], np.arange(len(batch)))[chosen], partly)
+    first = np.append(wanted[chosen].argmax(axis=1), edge[::2])
+    last = np.append(_BLOCK - wanted[chosen, ::-1].argmax(axis=1), edge[1::2]) - 1
     return _taken(batch, _TEXT_BLOCK, row) | {
-        "first": (block[row] * _BLOCK + wanted[chosen].argmax(axis=1)).astype(np.int32),
-        "last": ((block[row] + 1) * _BLOCK - 1 - wanted[chosen, ::-1].argmax(axis=1)).astype(np.int32),
-        "source_id": np.append(source_id[heads], doc_id)[chosen],
-        "source_edition": np.append(source_edition[heads], edition)[chosen],
-        "shift": np.append(shift[heads], np.zeros_like(block))[chosen],
+        "first": (block[row] * _BLOCK + first).astype(np.int32),
+        "last": (block[row] * _BLOCK + last).astype(np.int32),
+        "source_id": np.append(np.append(source_id[heads], doc_id)[chosen], doc_id[partly]),
+        "source_edition": np.append(np.append(source_edition[heads], edition)[chosen], edition[partly]),
+        "shift": np.pad(np.append(shift[heads], np.zeros_like(block))[chosen], (0, len(partly))),
+        "partly": np.arange(len(row)) >= len(chosen),
     }
 
 
@@ -232,13 +255,17 @@ def _shingle_blocks(texts: DataFrame, candidates: DataFrame, rule: PassageRule)
         shingles, blocks = rule.shingles(batch["text"]), Ragged.from_lists(batch["blocks"])
         starts = blocks.values.astype(np.int64) * _BLOCK
         lengths = np.clip(shingles.lengths[blocks.owners] - starts, 0, _BLOCK + rule.width - 1)
-        parts = Ragged(shingles.values.astype(np.uint32), shingles.offsets).cut(blocks.owners, starts, lengths)
-        return _taken(batch, _TEXT, blocks.owners) | {"block": blocks.values, "shingles": parts.to_binary()}
+        parts = shingles.cut(blocks.owners, starts, lengths)
+        return _taken(batch, _TEXT, blocks.owners) | {
+            "block": blocks.values,
+            "shingles": Ragged(parts.values.astype(np.uint32), parts.offsets).to_binary(),
+            "upper_halves": Ragged((parts.values >> np.uint64(32)).astype(np.uint32), parts.offsets).to_binary(),
+        }
 
     sources = _in_blocks(candidates, "source_block", "shift").select("source_id", "source_edition", "source_block")
     wanted = candidates.select(*_TEXT_BLOCK).union(sources).groupBy(*_TEXT).agg(F.collect_set("block").alias("blocks"))
     rows = texts.dropDuplicates(list(_TEXT)).join(wanted, list(_TEXT))
-    return map_batches(rows, cut_blocks, "doc_id long, edition int, block int, shingles binary")
+    return map_batches(rows, cut_blocks, "doc_id long, edition int, block int, shingles binary, upper_halves binary")
 
 
 def _verified(candidates: DataFrame, blocks: DataFrame, rule: PassageRule) -> DataFrame:
@@ -297,6 +324,170 @@ def _remaining_passages(suspects: DataFrame, spans: DataFrame, blocks: DataFrame
     return map_batches(rows, hash_passages, "doc_id long, edition int, key binary, start long, end long")
 
 
+def _stretches(suspects: DataFrame, blocks: DataFrame, rule: PassageRule) -> DataFrame:
+    """The ``shingles`` and ``upper_halves`` of just the passages from ``first`` to ``last``."""
+    bounds = f"4 * (first % {_BLOCK}) + 1, 4 * (last - first + {rule.width})"
+    halves = (f"substring({name}, {bounds}) AS {name}" for name in ("shingles", "upper_halves"))
+    return suspects.join(blocks, list(_TEXT_BLOCK)).selectExpr(*_TEXT_BLOCK, "first", "last", *halves)
+
+
+def _keyed_shingles(batch: pa.RecordBatch) -> tuple[Ragged, np.ndarray]:
+    """The 32-bit shingles of stretches, and all 64 bits of each, which tell it apart across the corpus."""
+    lower, upper = (Ragged.from_binary(batch[name], np.uint32) for name in ("shingles", "upper_halves"))
+    return lower, upper.values.astype(np.int64) << 32 | lower.values
+
+
+def _with_hidden_repeats(
+    spans: DataFrame, stretches: DataFrame, blocks: DataFrame, rule: PassageRule, keep: Keep
+) -> DataFrame:
+    """Add to ``spans`` whatever in ``stretches`` nearly repeats a stretch of any earlier document."""
+    targets = _with_earlier_shingles(keep(_not_all_cut(stretches, spans, rule).drop("cut")), stretches, rule, keep)
+    sources = None
+    for first_only in (True, False):
+        anchors = keep(map_batches(_not_all_cut(targets, spans, rule), _anchors, _ANCHORS, rule=rule))
+        if anchors.isEmpty() or (anchors := keep(_within_reach(anchors, spans, rule))).isEmpty():
+            break
+        # Spans only grow, so the later anchors are among the first ones.
+        if sources is None:
+            sources = keep(_distinct_holders(stretches, anchors, rule))
+        tried = sources
+        if first_only:
+            order = ["source_id", "source_edition", "source_place"]
+            tried = first_rows_within(sources, ["key"], order, _FIRST_HOLDERS, "rank")
+        spans = keep(_merged(spans.unionByName(_verified(_paired_in_tiles(anchors, tried), blocks, rule)), rule))
+    return spans
+
+
+def _not_all_cut(stretches: DataFrame, spans: DataFrame, rule: PassageRule) -> DataFrame:
+    """The stretches that lie in no one span, with the spans that touch a passage of their block as ``cut``."""
+    touched = spans.selectExpr(*_TEXT, "start", "end", f"start - {rule.min_words - 1} AS first", "end - 1 AS last")
+    cut = _in_blocks(touched).groupBy(*_TEXT_BLOCK).agg(F.collect_list(F.struct("start", "end")).alias("cut"))
+    is_cut = f"exists(cut, span -> span.start <= first AND last + {rule.min_words} <= span.end)"
+    return stretches.join(cut, list(_TEXT_BLOCK), "left").where(f"cut IS NULL OR NOT {is_cut}")
+
+
+def _with_earlier_shingles(targets: DataFrame, stretches: DataFrame, rule: PassageRule, keep: Keep) -> DataFrame:
+    """List as ``earlier`` the shingles of each target that a stretch of an earlier document has.
+
+    Each comes with its ``index`` in the target, its number of ``holders``, and the ``fewest`` distinct shingles that
+    a passage of these has.
+    """
+
+    def held(batch: pa.RecordBatch) -> dict:
+        shingles, keys = _keyed_shingles(batch)
+        passages = shingles.lengths - rule.width + 1
+        sizes = distinct_shingles(shingles.values, np.arange(len(keys)), rule.width)
+        fewest = np.minimum.reduceat(sizes[ranges(shingles.offsets[:-1], passages)], np.cumsum(passages) - passages)
+        return _taken(batch, ("doc_id",), shingles.owners) | {"key": keys, "fewest": fewest[shingles.owners]}
+
+    def sought(batch: pa.RecordBatch) -> dict:
+        shingles, keys = _keyed_shingles(batch)
+        return _taken(batch, (*_TEXT, "first"), shingles.owners) | {"key": keys, "index": ranges(0, shingles.lengths)}
+
+    totals = ("min(doc_id) AS source_id", "max(doc_id) AS latest_id", "count(*) AS holders", "min(fewest) AS fewest")
+    counts = map_batches(stretches, held, "doc_id long, key long, fewest long").groupBy("key").agg(*map(F.expr, totals))
+    with work_tables(targets.sparkSession) as keep_briefly:
+        shared = keep_briefly(counts.where("source_id < latest_id").drop("latest_id"))
+        wanted = map_batches(targets, sought, "doc_id long, edition int, first int, key long, index long")
+        earlier = F.collect_list(F.struct("index", "holders", "fewest")).alias("earlier")
+        lists = lookup(wanted, shared, "key").where("source_id < doc_id").groupBy(*_TEXT, "first").agg(earlier)
+        return keep(targets.join(lists, [*_TEXT, "first"]))
+
+
+def _anchors(batch: pa.RecordBatch, rule: PassageRule) -> dict:
+    """The shingles by which the passages from ``first`` to ``last`` seek sources, to cut at most ``start`` to ``end``.
+
+    A passage that needs n common shingles may leave out the n - 1 most frequent of those that occur earlier.
+    """
+    (shingles, keys), (first,) = _keyed_shingles(batch), numbers(batch, "first")
+    everywhere, origin = np.arange(len(keys)), first - shingles.offsets[:-1]
+    earlier = pa.RecordBatch.from_struct_array(batch["earlier"].flatten())
+    index, counts, sizes = numbers(earlier, "index", "holders", "fewest")
+    seen = shingles.offsets[batch["earlier"].value_parent_indices().to_numpy()] + index
+    holders, fewest = np.zeros(len(keys), np.int64), np.full(len(keys), rule.width)
+    holders[seen], fewest[seen] = counts, sizes
+    seen.sort()
+
+    size, known = (distinct_shingles(shingles.values, places, rule.width) for places in (everywhere, seen))
+    passage = ranges(shingles.offsets[:-1], shingles.lengths - rule.width + 1)
+    passage = passage[100 * known[passage] >= rule.percent * size[passage]]
+    row = shingles.owners[passage]
+    start = origin[row] + seen[seen.searchsorted(passage)]
+    end = origin[row] + seen[seen.searchsorted(passage + rule.width) - 1] + rule.shingle_words
+
+    cut_row = batch["cut"].value_parent_indices().to_numpy() << 32
+    cut = numbers(pa.RecordBatch.from_struct_array(batch["cut"].flatten()), "start", "end")
+    cut_start, cut_end = (np.append(-1, np.sort(cut_row | bound)) for bound in cut)
+    is_open = cut_end[cut_start.searchsorted(row << 32 | start, side="right") - 1] < (row << 32 | end)
+    passage, start, end = passage[is_open], start[is_open], end[is_open]
+
+    places = passage[:, None] + np.arange(rule.width)
+    needed = -(-rule.percent * (size[passage] + fewest[places].min(axis=1)) // (100 + rule.percent))
+    needed = np.maximum(needed, -(-rule.percent * size[passage] // 100))
+    places = np.take_along_axis(places, np.lexsort((keys[places], holders[places])), axis=1)
+    is_seen, is_new = holders[places] > 0, np.ones(places.shape, bool)
+    is_new[:, 1:] = keys[places[:, 1:]] != keys[places[:, :-1]]
+    seeker, column = np.nonzero(is_seen & ((is_seen & is_new).cumsum(axis=1) <= (known[passage] - needed + 1)[:, None]))
+
+    order = np.argsort(places[seeker, column], kind="stable")
+    seeker, anchor = seeker[order], places[seeker, column][order]
+    bounds = run_bounds(anchor)
+    anchor, head, tail = anchor[bounds[:-1]], seeker[bounds[:-1]], seeker[bounds[1:] - 1]
+    row = shingles.owners[anchor]
+    return _taken(batch, _TEXT, row) | {
+        "key": keys[anchor],
+        "place": (origin[row] + anchor).astype(np.int32),
+        "first": (origin[row] + passage[head]).astype(np.int32),
+        "last": (origin[row] + passage[tail]).astype(np.int32),
+        "start": start[head],
+        "end": end[tail],
+    }
+
+
+def _within_reach(anchors: DataFrame, spans: DataFrame, rule: PassageRule) -> DataFrame:
+    """The anchors whose words would lie in a span of a passage's length if all anchors found a source."""
+    hoped = spans.unionByName(anchors.selectExpr(*_TEXT, "doc_id AS source_id", "start", "end"))
+    reach = _merged(hoped, rule).selectExpr(*_TEXT, "start AS reach_start", "end AS reach_end")
+    return anchors.join(reach, list(_TEXT)).where("reach_start <= start AND end <= reach_end").select(*anchors.columns)
+
+
+def _distinct_holders(stretches: DataFrame, anchors: DataFrame, rule: PassageRule) -> DataFrame:
+    """The places of the anchors' shingles. Of those with the same passages around them, the earliest stands for all."""
+
+    def places(batch: pa.RecordBatch) -> dict:
+        shingles, keys = _keyed_shingles(batch)
+        passages = run_hashes(Ragged(keys.view(np.uint64), shingles.offsets), rule.width)
+        row, index, context = shingles.owners, ranges(0, shingles.lengths), np.uint64(0)
+        for outermost in (np.maximum(index - rule.width + 1, 0), np.minimum(index, passages.lengths[row] - 1)):
+            passage = passages.values[passages.offsets[row] + outermost]
+            context = mix(context + passage + (index - outermost).astype(np.uint64))
+        place = (batch["first"].to_numpy()[row] + index).astype(np.int32)
+        return _taken(batch, _TEXT, row) | {"key": keys, "context": context.view(np.int64), "place": place}
+
+    held = map_batches(stretches, places, "doc_id long, edition int, key long, context long, place int")
+    wanted = lookup(held, anchors.select("key").distinct(), "key")
+    earliest = wanted.groupBy("key", "context").agg(F.min(F.struct(*_TEXT, "place")).alias("holder"))
+    return earliest.select("key", "holder.*").toDF("key", "source_id", "source_edition", "source_place")
+
+
+def _paired_in_tiles(anchors: DataFrame, sources: DataFrame) -> DataFrame:
+    """The candidates that lead from each anchor to each earlier one of the ``sources`` of its shingle."""
+
+    def tiled(rows: DataFrame, own: str, other: str) -> DataFrame:
+        lot, every = F.pmod(F.xxhash64(*rows.columns), F.col(own)), F.expr(f"explode(sequence(0L, {other} - 1))")
+        return lookup(rows, grid, "key").withColumn(own, lot).withColumn(other, every)
+
+    side = F.ceil(F.count("*") / _TILE)
+    grid = anchors.groupBy("key").agg(side.alias("down")).join(sources.groupBy("key").agg(side.alias("across")), "key")
+    pairs = tiled(anchors, "down", "across").join(tiled(sources, "across", "down").hint("merge"), grid.columns)
+    return (
+        pairs.where("source_id < doc_id")
+        .withColumns({"block": F.expr(f"int(first DIV {_BLOCK})"), "shift": F.expr("source_place - place")})
+        .groupBy(*_TEXT_BLOCK, "source_id", "source_edition", "shift")
+        .agg(F.min("first").alias("first"), F.max("last").alias("last"))
+    )
+
+
 def _without_spans(text: Column, spans: Column) -> Column:
     def rest(words: Column) -> Column:
         starts, ends = F.array_prepend(spans.end, 0), F.array_append(spans.start, F.size(words))
