@@ -142,6 +142,17 @@ def test_edited_copies_of_frequent_lines_are_cut_as_by_brute_force(spark):
     assert repeats >= 15
 
 
+def test_a_passage_that_is_cut_is_still_the_source_of_its_exact_copy(spark):
+    # Made-up edits, so placed that each quotation holds two and is under 75% to the original.
+    near = edited(LONG, [place + gap for place in range(100, 600, 120) for gap in (0, 40)])
+    quotations = [" ".join(near.split()[place - 5 : place + 45]) for place in range(100, 600, 120)]
+    found = repeated_passages(documents(spark, list(enumerate([LONG, near, *quotations])))).collect()
+    assert sorted((row.doc_id, *span) for row in found for span in row.spans) == [
+        (1, 0, 700, 0),
+        *((doc_id, 0, 50, 1) for doc_id in range(2, 7)),
+    ]
+
+
 def test_query_cuts_every_repeat_of_the_sample_and_only_what_was_said_before(spark, sample_dir, sample_texts):
     def runs(words, width):
         return [tuple(words[start : start + width]) for start in range(len(words) - width + 1)]

@@ -5,8 +5,8 @@
    million pairs, not their square.
 3. An interval join over the paired windows finds the passages that agree with one place of one earlier document
    under enough hash functions. These are verified on their shingles.
-4. The earliest window may belong to a document that shares only a fragment. So the remaining passages whose
-   min-hashes all occur elsewhere are matched again, by their whole content. So no passage is left in two documents.
+4. The earliest window may belong to a document that shares only a fragment. So the passages whose min-hashes all
+   occur elsewhere are matched again, by their whole content. One that is cut already still counts as a source.
 5. Near repeats hide behind fragments too. So the passages with enough min-hashes that occur anywhere else are indexed
    by shingle. One that is still uncut meets all earlier holders of its rarest shingles, of which it takes so many
    that a similar passage must have one.
@@ -117,8 +117,7 @@ def _find_spans(texts: DataFrame, rule: PassageRule) -> DataFrame:
         wide_blocks = keep(_shingle_blocks(texts, joined, rule))
         blocks = wide_blocks.drop("upper_halves")
         near = keep(_merged(_verified(candidates, blocks, rule), rule))
-        repeats = _shared(_remaining_passages(suspects, near, blocks, rule), keep)
-        exact = repeats.where("source_id < doc_id").drop("key")
+        exact = _exact_repeats(_hashed_passages(suspects, near, blocks, rule), keep)
         found = keep(_merged(near.unionByName(exact), rule))
         stretches = keep(_stretches(joined.where("partly"), wide_blocks, rule))
         found = _with_hidden_repeats(found, stretches, blocks, rule, keep)
@@ -301,8 +300,16 @@ def _merged(spans: DataFrame, rule: PassageRule) -> DataFrame:
     )
 
 
-def _remaining_passages(suspects: DataFrame, spans: DataFrame, blocks: DataFrame, rule: PassageRule) -> DataFrame:
-    """The words of each suspect passage that lies in no span, with a 128-bit hash of its shingles as ``key``."""
+def _exact_repeats(passages: DataFrame, keep: Keep) -> DataFrame:
+    """The ``uncut`` passages that an earlier document has too, cut or not, with the lowest such as ``source_id``."""
+    with work_tables(passages.sparkSession) as keep_briefly:
+        stored = keep_briefly(passages)
+        repeats = lookup(stored.where("uncut"), keep_briefly(_sources(stored)), "key")
+        return keep(repeats.where("source_id < doc_id").drop("key", "uncut"))
+
+
+def _hashed_passages(suspects: DataFrame, spans: DataFrame, blocks: DataFrame, rule: PassageRule) -> DataFrame:
+    """The words of each suspect passage, a 128-bit hash of its shingles as ``key``, and whether it is ``uncut``."""
 
     def hash_passages(batch: pa.RecordBatch) -> dict:
         first, last = numbers(batch, "first", "last")
@@ -310,18 +317,17 @@ def _remaining_passages(suspects: DataFrame, spans: DataFrame, blocks: DataFrame
         stretches = shingles.cut(np.arange(len(batch)), first % _BLOCK, last - first + rule.width)
         halves = [run_hashes(stretches, rule.width, seed) for seed in (0, 1 << 40)]
         row, start = halves[0].owners, ranges(first, halves[0].lengths)
-        remains = coverage(*_intervals(batch, "cut")[1:], (len(batch), _BLOCK))[row, start % _BLOCK] == 0
-        keys = np.column_stack([half.values[remains] for half in halves])
-        return _taken(batch, _TEXT, row[remains]) | {
-            "key": Ragged.of_matrix(keys).to_binary(),
-            "start": start[remains],
-            "end": start[remains] + rule.min_words,
+        return _taken(batch, _TEXT, row) | {
+            "key": Ragged.of_matrix(np.column_stack([half.values for half in halves])).to_binary(),
+            "start": start,
+            "end": start + rule.min_words,
+            "uncut": coverage(*_intervals(batch, "cut")[1:], (len(batch), _BLOCK))[row, start % _BLOCK] == 0,
         }
 
     cut = _in_blocks(spans.selectExpr(*_TEXT, "start AS first", f"end - {rule.min_words} AS last"))
     cut = cut.groupBy(*_TEXT_BLOCK).agg(F.collect_list(F.struct("first", "last")).alias("cut"))
     rows = suspects.join(blocks, list(_TEXT_BLOCK)).join(cut, list(_TEXT_BLOCK), "left")
-    return map_batches(rows, hash_passages, "doc_id long, edition int, key binary, start long, end long")
+    return map_batches(rows, hash_passages, "doc_id long, edition int, key binary, start long, end long, uncut boolean")
 
 
 def _stretches(suspects: DataFrame, blocks: DataFrame, rule: PassageRule) -> DataFrame:
