@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from tests.llm.corpus import documents, odd_rows, prose, unpacked
-from tillhouse.llm import queries
+from tillhouse.llm import packing, queries
 from tillhouse.llm.arrays import Ragged
 from tillhouse.llm.packing import CorpusStatistics, ShardIndex, corpus_statistics, pack_documents, retrieval_order
 
@@ -72,6 +72,33 @@ def test_documents_of_one_topic_share_windows(spark, word_tokenizer):
     assert np.mean(alike) > 0.95
 
 
+@pytest.mark.parametrize("listed", [2, 1024])
+def test_seeds_get_their_best_unused_neighbours_from_all_shards(
+    spark, settings, monkeypatch, word_tokenizer, library_ids, listed
+):
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "2"})
+    monkeypatch.setattr(packing, "_NEIGHBOURS", listed, raising=False)
+    rows = [(doc_id, prose(8 + doc_id, doc_id)) for doc_id in range(14)]
+    ids = Ragged.of_rows([[*library_ids(text), 1] for _, text in rows], np.uint16)
+    holders = np.bincount(np.concatenate([np.unique(ids[row]) for row in range(14)]))
+    whole = ShardIndex(ids, CorpusStatistics(np.log1p((14.5 - holders) / (holders + 0.5)), ids.lengths.mean()))
+
+    pieces = pack_documents(documents(spark, rows), word_tokenizer, 1, window=200, shard_tokens=60).collect()
+    order = [piece.doc_id for parts in sequences_of(pieces, 200) for piece in parts if piece.start == 0]
+    assert order == retrieval_order(whole, ids.lengths, 200).tolist()
+
+
+def test_several_lanes_pack_every_id_once_and_leave_no_gaps(spark, word_tokenizer, library_ids):
+    rows = [(doc_id, prose(5 + doc_id % 20, doc_id % 50)) for doc_id in range(80)]
+    pieces = pack_documents(documents(spark, rows), word_tokenizer, 1, window=256, shard_tokens=300).collect()
+    rebuilt = defaultdict(list)
+    for piece in sorted(pieces, key=lambda piece: piece.start):
+        assert piece.start == len(rebuilt[piece.doc_id])
+        rebuilt[piece.doc_id] += unpacked(piece.ids)
+    assert rebuilt == {doc_id: [*library_ids(text), 1] for doc_id, text in rows}
+    assert {sum(piece.length for piece in parts) for parts in sequences_of(pieces, 256)[:-1]} == {256}
+
+
 def test_no_documents_give_no_pieces(spark, word_tokenizer):
     assert pack_documents(documents(spark, []), word_tokenizer, 1).count() == 0
 

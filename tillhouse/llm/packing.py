@@ -1,34 +1,43 @@
 """Packing documents into training sequences so that related ones share a window.
 
-Documents are sorted by min-hashes of their terms, which brings those with much vocabulary in common together, and
-that order is cut into shards of bounded size. Each shard gets a BM25 inverted index, weighted by the document
-frequencies of the whole corpus. The document that opens a window is its seed, and the seed's best unused neighbours
-fill the window. The one that does not fit is cut, and its rest is the next seed. Terms are the tokenizer's tokens, so
-their number is fixed however large the corpus is.
+The document that opens a window is its seed, and the seed's best unused BM25 neighbours in the whole corpus fill the
+window. The one that does not fit is cut, and its rest is the next seed. Terms are the tokenizer's tokens, so their
+number is fixed however large the corpus is.
+
+A corpus of several index shards is packed in lanes, which are such chains of windows side by side. In each pass the
+seeds of all lanes query every shard of unused documents, and their best neighbours are merged across the shards. A
+lane whose list runs out asks again in the next pass. As each seed scores all unused documents, the work grows with
+the square of the corpus.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.arrays import Batches, Ragged, at_least, map_batches, map_partitions, mix, ranges, run_bounds
+from tillhouse.llm.arrays import Batches, Ragged, at_least, map_batches, map_partitions, numbers, ranges, run_bounds
 from tillhouse.llm.tokenizing import ID_TYPE, Encoder
-from tillhouse.scratch import written
+from tillhouse.operators.frames import stack
+from tillhouse.scratch import Keep, work_tables, written
 
 PIECES = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
 
 # BM25's usual saturation of term frequency and strength of length normalisation.
 _K1, _B = 1.2, 0.75
-_ROUTING_HASHES = 3
-# Each task numbers its sequences in the low bits of their ids.
-_SEQUENCE_BITS = 32
+# The most lanes, the fewest documents per lane, and the neighbours that a seed is given per pass.
+_LANES, _LANE_DOCUMENTS, _NEIGHBOURS = 1024, 16, 1024
+# A task holds this many scores at a time, and the application this many placed documents.
+_SCORES, _PLACEMENTS = 1 << 20, 1 << 20
+# A neighbour's rank is its score in single precision, followed by the complement of its number.
+_NUMBER_BITS = 33
+_NUMBER_MASK = (1 << _NUMBER_BITS) - 1
 
 
 def pack_documents(
@@ -38,10 +47,10 @@ def pack_documents(
 
     Returns one row per piece: the ``length`` ``ids`` (little-endian unsigned 32-bit) that begin at ``start`` among
     the ``doc_tokens`` of document ``doc_id`` stand at ``offset`` in sequence ``sequence_id``. Only the last sequence
-    of each task is not full.
+    is not full, as the lanes' unfinished windows are laid end to end. ``shard_tokens`` bounds the size of an index.
 
     Every row is packed, also one with a null or repeated id. A null text is empty, and other columns are ignored. Of
-    equally good neighbours, the first in the shard is taken.
+    equally good neighbours, the first in the input is taken.
     """
     terms = max(tokenizer.vocabulary_size, end_id + 1)
     id_type = np.min_scalar_type(terms - 1)
@@ -49,23 +58,54 @@ def pack_documents(
     def encode(batch: pa.RecordBatch) -> dict:
         ids = tokenizer.encode(batch["text"]).followed_by(end_id)
         narrow = Ragged(ids.values.astype(id_type), ids.offsets)
-        return {"doc_id": batch["doc_id"], "route": _routes(ids, terms, end_id), "ids": narrow.to_binary()}
+        return {"doc_id": batch["doc_id"], "tokens": ids.lengths, "ids": narrow.to_binary()}
 
     texts = documents.selectExpr("bigint(doc_id) AS doc_id", "text")
-    encoded = map_batches(texts, encode, "doc_id long, route long, ids binary")
-    encoded = written(encoded.withColumn("row", F.monotonically_increasing_id()))
+    encoded, size, tokens = _numbered(map_batches(texts, encode, "doc_id long, tokens long, ids binary"))
     corpus = corpus_statistics(encoded, terms, end_id, id_type)
-    routed = encoded.repartitionByRange("route", "doc_id", "row").sortWithinPartitions("route", "doc_id", "row")
 
-    def pack(batches: Batches) -> Iterator[pa.RecordBatch]:
-        first_sequence, position = TaskContext.get().partitionId() << _SEQUENCE_BITS, 0
-        for shard in at_least(batches, shard_tokens * id_type.itemsize):
+    def pack_single_shard(batches: Batches) -> Iterator[pa.RecordBatch]:
+        if held := list(batches):
+            shard = pa.concat_batches(held).sort_by("number")
             ids = Ragged.from_binary(shard["ids"], id_type)
-            order = retrieval_order(ShardIndex(ids, corpus), ids.lengths, window, position % window)
-            yield _pieces(shard["doc_id"].take(order), ids.take(order), window, position, first_sequence)
-            position += len(ids.values)
-
-    return map_partitions(routed.select("doc_id", "ids"), pack, PIECES)
+            order = retrieval_order(ShardIndex(ids, corpus), ids.lengths, window)
+            doc_ids, ids = shard["doc_id"].take(order), ids.take(order)
+            yield pa.record_batch(_pieces(doc_ids, ids, ids.offsets[:-1], window, np.zeros_like(order), ids.lengths))
+
+    if tokens <= shard_tokens:
+        return map_partitions(encoded.coalesce(1), pack_single_shard, PIECES)
+
+    lanes = _Lanes(size, window)
+    with work_tables(documents.sparkSession) as keep:
+        placements = written(_fill_lanes(lanes, encoded, corpus, id_type, shard_tokens, keep))
+    # Of all lanes the full windows come first, and then the unfinished ones.
+    full = lanes.positions // window * window
+    lengths = np.append(full, lanes.positions - full)
+    full_origin, rest_origin = np.split(np.cumsum(lengths) - lengths, 2)
+
+    def lay_out(batch: pa.RecordBatch) -> dict:
+        ids, (lane, position) = Ragged.from_binary(batch["ids"], id_type), numbers(batch, "lane", "position")
+        head = np.clip(full[lane] - position, 0, ids.lengths)
+        starts, sizes = np.append(np.zeros_like(head), head), np.append(head, ids.lengths - head)
+        places = np.append(full_origin[lane] + position, rest_origin[lane] + position + head - full[lane])
+        part = np.flatnonzero(sizes)
+        row = part % len(batch)
+        parts = ids.cut(row, starts[part], sizes[part])
+        return _pieces(batch["doc_id"].take(row), parts, places[part], window, starts[part], ids.lengths[row])
+
+    return map_batches(encoded.join(placements, "number"), lay_out, PIECES)
+
+
+def _numbered(encoded: DataFrame) -> tuple[DataFrame, int, int]:
+    """The rows, stored and with a ``number`` from 0, their count and their tokens. One row per task is collected."""
+    index = F.monotonically_increasing_id().bitwiseAND(_NUMBER_MASK)
+    stored = written(encoded.withColumns({"task": F.spark_partition_id(), "index": index}))
+    totals = stored.groupBy("task").agg(F.count("*"), F.sum("tokens")).collect()
+    task, rows, tokens = np.array(totals, np.int64).reshape(-1, 3).T
+    counts = np.bincount(task, rows, 1).astype(np.int64)
+    firsts = ", ".join(f"{first}L" for first in np.cumsum(counts) - counts)
+    numbered = stored.selectExpr("doc_id", "ids", f"array({firsts})[task] + index AS number")
+    return numbered, int(rows.sum()), int(tokens.sum())
 
 
 @dataclass(frozen=True)
@@ -103,23 +143,35 @@ class ShardIndex:
         weight = corpus.inverse_frequency[term] * frequency * (_K1 + 1) / (frequency + norm[owner])
         self._terms = Ragged.of_lengths(term, np.bincount(owner, minlength=len(documents)))
 
-        holders = np.bincount(term)
+        holders = np.bincount(term, minlength=len(corpus.inverse_frequency))
         self._is_dense = 16 * holders > len(documents)
         self._dense_row = np.cumsum(self._is_dense) - 1
         self._dense = np.zeros((self._is_dense.sum(), len(documents)), np.float32)
         dense = self._is_dense[term]
         self._dense[self._dense_row[term[dense]], owner[dense]] = weight[dense]
 
-        by_term = np.flatnonzero(~dense)[np.argsort(term[~dense], kind="stable")]
+        by_term = np.flatnonzero(~dense)[np.argsort(term[~dense].astype(documents.values.dtype), kind="stable")]
         self._postings = Ragged.of_lengths(owner[by_term], np.where(self._is_dense, 0, holders))
         self._weights = weight[by_term]
 
     def scores(self, seed: int) -> np.ndarray:
         """The score of every document for a query of all the terms of document ``seed``."""
         terms = self._terms[seed]
+        return self._sparse_scores(terms) + self._dense[self._dense_row[terms[self._is_dense[terms]]]].sum(axis=0)
+
+    def search(self, queries: Ragged) -> np.ndarray:
+        """The score of every document, in single precision, for each row of distinct terms."""
+        dense = self._is_dense[queries.values]
+        asked = np.zeros((len(queries), len(self._dense)), np.float32)
+        asked[queries.owners[dense], self._dense_row[queries.values[dense]]] = 1
+        scores = asked @ self._dense
+        for query, row in enumerate(scores):
+            row += self._sparse_scores(queries[query])
+        return scores
+
+    def _sparse_scores(self, terms: np.ndarray) -> np.ndarray:
         postings = ranges(self._postings.offsets[terms], self._postings.lengths[terms])
-        sparse = np.bincount(self._postings.values[postings], self._weights[postings], len(self._terms))
-        return sparse + self._dense[self._dense_row[terms[self._is_dense[terms]]]].sum(axis=0)
+        return np.bincount(self._postings.values[postings], self._weights[postings], len(self._terms))
 
 
 def retrieval_order(index: ShardIndex, lengths: np.ndarray, window: int, filled: int = 0) -> np.ndarray:
@@ -143,6 +195,125 @@ def retrieval_order(index: ShardIndex, lengths: np.ndarray, window: int, filled:
     return order
 
 
+@dataclass(frozen=True)
+class _Neighbours:
+    """The ``ranks`` and ``lengths`` of documents, with one row per seed. A higher rank is a better neighbour."""
+
+    ranks: np.ndarray
+    lengths: np.ndarray
+
+    @classmethod
+    def from_row(cls, row: dict, seeds: int) -> _Neighbours:
+        ranks, lengths = np.frombuffer(row["ranks"], np.uint64), np.frombuffer(row["lengths"], np.int32)
+        return cls(ranks.reshape(seeds, -1), lengths.reshape(seeds, -1))
+
+    def best(self, count: int) -> _Neighbours:
+        if self.ranks.shape[1] <= count:
+            return self
+        chosen = np.argpartition(self.ranks, -count, axis=1)[:, -count:]
+        return _Neighbours(*(np.take_along_axis(values, chosen, axis=1) for values in (self.ranks, self.lengths)))
+
+
+class _Lanes:
+    """Per lane, the ids that it holds as ``positions`` and its window's seed (or -1); per document, one bit."""
+
+    def __init__(self, documents: int, window: int) -> None:
+        count = min(max(documents // _LANE_DOCUMENTS, 1), _LANES)
+        self.positions, self.seeds = np.zeros(count, np.int64), np.full(count, -1)
+        self.used, self.left, self._window = np.zeros(documents // 8 + 1, np.uint8), documents, window
+
+    def fill(self, neighbours: _Neighbours) -> np.ndarray:
+        """Each lane takes its best unused neighbours until its seed changes. Gives their number, lane and position."""
+        placed = []
+        for lane, (ranks, lengths) in enumerate(zip(neighbours.ranks, neighbours.lengths, strict=True)):
+            listed = (~ranks & np.uint64(_NUMBER_MASK)).astype(np.int64)
+            free = np.flatnonzero(_is_unused(self.used, listed))
+            for entry in free[np.argsort(~ranks[free])]:
+                number, position = int(listed[entry]), int(self.positions[lane])
+                placed.append((number, lane, position))
+                self.used[number >> 3] |= 1 << (number & 7)
+                self.positions[lane] = end = position + int(lengths[entry])
+                if self.seeds[lane] < 0 or end // self._window > position // self._window:
+                    self.seeds[lane] = number if end % self._window else -1
+                    break
+        self.left -= len(placed)
+        return np.array(placed, np.int64)
+
+
+def _is_unused(used: np.ndarray, number: np.ndarray) -> np.ndarray:
+    return used[number >> 3] >> (number & 7) & 1 == 0
+
+
+def _fill_lanes(
+    lanes: _Lanes, encoded: DataFrame, corpus: CorpusStatistics, id_type: np.dtype, shard_tokens: int, keep: Keep
+) -> DataFrame:
+    """The ``lane`` of each document ``number``, and its ``position`` there."""
+    spark, tables, held = encoded.sparkSession, [], []
+    schema, sizes = "ranks binary, lengths binary", {"seeds": len(lanes.seeds), "count": _NEIGHBOURS}
+    index = {"corpus": corpus, "id_type": id_type, "shard_tokens": shard_tokens, "count": _NEIGHBOURS}
+    while lanes.left:
+        state = spark.sparkContext.broadcast((_seed_terms(encoded, lanes.seeds, id_type), lanes.used))
+        lists = map_partitions(encoded.select("number", "ids"), _search_shards, schema, state=state, **index)
+        with work_tables(spark) as keep_briefly:
+            best = keep_briefly(map_partitions(lists.repartition(1), _merge_tasks, schema, **sizes))
+            (merged,) = best.toArrow().to_pylist()
+        state.destroy()
+        held.append(lanes.fill(_Neighbours.from_row(merged, len(lanes.seeds))))
+        if not lanes.left or sum(map(len, held)) >= _PLACEMENTS:
+            table = pa.table(list(np.concatenate(held).T.copy()), names=["number", "lane", "position"])
+            tables.append(keep(spark.createDataFrame(table)))
+            held = []
+    return stack(*tables)
+
+
+def _seed_terms(encoded: DataFrame, seeds: np.ndarray, id_type: np.dtype) -> Ragged:
+    """The distinct terms of each seed. A lane without one has none, and so is offered the first unused documents."""
+    rows = encoded.where(f"number IN ({', '.join(map(str, seeds))})").select("number", "ids").toArrow().to_pydict()
+    ids = dict(zip(rows["number"], rows["ids"], strict=True))
+    terms = [np.unique(np.frombuffer(ids.get(seed, b""), id_type)) for seed in seeds.tolist()]
+    return Ragged.of_lengths(np.concatenate(terms), list(map(len, terms)))
+
+
+def _search_shards(
+    batches: Batches,
+    state: Broadcast[tuple[Ragged, np.ndarray]],
+    corpus: CorpusStatistics,
+    id_type: np.dtype,
+    shard_tokens: int,
+    count: int,
+) -> Iterator[pa.RecordBatch]:
+    """One row with the ``count`` best of the task's unused documents for each seed."""
+    queries, used = state.value
+
+    def search(shard: pa.RecordBatch) -> _Neighbours:
+        ids, found = Ragged.from_binary(shard["ids"], id_type), []
+        index, step = ShardIndex(ids, corpus), max(_SCORES // len(ids), 1)
+        complements = (_NUMBER_MASK - shard["number"].to_numpy()).astype(np.uint64)
+        for first in range(0, len(queries), step):
+            scores = index.search(queries.take(np.arange(first, min(first + step, len(queries)))))
+            ranks = scores.view(np.uint32).astype(np.uint64) << np.uint64(_NUMBER_BITS) | complements
+            found.append(_Neighbours(ranks, np.broadcast_to(ids.lengths.astype(np.int32), ranks.shape)).best(count))
+        return _Neighbours(np.vstack([part.ranks for part in found]), np.vstack([part.lengths for part in found]))
+
+    unused = (batch.filter(_is_unused(used, batch["number"].to_numpy())) for batch in batches)
+    return _merged(map(search, at_least(filter(len, unused), shard_tokens * id_type.itemsize)), count)
+
+
+def _merge_tasks(batches: Batches, seeds: int, count: int) -> Iterator[pa.RecordBatch]:
+    return _merged((_Neighbours.from_row(row, seeds) for batch in batches for row in batch.to_pylist()), count)
+
+
+def _merged(lists: Iterator[_Neighbours], count: int) -> Iterator[pa.RecordBatch]:
+    """One row with the ``count`` best of all ``lists`` for each seed; none if there is no list."""
+
+    def merge(left: _Neighbours, right: _Neighbours) -> _Neighbours:
+        return _Neighbours(np.hstack([left.ranks, right.ranks]), np.hstack([left.lengths, right.lengths])).best(count)
+
+    if (first := next(lists, None)) is not None:
+        best = reduce(merge, lists, first)
+        yield pa.record_batch({"ranks": [best.ranks.tobytes()], "lengths": [best.lengths.tobytes()]})
+
+
 def _term_frequencies(documents: Ragged) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Document, term and count of each distinct term in each document."""
     pairs = np.sort(documents.owners << 32 | documents.values)
@@ -151,30 +322,20 @@ def _term_frequencies(documents: Ragged) -> tuple[np.ndarray, np.ndarray, np.nda
     return distinct >> 32, distinct & 0xFFFFFFFF, np.diff(bounds)
 
 
-def _routes(documents: Ragged, terms: int, end_id: int) -> np.ndarray:
-    """A sort key made of min-hashes of each document's terms."""
-    bits = 63 // _ROUTING_HASHES
-    hashes = mix(np.arange(1, _ROUTING_HASHES * terms + 1, dtype=np.uint64)) >> np.uint64(64 - bits)
-    routes = np.zeros(len(documents), np.int64)
-    for ranks in hashes.astype(np.int32).reshape(_ROUTING_HASHES, terms):
-        ranks[end_id] = (1 << bits) - 1
-        routes = routes << bits | np.minimum.reduceat(ranks[documents.values], documents.offsets[:-1])
-    return routes
-
-
-def _pieces(doc_ids: pa.Array, ids: Ragged, window: int, position: int, first_sequence: int) -> pa.RecordBatch:
-    """Cut documents, which follow ``position`` earlier ids of the task, wherever a window ends."""
-    bounds = np.union1d(ids.offsets, np.arange(-position % window, len(ids.values), window))
-    document = np.searchsorted(ids.offsets, bounds[:-1], side="right") - 1
-    sequence, offset = np.divmod(position + bounds[:-1], window)
-    return pa.record_batch(
-        {
-            "doc_id": doc_ids.take(document),
-            "start": bounds[:-1] - ids.offsets[document],
-            "length": np.diff(bounds),
-            "doc_tokens": ids.lengths[document],
-            "sequence_id": first_sequence + sequence,
-            "offset": offset,
-            "ids": Ragged(ids.values.astype(ID_TYPE), bounds).to_binary(),
-        }
-    )
+def _pieces(
+    doc_ids: pa.Array, ids: Ragged, places: np.ndarray, window: int, starts: np.ndarray, doc_tokens: np.ndarray
+) -> dict:
+    """Cut rows of ids wherever a window ends. They begin at ``starts`` in their documents and ``places`` in all."""
+    counts = (places + ids.lengths - 1) // window - places // window + 1
+    row, sequence = np.repeat(np.arange(len(ids)), counts), ranges(places // window, counts)
+    skipped = np.maximum(sequence * window - places[row], 0)
+    bounds = np.append(ids.offsets[row] + skipped, len(ids.values))
+    return {
+        "doc_id": doc_ids.take(row),
+        "start": starts[row] + skipped,
+        "length": np.diff(bounds),
+        "doc_tokens": doc_tokens[row],
+        "sequence_id": sequence,
+        "offset": (places[row] + skipped) % window,
+        "ids": Ragged(ids.values.astype(ID_TYPE), bounds).to_binary(),
+    }
