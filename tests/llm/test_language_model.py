@@ -79,6 +79,16 @@ def test_word_order_is_learned(spark):
     assert scores[-1].score > scores[-1].base_score / 4 and scores[-2].score < scores[-2].base_score
 
 
+def test_the_order_of_words_without_a_token_of_their_own_is_learned(spark):
+    rows = [(doc_id, " ".join(f"the w{(doc_id + step) % 30}" for step in range(200))) for doc_id in range(400)]
+    shuffled = random.Random(0).sample(rows[0][1].split()[1::2], 200)
+    rows += [(-1, rows[0][1]), (-2, " ".join(f"the {word}" for word in shuffled))]
+    found = score_documents(documents(spark, rows), F.col("doc_id") < 0, ModelSettings(network_words=2)).collect()
+    scores = {row.doc_id: row for row in found}
+    assert scores[-1].base_score == pytest.approx(scores[-2].base_score)
+    assert scores[-1].score > scores[-2].score / 2
+
+
 def test_without_training_rows_or_any_rows(spark):
     (row,) = score_documents(documents(spark, [(1, "a b")]), F.lit(True)).collect()
     assert (row.n_tokens, row.n_known, row.train_tokens, row.base_score) == (3, 0, 0, 0) and math.isfinite(row.score)

@@ -1,9 +1,9 @@
 """Scoring whole documents with a gated recurrent language model that is trained on the corpus itself.
 
 Tokens are a text's words, with A to Z in lower case, and then one end token. The network predicts the most frequent
-words and one token for all the others, whose probability is shared out by their smoothed counts. So the model spans
-the same outcomes as the unigram baseline (every word seen in training, and one for the unseen), and their scores can
-be compared.
+words one by one and the others by frequency class. Each class has its own embedding, and its probability is shared
+out by its words' smoothed counts. So the model spans the same outcomes as the unigram baseline (every word seen in
+training, and one for the unseen), and their scores can be compared.
 
 Training passes once over all training text, in phases of growing size. In a phase each task continues from the same
 weights on its own part, and the results are averaged.
@@ -43,6 +43,9 @@ _SCORED = "doc_id long, held_out boolean, n_tokens long, n_known long, base doub
 class ModelSettings:
     """The network knows ``network_words``. The counts of ``broadcast_words`` are broadcast; the rest are joined.
 
+    The other broadcast words fall into up to ``rare_classes`` of about equal weight. The joined words, which are the
+    rarest, form one more class with the unseen.
+
     Each of ``phases`` is a relative share of the training documents and a learning rate.
     """
 
@@ -51,6 +54,7 @@ class ModelSettings:
     width: int = 16
     window: int = 16
     phases: tuple[tuple[int, float], ...] = ((1, 0.03), (3, 0.02), (12, 0.01))
+    rare_classes: int = 1024
 
 
 @dataclass(frozen=True)
@@ -62,15 +66,25 @@ class Vocabulary:
     tokens: int
     distinct: int
     network_words: int
+    rare_classes: int
 
     @property
     def total_weight(self) -> float:
         return self.tokens + SMOOTHING * (self.distinct + 1)
 
+    @cached_property
+    def network_tokens(self) -> np.ndarray:
+        """The network's token for each of ``keys``, followed by that for all other words."""
+        own, weights = np.arange(len(self.keys))[: self.network_words], self.counts[self.network_words :] + SMOOTHING
+        shares = (np.cumsum(weights) - weights) / weights.sum()
+        _, classes = np.unique((shares * self.rare_classes).astype(np.int64), return_inverse=True)
+        tokens = np.append(own, len(own) + classes)
+        return np.append(tokens, tokens[-1] + 1).astype(np.int32)
+
     @cached_property
     def network_weights(self) -> np.ndarray:
-        """The smoothed counts of the network's tokens, of which the last stands for all other words."""
-        known = self.counts[: self.network_words] + SMOOTHING
+        """The smoothed counts of the network's tokens, of which the last stands for the words outside ``keys``."""
+        known = np.bincount(self.network_tokens[:-1], self.counts + SMOOTHING)
         return np.append(known, max(self.total_weight - known.sum(), SMOOTHING))
 
     @cached_property
@@ -80,8 +94,8 @@ class Vocabulary:
     def look_up(self, texts: pa.Array) -> tuple[Ragged, np.ndarray, Ragged]:
         """The keys of the texts' tokens, their places in ``keys`` (or -1), and the network's tokens for them."""
         keys = _token_keys(texts)
-        places, other = self._index.get_indexer(keys.values), len(self.network_weights) - 1
-        return keys, places, Ragged(np.minimum(places.astype(np.uint32), other).view(np.int32), keys.offsets)
+        places = self._index.get_indexer(keys.values)
+        return keys, places, Ragged(self.network_tokens[places], keys.offsets)
 
 
 def score_documents(documents: DataFrame, held_out: Column, settings: ModelSettings = ModelSettings()) -> DataFrame:
@@ -155,7 +169,7 @@ def _vocabulary(counts: DataFrame, settings: ModelSettings) -> Vocabulary:
     size = max(settings.broadcast_words, settings.network_words) - 1
     frequent = counts.where(~is_end).orderBy(F.desc("count"), "key").limit(size).toArrow()
     keys, sizes = np.append(_END_KEY, frequent["key"].to_numpy()), np.append(ends or 0, frequent["count"].to_numpy())
-    return Vocabulary(keys, sizes, tokens or 0, distinct, settings.network_words)
+    return Vocabulary(keys, sizes, tokens or 0, distinct, settings.network_words, settings.rare_classes)
 
 
 def _train_replica(
@@ -187,9 +201,9 @@ def _score_frequent_words(batches: Batches, vocabulary: Broadcast[Vocabulary], m
     """Scores that take each word outside the broadcast for unseen, and the keys of these ``rare`` words."""
     words = vocabulary.value
     counts = np.append(words.counts, 0)
-    log_weights, other = np.log10(counts + SMOOTHING), len(words.network_weights) - 1
-    share_of_other = np.where(np.arange(len(counts)) < other, 0, log_weights - math.log10(words.network_weights[other]))
-    sums = {"n_known": np.sign(counts), "base": log_weights - math.log10(words.total_weight), "score": share_of_other}
+    log_weights = np.log10(counts + SMOOTHING)
+    share_of_class = log_weights - np.log10(words.network_weights)[words.network_tokens]
+    sums = {"n_known": np.sign(counts), "base": log_weights - math.log10(words.total_weight), "score": share_of_class}
 
     def counted(batch: pa.RecordBatch) -> pa.RecordBatch:
         keys, places, tokens = words.look_up(batch["text"])
