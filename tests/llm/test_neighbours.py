@@ -3,6 +3,7 @@ import pyarrow as pa
 import pytest
 
 from tests.comparing import run_sql, values
+from tillhouse.llm import neighbours
 from tillhouse.llm.neighbours import SearchSettings, nearest_neighbours
 from tillhouse.llm.queries import nearest_embeddings
 
@@ -34,6 +35,17 @@ def test_a_beam_that_is_too_narrow_is_widened_until_the_recall_is_reached(spark,
     assert "with a beam of 6" in caplog.text
 
 
+def test_a_recall_that_is_too_low_at_the_widest_beam_leads_to_exact_results(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "_SCAN_BLOCK", 33, raising=False)
+    matrix = np.random.default_rng(0).normal(size=(400, 24)).astype(np.float32)
+    vectors = embeddings(spark, enumerate(matrix.tolist()))
+    settings = SearchSettings(degree=2, beam=6, max_beam=6, build_tolerance=0.9, search_tolerance=0.9)
+    found = nearest_neighbours(vectors, vectors.where("vec_id % 5 = 0"), 5, settings).orderBy("query_id", "rank")
+
+    units = matrix / np.linalg.norm(matrix.astype(np.float64), axis=1, keepdims=True)
+    assert [row.vec_id for row in found.collect()] == np.argsort(-units[::5] @ units.T)[:, 1:6].ravel().tolist()
+
+
 def test_odd_rows_ties_and_fewer_candidates_than_asked_for(spark):
     unusable = [(None, [1, 0]), (20, None), (21, []), (22, [0, 0])]
     unusable += [(23, [1, None]), (24, [np.nan, 1]), (25, [np.inf, 1])]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -10,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.arrays import Ragged, map_batches, ranges
+from tillhouse.llm.arrays import Batches, Ragged, map_batches, map_partitions, ranges
 from tillhouse.llm.neighbour_graph import Nodes, build_graph, reopened, search_graph, start_search
 from tillhouse.operators.lookup import lookup
 from tillhouse.operators.numbering import first_rows_within, number_rows
@@ -20,6 +21,8 @@ _log = logging.getLogger(__name__)
 
 # By how much a score in single precision, and one summed in another order, may differ from the exact one.
 _SINGLE_ERROR, _DOUBLE_ERROR = 1e-5, 1e-12
+# An exact scan compares blocks of about this many queries and nodes.
+_SCAN_BLOCK = 2048
 
 
 @dataclass(frozen=True)
@@ -27,6 +30,7 @@ class SearchSettings:
     """Building and searching stop once the given share of list entries is new.
 
     The ``beam`` is doubled, up to ``max_beam``, while the recall of ``audited_queries`` is below ``target_recall``.
+    If it is still below, every query is answered by an exact scan.
     """
 
     degree: int = 32
@@ -57,7 +61,8 @@ def nearest_neighbours(
         firsts = first_rows_within(vectors, ["embedding"], ["vec_id"], count + 1, "place")
         nodes = firsts.groupBy("embedding").agg(F.collect_list("vec_id").alias("vec_ids"))
         nodes = keep(number_rows(nodes, [F.xxhash64("embedding")], "node").withColumn("node", F.col("node") - 1))
-        units = Nodes(keep(_unit_vectors(nodes, "node", dimension)), nodes.count(), dimension)
+        node_vectors = keep(_unit_vectors(nodes, "node", dimension))
+        units = Nodes(node_vectors, nodes.count(), dimension)
         graph = build_graph(units, settings.degree, settings.build_tolerance, keep)
 
         entries = lookup(queries, nodes, "embedding", how="left").selectExpr("vec_id", "node AS entry")
@@ -70,8 +75,11 @@ def nearest_neighbours(
             recall = _recall(found, vectors, queries, count, dimension, settings.audited_queries)
             level = logging.INFO if recall >= settings.target_recall else logging.WARNING
             _log.log(level, "Recall is %.3f with a beam of %d over %d distinct vectors.", recall, beam, units.size)
-            if recall >= settings.target_recall or beam >= min(units.size, settings.max_beam):
+            if recall >= settings.target_recall:
                 return found
+            if beam >= min(units.size, settings.max_beam):
+                _log.warning("The beam cannot grow, so all vectors are scanned.")
+                return written(_ranked(_scanned(queries, node_vectors, count, dimension), queries, nodes, count))
             lists, beam = reopened(lists), 2 * beam
 
 
@@ -103,6 +111,31 @@ def _unit_vectors(rows: DataFrame, key: str, dimension: int) -> DataFrame:
     return map_batches(rows.select(key, "embedding"), normalise, f"{key} long, vector binary")
 
 
+def _scanned(queries: DataFrame, node_vectors: DataFrame, count: int, dimension: int) -> DataFrame:
+    """Each query's best ``nodes`` and ``scores``, from comparing every block of queries with every block of nodes."""
+
+    def blocks(rows: DataFrame, key: str, block: Column) -> DataFrame:
+        return rows.groupBy(block).agg(F.collect_list(F.struct(key, "vector")).alias(key)).select(key)
+
+    def unpacked(block: pa.ListScalar) -> tuple[np.ndarray, np.ndarray]:
+        keys, vectors = block.values.flatten()
+        return keys.to_numpy(), Ragged.from_binary(vectors, np.float32).values.reshape(-1, dimension)
+
+    def best_of_tiles(batches: Batches) -> Iterator[pa.RecordBatch]:
+        for tile in (tile for batch in batches for tile in zip(batch["seeker"], batch["node"], strict=True)):
+            (seekers, asking), (nodes, matrix) = map(unpacked, tile)
+            scores, place = asking @ matrix.T, max(len(nodes) - count - 1, 0)
+            row, column = np.nonzero(scores >= np.partition(scores, place, axis=1)[:, [place]] - _SINGLE_ERROR)
+            yield pa.record_batch({"seeker": seekers[row], "node": nodes[column], "score": scores[row, column]})
+
+    lot = F.pmod(F.xxhash64("seeker"), F.lit(queries.count() // _SCAN_BLOCK + 1))
+    seekers = blocks(_unit_vectors(queries, "vec_id", dimension).toDF("seeker", "vector"), "seeker", lot)
+    tiles = blocks(node_vectors, "node", F.expr(f"node DIV {_SCAN_BLOCK}")).crossJoin(seekers)
+    entries = F.sort_array(F.collect_list(F.struct("score", "node")), asc=False).alias("entries")
+    lists = map_partitions(tiles, best_of_tiles, "seeker long, node long, score float").groupBy("seeker").agg(entries)
+    return lists.selectExpr("seeker", "entries.node AS nodes", "entries.score AS scores")
+
+
 def _ranked(lists: DataFrame, queries: DataFrame, nodes: DataFrame, count: int) -> DataFrame:
     """Rank by exact scores the entries that single precision cannot rule out."""
     bar = f"coalesce(get(scores, {count}), -1) - {_SINGLE_ERROR}"
