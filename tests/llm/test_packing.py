@@ -2,8 +2,10 @@ import math
 import zlib
 from collections import Counter, defaultdict
 from itertools import accumulate, pairwise
+from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.llm.corpus import documents, odd_rows, prose, unpacked
@@ -99,6 +101,31 @@ def test_several_lanes_pack_every_id_once_and_leave_no_gaps(spark, word_tokenize
     assert {sum(piece.length for piece in parts) for parts in sequences_of(pieces, 256)[:-1]} == {256}
 
 
+@pytest.mark.parametrize("count", [1, 7, 500])
+def test_lists_merged_over_shards_and_tasks_are_those_of_one_index(count):
+    draw = np.random.default_rng(1)
+    ids = Ragged.of_rows([[*draw.integers(1, 90, draw.integers(0, 40)), 0] for _ in range(200)], np.uint16)
+    corpus = CorpusStatistics(draw.uniform(0.1, 3, 90), ids.lengths.mean())
+    seeds = Ragged.of_rows([np.unique(ids[3]), [], np.unique(ids[150]), [5]], np.uint16)
+
+    def shard(rows):
+        counts = packing.TermCounts.of(ids.take(rows))
+        postings = counts.terms.to_binary(), Ragged(counts.frequencies, counts.terms.offsets).to_binary()
+        return pa.record_batch([rows, counts.lengths, *postings], names=["number", "tokens", "terms", "frequencies"])
+
+    used = np.arange(200) % 5 == 0
+    state, found = SimpleNamespace(value=(seeds, np.packbits(used, bitorder="little"))), []
+    for task in draw.permutation(200).reshape(2, 20, 5):
+        found += packing._search_shards(map(shard, task), state, corpus, np.dtype("u2"), 1, count)
+    merged = packing._merge_lists([pa.concat_batches(found).sort_by("lane")], count)
+
+    listed = [~np.sort(np.frombuffer(row["ranks"][0].as_py(), np.uint64))[::-1] % 2**33 for row in merged]
+    for best, scores in zip(listed, ShardIndex(ids, corpus).search(seeds), strict=True):
+        assert not used[best].any() and len(set(best)) == len(best)
+        assert scores[best] == pytest.approx(np.sort(scores[~used])[::-1][:count], rel=1e-5)
+    assert listed[1].tolist() == np.flatnonzero(~used)[:count].tolist()
+
+
 def test_no_documents_give_no_pieces(spark, word_tokenizer):
     assert pack_documents(documents(spark, []), word_tokenizer, 1).count() == 0
 
