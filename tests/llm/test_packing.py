@@ -137,3 +137,19 @@ def test_query_covers_the_corpus_with_little_padding(spark, sample_dir, sample_t
         assert piece.ids_crc32 == zlib.crc32(ids[piece.doc_id][piece.start : piece.start + piece.length])
     total = sum(map(len, ids.values()))
     assert sum(piece.length for piece in pieces) == total > 0.99 * 2048 * len(sequences_of(pieces, 2048))
+
+
+def test_lists_do_not_multiply_with_splits_and_are_merged_by_all_cores(spark, settings, monkeypatch, word_tokenizer):
+    settings({"spark.sql.files.maxPartitionBytes": "4k"})
+    tasks, run = [], packing.map_partitions
+
+    def counting(frame, function, schema, **arguments):
+        if "ranks" in schema:
+            tasks.append(frame.rdd.getNumPartitions())
+        return run(frame, function, schema, **arguments)
+
+    monkeypatch.setattr(packing, "map_partitions", counting)
+    corpus = documents(spark, [(doc_id, prose(10, doc_id)) for doc_id in range(64)]).repartition(12)
+    pieces = pack_documents(corpus, word_tokenizer, 1, shard_tokens=100).collect()
+    assert {piece.doc_id for piece in pieces} == set(range(64))
+    assert set(tasks) == {spark.sparkContext.defaultParallelism}
