@@ -10,8 +10,11 @@ from tests.comparing import values
 from tillhouse.audits.queries import warehouse_constraints
 from tillhouse.datasets import TRIAL_RUN
 from tillhouse.plans.publish import publish_checked
+from tillhouse.quality.treatment import treat
+from tillhouse.sources.parquet import read_paths
 from tillhouse.tables import (
     CALENDAR,
+    CELLS,
     COUNTRY,
     DUPLICATE,
     FACT,
@@ -192,3 +195,21 @@ def test_compacting_leaves_large_files_alone(warehouse):
     compact(warehouse, FACT, small_bytes=10_000)
     files = warehouse.read(FACT).inputFiles()
     assert len(files) == 2 and large[0] in files and warehouse.read(FACT).count() == 3001
+
+
+def test_work_lines_take_over_the_checksum_of_staging(spark, warehouse):
+    cells = ("1", "A", "MUG", "2", "2024-01-02 03:04:00", "1.5", "7", "Veldoria")
+    # The checksums are made up for the test, so that one computed anew would differ.
+    lines = spark.range(2, 4).selectExpr("id AS line_seq", "concat('staged-', id) AS row_hash")
+    treatment = treat(warehouse, lines.withColumns(dict(zip(CELLS, map(F.lit, cells), strict=True))), TRIAL_RUN)
+    assert values(read_paths(spark, treatment.work_paths, WORK), "line_seq", "row_hash") == [(2, "staged-2")]
+    assert values(treatment.rejected, "line_seq", "reason") == [(3, DUPLICATE)]
+
+
+@pytest.mark.parametrize("order", [(), ("id",)])
+def test_alternating_outcomes_are_written_to_one_file_each_in_order(spark, warehouse, order):
+    rows = spark.range(999, -1, -1, 1).selectExpr("id", "if(id % 2 = 0, 'even', 'odd') AS outcome")
+    for first, paths in enumerate(warehouse.write_apart(WORK, rows, ("even", "odd"), order)):
+        stored = spark.read.parquet(*paths)
+        assert len(stored.inputFiles()) == 1
+        assert [row.id for row in stored.collect()] == sorted(range(first, 1000, 2), reverse=not order)

@@ -77,9 +77,12 @@ def rejection_reason(is_repeat: Column | bool) -> Column:
     )
 
 
-def judge_lines(staged: DataFrame, within: Sequence[str] = ()) -> DataFrame:
-    """Convert every staged line and add its ``reason``. Copies are sought among lines that agree in ``within``."""
-    marked = mark_repeats(staged.select(*within, "line_seq", *CELLS), [*within, *CELLS], "line_seq")
+def judge_lines(staged: DataFrame, within: Sequence[str] = (), carried: Sequence[str] = ()) -> DataFrame:
+    """Convert every staged line and add its ``reason``. Copies are sought among lines that agree in ``within``.
+
+    The columns in ``carried`` are passed through.
+    """
+    marked = mark_repeats(staged.select(*within, "line_seq", *CELLS, *carried), [*within, *CELLS], "line_seq")
     return convert(marked).withColumn("reason", rejection_reason(F.col("is_repeat")))
 
 

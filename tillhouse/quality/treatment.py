@@ -47,15 +47,20 @@ class Treatment:
 
 
 def treat(warehouse: Warehouse, staged: DataFrame, run: Run) -> Treatment:
-    """Judge the staged lines and write each of them exactly once, to the folder of its outcome."""
+    """Judge the staged lines and write each of them exactly once, to the folder of its outcome.
+
+    Lines that come with their ``row_hash``, as those of the staging table do, are not hashed again.
+    """
+    carried = ["row_hash"] if "row_hash" in staged.columns else []
+    values = work_values() | {name: F.col(name) for name in carried}
     outcome = F.when(is_work_line(), _APPROVED).when(F.col("reason").isNull(), _UNSTORABLE).otherwise(_REJECTED)
     routed = (
-        judge_lines(staged)
+        judge_lines(staged, carried=carried)
         .withColumn("outcome", outcome)
         .select(
             "line_seq",
             F.lit(run.batch_id).alias("batch_id"),
-            *(value.alias(name) for name, value in work_values().items()),
+            *(value.alias(name) for name, value in values.items()),
             run.now().alias("treated_at"),
             "reason",
             F.when(F.col("outcome") != _APPROVED, F.struct(*CELLS)).alias("staged"),
