@@ -104,7 +104,9 @@ def line_outcomes(warehouse: Warehouse, batch_id: str) -> DataFrame:
         rejected.selectExpr("line_seq", "reason AS outcome"),
         facts.selectExpr("line_seq", "'LOADED' AS outcome", "sale_sk", "amount"),
     )
+    # The checksum outweighs the rest of a row, so it crosses the shuffle as bytes rather than as hex digits.
+    traced = staged.selectExpr("line_seq", "unhex(row_hash) AS row_hash").join(routed, "line_seq", "left")
     return stack(
         malformed.selectExpr("line_seq", f"'{MALFORMED}' AS outcome", "raw_text"),
-        staged.select("line_seq", "row_hash").join(routed, "line_seq", "left"),
+        traced.withColumn("row_hash", F.lower(F.hex("row_hash"))),
     )

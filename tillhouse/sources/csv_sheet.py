@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from itertools import groupby
 
 import pyarrow as pa
@@ -37,46 +37,49 @@ def read_csv_sheet(spark: SparkSession, *paths: str) -> DataFrame:
     same however Spark splits them. Cells come back untrimmed, and null if empty. A line that is neither blank nor
     eight well-formed fields has no cells, but its ``raw_text``. A file with a wrong header raises ``BatchRefused``.
     """
-    lines, headless = numbered_lines(spark, paths)
+    lines, headless = numbered_lines(spark, paths, _with_cells)
     if headless:
         raise BatchRefused(f"{len(headless)} files do not start with the header, such as {headless[0]}.")
+    line_seq = (F.col("earlier_lines") + F.col("file_line")).alias("line_seq")
+    return lines.where(F.col("file_line") >= FIRST_DATA_LINE).select(line_seq, *CELLS, "raw_text")
+
+
+def _with_cells(lines: DataFrame) -> DataFrame:
+    """Replace each line's ``text`` by its cells, or else by ``raw_text``."""
     text, fields = F.col("text"), F.col("fields")
-    return (
-        lines.where(F.col("file_line") >= FIRST_DATA_LINE)
-        .withColumn("fields", fields_of(text))
-        .select(
-            (F.col("earlier_lines") + F.col("file_line")).alias("line_seq"),
-            *(F.when(are_cells(fields), F.nullif(fields[i], F.lit(""))).alias(cell) for i, cell in enumerate(CELLS)),
-            F.when(~are_cells(fields) & ~is_blank(text), text).alias("raw_text"),
-        )
-    )
+    cells = {cell: F.when(are_cells(fields), F.nullif(fields[i], F.lit(""))) for i, cell in enumerate(CELLS)}
+    cells["raw_text"] = F.when(~are_cells(fields) & ~is_blank(text), text)
+    return lines.withColumn("fields", fields_of(text)).withColumns(cells).drop("text", "fields")
 
 
-def numbered_lines(spark: SparkSession, paths: Sequence[str]) -> tuple[DataFrame, list[str]]:
+def numbered_lines(
+    spark: SparkSession, paths: Sequence[str], parse: Callable[[DataFrame], DataFrame] = lambda lines: lines
+) -> tuple[DataFrame, list[str]]:
     """Every line of the files, and the paths of the files that do not start with the header.
 
     A line ends in LF or CRLF. It has its ``text``, its ``file_path``, its ``file_line`` from 1, whether that file
     ``has_header``, and the number of ``earlier_lines`` of data in the files before it.
 
     Each split counts its own lines and adds the size of the splits before it. The scan is stored, because a cluster
-    that has grown or shrunk meanwhile would split the files differently.
+    that has grown or shrunk meanwhile would split the files differently. ``parse`` may put other columns in the place
+    of ``text`` before that: they are then computed once, and compress better than whole lines.
     """
-    lines = written(
-        spark.read.text(list(paths), lineSep="\n").select(
-            F.regexp_replace("value", r"\r\z", "").alias("text"),
-            *(f"_metadata.{name}" for name in _SPLIT),
-            F.monotonically_increasing_id().alias("position"),
-        )
+    scan = spark.read.text(list(paths), lineSep="\n").select(
+        F.regexp_replace("value", r"\r\z", "").alias("text"),
+        *(f"_metadata.{name}" for name in _SPLIT),
+        F.monotonically_increasing_id().alias("position"),
     )
+    lines = written(parse(scan.withColumn("is_header", is_header(F.col("text")))))
     offsets = _split_offsets(lines)
-    placed = lookup(lines, spark.createDataFrame(pa.Table.from_pylist(offsets, _SPLIT_OFFSETS)), *_SPLIT)
+    splits = spark.createDataFrame(pa.Table.from_pylist(offsets, _SPLIT_OFFSETS))
+    placed = lookup(lines.drop("is_header"), splits, *_SPLIT)
     headless = sorted({split["file_path"] for split in offsets if not split["has_header"]})
     return placed.withColumn("file_line", F.col("position") + F.col("to_file_line")), headless
 
 
 def _split_offsets(lines: DataFrame) -> list[dict]:
     """One row per split, a shorter list than Spark's own plan of the scan."""
-    first_header = F.min(F.when(is_header(F.col("text")), F.col("position")))
+    first_header = F.min(F.when(F.col("is_header"), F.col("position")))
     sizes = lines.groupBy(*_SPLIT).agg(F.count("*"), F.min("position"), first_header.eqNullSafe(F.min("position")))
     offsets, earlier_lines = [], 0
     for path, rows in groupby(sorted(sizes.collect()), key=lambda row: row.file_path):
