@@ -174,3 +174,18 @@ def test_each_kind_of_constraint_is_counted(spark):
         ("unique", "natural_key", 1),
         ("unique", "sale_sk", 1),
     ]
+
+
+def test_rows_without_a_copy_are_not_shuffled(spark):
+    rows = spark.range(0, 3000, 1, 3).selectExpr("id", "if(id % 100 = 1, id - 1, id) AS a")
+    marked = mark_repeats(rows, ["a"], "id").collect()
+    assert [row.id for row in marked if row.id % 100 > 1] == [number for number in range(3000) if number % 100 > 1]
+    assert sorted(row.id for row in marked if row.is_repeat) == list(range(1, 3000, 100))
+
+
+def test_a_crowded_filter_and_equal_hashes_make_no_false_repeats(spark, monkeypatch):
+    monkeypatch.setattr("tillhouse.operators.duplicates._FILTER_WORDS", 1)
+    records = [("x", None), (None, "x"), (None, None), (None, None), *((str(n % 180), "y") for n in range(200))]
+    rows = table(spark, id=range(len(records)), a=[a for a, _ in records], b=[b for _, b in records])
+    expected = [(place, record in records[:place]) for place, record in enumerate(records)]
+    assert values(mark_repeats(rows, ["a", "b"], "id"), "id", "is_repeat") == expected

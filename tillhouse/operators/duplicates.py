@@ -12,11 +12,37 @@ from tillhouse.scratch import written
 
 # Share of the rows looked at to spot heavily repeated records. It steers partitioning and cannot change a result.
 _PROBE_FRACTION = 0.002
+# The most 64-bit words in the filter of repeated hashes. A crowded filter lets more rows through, and never fewer.
+_FILTER_WORDS = 1 << 19
 
 
 def mark_repeats(frame: DataFrame, columns: Sequence[str], position: str) -> DataFrame:
     """Add ``is_repeat``: whether a row with a lower ``position`` has the same ``columns``. Nulls are equal.
 
+    Only the rows that may have a copy are shuffled and compared. The others stay where they are, in their order.
+    """
+    single, suspects = _split_off_suspects(frame, columns)
+    return single.withColumn("is_repeat", F.lit(False)).union(_compare_records(written(suspects), columns, position))
+
+
+def _split_off_suspects(frame: DataFrame, columns: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows that certainly have no copy, and all others.
+
+    The hashes that occur twice are gathered in a Bloom filter, whose bounded size makes it safe to broadcast.
+    """
+    hashed = frame.withColumn("_hash", F.xxhash64(*columns))
+    word = F.shiftright("_hash", 18).bitwiseAND(_FILTER_WORDS - 1)
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright(_hash, {shift}) & 63))" for shift in (0, 6, 12)))
+    repeated = hashed.groupBy("_hash").count().where(F.col("count") > 1)
+    words = written(repeated.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits")))
+    probed = hashed.withColumn("_word", word).join(F.broadcast(words), "_word", "left")
+    is_suspect = F.col("_bits").bitwiseAND(bits).eqNullSafe(bits)
+    return probed.where(~is_suspect).select(*frame.columns), probed.where(is_suspect).select(*frame.columns)
+
+
+def _compare_records(frame: DataFrame, columns: Sequence[str], position: str) -> DataFrame:
+    """Add ``is_repeat`` by comparing whole records.
+
     The rows are shuffled once, by record. So that a hot record does not land in one task, a quick probe first
     finds an early copy of it. Every copy after that witness is certainly a repeat and is scattered by its own
     position; only the few hundred copies before it still meet to find the first. The witnesses are stored, so
