@@ -60,3 +60,19 @@ def test_a_randomly_edited_sheet_finds_its_facts_again(spark, sample_dir):
         assert set(Counter(key for key in side if key is not None).values()) == {1}
     found = dict(pairs)
     assert sum(found[row["line_seq"]] == row["sale_sk"] for row in resent) >= 0.995 * len(resent)
+
+
+def test_only_large_invoices_are_spread_over_tasks_and_with_the_same_pairs(spark, monkeypatch):
+    draw = random.Random(1)
+
+    def made_up(number):
+        cells = {"stock_code": draw.choice("abcdefgh"), "quantity": draw.randint(1, 3)}
+        return sale(number, invoice_no=draw.choice("11111123"), customer_id=draw.choice([None, 7]), **cells)
+
+    resent, stored = (frame(spark, table, [made_up(number) for number in range(2, 60)]) for table in (WORK, FACT))
+    with monkeypatch.context() as patch:
+        patch.delattr("tillhouse.audits.realign.number_within")
+        ordinary = Counter(realign(resent, stored).collect())
+    monkeypatch.setattr("tillhouse.audits.realign._LARGE_INVOICE", 40)
+    assert Counter(realign(resent, stored).collect()) == ordinary
+    assert {row.state for row in ordinary} >= {"MOVED", "CORRECTED", "NEW", "DROPPED"}

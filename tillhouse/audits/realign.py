@@ -8,13 +8,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.frames import stack
 from tillhouse.operators.lookup import lookup
 from tillhouse.operators.numbering import number_within
-from tillhouse.session import checkpointed
+from tillhouse.scratch import written
 
 _VALUES = ("stock_code", "quantity", "unit_price", "invoice_date", "customer_id")
 
@@ -22,6 +22,10 @@ _VALUES = ("stock_code", "quantity", "unit_price", "invoice_date", "customer_id"
 # strongest evidence to the weakest: everything but the line number, the product, everything but the product.
 _EVIDENCE = (_VALUES, ("stock_code",), ("quantity", "unit_price", "invoice_date", "customer_id"))
 
+_IDENTITY = ("invoice_no", "line_seq", *_VALUES)
+# An invoice with more lines and facts left over than this is spread over several tasks.
+_LARGE_INVOICE = 1 << 14
+
 
 def realign(lines: DataFrame, fact: DataFrame) -> DataFrame:
     """One row per work line, and per fact of a resent invoice that has no line any more.
@@ -29,41 +33,61 @@ def realign(lines: DataFrame, fact: DataFrame) -> DataFrame:
     ``state`` is UNCHANGED, MOVED (to another line number, ``line_shift`` further on), CORRECTED (in the
     ``corrected_cells``, and perhaps moved too), NEW or DROPPED.
     """
-    identity = ["invoice_no", "line_seq", *_VALUES]
     stored_invoices = fact.select("invoice_no", F.lit(True).alias("is_resent")).distinct()
-    lines = checkpointed(lookup(lines.select(*identity), stored_invoices, "invoice_no", how="left"))
-    new_invoices = lines.where("is_resent IS NULL").select(F.struct(*identity).alias("line"))
+    lines = written(lookup(lines.select(*_IDENTITY), stored_invoices, "invoice_no", how="left"))
+    new_invoices = lines.where("is_resent IS NULL").select(F.struct(*_IDENTITY).alias("line"))
     lines = lines.where("is_resent")
     facts = lookup(fact, lines.select("invoice_no").distinct(), "invoice_no")
-    rows = checkpointed(_pair(lines, facts, identity))
+    rows = written(_pair(lines, facts, _IDENTITY))
 
     # Only an invoice with both lines and facts left over can gain further pairs.
-    open_invoices = checkpointed(
-        rows.groupBy("invoice_no").agg(F.expr("bool_or(line IS NULL) AND bool_or(fact IS NULL) AS open")).where("open")
-    )
     left_over = rows.where("NOT paired")
-    settled = [rows.where("paired"), new_invoices, left_over.join(open_invoices, "invoice_no", "left_anti")]
-    left_over = checkpointed(left_over.join(open_invoices, "invoice_no", "left_semi"))
-    for shared in _EVIDENCE:
-        group = ["invoice_no", *shared]
-        lines, facts = (
-            number_within(left_over.dropna(subset=side).select(f"{side}.*"), group, "line_seq")
-            for side in ("line", "fact")
-        )
-        rows = checkpointed(_pair(lines, facts, [*group, "occurrence"]))
-        settled.append(rows.where("paired"))
-        left_over = rows.where("NOT paired")
-    return _describe(stack(*settled, left_over))
+    traits = ("bool_or(line IS NULL) AND bool_or(fact IS NULL) AS open", f"count(*) > {_LARGE_INVOICE} AS large")
+    open_invoices = written(left_over.groupBy("invoice_no").agg(*map(F.expr, traits)).where("open").drop("open"))
+    left_over = written(lookup(left_over, open_invoices, "invoice_no", how="left"))
+    settled = [rows.where("paired"), new_invoices, left_over.where("large IS NULL")]
+    for (large,) in open_invoices.select("large").distinct().collect():
+        rest, pair = left_over.where(F.col("large") == large), _pair_across_tasks if large else _pair_within_tasks
+        for shared in _EVIDENCE:
+            rows = written(pair(rest, shared))
+            settled.append(rows.where("paired"))
+            rest = rows.where("NOT paired")
+        settled.append(rest)
+    return _describe(stack(*settled))
+
+
+def _pair_within_tasks(left_over: DataFrame, shared: Sequence[str]) -> DataFrame:
+    """Pair the n-th line and the n-th fact of an invoice among those that agree in ``shared``, in one shuffle."""
+    values = (F.coalesce(f"line.{name}", f"fact.{name}").alias(name) for name in shared)
+    in_order = (F.sort_array(F.collect_list(side)).alias(side) for side in ("line", "fact"))
+    groups = left_over.repartition("invoice_no").groupBy("invoice_no", *values).agg(*in_order)
+    return _as_pairs(groups.select(F.inline(F.arrays_zip("line", "fact"))))
+
+
+def _pair_across_tasks(left_over: DataFrame, shared: Sequence[str]) -> DataFrame:
+    """The pairs of ``_pair_within_tasks`` for invoices of any size, at the price of several shuffles."""
+    group = ["invoice_no", *shared]
+    lines, facts = (
+        number_within(left_over.dropna(subset=side).select(f"{side}.*"), group, "line_seq") for side in ("line", "fact")
+    )
+    return _pair(lines, facts, [*group, "occurrence"])
 
 
 def _pair(lines: DataFrame, facts: DataFrame, key: Sequence[str]) -> DataFrame:
     """Each ``line`` beside the ``fact`` with the same ``key``, which is unique on either side. Nulls are equal."""
-    columns = ("invoice_no", "line_seq", *_VALUES)
-    return (
-        lines.select(F.struct(*key).alias("key"), F.struct(*columns).alias("line"))
-        .join(facts.select(F.struct(*key).alias("key"), F.struct(*columns, "sale_sk").alias("fact")), "key", "full")
-        .selectExpr("key.invoice_no", "line", "fact", "line IS NOT NULL AND fact IS NOT NULL AS paired")
-    )
+
+    def side(name: str, *more: str) -> Column:
+        return F.when(F.col(f"{name}.present"), F.struct(*(f"{name}.{column}" for column in (*_IDENTITY, *more))))
+
+    sent, stored = lines.withColumn("present", F.lit(True)), facts.withColumn("present", F.lit(True))
+    same_key = F.expr(" AND ".join(f"sent.{name} <=> stored.{name}" for name in key))
+    joined = sent.alias("sent").join(stored.alias("stored"), same_key, "full")
+    return _as_pairs(joined.select(side("sent").alias("line"), side("stored", "sale_sk").alias("fact")))
+
+
+def _as_pairs(rows: DataFrame) -> DataFrame:
+    invoice = "coalesce(line.invoice_no, fact.invoice_no) AS invoice_no"
+    return rows.selectExpr(invoice, "line", "fact", "line IS NOT NULL AND fact IS NOT NULL AS paired")
 
 
 def _describe(pairs: DataFrame) -> DataFrame:
