@@ -10,7 +10,7 @@ from tests.llm.corpus import documents, edited, lowered, odd_rows, prose, words_
 from tillhouse.llm import queries
 from tillhouse.llm.arrays import Ragged
 from tillhouse.llm.compact_windows import compact_windows, similar_stretches
-from tillhouse.llm.passages import cut_repeated_passages, repeated_passages
+from tillhouse.llm.passages import _by_key_parts, cut_repeated_passages, repeated_passages
 
 
 def tree_nodes(values, left, right, width):
@@ -186,3 +186,13 @@ def test_cutting_keeps_all_columns_and_drops_documents_with_nothing_left(spark):
 
 def test_no_documents_give_no_rows(spark):
     assert repeated_passages(documents(spark, [])).count() == 0
+
+
+def test_shingles_are_matched_in_even_parts_that_keep_each_key_together(spark):
+    def keyed(batch):
+        return {"key": batch["id"].to_numpy() // 2}
+
+    parts = _by_key_parts(spark.range(-300, 300), keyed, "key long")
+    counts = [Counter(row.key for row in part.collect()) for part in parts]
+    assert sum(counts, Counter()) == dict.fromkeys(range(-150, 150), 2)
+    assert len(counts) > 1 and {len(part) for part in counts} == {300 // len(counts)}

@@ -17,6 +17,7 @@ much-quoted one weighs on a single task. A passage is named by the place of its
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -24,7 +25,17 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.llm.arrays import Ragged, map_batches, mix, numbers, opens_run, ranges, run_bounds
+from tillhouse.llm.arrays import (
+    Batches,
+    Ragged,
+    map_batches,
+    map_partitions,
+    mix,
+    numbers,
+    opens_run,
+    ranges,
+    run_bounds,
+)
 from tillhouse.llm.compact_windows import compact_windows, coverage, distinct_shingles, similar_stretches
 from tillhouse.llm.words import WHITE_SPACE, run_hashes, word_hashes
 from tillhouse.operators.frames import stack
@@ -33,7 +44,7 @@ from tillhouse.operators.numbering import first_rows_within
 from tillhouse.scratch import Keep, work_tables, written
 
 _BLOCK = 256
-# Shuffled, the windows outweigh the texts. They are matched in parts, of which only one is on disk at a time.
+# Shuffled, windows and shingles outweigh the texts. They are matched in parts, of which only one is on disk at a time.
 _JOIN_PARTS = 3
 # So many holders of a shingle are tried before all are, which spares a large group of near copies most of its pairs.
 _FIRST_HOLDERS = 16
@@ -343,6 +354,16 @@ def _keyed_shingles(batch: pa.RecordBatch) -> tuple[Ragged, np.ndarray]:
     return lower, upper.values.astype(np.int64) << 32 | lower.values
 
 
+def _by_key_parts(stretches: DataFrame, function: Callable[[pa.RecordBatch], dict], schema: str) -> list[DataFrame]:
+    """The rows of ``map_batches``, divided by their ``key``. Each part is computed anew rather than stored."""
+
+    def keyed(batches: Batches, part: int) -> Iterator[pa.RecordBatch]:
+        for rows in map(pa.record_batch, map(function, batches)):
+            yield rows.filter(rows["key"].to_numpy() % _JOIN_PARTS == part)
+
+    return [map_partitions(stretches, keyed, schema, part=part) for part in range(_JOIN_PARTS)]
+
+
 def _with_hidden_repeats(
     spans: DataFrame, stretches: DataFrame, blocks: DataFrame, rule: PassageRule, keep: Keep
 ) -> DataFrame:
@@ -355,7 +376,7 @@ def _with_hidden_repeats(
             break
         # Spans only grow, so the later anchors are among the first ones.
         if sources is None:
-            sources = keep(_distinct_holders(stretches, anchors, rule))
+            sources = _distinct_holders(stretches, anchors, rule, keep)
         tried = sources
         if first_only:
             order = ["source_id", "source_edition", "source_place"]
@@ -391,13 +412,17 @@ def _with_earlier_shingles(targets: DataFrame, stretches: DataFrame, rule: Passa
         return _taken(batch, (*_TEXT, "first"), shingles.owners) | {"key": keys, "index": ranges(0, shingles.lengths)}
 
     totals = ("min(doc_id) AS source_id", "max(doc_id) AS latest_id", "count(*) AS holders", "min(fewest) AS fewest")
-    counts = map_batches(stretches, held, "doc_id long, key long, fewest long").groupBy("key").agg(*map(F.expr, totals))
+    holdings = _by_key_parts(stretches, held, "doc_id long, key long, fewest long")
+    wishes = _by_key_parts(targets, sought, "doc_id long, edition int, first int, key long, index long")
+    earlier, lists = F.collect_list(F.struct("index", "holders", "fewest")).alias("earlier"), []
     with work_tables(targets.sparkSession) as keep_briefly:
-        shared = keep_briefly(counts.where("source_id < latest_id").drop("latest_id"))
-        wanted = map_batches(targets, sought, "doc_id long, edition int, first int, key long, index long")
-        earlier = F.collect_list(F.struct("index", "holders", "fewest")).alias("earlier")
-        lists = lookup(wanted, shared, "key").where("source_id < doc_id").groupBy(*_TEXT, "first").agg(earlier)
-        return keep(targets.join(lists, [*_TEXT, "first"]))
+        for holding, wanted in zip(holdings, wishes, strict=True):
+            counts = holding.groupBy("key").agg(*map(F.expr, totals))
+            shared = keep_briefly(counts.where("source_id < latest_id").drop("latest_id"))
+            found = lookup(wanted, shared, "key").where("source_id < doc_id")
+            lists.append(keep_briefly(found.groupBy(*_TEXT, "first").agg(earlier)))
+        whole = stack(*lists).groupBy(*_TEXT, "first").agg(F.flatten(F.collect_list("earlier")).alias("earlier"))
+        return keep(targets.join(whole, [*_TEXT, "first"]))
 
 
 def _anchors(batch: pa.RecordBatch, rule: PassageRule) -> dict:
@@ -457,7 +482,7 @@ def _within_reach(anchors: DataFrame, spans: DataFrame, rule: PassageRule) -> Da
     return anchors.join(reach, list(_TEXT)).where("reach_start <= start AND end <= reach_end").select(*anchors.columns)
 
 
-def _distinct_holders(stretches: DataFrame, anchors: DataFrame, rule: PassageRule) -> DataFrame:
+def _distinct_holders(stretches: DataFrame, anchors: DataFrame, rule: PassageRule, keep: Keep) -> DataFrame:
     """The places of the anchors' shingles. Of those with the same passages around them, the earliest stands for all."""
 
     def places(batch: pa.RecordBatch) -> dict:
@@ -470,9 +495,9 @@ def _distinct_holders(stretches: DataFrame, anchors: DataFrame, rule: PassageRul
         place = (batch["first"].to_numpy()[row] + index).astype(np.int32)
         return _taken(batch, _TEXT, row) | {"key": keys, "context": context.view(np.int64), "place": place}
 
-    held = map_batches(stretches, places, "doc_id long, edition int, key long, context long, place int")
-    wanted = lookup(held, anchors.select("key").distinct(), "key")
-    earliest = wanted.groupBy("key", "context").agg(F.min(F.struct(*_TEXT, "place")).alias("holder"))
+    holdings = _by_key_parts(stretches, places, "doc_id long, edition int, key long, context long, place int")
+    wanted, holder = anchors.select("key").distinct(), F.min(F.struct(*_TEXT, "place")).alias("holder")
+    earliest = stack(*(keep(lookup(held, wanted, "key").groupBy("key", "context").agg(holder)) for held in holdings))
     return earliest.select("key", "holder.*").toDF("key", "source_id", "source_edition", "source_place")
 
 
