@@ -153,3 +153,32 @@ def test_lists_do_not_multiply_with_splits_and_are_merged_by_all_cores(spark, se
     pieces = pack_documents(corpus, word_tokenizer, 1, shard_tokens=100).collect()
     assert {piece.doc_id for piece in pieces} == set(range(64))
     assert set(tasks) == {spark.sparkContext.defaultParallelism}
+
+
+def test_a_seed_passes_over_only_the_shards_that_cannot_enter_its_list(monkeypatch):
+    ids = Ragged.of_rows([[1, 2, 3, 4], [1, 2, 3, 5], [1], [2], [7], [6], [4, 3, 2, 1], [8]], np.uint16)
+    seeds, asked, search = Ragged.of_rows([[1, 2, 3, 4], [7]], np.uint16), [], ShardIndex.search
+
+    def counting(index, queries):
+        asked.append(len(queries))
+        return search(index, queries)
+
+    def shard(rows):
+        counts = packing.TermCounts.of(ids.take(rows))
+        postings = counts.terms.to_binary(), Ragged(counts.frequencies, counts.terms.offsets).to_binary()
+        return pa.record_batch([rows, counts.lengths, *postings], names=["number", "tokens", "terms", "frequencies"])
+
+    monkeypatch.setattr(ShardIndex, "search", counting)
+    state, shards = SimpleNamespace(value=(seeds, np.zeros(2, np.uint8))), map(shard, np.arange(8).reshape(4, 2))
+    (lists,) = packing._search_shards(shards, state, CorpusStatistics(np.ones(9), 2.0), np.dtype("u2"), 1, 2)
+    listed = [~np.sort(np.frombuffer(ranks, np.uint64))[::-1] % 2**33 for ranks in lists["ranks"].to_pylist()]
+    assert np.array(listed).tolist() == [[0, 6], [4, 0]]
+    assert asked == [2, 1, 1, 2]
+
+
+def test_a_merged_list_stops_where_a_task_may_hold_more():
+    def listed(ranks):
+        return packing._Neighbours(np.array([ranks], np.uint64), np.array([ranks], np.int32)).to_batch()
+
+    (merged,) = packing._merge_lists(map(listed, ([90, 70, 80], [85, 20, 10], [95, 75])), count=7, share=3)
+    assert sorted(np.frombuffer(merged["ranks"][0].as_py(), np.uint64)) == [70, 75, 80, 85, 90, 95]
