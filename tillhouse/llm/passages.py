@@ -12,13 +12,15 @@
    that a similar passage must have one.
 
 Between the first step and the cut, texts are handled in blocks of passages, so that neither a long document nor a
-much-quoted one weighs on a single task. A passage is named by the place of its first word.
+much-quoted one weighs on a single task. A passage is named by the place of its first word. Windows, passages and
+shingles stay packed in the rows of their blocks, and learn who else has their key through a ``Tally``.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -37,6 +39,7 @@ from tillhouse.llm.arrays import (
     run_bounds,
 )
 from tillhouse.llm.compact_windows import compact_windows, coverage, distinct_shingles, similar_stretches
+from tillhouse.llm.tallies import Records, Tally, bucket_count, bundled
 from tillhouse.llm.words import WHITE_SPACE, run_hashes, word_hashes
 from tillhouse.operators.frames import stack
 from tillhouse.operators.lookup import lookup
@@ -54,13 +57,41 @@ _TILE = 512
 _TEXT = ("doc_id", "edition")
 _TEXT_BLOCK = (*_TEXT, "block")
 _KEYS = ("bigint(doc_id) AS doc_id", "hash(text) AS edition")
-_WINDOWS = "doc_id long, edition int, key long, centre int, first_back short, last_back short"
+_WINDOWS = "doc_id long, edition int, block int, keys binary, centres binary, firsts binary, lasts binary"
 _CANDIDATES = (
     "doc_id long, edition int, block int, first int, last int, source_id long, source_edition int, shift int, "
     "partly boolean"
 )
+_SPANS = "doc_id long, edition int, source_id long, start long, end long"
+_TARGETS = (
+    "doc_id long, edition int, block int, first int, last int, shingles binary, upper_halves binary, holders binary, "
+    "fewest binary"
+)
 _ANCHORS = "doc_id long, edition int, key long, place int, first int, last int, start long, end long"
 
+# The ``seeker_id`` of a record that serves only as a source. No id is lower.
+_NO_SEEKER = np.iinfo(np.int64).min
+_EARLIEST_WINDOW = Tally(
+    {"key": np.int64, "source_id": np.int64, "source_edition": np.int32, "centre": np.int32, "latest_id": np.int64},
+    {"latest_id": np.maximum},
+    lambda own, whole: whole["source_id"] < whole["latest_id"],
+    earliest=("source_id", "source_edition", "centre"),
+)
+_EARLIEST_PASSAGE = Tally(
+    {"key": np.int64, "rest_of_key": np.int64, "source_id": np.int64, "seeker_id": np.int64},
+    {"source_id": np.minimum, "seeker_id": np.maximum},
+    lambda own, whole: whole["source_id"] < own["seeker_id"],
+    keys=("key", "rest_of_key"),
+)
+_SHINGLE_HOLDERS = Tally(
+    {"key": np.int64, "source_id": np.int64, "seeker_id": np.int64, "holders": np.int64, "fewest": np.int16},
+    {"source_id": np.minimum, "seeker_id": np.maximum, "holders": np.add, "fewest": np.minimum},
+    lambda own, whole: whole["source_id"] < own["seeker_id"],
+)
+_WANTED_SHINGLES = Tally(
+    {"key": np.int64, "wanted": np.int8}, {"wanted": np.maximum}, lambda own, whole: whole["wanted"] > own["wanted"]
+)
+
 
 @dataclass(frozen=True)
 class PassageRule:
@@ -128,9 +159,9 @@ def _find_spans(texts: DataFrame, rule: PassageRule) -> DataFrame:
         wide_blocks = keep(_shingle_blocks(texts, joined, rule))
         blocks = wide_blocks.drop("upper_halves")
         near = keep(_merged(_verified(candidates, blocks, rule), rule))
-        exact = _exact_repeats(_hashed_passages(suspects, near, blocks, rule), keep)
+        exact = _exact_repeats(suspects, near, blocks, rule, keep)
         found = keep(_merged(near.unionByName(exact), rule))
-        stretches = keep(_stretches(joined.where("partly"), wide_blocks, rule))
+        stretches = keep(bundled(_with_cut(_stretches(joined.where("partly"), wide_blocks, rule), found, rule)))
         found = _with_hidden_repeats(found, stretches, blocks, rule, keep)
         spans = F.sort_array(F.collect_list(F.struct("start", "end", "source_id"))).alias("spans")
         return written(found.groupBy(*_TEXT).agg(spans))
@@ -139,10 +170,35 @@ def _find_spans(texts: DataFrame, rule: PassageRule) -> DataFrame:
 def _joined_windows(texts: DataFrame, rule: PassageRule, keep: Keep) -> DataFrame:
     """The rows of ``_join_intervals`` for all blocks. The windows that led to them are removed at once."""
     with work_tables(texts.sparkSession) as keep_briefly:
-        paired = _paired_with_earliest(_shared(map_batches(texts, _windows, _WINDOWS, rule=rule), keep_briefly))
-        hit = F.struct("key", "first", "last", "source_id", "source_edition", "shift")
-        hits = _in_blocks(paired).groupBy(*_TEXT_BLOCK).agg(F.collect_set(hit).alias("hits"))
-        return keep(map_batches(hits, _join_intervals, _CANDIDATES, rule=rule))
+        blocks = keep_briefly(bundled(map_batches(texts, _windows, _WINDOWS, rule=rule)))
+        replies = _tallied(_EARLIEST_WINDOW, blocks, _window_records, F.length("firsts"), keep_briefly)
+        join = partial(_join_intervals, rule=rule)
+        return keep(_EARLIEST_WINDOW.informed(blocks, replies, _window_records, join, _CANDIDATES).distinct())
+
+
+def _tallied(
+    tally: Tally, rows: DataFrame, records: Callable[[pa.RecordBatch], dict], size: Column, keep: Keep
+) -> DataFrame:
+    """The stored replies to the bundles of ``rows``. Each row has ``size`` ``records``."""
+    buckets = bucket_count(rows, (rows.agg(F.sum(size)).first()[0] or 0) // _JOIN_PARTS)
+    parts = _by_key_parts(rows, records, tally.schema, partial(tally.packed, buckets=buckets))
+    return stack(*(keep(tally.replies(part, buckets)) for part in parts))
+
+
+def _by_key_parts(
+    rows: DataFrame,
+    function: Callable[[pa.RecordBatch], dict],
+    schema: str,
+    pack: Callable[[pa.RecordBatch], Batches] = lambda records: [records],
+) -> list[DataFrame]:
+    """The records of ``function``, divided by their ``key`` and packed. Each part is computed anew, not stored."""
+
+    def keyed(batches: Batches, part: int) -> Iterator[pa.RecordBatch]:
+        for records in map(function, batches):
+            own = np.flatnonzero(records["key"] % _JOIN_PARTS == part)
+            yield from pack(pa.record_batch({name: values[own] for name, values in records.items()}))
+
+    return [map_partitions(rows, keyed, schema, part=part) for part in range(_JOIN_PARTS)]
 
 
 def _taken(batch: pa.RecordBatch, names: tuple[str, ...], rows: np.ndarray) -> dict:
@@ -150,7 +206,7 @@ def _taken(batch: pa.RecordBatch, names: tuple[str, ...], rows: np.ndarray) -> d
 
 
 def _windows(batch: pa.RecordBatch, rule: PassageRule) -> dict:
-    """A window's passages start between ``first_back`` and ``last_back`` places before its ``centre``.
+    """Per block, its windows' ``keys`` and ``centres``, and their first and last passages, from the block's start.
 
     In a repetitive text the same min-hash comes again and again. Within a block, those windows are given as one.
     """
@@ -164,40 +220,26 @@ def _windows(batch: pa.RecordBatch, rule: PassageRule) -> dict:
         bounds = run_bounds(row, key, centre // _BLOCK)
         found.append((*(column[bounds[:-1]] for column in (row, key, centre, first)), last[bounds[1:] - 1]))
     row, key, centre, first, last = map(np.concatenate, zip(*found, strict=True))
-    return _taken(batch, _TEXT, row) | {
-        "key": key,
-        "centre": centre.astype(np.int32),
-        "first_back": (centre - first).astype(np.int16),
-        "last_back": (centre - last).astype(np.int16),
+    touched = last // _BLOCK - first // _BLOCK + 1
+    window, block = np.repeat(np.arange(len(row)), touched), ranges(first // _BLOCK, touched)
+    order = np.argsort(row[window] << 32 | block, kind="stable")
+    window, block = window[order], block[order]
+    bounds, origin = run_bounds(row[window], block), block * _BLOCK
+    columns = {
+        "keys": mix(key.view(np.uint64))[window],
+        "centres": (centre[window] - origin).astype(np.int16),
+        "firsts": np.maximum(first[window] - origin, 0).astype(np.uint8),
+        "lasts": np.minimum(last[window] - origin, _BLOCK - 1).astype(np.uint8),
     }
+    blocks = _taken(batch, _TEXT, row[window[bounds[:-1]]]) | {"block": block[bounds[:-1]].astype(np.int32)}
+    return blocks | {name: Ragged(values, bounds).to_binary() for name, values in columns.items()}
 
 
-def _shared(rows: DataFrame, keep: Keep) -> DataFrame:
-    """The rows whose ``key`` occurs in several documents, with the lowest of these as ``source_id``."""
-    with work_tables(rows.sparkSession) as keep_briefly:
-        stored, lot = keep_briefly(rows), F.pmod(F.xxhash64("key"), F.lit(_JOIN_PARTS))
-        parts = (stored.where(lot == number) for number in range(_JOIN_PARTS))
-        return stack(*(keep(lookup(part, keep_briefly(_sources(part)), "key")) for part in parts))
-
-
-def _sources(rows: DataFrame) -> DataFrame:
-    holders = rows.groupBy("key").agg(F.min("doc_id").alias("source_id"), F.max("doc_id").alias("latest_id"))
-    return holders.where("source_id < latest_id").drop("latest_id")
-
-
-def _paired_with_earliest(shared: DataFrame) -> DataFrame:
-    """Each shared window's passages, with the ``shift`` that leads to the first occurrence of its min-hash."""
-    origin = F.min(F.struct("edition", "centre")).alias("origin")
-    origins = shared.where("doc_id = source_id").groupBy("key").agg(origin)
-    return lookup(shared, origins, "key").selectExpr(
-        *_TEXT,
-        "key",
-        "centre - first_back AS first",
-        "centre - last_back AS last",
-        "source_id",
-        "origin.edition AS source_edition",
-        "origin.centre - centre AS shift",
-    )
+def _window_records(batch: pa.RecordBatch) -> dict:
+    keys, centres = Ragged.from_binary(batch["keys"], np.int64), Ragged.from_binary(batch["centres"], np.int16)
+    bundle, doc_id, edition, block = (np.repeat(own, keys.lengths) for own in numbers(batch, "bundle", *_TEXT_BLOCK))
+    source = {"source_id": doc_id, "source_edition": edition, "centre": block * _BLOCK + centres.values}
+    return {"bundle": bundle, "key": keys.values, "latest_id": doc_id, **source}
 
 
 def _in_blocks(intervals: DataFrame, name: str = "block", shift: str = "0") -> DataFrame:
@@ -218,19 +260,22 @@ def _intervals(batch: pa.RecordBatch, name: str) -> tuple[pa.RecordBatch, np.nda
     return structs, row, *(bound - block_start for bound in numbers(structs, "first", "last"))
 
 
-def _join_intervals(batch: pa.RecordBatch, rule: PassageRule) -> dict:
+def _join_intervals(batch: pa.RecordBatch, shared: np.ndarray, earliest: Records, rule: PassageRule) -> dict:
     """A block's candidates, one per source and shift, and its suspects, which name the document itself as source.
 
     All min-hashes of a suspect occur in other documents, or, if it is only ``partly`` one, enough for a near repeat.
     Under one hash function each passage lies in exactly one window, so intervals overlap only across functions.
     """
-    hits, row, first, last = _intervals(batch, "hits")
+    centres = Ragged.from_binary(batch["centres"], np.int16)
+    row = centres.owners[shared]
+    first, last = (Ragged.from_binary(batch[name]).values[shared].astype(np.int64) for name in ("firsts", "lasts"))
     doc_id, edition, block = numbers(batch, *_TEXT_BLOCK)
     votes = coverage(row, first, last, (len(batch), _BLOCK))
     suspects = votes >= rule.hashes
     edge_row, edge = np.nonzero(np.diff(votes >= rule.min_hashes, axis=1, prepend=False, append=False))
 
-    source_id, source_edition, shift = numbers(hits, "source_id", "source_edition", "shift")
+    source_id, source_edition = earliest["source_id"], earliest["source_edition"]
+    shift = earliest["centre"] - (block[row] * _BLOCK + centres.values[shared])
     order = np.lexsort((shift, source_edition, source_id, row))
     order = order[(source_id < doc_id[row])[order]]
     row, first, last, source_id, source_edition, shift = (
@@ -294,7 +339,7 @@ def _verified(candidates: DataFrame, blocks: DataFrame, rule: PassageRule) -> Da
     source_keys = ("source_id", "source_edition", "source_block")
     pairs = lookup(_in_blocks(candidates, "source_block", "shift"), blocks, *_TEXT_BLOCK)
     pairs = lookup(pairs, blocks.toDF(*source_keys, "source_shingles"), *source_keys)
-    return map_batches(pairs, verify, "doc_id long, edition int, source_id long, start long, end long")
+    return map_batches(pairs, verify, _SPANS)
 
 
 def _merged(spans: DataFrame, rule: PassageRule) -> DataFrame:
@@ -311,40 +356,47 @@ def _merged(spans: DataFrame, rule: PassageRule) -> DataFrame:
     )
 
 
-def _exact_repeats(passages: DataFrame, keep: Keep) -> DataFrame:
-    """The ``uncut`` passages that an earlier document has too, cut or not, with the lowest such as ``source_id``."""
-    with work_tables(passages.sparkSession) as keep_briefly:
-        stored = keep_briefly(passages)
-        repeats = lookup(stored.where("uncut"), keep_briefly(_sources(stored)), "key")
-        return keep(repeats.where("source_id < doc_id").drop("key", "uncut"))
-
-
-def _hashed_passages(suspects: DataFrame, spans: DataFrame, blocks: DataFrame, rule: PassageRule) -> DataFrame:
-    """The words of each suspect passage, a 128-bit hash of its shingles as ``key``, and whether it is ``uncut``."""
+def _exact_repeats(
+    suspects: DataFrame, spans: DataFrame, blocks: DataFrame, rule: PassageRule, keep: Keep
+) -> DataFrame:
+    """The uncut suspects that an earlier document has too, cut or not, with the lowest such as ``source_id``."""
 
-    def hash_passages(batch: pa.RecordBatch) -> dict:
-        first, last = numbers(batch, "first", "last")
-        shingles = Ragged.from_binary(batch["shingles"], np.uint32)
-        stretches = shingles.cut(np.arange(len(batch)), first % _BLOCK, last - first + rule.width)
-        halves = [run_hashes(stretches, rule.width, seed) for seed in (0, 1 << 40)]
-        row, start = halves[0].owners, ranges(first, halves[0].lengths)
-        return _taken(batch, _TEXT, row) | {
-            "key": Ragged.of_matrix(np.column_stack([half.values for half in halves])).to_binary(),
-            "start": start,
-            "end": start + rule.min_words,
-            "uncut": coverage(*_intervals(batch, "cut")[1:], (len(batch), _BLOCK))[row, start % _BLOCK] == 0,
-        }
+    def repeats(batch: pa.RecordBatch, known: np.ndarray, earliest: Records) -> dict:
+        row, start, seeker_id = (column[known] for column in _suspect_passages(batch))
+        later = np.flatnonzero(earliest["source_id"] < seeker_id)
+        words = {"start": start[later], "end": start[later] + rule.min_words}
+        return _taken(batch, _TEXT, row[later]) | {"source_id": earliest["source_id"][later]} | words
 
     cut = _in_blocks(spans.selectExpr(*_TEXT, "start AS first", f"end - {rule.min_words} AS last"))
     cut = cut.groupBy(*_TEXT_BLOCK).agg(F.collect_list(F.struct("first", "last")).alias("cut"))
-    rows = suspects.join(blocks, list(_TEXT_BLOCK)).join(cut, list(_TEXT_BLOCK), "left")
-    return map_batches(rows, hash_passages, "doc_id long, edition int, key binary, start long, end long, uncut boolean")
+    records = partial(_passage_records, rule=rule)
+    with work_tables(suspects.sparkSession) as keep_briefly:
+        rows = keep_briefly(bundled(_stretches(suspects, blocks, rule).join(cut, list(_TEXT_BLOCK), "left")))
+        replies = _tallied(_EARLIEST_PASSAGE, rows, records, F.expr("last - first + 1"), keep_briefly)
+        seekers = rows.where("cut IS NULL OR NOT exists(cut, run -> run.first <= first AND last <= run.last)")
+        return keep(_EARLIEST_PASSAGE.informed(seekers, replies, records, repeats, _SPANS))
+
+
+def _suspect_passages(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Row and start of each passage, and the id of its document unless it is ``cut`` already."""
+    doc_id, first, last = numbers(batch, "doc_id", "first", "last")
+    row, start = np.repeat(np.arange(len(batch)), last - first + 1), ranges(first, last - first + 1)
+    cuts = coverage(*_intervals(batch, "cut")[1:], (len(batch), _BLOCK))[row, ranges(first % _BLOCK, last - first + 1)]
+    return row, start, np.where(cuts, _NO_SEEKER, doc_id[row])
+
+
+def _passage_records(batch: pa.RecordBatch, rule: PassageRule) -> dict:
+    """Each suspect passage under a 128-bit hash of its shingles."""
+    shingles, (row, _, seeker_id) = Ragged.from_binary(batch["shingles"], np.uint32), _suspect_passages(batch)
+    key, rest = (run_hashes(shingles, rule.width, seed).values.view(np.int64) for seed in (0, 1 << 40))
+    bundle, doc_id = numbers(batch, "bundle", "doc_id")
+    return {"bundle": bundle[row], "key": key, "rest_of_key": rest, "source_id": doc_id[row], "seeker_id": seeker_id}
 
 
 def _stretches(suspects: DataFrame, blocks: DataFrame, rule: PassageRule) -> DataFrame:
-    """The ``shingles`` and ``upper_halves`` of just the passages from ``first`` to ``last``."""
+    """The ``shingles``, and any ``upper_halves``, of just the passages from ``first`` to ``last``."""
     bounds = f"4 * (first % {_BLOCK}) + 1, 4 * (last - first + {rule.width})"
-    halves = (f"substring({name}, {bounds}) AS {name}" for name in ("shingles", "upper_halves"))
+    halves = (f"substring({name}, {bounds}) AS {name}" for name in blocks.columns if name not in _TEXT_BLOCK)
     return suspects.join(blocks, list(_TEXT_BLOCK)).selectExpr(*_TEXT_BLOCK, "first", "last", *halves)
 
 
@@ -354,24 +406,14 @@ def _keyed_shingles(batch: pa.RecordBatch) -> tuple[Ragged, np.ndarray]:
     return lower, upper.values.astype(np.int64) << 32 | lower.values
 
 
-def _by_key_parts(stretches: DataFrame, function: Callable[[pa.RecordBatch], dict], schema: str) -> list[DataFrame]:
-    """The rows of ``map_batches``, divided by their ``key``. Each part is computed anew rather than stored."""
-
-    def keyed(batches: Batches, part: int) -> Iterator[pa.RecordBatch]:
-        for rows in map(pa.record_batch, map(function, batches)):
-            yield rows.filter(rows["key"].to_numpy() % _JOIN_PARTS == part)
-
-    return [map_partitions(stretches, keyed, schema, part=part) for part in range(_JOIN_PARTS)]
-
-
 def _with_hidden_repeats(
     spans: DataFrame, stretches: DataFrame, blocks: DataFrame, rule: PassageRule, keep: Keep
 ) -> DataFrame:
     """Add to ``spans`` whatever in ``stretches`` nearly repeats a stretch of any earlier document."""
-    targets = _with_earlier_shingles(keep(_not_all_cut(stretches, spans, rule).drop("cut")), stretches, rule, keep)
+    targets = _with_earlier_shingles(stretches, rule, keep)
     sources = None
     for first_only in (True, False):
-        anchors = keep(map_batches(_not_all_cut(targets, spans, rule), _anchors, _ANCHORS, rule=rule))
+        anchors = keep(map_batches(_with_cut(targets, spans, rule).where("seeks"), _anchors, _ANCHORS, rule=rule))
         if anchors.isEmpty() or (anchors := keep(_within_reach(anchors, spans, rule))).isEmpty():
             break
         # Spans only grow, so the later anchors are among the first ones.
@@ -385,19 +427,19 @@ def _with_hidden_repeats(
     return spans
 
 
-def _not_all_cut(stretches: DataFrame, spans: DataFrame, rule: PassageRule) -> DataFrame:
-    """The stretches that lie in no one span, with the spans that touch a passage of their block as ``cut``."""
+def _with_cut(stretches: DataFrame, spans: DataFrame, rule: PassageRule) -> DataFrame:
+    """Add the spans that touch a passage of a stretch's block as ``cut``. It ``seeks`` if it lies in no one span."""
     touched = spans.selectExpr(*_TEXT, "start", "end", f"start - {rule.min_words - 1} AS first", "end - 1 AS last")
     cut = _in_blocks(touched).groupBy(*_TEXT_BLOCK).agg(F.collect_list(F.struct("start", "end")).alias("cut"))
     is_cut = f"exists(cut, span -> span.start <= first AND last + {rule.min_words} <= span.end)"
-    return stretches.join(cut, list(_TEXT_BLOCK), "left").where(f"cut IS NULL OR NOT {is_cut}")
+    return stretches.join(cut, list(_TEXT_BLOCK), "left").withColumn("seeks", F.expr(f"cut IS NULL OR NOT {is_cut}"))
 
 
-def _with_earlier_shingles(targets: DataFrame, stretches: DataFrame, rule: PassageRule, keep: Keep) -> DataFrame:
-    """List as ``earlier`` the shingles of each target that a stretch of an earlier document has.
+def _with_earlier_shingles(stretches: DataFrame, rule: PassageRule, keep: Keep) -> DataFrame:
+    """The stretches with an open passage, and what is known of their shingles that an earlier document's stretch has.
 
-    Each comes with its ``index`` in the target, its number of ``holders``, and the ``fewest`` distinct shingles that
-    a passage of these has.
+    That is the number of ``holders`` (0 for any other shingle), and the ``fewest`` distinct shingles that a passage of
+    these has.
     """
 
     def held(batch: pa.RecordBatch) -> dict:
@@ -405,40 +447,39 @@ def _with_earlier_shingles(targets: DataFrame, stretches: DataFrame, rule: Passa
         passages = shingles.lengths - rule.width + 1
         sizes = distinct_shingles(shingles.values, np.arange(len(keys)), rule.width)
         fewest = np.minimum.reduceat(sizes[ranges(shingles.offsets[:-1], passages)], np.cumsum(passages) - passages)
-        return _taken(batch, ("doc_id",), shingles.owners) | {"key": keys, "fewest": fewest[shingles.owners]}
+        bundle, doc_id, seeks = numbers(batch, "bundle", "doc_id", "seeks")
+        seeker_id = np.where(seeks, doc_id, _NO_SEEKER)
+        of_rows = {"bundle": bundle, "source_id": doc_id, "seeker_id": seeker_id, "fewest": fewest}
+        repeated = {name: np.repeat(values, shingles.lengths) for name, values in of_rows.items()}
+        return repeated | {"key": keys, "holders": np.ones_like(keys)}
 
-    def sought(batch: pa.RecordBatch) -> dict:
-        shingles, keys = _keyed_shingles(batch)
-        return _taken(batch, (*_TEXT, "first"), shingles.owners) | {"key": keys, "index": ranges(0, shingles.lengths)}
-
-    totals = ("min(doc_id) AS source_id", "max(doc_id) AS latest_id", "count(*) AS holders", "min(fewest) AS fewest")
-    holdings = _by_key_parts(stretches, held, "doc_id long, key long, fewest long")
-    wishes = _by_key_parts(targets, sought, "doc_id long, edition int, first int, key long, index long")
-    earlier, lists = F.collect_list(F.struct("index", "holders", "fewest")).alias("earlier"), []
-    with work_tables(targets.sparkSession) as keep_briefly:
-        for holding, wanted in zip(holdings, wishes, strict=True):
-            counts = holding.groupBy("key").agg(*map(F.expr, totals))
-            shared = keep_briefly(counts.where("source_id < latest_id").drop("latest_id"))
-            found = lookup(wanted, shared, "key").where("source_id < doc_id")
-            lists.append(keep_briefly(found.groupBy(*_TEXT, "first").agg(earlier)))
-        whole = stack(*lists).groupBy(*_TEXT, "first").agg(F.flatten(F.collect_list("earlier")).alias("earlier"))
-        return keep(targets.join(whole, [*_TEXT, "first"]))
+    def open_targets(batch: pa.RecordBatch, known: np.ndarray, sums: Records) -> dict:
+        shingles = Ragged.from_binary(batch["shingles"], np.uint32)
+        earlier = sums["source_id"] < batch["doc_id"].to_numpy()[shingles.owners[known]]
+        holders, fewest = np.zeros(len(shingles.values), np.int64), np.full(len(shingles.values), rule.width, np.int16)
+        holders[known[earlier]], fewest[known[earlier]] = sums["holders"][earlier], sums["fewest"][earlier]
+        row = np.unique(shingles.owners[_open_passages(batch, shingles, known[earlier], rule)[0]])
+        return _taken(batch, (*_TEXT_BLOCK, "first", "last", "shingles", "upper_halves"), row) | {
+            "holders": Ragged(holders, shingles.offsets).take(row).to_binary(),
+            "fewest": Ragged(fewest, shingles.offsets).take(row).to_binary(),
+        }
 
+    with work_tables(stretches.sparkSession) as keep_briefly:
+        replies = _tallied(_SHINGLE_HOLDERS, stretches, held, F.expr(f"last - first + {rule.width}"), keep_briefly)
+        return keep(_SHINGLE_HOLDERS.informed(stretches.where("seeks"), replies, _shingle_keys, open_targets, _TARGETS))
 
-def _anchors(batch: pa.RecordBatch, rule: PassageRule) -> dict:
-    """The shingles by which the passages from ``first`` to ``last`` seek sources, to cut at most ``start`` to ``end``.
 
-    A passage that needs n common shingles may leave out the n - 1 most frequent of those that occur earlier.
-    """
-    (shingles, keys), (first,) = _keyed_shingles(batch), numbers(batch, "first")
-    everywhere, origin = np.arange(len(keys)), first - shingles.offsets[:-1]
-    earlier = pa.RecordBatch.from_struct_array(batch["earlier"].flatten())
-    index, counts, sizes = numbers(earlier, "index", "holders", "fewest")
-    seen = shingles.offsets[batch["earlier"].value_parent_indices().to_numpy()] + index
-    holders, fewest = np.zeros(len(keys), np.int64), np.full(len(keys), rule.width)
-    holders[seen], fewest[seen] = counts, sizes
-    seen.sort()
+def _shingle_keys(batch: pa.RecordBatch) -> dict:
+    return {"key": _keyed_shingles(batch)[1]}
 
+
+def _open_passages(batch: pa.RecordBatch, shingles: Ragged, seen: np.ndarray, rule: PassageRule) -> list[np.ndarray]:
+    """The passages that have enough of the ``seen`` shingles, and whose words between these lie in no one span.
+
+    Gives their places among the shingles, the start and end of those words, and how many distinct shingles they have,
+    in all and among those seen.
+    """
+    everywhere, origin = np.arange(len(shingles.values)), batch["first"].to_numpy() - shingles.offsets[:-1]
     size, known = (distinct_shingles(shingles.values, places, rule.width) for places in (everywhere, seen))
     passage = ranges(shingles.offsets[:-1], shingles.lengths - rule.width + 1)
     passage = passage[100 * known[passage] >= rule.percent * size[passage]]
@@ -450,15 +491,27 @@ def _anchors(batch: pa.RecordBatch, rule: PassageRule) -> dict:
     cut = numbers(pa.RecordBatch.from_struct_array(batch["cut"].flatten()), "start", "end")
     cut_start, cut_end = (np.append(-1, np.sort(cut_row | bound)) for bound in cut)
     is_open = cut_end[cut_start.searchsorted(row << 32 | start, side="right") - 1] < (row << 32 | end)
-    passage, start, end = passage[is_open], start[is_open], end[is_open]
+    return [column[is_open] for column in (passage, start, end, size[passage], known[passage])]
+
+
+def _anchors(batch: pa.RecordBatch, rule: PassageRule) -> dict:
+    """The shingles by which the passages from ``first`` to ``last`` seek sources, to cut at most ``start`` to ``end``.
+
+    A passage that needs n common shingles may leave out the n - 1 most frequent of those that occur earlier.
+    """
+    shingles, keys = _keyed_shingles(batch)
+    origin = batch["first"].to_numpy() - shingles.offsets[:-1]
+    holders = Ragged.from_binary(batch["holders"], np.int64).values
+    fewest = Ragged.from_binary(batch["fewest"], np.int16).values
+    passage, start, end, size, known = _open_passages(batch, shingles, np.flatnonzero(holders), rule)
 
     places = passage[:, None] + np.arange(rule.width)
-    needed = -(-rule.percent * (size[passage] + fewest[places].min(axis=1)) // (100 + rule.percent))
-    needed = np.maximum(needed, -(-rule.percent * size[passage] // 100))
+    needed = -(-rule.percent * (size + fewest[places].min(axis=1)) // (100 + rule.percent))
+    needed = np.maximum(needed, -(-rule.percent * size // 100))
     places = np.take_along_axis(places, np.lexsort((keys[places], holders[places])), axis=1)
     is_seen, is_new = holders[places] > 0, np.ones(places.shape, bool)
     is_new[:, 1:] = keys[places[:, 1:]] != keys[places[:, :-1]]
-    seeker, column = np.nonzero(is_seen & ((is_seen & is_new).cumsum(axis=1) <= (known[passage] - needed + 1)[:, None]))
+    seeker, column = np.nonzero(is_seen & ((is_seen & is_new).cumsum(axis=1) <= (known - needed + 1)[:, None]))
 
     order = np.argsort(places[seeker, column], kind="stable")
     seeker, anchor = seeker[order], places[seeker, column][order]
@@ -485,19 +538,30 @@ def _within_reach(anchors: DataFrame, spans: DataFrame, rule: PassageRule) -> Da
 def _distinct_holders(stretches: DataFrame, anchors: DataFrame, rule: PassageRule, keep: Keep) -> DataFrame:
     """The places of the anchors' shingles. Of those with the same passages around them, the earliest stands for all."""
 
-    def places(batch: pa.RecordBatch) -> dict:
+    def held(batch: pa.RecordBatch) -> dict:
+        (shingles, keys), wanted = _keyed_shingles(batch), batch["key"].drop_null().to_numpy()
+        bundle = np.append(np.repeat(batch["bundle"].to_numpy(), shingles.lengths), np.full(len(wanted), -1))
+        return {"bundle": bundle, "key": np.append(keys, wanted), "wanted": (bundle < 0).view(np.int8)}
+
+    def places(batch: pa.RecordBatch, wanted: np.ndarray, _: Records) -> dict:
         shingles, keys = _keyed_shingles(batch)
         passages = run_hashes(Ragged(keys.view(np.uint64), shingles.offsets), rule.width)
-        row, index, context = shingles.owners, ranges(0, shingles.lengths), np.uint64(0)
+        row, context = shingles.owners[wanted], np.uint64(0)
+        index = wanted - shingles.offsets[row]
         for outermost in (np.maximum(index - rule.width + 1, 0), np.minimum(index, passages.lengths[row] - 1)):
             passage = passages.values[passages.offsets[row] + outermost]
             context = mix(context + passage + (index - outermost).astype(np.uint64))
         place = (batch["first"].to_numpy()[row] + index).astype(np.int32)
-        return _taken(batch, _TEXT, row) | {"key": keys, "context": context.view(np.int64), "place": place}
-
-    holdings = _by_key_parts(stretches, places, "doc_id long, edition int, key long, context long, place int")
-    wanted, holder = anchors.select("key").distinct(), F.min(F.struct(*_TEXT, "place")).alias("holder")
-    earliest = stack(*(keep(lookup(held, wanted, "key").groupBy("key", "context").agg(holder)) for held in holdings))
+        return _taken(batch, _TEXT, row) | {"key": keys[wanted], "context": context.view(np.int64), "place": place}
+
+    # The anchors' keys make a bundle of their own.
+    rows = stack(stretches.drop("cut"), anchors.selectExpr("-1L AS bundle", "key"))
+    size = F.expr(f"coalesce(last - first + {rule.width}, 1)")
+    with work_tables(stretches.sparkSession) as keep_briefly:
+        replies = _tallied(_WANTED_SHINGLES, rows, held, size, keep_briefly)
+        schema = "doc_id long, edition int, key long, context long, place int"
+        holdings = _WANTED_SHINGLES.informed(stretches.drop("cut"), replies, _shingle_keys, places, schema)
+        earliest = keep(holdings.groupBy("key", "context").agg(F.min(F.struct(*_TEXT, "place")).alias("holder")))
     return earliest.select("key", "holder.*").toDF("key", "source_id", "source_edition", "source_place")
 
 
