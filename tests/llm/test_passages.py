@@ -7,7 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.corpus import documents, edited, lowered, odd_rows, prose, words_of
-from tillhouse.llm import queries
+from tillhouse.llm import passages, queries
 from tillhouse.llm.arrays import Ragged
 from tillhouse.llm.compact_windows import compact_windows, similar_stretches
 from tillhouse.llm.passages import _by_key_parts, cut_repeated_passages, repeated_passages
@@ -196,3 +196,39 @@ def test_shingles_are_matched_in_even_parts_that_keep_each_key_together(spark):
     counts = [Counter(row.key for row in part.collect()) for part in parts]
     assert sum(counts, Counter()) == dict.fromkeys(range(-150, 150), 2)
     assert len(counts) > 1 and {len(part) for part in counts} == {300 // len(counts)}
+
+
+def test_holders_of_a_common_passage_are_not_paired_with_each_other(spark, monkeypatch):
+    # Made-up texts. Each line stands twice before the common passage, with other words between the two.
+    common, candidates, verified = unique(60, "common"), [], passages._verified
+
+    def counting(frame, *arguments):
+        candidates.append(frame.count())
+        return verified(frame, *arguments)
+
+    rows = [(0, f"{'spam ' * 60}{common}"), (1, "spam " * 60)]
+    rows += [(n, f"{unique(12, f'line{n // 2}')} {unique(4, f'own{n}')} {common}") for n in range(2, 202)]
+    # The last source has one more word, and is similar only when lined up at a shingle of the common passage.
+    opening = unique(9, "opening")
+    rows += [(300, f"{opening} x y {common}"), (301, f"{opening} z {common}")]
+    monkeypatch.setattr(passages, "_verified", counting)
+    found = repeated_passages(documents(spark, rows)).collect()
+    assert sorted((row.doc_id, *span) for row in found for span in row.spans) == [
+        (1, 0, 60, 0),
+        *((doc_id, 16, 76, 0) for doc_id in range(2, 202)),
+        (300, 11, 71, 0),
+        (301, 0, 70, 0),
+    ]
+    assert max(candidates) < 20 * len(rows)
+
+
+@given(st.lists(st.lists(st.integers(0, 5), min_size=4, max_size=20), min_size=1, max_size=3))
+@settings(deadline=None, database=None)
+def test_each_shingle_knows_the_sizes_of_the_passages_around_it(rows):
+    sizes = [
+        [len(set(row[start : start + 4])) for start in range(max(place - 3, 0), min(place, len(row) - 4) + 1)]
+        for row in rows
+        for place in range(len(row))
+    ]
+    fewest, most = passages.passage_sizes(Ragged.of_rows(rows, np.uint32), 4)
+    assert (fewest.tolist(), most.tolist()) == (list(map(min, sizes)), list(map(max, sizes)))

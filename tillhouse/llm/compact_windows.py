@@ -75,6 +75,15 @@ def distinct_shingles(shingles: np.ndarray, places: np.ndarray, width: int) -> n
     return _distinct_counts(np.sort(shingles[places].astype(np.int64) << _POSITION_BITS | places), len(shingles), width)
 
 
+def passage_sizes(shingles: Ragged, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each of the 32-bit ``shingles``, the fewest and the most distinct ones that a passage around it has."""
+    starts = ranges(shingles.offsets[:-1], np.maximum(shingles.lengths - width + 1, 0))
+    sizes = distinct_shingles(shingles.values, np.arange(len(shingles.values)), width)[starts]
+    fewest, most = (np.full(len(shingles.values) + width - 1, neutral, np.int16) for neutral in (width, 0))
+    fewest[starts + width - 1] = most[starts + width - 1] = sizes
+    return _sliding(np.minimum, fewest, width), _sliding(np.maximum, most, width)
+
+
 def _sliding(extreme: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
     """The extreme of every ``width`` consecutive values, by doubling."""
     reached = 1

@@ -9,7 +9,8 @@
    occur elsewhere are matched again, by their whole content. One that is cut already still counts as a source.
 5. Near repeats hide behind fragments too. So the passages with enough min-hashes that occur anywhere else are indexed
    by shingle. One that is still uncut meets all earlier holders of its rarest shingles, of which it takes so many
-   that a similar passage must have one.
+   that a similar passage must have one. Beyond the first few holders, it leaves out those that could cut no further
+   word, and those whose passages have too many or too few distinct shingles to be similar.
 
 Between the first step and the cut, texts are handled in blocks of passages, so that neither a long document nor a
 much-quoted one weighs on a single task. A passage is named by the place of its first word. Windows, passages and
@@ -38,7 +39,7 @@ from tillhouse.llm.arrays import (
     ranges,
     run_bounds,
 )
-from tillhouse.llm.compact_windows import compact_windows, coverage, distinct_shingles, similar_stretches
+from tillhouse.llm.compact_windows import compact_windows, coverage, distinct_shingles, passage_sizes, similar_stretches
 from tillhouse.llm.tallies import Records, Tally, bucket_count, bundled
 from tillhouse.llm.words import WHITE_SPACE, run_hashes, word_hashes
 from tillhouse.operators.frames import stack
@@ -67,7 +68,9 @@ _TARGETS = (
     "doc_id long, edition int, block int, first int, last int, shingles binary, upper_halves binary, holders binary, "
     "fewest binary"
 )
-_ANCHORS = "doc_id long, edition int, key long, place int, first int, last int, start long, end long"
+_ANCHORS = (
+    "doc_id long, edition int, key long, place int, first int, last int, start long, end long, least long, most long"
+)
 
 # The ``seeker_id`` of a record that serves only as a source. No id is lower.
 _NO_SEEKER = np.iinfo(np.int64).min
@@ -419,11 +422,8 @@ def _with_hidden_repeats(
         # Spans only grow, so the later anchors are among the first ones.
         if sources is None:
             sources = _distinct_holders(stretches, anchors, rule, keep)
-        tried = sources
-        if first_only:
-            order = ["source_id", "source_edition", "source_place"]
-            tried = first_rows_within(sources, ["key"], order, _FIRST_HOLDERS, "rank")
-        spans = keep(_merged(spans.unionByName(_verified(_paired_in_tiles(anchors, tried), blocks, rule)), rule))
+        pairs = _paired_with_first(anchors, sources) if first_only else _paired_with_all(anchors, sources, rule, keep)
+        spans = keep(_merged(spans.unionByName(_verified(_lined_up(pairs), blocks, rule)), rule))
     return spans
 
 
@@ -487,17 +487,26 @@ def _open_passages(batch: pa.RecordBatch, shingles: Ragged, seen: np.ndarray, ru
     start = origin[row] + seen[seen.searchsorted(passage)]
     end = origin[row] + seen[seen.searchsorted(passage + rule.width) - 1] + rule.shingle_words
 
+    is_open = _span_around(batch, row, start, end) == 0
+    return [column[is_open] for column in (passage, start, end, size[passage], known[passage])]
+
+
+def _span_around(batch: pa.RecordBatch, row: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """The number, from 1, of the span among those ``cut`` in ``row`` that holds all these words; 0 if none does."""
     cut_row = batch["cut"].value_parent_indices().to_numpy() << 32
     cut = numbers(pa.RecordBatch.from_struct_array(batch["cut"].flatten()), "start", "end")
     cut_start, cut_end = (np.append(-1, np.sort(cut_row | bound)) for bound in cut)
-    is_open = cut_end[cut_start.searchsorted(row << 32 | start, side="right") - 1] < (row << 32 | end)
-    return [column[is_open] for column in (passage, start, end, size[passage], known[passage])]
+    span = cut_start.searchsorted(row << 32 | start, side="right") - 1
+    return np.where(cut_end[span] < (row << 32 | end), 0, span)
 
 
 def _anchors(batch: pa.RecordBatch, rule: PassageRule) -> dict:
     """The shingles by which the passages from ``first`` to ``last`` seek sources, to cut at most ``start`` to ``end``.
 
-    A passage that needs n common shingles may leave out the n - 1 most frequent of those that occur earlier.
+    A passage that needs n common shingles may leave out the n - 1 most frequent of those that occur earlier. Of each
+    anchor's holders it needs only those with ``least`` to ``most`` distinct shingles in a passage, as a larger one
+    must have a rarer anchor too. If all that it leaves out lie in one span, a source must have an anchor outside that
+    span to add to it, so ``most`` is 0 for those inside.
     """
     shingles, keys = _keyed_shingles(batch)
     origin = batch["first"].to_numpy() - shingles.offsets[:-1]
@@ -511,11 +520,23 @@ def _anchors(batch: pa.RecordBatch, rule: PassageRule) -> dict:
     places = np.take_along_axis(places, np.lexsort((keys[places], holders[places])), axis=1)
     is_seen, is_new = holders[places] > 0, np.ones(places.shape, bool)
     is_new[:, 1:] = keys[places[:, 1:]] != keys[places[:, :-1]]
-    seeker, column = np.nonzero(is_seen & ((is_seen & is_new).cumsum(axis=1) <= (known - needed + 1)[:, None]))
+    chosen = is_seen & ((is_seen & is_new).cumsum(axis=1) <= (known - needed + 1)[:, None])
+
+    word = origin[shingles.owners] + np.arange(len(keys))
+    span = _span_around(batch, shingles.owners, word, word + rule.shingle_words)[places]
+    is_inside = (span == span[:, -1:]) & (span > 0)
+    is_inside &= ~(is_seen & ~chosen & ~is_inside).any(axis=1, keepdims=True)
+    only_inside = np.logical_and.reduceat(is_inside.ravel(), np.flatnonzero(is_new))
+    leads = chosen & ~only_inside[is_new.cumsum() - 1].reshape(chosen.shape)
+    seeker, column = np.nonzero(chosen)
+    common = known[seeker] - (leads & is_new).cumsum(axis=1)[seeker, column] + 1
+    most = leads[seeker, column] * ((100 + rule.percent) * common // rule.percent - size[seeker])
 
     order = np.argsort(places[seeker, column], kind="stable")
     seeker, anchor = seeker[order], places[seeker, column][order]
     bounds = run_bounds(anchor)
+    least = np.minimum.reduceat(-(-rule.percent * size[seeker] // 100), bounds[:-1])
+    most = np.maximum.reduceat(most[order], bounds[:-1])
     anchor, head, tail = anchor[bounds[:-1]], seeker[bounds[:-1]], seeker[bounds[1:] - 1]
     row = shingles.owners[anchor]
     return _taken(batch, _TEXT, row) | {
@@ -525,6 +546,8 @@ def _anchors(batch: pa.RecordBatch, rule: PassageRule) -> dict:
         "last": (origin[row] + passage[tail]).astype(np.int32),
         "start": start[head],
         "end": end[tail],
+        "least": least,
+        "most": most,
     }
 
 
@@ -536,7 +559,10 @@ def _within_reach(anchors: DataFrame, spans: DataFrame, rule: PassageRule) -> Da
 
 
 def _distinct_holders(stretches: DataFrame, anchors: DataFrame, rule: PassageRule, keep: Keep) -> DataFrame:
-    """The places of the anchors' shingles. Of those with the same passages around them, the earliest stands for all."""
+    """The places of the anchors' shingles, whose passages have from ``smallest`` to ``largest`` distinct shingles.
+
+    Of places with the same passages around them, the earliest stands for all.
+    """
 
     def held(batch: pa.RecordBatch) -> dict:
         (shingles, keys), wanted = _keyed_shingles(batch), batch["key"].drop_null().to_numpy()
@@ -552,32 +578,68 @@ def _distinct_holders(stretches: DataFrame, anchors: DataFrame, rule: PassageRul
             passage = passages.values[passages.offsets[row] + outermost]
             context = mix(context + passage + (index - outermost).astype(np.uint64))
         place = (batch["first"].to_numpy()[row] + index).astype(np.int32)
-        return _taken(batch, _TEXT, row) | {"key": keys[wanted], "context": context.view(np.int64), "place": place}
+        smallest, largest = (sizes[wanted] for sizes in passage_sizes(shingles, rule.width))
+        around = {"context": context.view(np.int64), "smallest": smallest, "largest": largest}
+        return _taken(batch, _TEXT, row) | {"key": keys[wanted], "place": place} | around
 
     # The anchors' keys make a bundle of their own.
     rows = stack(stretches.drop("cut"), anchors.selectExpr("-1L AS bundle", "key"))
     size = F.expr(f"coalesce(last - first + {rule.width}, 1)")
     with work_tables(stretches.sparkSession) as keep_briefly:
         replies = _tallied(_WANTED_SHINGLES, rows, held, size, keep_briefly)
-        schema = "doc_id long, edition int, key long, context long, place int"
+        schema = "doc_id long, edition int, key long, place int, context long, smallest short, largest short"
         holdings = _WANTED_SHINGLES.informed(stretches.drop("cut"), replies, _shingle_keys, places, schema)
-        earliest = keep(holdings.groupBy("key", "context").agg(F.min(F.struct(*_TEXT, "place")).alias("holder")))
-    return earliest.select("key", "holder.*").toDF("key", "source_id", "source_edition", "source_place")
+        holder = F.min(F.struct(*_TEXT, "place")).alias("holder")
+        earliest = keep(holdings.groupBy("key", "context", "smallest", "largest").agg(holder).drop("context"))
+    held_as = ("key", "smallest", "largest")
+    return earliest.select(*held_as, "holder.*").toDF(*held_as, "source_id", "source_edition", "source_place")
+
+
+def _paired_with_first(anchors: DataFrame, sources: DataFrame) -> DataFrame:
+    """Each anchor with the earlier ones among the first few ``sources`` of its shingle."""
+    order = ["source_id", "source_edition", "source_place"]
+    first = first_rows_within(sources, ["key"], order, _FIRST_HOLDERS, "rank")
+    lists = first.groupBy("key").agg(F.collect_list(F.struct(*order)).alias("sources"))
+    return lookup(anchors, lists, "key").select(*anchors.columns, F.inline("sources")).where("source_id < doc_id")
 
 
-def _paired_in_tiles(anchors: DataFrame, sources: DataFrame) -> DataFrame:
-    """The candidates that lead from each anchor to each earlier one of the ``sources`` of its shingle."""
+def _paired_with_all(anchors: DataFrame, sources: DataFrame, rule: PassageRule, keep: Keep) -> DataFrame:
+    """Each anchor with the ``sources`` of its shingle in all earlier texts that could cut more of its passages.
+
+    An anchor that does not seek every holder itself may still line up a text that another anchor of its block meets.
+    """
+    columns = (*_TEXT, "place", "first", "last", "source_id", "source_edition", "source_place")
+    sought = keep(_paired_in_tiles(anchors.where("least <= most"), sources, rule).select(*columns))
+    block = f"first DIV {_BLOCK} AS block"
+    met = sought.selectExpr(*_TEXT, block, "source_id", "source_edition").distinct()
+    followers = anchors.where(F.col("most") < rule.width).selectExpr("*", block).join(met, list(_TEXT_BLOCK))
+    followed = followers.join(sources, ["key", "source_id", "source_edition"]).where("least <= largest")
+    return sought.union(followed.select(*columns))
+
+
+def _paired_in_tiles(anchors: DataFrame, sources: DataFrame, rule: PassageRule) -> DataFrame:
+    """Each anchor with each earlier one of the ``sources`` of its shingle that has a passage of a size that it seeks.
+
+    Most sources are ``varied``: none of their passages has a shingle twice. They have tiles of their own, which an
+    anchor that seeks smaller passages does not visit.
+    """
 
     def tiled(rows: DataFrame, own: str, other: str) -> DataFrame:
         lot, every = F.pmod(F.xxhash64(*rows.columns), F.col(own)), F.expr(f"explode(sequence(0L, {other} - 1))")
-        return lookup(rows, grid, "key").withColumn(own, lot).withColumn(other, every)
+        return lookup(rows, grid, *keys).withColumn(own, lot).withColumn(other, every)
 
-    side = F.ceil(F.count("*") / _TILE)
-    grid = anchors.groupBy("key").agg(side.alias("down")).join(sources.groupBy("key").agg(side.alias("across")), "key")
+    anchors = anchors.withColumn("varied", F.expr(f"explode(array_distinct(array(false, most >= {rule.width})))"))
+    sources = sources.withColumn("varied", F.col("smallest") == rule.width)
+    keys, side = ["key", "varied"], F.ceil(F.count("*") / _TILE)
+    grid = anchors.groupBy(keys).agg(side.alias("down")).join(sources.groupBy(keys).agg(side.alias("across")), keys)
     pairs = tiled(anchors, "down", "across").join(tiled(sources, "across", "down").hint("merge"), grid.columns)
+    return pairs.where("source_id < doc_id AND smallest <= most AND least <= largest")
+
+
+def _lined_up(pairs: DataFrame) -> DataFrame:
+    """The candidates that lead from anchors to their sources."""
     return (
-        pairs.where("source_id < doc_id")
-        .withColumns({"block": F.expr(f"int(first DIV {_BLOCK})"), "shift": F.expr("source_place - place")})
+        pairs.withColumns({"block": F.expr(f"int(first DIV {_BLOCK})"), "shift": F.expr("source_place - place")})
         .groupBy(*_TEXT_BLOCK, "source_id", "source_edition", "shift")
         .agg(F.min("first").alias("first"), F.max("last").alias("last"))
     )
