@@ -183,8 +183,10 @@ def _tallied(
     tally: Tally, rows: DataFrame, records: Callable[[pa.RecordBatch], dict], size: Column, keep: Keep
 ) -> DataFrame:
     """The stored replies to the bundles of ``rows``. Each row has ``size`` ``records``."""
-    buckets = bucket_count(rows, (rows.agg(F.sum(size)).first()[0] or 0) // _JOIN_PARTS)
-    parts = _by_key_parts(rows, records, tally.schema, partial(tally.packed, buckets=buckets))
+    per_part = (rows.agg(F.sum(size)).first()[0] or 0) // _JOIN_PARTS
+    # A task sends two buckets' worth, as starting Python for each small file costs as much as the work on it.
+    buckets, senders = bucket_count(rows, per_part), rows.coalesce(bucket_count(rows, per_part // 2))
+    parts = _by_key_parts(senders, records, tally.schema, partial(tally.packed, buckets=buckets))
     return stack(*(keep(tally.replies(part, buckets)) for part in parts))
 
 
