@@ -1,7 +1,9 @@
 import random
+import tracemalloc
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -232,3 +234,24 @@ def test_each_shingle_knows_the_sizes_of_the_passages_around_it(rows):
     ]
     fewest, most = passages.passage_sizes(Ragged.of_rows(rows, np.uint32), 4)
     assert (fewest.tolist(), most.tolist()) == (list(map(min, sizes)), list(map(max, sizes)))
+
+
+def test_a_full_batch_of_open_passages_gets_all_its_anchors_in_little_memory():
+    draw, rule = np.random.default_rng(0), passages.PassageRule()
+
+    def stretch(doc_id):
+        halves = {name: draw.bytes(4 * 301) for name in ("shingles", "upper_halves")}
+        known = {"holders": draw.integers(2, 99, 301).tobytes(), "fewest": np.full(301, 46, np.int16).tobytes()}
+        cut = [{"start": doc_id % 200, "end": doc_id % 200 + 60}] if doc_id % 3 else None
+        return {"doc_id": doc_id, "edition": 0, "first": 0, "last": 255, "cut": cut} | halves | known
+
+    batch = pa.RecordBatch.from_pylist(list(map(stretch, range(380))))
+    tracemalloc.start()
+    try:
+        anchors = pa.record_batch(passages._anchors(batch, rule))
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    one_by_one = [pa.record_batch(passages._anchors(batch.take([row]), rule)) for row in range(len(batch))]
+    assert all(map(len, one_by_one)) and anchors.equals(pa.concat_batches(one_by_one))
+    assert peak < 16 * batch.nbytes

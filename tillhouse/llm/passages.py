@@ -54,6 +54,8 @@ _JOIN_PARTS = 3
 _FIRST_HOLDERS = 16
 # The holders of a shingle are paired in tiles with about this many on each side.
 _TILE = 512
+# Choosing a passage's anchors takes a few hundred times its share of a batch, so only this many are at work at once.
+_ANCHORED_PASSAGES = 4096
 # Different texts under one id are told apart by a hash.
 _TEXT = ("doc_id", "edition")
 _TEXT_BLOCK = (*_TEXT, "block")
@@ -503,6 +505,14 @@ def _span_around(batch: pa.RecordBatch, row: np.ndarray, start: np.ndarray, end:
 
 
 def _anchors(batch: pa.RecordBatch, rule: PassageRule) -> dict:
+    """The ``_rarest_shingles`` of all stretches in the batch, found for a few stretches at a time."""
+    first, last = numbers(batch, "first", "last")
+    lots = np.split(np.arange(len(batch)), run_bounds(np.cumsum(last - first + 1) // _ANCHORED_PASSAGES)[1:-1])
+    anchors = pa.concat_batches([pa.record_batch(_rarest_shingles(batch.take(rows), rule)) for rows in lots])
+    return dict(zip(anchors.column_names, anchors.columns, strict=True))
+
+
+def _rarest_shingles(batch: pa.RecordBatch, rule: PassageRule) -> dict:
     """The shingles by which the passages from ``first`` to ``last`` seek sources, to cut at most ``start`` to ``end``.
 
     A passage that needs n common shingles may leave out the n - 1 most frequent of those that occur earlier. Of each
