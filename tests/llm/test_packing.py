@@ -182,3 +182,60 @@ def test_a_merged_list_stops_where_a_task_may_hold_more():
 
     (merged,) = packing._merge_lists(map(listed, ([90, 70, 80], [85, 20, 10], [95, 75])), count=7, share=3)
     assert sorted(np.frombuffer(merged["ranks"][0].as_py(), np.uint64)) == [70, 75, 80, 85, 90, 95]
+
+
+def in_languages(draw, count, languages):
+    """Made-up ids. Each language has 200 of its own, and every tenth document borrows some from any."""
+    rows = [1 + 200 * (row % languages) + draw.integers(0, 200, draw.integers(40, 80)) for row in range(count)]
+    borrowed = [draw.integers(1, 200 * languages, 9 * (row % 10 == 0)) for row in range(count)]
+    return Ragged.of_rows([[*own, *other, 0] for own, other in zip(rows, borrowed)], np.uint16)
+
+
+@pytest.mark.parametrize("count", [1, 20])
+def test_seeds_pass_over_other_languages_and_lose_no_neighbour(monkeypatch, count):
+    draw, scored, search = np.random.default_rng(2), [], ShardIndex.search
+    ids = in_languages(draw, 9000, 3)
+    corpus = CorpusStatistics(draw.uniform(1, 3, 601), ids.lengths.mean())
+    odd_seeds = [[], [0], [7, 207, 407], range(0, 601, 5)]
+    seeds = Ragged.of_rows([*(np.unique(ids[row]) for row in draw.choice(9000, 300)), *odd_seeds], np.uint16)
+    expected = ShardIndex(ids, corpus).search(seeds)
+
+    def counting(index, queries):
+        scored.append((scores := search(index, queries)).size)
+        return scores
+
+    def shard(rows):
+        counts = packing.TermCounts.of(ids.take(rows))
+        postings = counts.terms.to_binary(), Ragged(counts.frequencies, counts.terms.offsets).to_binary()
+        return pa.record_batch([rows, counts.lengths, *postings], names=["number", "tokens", "terms", "frequencies"])
+
+    monkeypatch.setattr(ShardIndex, "search", counting)
+    state, shards = SimpleNamespace(value=(seeds, np.zeros(1126, np.uint8))), draw.permutation(9000).reshape(3, -1)
+    (lists,) = packing._search_shards(map(shard, shards), state, corpus, np.dtype("u2"), 1, count)
+    for row, scores in zip(lists.to_pylist(), expected, strict=True):
+        best = ~np.frombuffer(row["ranks"], np.uint64) % 2**33
+        assert len(set(best)) == count and np.array_equal(np.frombuffer(row["lengths"], np.int32), ids.lengths[best])
+        assert np.sort(scores[best]) == pytest.approx(np.sort(scores)[-count:], rel=1e-5)
+    assert sum(scored) < 0.6 * expected.size
+
+
+def test_used_documents_are_not_read_to_the_end(spark, monkeypatch, word_tokenizer):
+    read, run = [], packing.map_partitions
+
+    def counting(frame, function, schema, **arguments):
+        if function is packing._search_shards:
+            read.append(frame.count())
+        return run(frame, function, schema, **arguments)
+
+    monkeypatch.setattr(packing, "map_partitions", counting)
+    corpus = documents(spark, [(doc_id, prose(10, doc_id)) for doc_id in range(160)])
+    pieces = pack_documents(corpus, word_tokenizer, 1, window=100, shard_tokens=300).collect()
+    assert sorted(piece.doc_id for piece in pieces if piece.start == 0) == list(range(160))
+    assert read[0] == 160 and read[-1] < 80
+
+
+def test_frequencies_are_stored_in_one_byte_where_they_fit():
+    counts = packing.TermCounts.of(Ragged.of_rows([[5] * 255 + [1], [5] * 256 + [1], [1], [9] * 70000], np.uint16))
+    batch = pa.record_batch(counts.to_columns())
+    assert list(map(len, batch["frequencies"].to_pylist())) == [2, 8, 1, 4]
+    assert packing.TermCounts.from_batch(batch, np.dtype("u2")).frequencies.tolist() == [1, 255, 1, 256, 1, 70000]
