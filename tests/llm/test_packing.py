@@ -239,3 +239,61 @@ def test_frequencies_are_stored_in_one_byte_where_they_fit():
     batch = pa.record_batch(counts.to_columns())
     assert list(map(len, batch["frequencies"].to_pylist())) == [2, 8, 1, 4]
     assert packing.TermCounts.from_batch(batch, np.dtype("u2")).frequencies.tolist() == [1, 255, 1, 256, 1, 70000]
+
+
+@pytest.mark.parametrize("count", [1, 20])
+def test_rows_over_vocabularies_find_the_neighbours_that_brute_force_finds(count):
+    draw = np.random.default_rng(3)
+    usual, id_type = in_languages(draw, 3000, 3), np.dtype("u2")
+    large_counts = [[*usual[row], *[usual[row][0]] * times] for row, times in enumerate([254, 255, 256, 70000])]
+    unlike_all = [[0], [700, 701, 0], [700] * 300 + [0]]
+    ids = Ragged.of_rows([*map(usual.__getitem__, range(3000)), *large_counts, *unlike_all], id_type)
+    corpus, counts = CorpusStatistics(draw.uniform(1, 3, 702), ids.lengths.mean()), packing.TermCounts.of(ids)
+    vocabularies = packing._vocabularies(counts.terms.take(np.arange(300)), 702)
+    table = pa.record_batch({"number": np.arange(3007), **packing._index_columns(counts, vocabularies)})
+    assert set(table["vocabulary"].to_pylist()) == {-1, 0, 1, 2} and max(map(len, vocabularies)) <= 201
+
+    seeds, weights = counts.terms.take(np.arange(2800, 3007)), np.zeros((3007, 702))
+    weights[counts.terms.owners, counts.terms.values] = counts.weights(corpus)
+    state = SimpleNamespace(value=(packing._SeedGroups(seeds, corpus), np.zeros(376, np.uint8)))
+    shards = map(table.take, np.array_split(draw.permutation(3007), 3))
+    (lists,) = packing._search_shards(shards, state, corpus, id_type, 1, count, vocabularies)
+    for row, scores in zip(lists.to_pylist(), (weights[2800:] > 0) @ weights.T, strict=True):
+        ranks = np.frombuffer(row["ranks"], np.uint64)
+        best, listed_scores = ~ranks % 2**33, (ranks // 2**33).astype(np.uint32).view(np.float32)
+        assert len(set(best)) == count and listed_scores == pytest.approx(scores[best], rel=1e-5)
+        assert listed_scores == pytest.approx(np.sort(scores)[-count:], rel=1e-5)
+
+
+def test_lists_are_shortened_while_lanes_use_only_their_heads(spark, monkeypatch, word_tokenizer):
+    longest, fill = [], packing._Lanes.fill
+
+    def measuring(lanes, lists):
+        longest.append(max(len(ranks) // 8 for ranks in lists["ranks"].to_pylist()))
+        return fill(lanes, lists)
+
+    monkeypatch.setattr(packing._Lanes, "fill", measuring)
+    monkeypatch.setattr(packing, "_SHORTEST_LIST", 8, raising=False)
+    corpus = documents(spark, [(doc_id, prose(10, doc_id)) for doc_id in range(48)])
+    pieces = pack_documents(corpus, word_tokenizer, 1, shard_tokens=100).collect()
+    assert sorted(piece.doc_id for piece in pieces if piece.start == 0) == list(range(48))
+    assert longest[:3] == [48, 12, 45]
+
+
+def test_shortened_lists_place_documents_as_full_ones_do(monkeypatch):
+    monkeypatch.setattr(packing, "_SHORTEST_LIST", 1)
+    draw = np.random.default_rng(4)
+    lengths = np.append(draw.integers(40, 90, 100), draw.integers(1, 3, 60)).astype(np.int32)
+    scores = draw.integers(0, 1000, (161, 160)) + 1000 * (lengths > 2)
+    ranks = (scores << 33 | 2**33 - 1 - np.arange(160)).astype(np.uint64)
+
+    def passes(shortened):
+        lanes = packing._Lanes(160, 50)
+        while lanes.left:
+            lanes.list_length = lanes.list_length if shortened else 1024
+            unused = packing._is_unused(lanes.used, np.arange(160))
+            found = packing._Neighbours(ranks[lanes.seeds][:, unused], np.tile(lengths[unused], (len(lanes.seeds), 1)))
+            yield lanes.fill(pa.table(found.best(lanes.list_length).to_batch())).tolist()
+
+    short, full = list(passes(True)), list(passes(False))
+    assert [] in short and list(filter(None, short)) == full
